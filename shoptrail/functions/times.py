@@ -62,8 +62,3 @@ def week_start(date: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start``, each first cut to whole seconds."""
     return F.unix_seconds(end) - F.unix_seconds(start)
-
-
-def latest_first(instant: Column | str) -> Column:
-    """A value whose ascending order puts later instants first."""
-    return -F.unix_micros(instant)

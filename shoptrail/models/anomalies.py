@@ -64,13 +64,13 @@ def unusual_session_scores(events: DataFrame) -> DataFrame:
 
     this_far = Window.partitionBy("trait").orderBy(F.desc("bin"))
     all_bins = this_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    entry = F.struct("bin", "surprise")
+    scales = {name: F.collect_list(F.when(F.col("trait") == name, F.struct("bin", "surprise"))) for name in bins}
     model = (
         sessions.unpivot([], list(bins), "trait", "bin")
         .groupBy("trait", "bin")
         .count()
         .withColumn("surprise", F.log(F.sum("count").over(all_bins) / F.sum("count").over(this_far)))
-        .agg(*[F.map_from_entries(F.collect_list(F.when(F.col("trait") == name, entry))).alias(f"{name}_scale") for name in bins])
+        .agg(*[F.map_from_entries(scale).alias(f"{name}_scale") for name, scale in scales.items()])
     )
     surprises = F.array(*bins)
     main_reason = F.element_at(F.lit(list(bins)), F.array_position(surprises, F.array_max(surprises)).cast("int"))

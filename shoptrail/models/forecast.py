@@ -20,16 +20,17 @@ def category_revenue_forecast(events: DataFrame, start: date, days: int = 7, his
     One category sells too little to show its own rhythm. So the shop's number of purchases is forecast,
     as a trend times a weekday pattern, and each category earns its usual amount per purchase in the shop.
     """
-    sales = materialize(
-        events.where(is_type(PURCHASE) & F.col("category").isNotNull()).groupBy("category", "event_date", "price").count()
-    )
+    purchases = events.where(is_type(PURCHASE) & F.col("category").isNotNull())
+    sales = materialize(purchases.groupBy("category", "event_date", "price").count())
     past = sales.where(F.col("event_date") < start)
     history = past.where(F.col("event_date") >= start - timedelta(days=history_days))
     last = start + timedelta(days=days - 1)
 
     daily = sales.groupBy("category", "event_date").agg(total(F.col("price") * F.col("count")).alias("revenue"))
     actual = daily.withColumnRenamed("revenue", "actual_revenue")
-    week_before = daily.select("category", F.date_add("event_date", 7).alias("event_date"), F.col("revenue").alias("last_week_revenue"))
+    week_before = daily.select(
+        "category", F.date_add("event_date", 7).alias("event_date"), F.col("revenue").alias("last_week_revenue")
+    )
     grid = past.select("category").distinct().withColumn("event_date", F.explode(F.sequence(F.lit(start), F.lit(last))))
 
     forecast = F.round(F.greatest(F.col("usual_revenue") * F.col("demand"), F.lit(0.0)), 2)
@@ -54,7 +55,7 @@ def _usual_revenue(history: DataFrame) -> DataFrame:
 
 def _expected_demand(history: DataFrame, start: date, last: date) -> DataFrame:
     """Per date up to ``last``, the expected purchases as a share of all purchases in the history."""
-    calendar = history.agg(F.min("event_date").alias("first")).select(F.explode(F.sequence("first", F.lit(last))).alias("event_date"))
+    calendar = history.agg(F.explode(F.sequence(F.min("event_date"), F.lit(last))).alias("event_date"))
     series = (
         history.unionByName(calendar, allowMissingColumns=True)
         .groupBy("event_date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import is_type, purchase_count, total
 from shoptrail.functions.times import MICROS_PER_SECOND, utc_date
 from shoptrail.operators.skew import lookup
-from shoptrail.schema import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART, VIEW
+from shoptrail.schema import ADD_TO_CART, EVENT_TYPES, PURCHASE, REMOVE_FROM_CART, VIEW
 from shoptrail.workspace import materialize
 
 REGULARIZATION = 1e-3
@@ -35,7 +35,7 @@ def learn_probability(examples: DataFrame, features: Mapping[str, Column], label
     if not useful or positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
 
-    training = examples.select(array_to_vector(F.array(*useful)).alias("features"), F.col(label).cast("double").alias("label"))
+    training = examples.select(array_to_vector(F.array(*useful)), F.col(label).cast("double")).toDF("features", "label")
     model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4).fit(training)
     terms = (round(float(weight), WEIGHT_DECIMALS) * feature for weight, feature in zip(model.coefficients, useful))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, WEIGHT_DECIMALS)))))
@@ -57,7 +57,7 @@ def session_conversion_scores(events: DataFrame, cutoff: date, opening_seconds:
         .where(is_scored | (utc_date(time) < cutoff))
         .groupBy("session_id", "session_start")
         .agg(
-            *[F.count_if(in_opening & is_type(kind)).alias(kind) for kind in (VIEW, ADD_TO_CART, REMOVE_FROM_CART, PURCHASE)],
+            *[F.count_if(in_opening & is_type(kind)).alias(kind) for kind in EVENT_TYPES],
             F.max(F.when(in_opening, elapsed)).alias("active_share"),
             F.max(F.when(in_opening, F.col("price"))).alias("top_price"),
             (purchase_count() > 0).alias("converted"),
@@ -113,4 +113,5 @@ def user_return_scores(events: DataFrame, cutoff: date, horizon_days: int = 14)
         "bought": F.col("purchases") > 0,
     }
     score = learn_probability(users.where(F.col("viewpoint") < cutoff), features, "returned")
-    return users.where(F.col("viewpoint") == cutoff).select("user_id", "last_active_date", "returned", score.alias("score"))
+    current = users.where(F.col("viewpoint") == cutoff)
+    return current.select("user_id", "last_active_date", "returned", score.alias("score"))

@@ -18,9 +18,8 @@ def recommend_products(history: DataFrame, limit: int = 10) -> DataFrame:
     often as they did before, and from it a product as often as all users do. Scores fall along a shelf, so
     past the products that the user has met, its first ``limit`` are the only candidates it can offer.
     """
-    met = materialize(
-        history.where(F.col("product_id").isNotNull()).groupBy("user_id", "product_id").agg(F.min("category").alias("shelf"))
-    )
+    encounters = history.where(F.col("product_id").isNotNull())
+    met = materialize(encounters.groupBy("user_id", "product_id").agg(F.min("category").alias("shelf")))
     shelves = materialize(_rank_on_shelves(_shelved_products(met)))
     tastes = (
         met.drop("shelf")
@@ -44,7 +43,7 @@ def _shelved_products(met: DataFrame) -> DataFrame:
     """Each product's number of ``users``, under its most common category and under the null shelf."""
     votes = met.groupBy("product_id", "shelf").count()
     audiences = votes.groupBy("product_id").agg(F.sum("count").alias("users"))
-    homes = first_per_key(votes.where(F.col("shelf").isNotNull()), ["product_id"], [-F.col("count")]).drop("count")
+    homes = first_per_key(votes.where(F.col("shelf").isNotNull()), ["product_id"], [F.desc("count")]).drop("count")
     return audiences.join(homes, "product_id").unionByName(audiences, allowMissingColumns=True)
 
 

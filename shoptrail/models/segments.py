@@ -55,9 +55,9 @@ def _fit_centres(points: DataFrame, coordinates: list[Column], segments: int, at
         .select(array_to_vector(F.array(*coordinates)).alias("features"), "count")
         .persist()
     )
+    starts = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.01) for seed in range(attempts)]
     try:
-        fits = [partial(KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.01).fit, training) for seed in range(attempts)]
-        models = concurrently(points.sparkSession, *fits)
+        models = concurrently(points.sparkSession, *[partial(start.fit, training) for start in starts])
     finally:
         training.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_type, total
+from shoptrail.functions.measures import fingerprint, is_type, total
 from shoptrail.functions.times import seconds_between, utc_date
-from shoptrail.operators.cleaning import parse_timestamps
+from shoptrail.operators.cleaning import fill_missing_price, kept_events, parse_timestamps
 from shoptrail.operators.skew import lookup
 from shoptrail.operators.timelines import accumulate
 from shoptrail.schema import EVENT_FIELDS, PURCHASE
@@ -57,12 +57,13 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def imputed_revenue_share(clean: DataFrame) -> DataFrame:
-    """How much of each day's revenue rests on filled-in prices. The rows must carry ``price_source``."""
+def imputed_revenue_share(raw: DataFrame) -> DataFrame:
+    """How much of each day's revenue rests on the prices that cleaning ``raw`` fills in."""
     source = F.col("price_source")
     return (
-        clean.where(is_type(PURCHASE))
-        .groupBy("event_date")
+        fill_missing_price(kept_events(raw))
+        .where(is_type(PURCHASE))
+        .groupBy(utc_date("event_timestamp").alias("event_date"))
         .agg(
             F.count("*").alias("purchases"),
             F.count_if(source == "product_median").alias("product_filled"),
@@ -123,28 +124,29 @@ def warehouse_reconciliation(source: DataFrame, warehouse: DataFrame) -> DataFra
     """Count, per date, the event ids that are missing, extra, repeated, different or the same.
 
     ``source`` holds clean rows. The two sides are stacked and grouped instead of joined, so that an id
-    with many warehouse rows shrinks before the shuffle.
+    with many warehouse rows shrinks before the shuffle, and rows travel as 128-bit fingerprints.
     """
+    halves = dict(zip(("high", "low"), fingerprint(*_CONTENT_FIELDS)))
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        content = F.struct("event_date", *_CONTENT_FIELDS)
-        return rows.where(F.col("event_id").isNotNull()).select("event_id", content.alias(name))
+    def side(rows: DataFrame, date_column: str) -> DataFrame:
+        identified = rows.where(F.col("event_id").isNotNull()).withColumns(halves)
+        return identified.select("event_id", F.col("event_date").alias(date_column), *halves)
 
     per_id = (
-        side(source, "source")
-        .unionByName(side(warehouse, "stored"), allowMissingColumns=True)
+        side(source, "source_date")
+        .unionByName(side(warehouse, "stored_date"), allowMissingColumns=True)
         .groupBy("event_id")
-        .agg(F.min("source").alias("source"), F.min("stored").alias("stored"), F.count("stored").alias("copies"))
     )
     status = (
-        F.when(F.col("copies") == 0, "only_source")
-        .when(F.col("copies") > 1, "repeated")
-        .when(F.col("source").isNull(), "only_warehouse")
-        .when(F.col("source") == F.col("stored"), "same")
+        F.when(F.count("stored_date") == 0, "only_source")
+        .when(F.count("stored_date") > 1, "repeated")
+        .when(F.count("source_date") == 0, "only_warehouse")
+        .when((F.bit_xor("high") == 0) & (F.bit_xor("low") == 0), "same")
         .otherwise("different")
     )
-    event_date = F.coalesce("source.event_date", "stored.event_date")
-    return per_id.groupBy(event_date.alias("event_date"), status.alias("status")).agg(F.count("*").alias("event_ids"))
+    event_date = F.coalesce(F.min("source_date"), F.min("stored_date"))
+    verdicts = per_id.agg(event_date.alias("event_date"), status.alias("status"))
+    return verdicts.groupBy("event_date", "status").agg(F.count("*").alias("event_ids"))
 
 
 def load_change_audit(target: DataFrame, staged: DataFrame, key: str = "event_id") -> DataFrame:

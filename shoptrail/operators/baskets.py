@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_type
+from shoptrail.functions.measures import fingerprint, is_type
 from shoptrail.operators.skew import lookup, shuffle_width, top_rows
 from shoptrail.schema import ADD_TO_CART, VIEW
 from shoptrail.workspace import materialize
@@ -60,16 +60,17 @@ def co_viewed_products(events: DataFrame, limit: int = 10, max_width: int = MAX_
         pairs = _add_wide_sessions(pairs, materialize(lookup(views, wide, _SESSION, "left_semi")), limit, max_width)
 
     best = top_rows(pairs, limit, [F.desc("shared_sessions"), F.asc("other_product_id")], per=["product_id"])
-    either = F.col("count") + F.col("other_count") - F.col("shared_sessions")
+    jaccard = F.col("shared_sessions") / (F.col("count") + F.col("other_count") - F.col("shared_sessions"))
     return _describe_both(best, views.groupBy("product_id").count()).select(
-        "product_id", "position", "other_product_id", "shared_sessions", (F.col("shared_sessions") / either).alias("jaccard")
+        "product_id", "position", "other_product_id", "shared_sessions", jaccard.alias("jaccard")
     )
 
 
 def _count_pairs(views: DataFrame) -> DataFrame:
     """Sessions per pair of products. Each pair is counted once and mirrored afterwards."""
     baskets = _baskets(views.repartition(shuffle_width(views), *_SESSION))
-    counts = _take_each(baskets, "low").select("low", F.explode("products").alias("high")).groupBy("low", "high").count()
+    pairs = _take_each(baskets, "low").select("low", F.explode("products").alias("high"))
+    counts = pairs.groupBy("low", "high").count()
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low")
     return counts.select(both_ways.alias(*_PAIR), F.col("count").alias("shared_sessions"))
 
@@ -81,13 +82,13 @@ def _add_wide_sessions(pairs: DataFrame, wide_views: DataFrame, limit: int, tile
     sessions equally, so overlaps are counted between families. A pair that no narrow session holds can
     only be listed if it is among the best ``limit + 1`` of its family, the extra one being the product.
     """
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "session_id")) for half in (0, 1)]
-    families = materialize(wide_views.groupBy("product_id").agg(F.concat_ws("/", *fingerprint).alias("family")))
+    family = F.concat_ws("/", *map(F.bit_xor, fingerprint("session_id")))
+    families = materialize(wide_views.groupBy("product_id").agg(family.alias("family")))
     present = lookup(wide_views, families, ["product_id"]).select(*_SESSION, "family").distinct()
     overlaps = materialize(_family_overlaps(present, tile_size))
 
-    spokesmen = top_rows(families, limit + 1, [F.asc("product_id")], per=["family"]).drop("position")
-    offers = overlaps.join(_of_other(spokesmen), "other_family")
+    delegates = top_rows(families, limit + 1, [F.asc("product_id")], per=["family"]).drop("position")
+    offers = overlaps.join(_of_other(delegates), "other_family")
     best_offers = top_rows(offers, limit + 1, [F.desc("overlap"), F.asc("other_product_id")], per=["family"])
     further = families.join(best_offers, "family").where(F.col("product_id") != F.col("other_product_id"))
 
@@ -101,9 +102,8 @@ def _family_overlaps(present: DataFrame, tile_size: int) -> DataFrame:
     tiles = present.groupBy(*_SESSION).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     sized = lookup(present, tiles, _SESSION)
     one_tile = sized.select(*_SESSION, "family", F.pmod(F.xxhash64("family"), "tiles").alias("tile"))
-    every_tile = sized.select(
-        *_SESSION, F.col("family").alias("other_family"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    )
+    all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
+    every_tile = sized.select(*_SESSION, F.col("family").alias("other_family"), F.explode(all_tiles).alias("tile"))
     met = one_tile.repartition(shuffle_width(present), *_SESSION, "tile").join(every_tile, [*_SESSION, "tile"])
     return met.groupBy("family", "other_family").agg(F.count("*").alias("overlap"))
 
@@ -153,7 +153,8 @@ def frequent_cart_sets(
 
 def _extend(growing: DataFrame) -> DataFrame:
     """Grow each set ``product_ids`` by each of the ``products`` that follow it in its basket."""
-    return _take_each(growing, "added").select(F.array_append("product_ids", F.col("added")).alias("product_ids"), "products")
+    grown = F.array_append("product_ids", F.col("added"))
+    return _take_each(growing, "added").select(grown.alias("product_ids"), "products")
 
 
 def _confirm_in(wide_items: DataFrame, counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Functions with a ``batch`` argument treat the rows that agree in those columns,
 independent batch. Thousands of batches are thus cleaned by one Spark job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shoptrail.functions.measures import row_faults
-from shoptrail.functions.times import date_parts, latest_first, parse_instant, utc_date
+from shoptrail.functions.times import date_parts, parse_instant, utc_date
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.operators.skew import attach, evaluate_once, first_per_key, lookup, repeat_rows, row_balance
+from shoptrail.operators.skew import collapse_copies, evaluate_once, first_per_key, lookup, repeat_rows, shuffle_once
 from shoptrail.schema import EVENT_FIELDS
 
+# What to do with rows that are read more than once, such as ``Scratch.keep``.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _has_parsed_times(events: DataFrame) -> bool:
+    return "event_timestamp" in events.columns and events.schema["event_timestamp"].dataType == TimestampType()
+
 
 def parse_timestamps(events: DataFrame, into: str = "event_timestamp") -> DataFrame:
     """Read ``event_timestamp`` as an instant; text that is not a valid ISO 8601 time gives null."""
+    if _has_parsed_times(events):
+        return events.withColumn(into, F.col("event_timestamp"))
     return events.withColumn(into, evaluate_once(parse_instant("event_timestamp")))
 
 
@@ -39,8 +48,13 @@ def dedupe_events(events: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
 
     The copy with the latest parsed time wins; beyond that, the smallest by its other columns in order.
     """
-    timed = "event_timestamp" in events.columns and events.schema["event_timestamp"].dataType == TimestampType()
-    return first_per_key(events, [*batch, "event_id"], [latest_first("event_timestamp")] if timed else [])
+    latest = [F.desc_nulls_last("event_timestamp")] if _has_parsed_times(events) else []
+    return first_per_key(events, ["event_id", *batch], latest)
+
+
+def kept_events(raw: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+    """The rows that cleaning keeps, before prices are filled: enough for any report that ignores prices."""
+    return dedupe_events(valid_events(raw.select(*EVENT_FIELDS, *batch)), batch)
 
 
 def price_groups(events: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
@@ -50,41 +64,46 @@ def price_groups(events: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     return priced.select(*batch, F.explode(own_and_all).alias("product_id"), "price")
 
 
-def _price_medians(events: DataFrame, batch: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The exact lower median price per product, and per batch, from one shared computation."""
-    medians = exact_quantiles(price_groups(events, batch), [*batch, "product_id"], "price")
-    # Pushing the two filters below into the computation would turn it into two.
-    shared = medians.select(evaluate_once(F.struct("*")).alias("row")).select("row.*")
-    per_product = shared.where(F.col("product_id").isNotNull()).select(
-        *batch, "product_id", F.col("value_count").alias("price_count"), F.col("price").alias("median_price")
-    )
-    per_batch = shared.where(F.col("product_id").isNull())
-    return per_product, per_batch.select(*batch, F.col("price").alias("global_median_price"))
+def median_prices(events: DataFrame, batch: Sequence[str] = (), accuracy: int | None = None) -> DataFrame:
+    """The number of known prices and their lower median, per product and, under a null product, overall.
+
+    Medians are exact unless an ``accuracy`` is given. Each is then an observed price whose rank is off by
+    at most one ``accuracy``-th of its group.
+    """
+    keys = ["product_id", *batch]
+    prices = price_groups(events, batch)
+    if accuracy is None:
+        medians = exact_quantiles(prices, keys, "price").drop("cut")
+    else:
+        medians = prices.groupBy(*keys).agg(F.count("*"), F.percentile_approx("price", 0.5, accuracy))
+    return medians.toDF(*keys, "price_count", "median_price")
 
 
-def product_median_prices(events: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
-    """Per product with a known price: their number, their lower median and that of the whole batch."""
-    return attach(*_price_medians(events, batch), batch)
+def product_median_prices(events: DataFrame) -> DataFrame:
+    """Per product with a known price: their number, their lower median and that of all known prices."""
+    medians = shuffle_once(median_prices(events))
+    overall = medians.where(F.isnull("product_id")).select("median_price").scalar()
+    return medians.where(F.isnotnull("product_id")).withColumn("global_median_price", overall)
 
 
-def fill_missing_price(events: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+def fill_missing_price(
+    events: DataFrame, batch: Sequence[str] = (), keep: Keep = shuffle_once, accuracy: int | None = None
+) -> DataFrame:
     """Fill each null price with its product's median, or else the batch's, and add ``price_source``.
 
     Only the few unpriced rows are joined to the medians; all others pass through without a shuffle.
     """
-    per_product, per_batch = _price_medians(events, batch)
-    unpriced = events.where(F.col("price").isNull())
-    source = (
-        F.when(F.col("median_price").isNotNull(), "product_median")
-        .when(F.col("global_median_price").isNotNull(), "global_median")
-        .otherwise("none")
-    )
-    filled = (
-        attach(lookup(unpriced, per_product, [*batch, "product_id"]), per_batch, batch)
-        .withColumn("price", F.coalesce("median_price", "global_median_price"))
-        .select(*events.columns, source.alias("price_source"))
-    )
-    return events.where(F.col("price").isNotNull()).withColumn("price_source", F.lit("own")).unionByName(filled)
+    keys = ["_basis", *batch]
+    medians = shuffle_once(median_prices(events, batch, accuracy).withColumnRenamed("product_id", "_basis"))
+    # The first join only finds out whether the product has a median. The second reuses the same table.
+    unpriced = events.where(F.isnull("price")).withColumn("_basis", F.col("product_id"))
+    basis = F.when(F.isnotnull("median_price"), F.col("_basis")).alias("_basis")
+    matched = lookup(lookup(unpriced, medians, keys).select(*events.columns, basis), medians, keys)
+
+    source = F.when(F.isnotnull("_basis"), "product_median").when(F.isnotnull("median_price"), "global_median")
+    filled = matched.withColumns({"price": F.col("median_price"), "price_source": source.otherwise("none")})
+    priced = events.where(F.isnotnull("price")).withColumn("price_source", F.lit("own"))
+    return priced.union(keep(filled.select(*priced.columns)))
 
 
 def add_date_partitions(events: DataFrame) -> DataFrame:
@@ -92,14 +111,18 @@ def add_date_partitions(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("event_timestamp")).withColumns(date_parts("event_date"))
 
 
-def clean_events(raw: DataFrame, batch: Sequence[str] = (), keep_price_source: bool = False) -> DataFrame:
+def complete_events(kept: DataFrame, batch: Sequence[str] = (), keep: Keep = shuffle_once) -> DataFrame:
+    """Turn :func:`kept_events` into fact rows, by filling their prices and adding their dates."""
+    return add_date_partitions(fill_missing_price(kept, batch, keep).drop("price_source"))
+
+
+def clean_events(raw: DataFrame, batch: Sequence[str] = (), keep: Keep = shuffle_once) -> DataFrame:
     """Parse times, drop unusable rows, remove duplicates, fill prices and add dates, in that order.
 
-    The order matters: neither unusable rows nor duplicates may sway the medians.
+    The order matters: neither unusable rows nor duplicates may sway the medians. ``raw`` is read and
+    shuffled once. A caller that runs several actions on the result passes ``keep`` to store the costly steps.
     """
-    kept = dedupe_events(valid_events(raw.select(*EVENT_FIELDS, *batch)), batch)
-    clean = add_date_partitions(fill_missing_price(kept, batch))
-    return clean if keep_price_source else clean.drop("price_source")
+    return complete_events(keep(kept_events(raw, batch)), batch, keep)
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -109,15 +132,16 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     further columns, such as the landing time, and then by its time text.
     """
     faults = row_faults(F.col("_instant"))
-    judged = parse_timestamps(raw, into="_instant").withColumn(
-        "reason", F.coalesce(*[F.when(applies, name) for name, applies in faults.items()])
-    )
-    unusable = judged.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
+    reason = F.coalesce(*[F.when(applies, name) for name, applies in faults.items()])
+    unusable = parse_timestamps(raw, "_instant").where(reason.isNotNull()).withColumn("reason", reason)
 
-    ranked_by = [name for name in dict.fromkeys([*EVENT_FIELDS, *raw.columns]) if name != "event_timestamp"]
-    usable = judged.where(F.col("reason").isNull()).select(*ranked_by, "event_timestamp", "_instant")
+    # Ranking all copies of an id would put them in one task. Its one winner is subtracted from them instead.
     repeated_ids = raw.groupBy("event_id").count().where(F.col("count") > 1)
-    rivals = lookup(usable, repeated_ids, ["event_id"], "left_semi")
-    winners = first_per_key(rivals, ["event_id"], [latest_first("_instant")])
-    losers = repeat_rows(row_balance(rivals, minus=winners), "balance")
-    return unusable.unionByName(losers.select(*raw.columns, F.lit("duplicate").alias("reason")))
+    contested = parse_timestamps(lookup(raw, repeated_ids, ["event_id"], "left_semi"), "_instant")
+    ranked_by = [name for name in dict.fromkeys([*EVENT_FIELDS, *raw.columns]) if name != "event_timestamp"]
+    version = [*ranked_by, "event_timestamp", "_instant"]
+    rivals = shuffle_once(collapse_copies(contested.where(reason.isNull()), version))
+    winners = first_per_key(rivals, ["event_id"], [F.desc("_instant")]).withColumn("copies", F.lit(-1))
+    losers = repeat_rows(rivals.union(winners).groupBy(*version).agg(F.sum("copies").alias("copies")), "copies")
+    duplicates = losers.select(*raw.columns, F.lit("duplicate").alias("reason"))
+    return unusable.drop("_instant").unionByName(duplicates)

@@ -6,6 +6,7 @@ from typing import TypedDict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.event_lines import line_layout
 from shoptrail.functions.json_text import mark_strings, marked_type, object_keys, object_members
 from shoptrail.operators.skew import evaluate_once
 from shoptrail.schema import EVENT_FIELDS
@@ -26,12 +27,17 @@ def column_drift(columns: Collection[str], expected: Collection[str] = EVENT_FIE
     )
 
 
+def _layouts(lines: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """Each batch's lines, with those that are plainly alike reduced to one ``line`` and their ``count``."""
+    return lines.groupBy(*batch, line_layout(F.col("line")).alias("line")).count()
+
+
 def line_drift(lines: DataFrame, batch: Sequence[str] = (), expected: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Compare the top-level keys of each batch's JSON lines with the expected ones.
 
     Lines that are not JSON objects are ignored. A key counts as present if any line of the batch has it.
     """
-    layouts = lines.select(*batch, evaluate_once(object_keys(F.col("line"))).alias("keys"))
+    layouts = _layouts(lines, batch).select(*batch, evaluate_once(object_keys(F.col("line"))).alias("keys"))
     keys = layouts.where(F.col("keys").isNotNull()).select(*batch, F.explode_outer("keys").alias("key")).distinct()
     wanted = F.lit(list(expected))
     drift = keys.groupBy(*batch).agg(
@@ -43,10 +49,12 @@ def line_drift(lines: DataFrame, batch: Sequence[str] = (), expected: Sequence[s
 
 def key_census(lines: DataFrame) -> DataFrame:
     """Count the lines and files per top-level JSON key and value type, and mark the expected pairs."""
-    members = lines.select("file_id", F.inline(object_members(mark_strings(F.col("line")))))
-    per_file = members.groupBy(
-        F.col("key").alias("json_key"), marked_type(F.col("value")).alias("json_type"), "file_id"
-    ).count()
+    per_file = (
+        _layouts(lines, ["file_id"])
+        .select("file_id", "count", F.inline(object_members(mark_strings(F.col("line")))))
+        .groupBy(F.col("key").alias("json_key"), marked_type(F.col("value")).alias("json_type"), "file_id")
+        .agg(F.sum("count").alias("count"))
+    )
     proper_type = F.when(F.col("json_key") == "price", "number").otherwise("string")
     return (
         per_file.groupBy("json_key", "json_type")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import format_instant
-from shoptrail.operators.skew import repeat_rows
-from shoptrail.operators.timelines import collapse_copies
+from shoptrail.operators.skew import collapse_copies, repeat_rows
 from shoptrail.schema import EVENT_FIELDS
 
 # How the spoiled rows divide among the faults, and the text that stands in for a spoiled time.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type
 from shoptrail.operators.skew import lookup
-from shoptrail.operators.timelines import collapse_copies, with_neighbours
+from shoptrail.operators.timelines import with_neighbours
 from shoptrail.schema import PURCHASE, VIEW
 from shoptrail.workspace import Scratch, materialize
 
@@ -80,9 +80,9 @@ def product_navigation_rank(events: DataFrame, iterations: int = 20, damping: fl
     What all products receive alike, from random jumps and from products without links, is held once by
     the null node. Each iteration is then a single join and aggregate, with no total to hand back.
     """
-    views = events.where(is_type(VIEW)).select("session_id", "event_timestamp", "product_id").dropna().distinct()
+    views = events.where(is_type(VIEW) & F.col("product_id").isNotNull())
     moves = materialize(
-        with_neighbours(views, ["session_id"], ties=["product_id"], carry=["product_id"])
+        with_neighbours(views, "session_id", ties=["product_id"], carry=["product_id"])
         .groupBy(F.col("product_id").alias("source"), F.nullif("next.product_id", "product_id").alias("target"))
         .count()
     )
@@ -121,11 +121,10 @@ def purchase_reach_probability(events: DataFrame, steps: int = 20) -> DataFrame:
     ties = ["event_id", "event_type", "product_id"]
     labels = ["product_id", "event_type"]
     own = state(F.struct(*labels))
-    points = collapse_copies(events.dropna(subset=["session_id", "product_id"]), ["session_id", "event_timestamp", *ties])
     onward = move(state(F.col("next")), F.col("next").isNotNull(), F.lit(1))
     between_copies = move(own, F.lit(True), F.col("copies") - 1)
     moves = materialize(
-        with_neighbours(points, ["session_id"], ties, carry=labels)
+        with_neighbours(events.where(F.col("product_id").isNotNull()), "session_id", ties, carry=labels)
         .where(~is_type(PURCHASE))
         .select(*labels, F.inline(F.array(onward, between_copies)))
         .where(F.col("times") > 0)
@@ -139,5 +138,5 @@ def purchase_reach_probability(events: DataFrame, steps: int = 20) -> DataFrame:
     stay_purchased = events.sparkSession.range(1, numPartitions=1).select(F.lit(1.0).alias("weight"))
 
     values = propagate(links.unionByName(stay_purchased, allowMissingColumns=True), steps)
-    probability = F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0))
-    return lookup(states.withColumn("node", own), values, ["node"]).select(*labels, "visits", probability.alias("probability"))
+    probability = F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0)).alias("probability")
+    return lookup(states.withColumn("node", own), values, ["node"]).select(*labels, "visits", probability)

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json_text import mark_strings, marked_string, marked_type, object_fields
+from shoptrail.functions.json_text import mark_strings, marked_string, object_fields
 from shoptrail.functions.object_keys import PROCESSED_PREFIX, decode_key, is_event_file, object_url
 from shoptrail.operators.skew import evaluate_once
-from shoptrail.schema import EVENT_FIELDS
+from shoptrail.schema import RAW_EVENT_SCHEMA
 
 OBJECT_ADDRESS = ["bucket", "object_key"]
 
 _RECORD = "s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
-# Only a line that matches can hold a quoted price: under its plain key, or one spelled with escapes.
-_MAY_QUOTE_PRICE = r'"price"\s*:\s*"|\\u00[67]'
+# An escape that could hide a digit or a blank inside a quoted number.
+_ASCII_ESCAPE = r"\\(?:u00[0-7]|[bfnrt])"
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -21,18 +21,19 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     A line that is not one JSON object gives eight nulls. A price that is not a JSON number gives a null
     price. In both cases ``corrupt_line`` keeps the text, whichever columns a later step selects.
     """
-    line = F.col("line")
+    line, price_text = F.col("line"), F.col("_event.price")
     # Telling "9.5" from 9.5 takes a second parse, which all but a few lines are spared.
-    price_json = F.when(line.rlike(_MAY_QUOTE_PRICE), object_fields(mark_strings(line), ["price"])["price"])
-    price = F.when(marked_type(F.col("_price")) == "number", F.col("_price").try_cast("double"))
-    corrupt = F.col("_event").isNull() | (F.col("_price").isNotNull() & price.isNull())
+    has_escapes = line.contains("\\") & line.rlike(_ASCII_ESCAPE)
+    may_be_quoted = line.contains(F.concat(F.lit('"'), price_text, F.lit('"'))) | has_escapes
+    price_json = F.when(may_be_quoted, object_fields(mark_strings(line), ["price"])["price"]).otherwise(price_text)
+    corrupt = F.isnull("_event") | (price_text.isNotNull() & F.isnull("price"))
     return (
-        lines.where(line.rlike(r"[^ \t]"))
-        .withColumn("_event", evaluate_once(object_fields(line, EVENT_FIELDS)))
-        .withColumn("_price", evaluate_once(price_json.otherwise(F.col("_event.price"))))
+        lines.where(line.startswith("{") | line.rlike(r"[^ \t]"))
+        .withColumn("_event", evaluate_once(object_fields(line, RAW_EVENT_SCHEMA.names)))
+        .withColumn("price", price_json.try_cast(RAW_EVENT_SCHEMA["price"].dataType))
         .select(
             *[name for name in lines.columns if name != "line"],
-            *[(price if name == "price" else F.col("_event")[name]).alias(name) for name in EVENT_FIELDS],
+            *[name if name == "price" else f"_event.{name}" for name in RAW_EVENT_SCHEMA.names],
             F.when(corrupt, line).alias("corrupt_line"),
         )
     )

@@ -42,7 +42,9 @@ def conform(batch: DataFrame, schema: StructType) -> DataFrame:
     return batch.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str], outgoing: DataFrame | None = None) -> DataFrame:
+def upsert_by_key(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], outgoing: DataFrame | None = None
+) -> DataFrame:
     """``target`` without the keys that occur in ``outgoing`` (by default, in ``batch``), plus all of ``batch``.
 
     Null keys match each other, so applying a batch twice always equals applying it once.

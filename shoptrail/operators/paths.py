@@ -6,18 +6,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import revenue
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.skew import lookup, top_rows
-from shoptrail.operators.timelines import collapse_copies, with_neighbours
+from shoptrail.operators.timelines import with_neighbours, with_neighbours_in_slices
 from shoptrail.workspace import materialize
 
 _SESSION = ["session_id"]
 _TIES = ["event_id", "event_type"]
 
 
-def _ordered_steps(events: DataFrame) -> DataFrame:
-    steps = collapse_copies(events.dropna(subset=_SESSION), [*_SESSION, "event_timestamp", *_TIES])
-    return with_neighbours(steps, _SESSION, _TIES, carry=["event_type", "event_timestamp"])
-
-
 def event_transitions(events: DataFrame) -> DataFrame:
     """How often, and how fast, one event type follows another in a session, with ``start`` and ``end``."""
 
@@ -31,7 +26,7 @@ def event_transitions(events: DataFrame) -> DataFrame:
     departure = move(own, F.lit("end"), F.col("next").isNull().cast("int"), F.lit(None))
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_type"))
     return (
-        _ordered_steps(events)
+        with_neighbours(events, "session_id", _TIES, carry=["event_type", "event_timestamp"])
         .select(F.inline(F.array(arrival, between_copies, departure)))
         .where(F.col("times") > 0)
         .groupBy("from_type", "to_type")
@@ -55,7 +50,8 @@ def top_session_paths(events: DataFrame, limit: int = 100, max_gathered: int = 1
 
     crowded_rows = lookup(rows, crowded, _SESSION, "left_semi")
     is_turn = ~F.col("previous.event_type").eqNullSafe(F.col("event_type"))
-    turns = materialize(_ordered_steps(crowded_rows).where(is_turn).select(*_SESSION, "event_timestamp", *_TIES))
+    steps = with_neighbours_in_slices(crowded_rows, "session_id", _TIES, carry=["event_type"])
+    turns = materialize(steps.where(is_turn).select(*_SESSION, "event_timestamp", *_TIES))
     sized = lookup(
         turns.groupBy(*_SESSION).agg(F.count("*").alias("length")),
         crowded_rows.groupBy(*_SESSION).agg(revenue().alias("revenue")),
@@ -63,7 +59,8 @@ def top_session_paths(events: DataFrame, limit: int = 100, max_gathered: int = 1
     )
 
     def spelled_out(chosen: DataFrame) -> DataFrame:
-        return lookup(turns, chosen, _SESSION, "inner").groupBy(*_SESSION).agg(_path(), F.min("revenue").alias("revenue"))
+        per_session = lookup(turns, chosen, _SESSION, "inner").groupBy(*_SESSION)
+        return per_session.agg(_path(), F.min("revenue").alias("revenue"))
 
     is_short = F.col("length") <= max_gathered
     sessions = materialize(sessions.unionByName(spelled_out(sized.where(is_short))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, rounded_share, total
 from shoptrail.functions.times import utc_date
-from shoptrail.operators.cleaning import clean_events
+from shoptrail.operators.cleaning import kept_events
 from shoptrail.schema import EVENT_TYPES
 
 # The gate: the largest share of a batch that cleaning may drop, and the columns it must leave filled.
@@ -52,30 +52,49 @@ def invalid_event_type_rate(events: DataFrame) -> DataFrame:
 
 
 def quality_report(
+    raw: DataFrame, clean: DataFrame, batch: Sequence[str] = (), max_dropped_share: float = MAX_DROPPED_SHARE
+) -> DataFrame:
+    """Compare each raw batch with its clean rows, reading both once, and give the verdict as ``passed``.
+
+    A batch passes if its reported share of dropped rows is at most ``max_dropped_share`` and no clean row
+    lacks a required value. An empty batch passes.
+    """
+    return _report(raw, _clean_counts(clean, batch), batch, max_dropped_share)
+
+
+def assess_batches(
     raw: DataFrame,
-    clean: DataFrame,
     batch: Sequence[str] = (),
-    expected_batches: DataFrame | None = None,
     max_dropped_share: float = MAX_DROPPED_SHARE,
+    kept: DataFrame | None = None,
+    expected: DataFrame | None = None,
 ) -> DataFrame:
-    """Compare each raw batch with its clean rows, reading both once, and give the verdict as ``passed``.
+    """The :func:`quality_report` that cleaning will earn, without waiting for the median prices.
 
-    A batch passes if its reported share of dropped rows is at most ``max_dropped_share`` and no clean row
-    lacks a required value. An empty batch passes; it gets a row if ``expected_batches`` lists it.
+    A single known price is enough to fill all others in its batch. Pass the ``kept`` events if they are
+    already stored, and a list of ``expected`` batches if those without rows are to be reported too.
     """
+    unfillable = F.when(F.col("clean_price") == F.col("clean_rows"), F.col("clean_rows"))
+    kept = kept_events(raw, batch) if kept is None else kept
+    clean_counts = _clean_counts(kept, batch).withColumn("clean_price", unfillable)
+    if expected is not None:
+        clean_counts = clean_counts.unionByName(expected.select(*batch), allowMissingColumns=True)
+    return _report(raw, clean_counts, batch, max_dropped_share)
+
+
+def _clean_counts(clean: DataFrame, batch: Sequence[str]) -> DataFrame:
+    nulls = [_null_count(name).alias(f"clean_{name}") for name in REQUIRED_CLEAN_COLUMNS]
+    return clean.groupBy(*batch).agg(F.count("*").alias("clean_rows"), *nulls)
+
+
+def _report(raw: DataFrame, clean_counts: DataFrame, batch: Sequence[str], max_dropped_share: float) -> DataFrame:
     per_event_id = raw.groupBy(*batch, "event_id").agg(
         F.count("*").alias("raw_rows"),
         F.lit(1).alias("event_ids"),
         _unknown_type_count().alias("unknown_types"),
         *[_null_count(name).alias(f"raw_{name}") for name in WATCHED_RAW_COLUMNS],
     )
-    per_batch = clean.groupBy(*batch).agg(
-        F.count("*").alias("clean_rows"),
-        *[_null_count(name).alias(f"clean_{name}") for name in REQUIRED_CLEAN_COLUMNS],
-    )
-    counts = per_event_id.drop("event_id").unionByName(per_batch, allowMissingColumns=True)
-    if expected_batches is not None:
-        counts = counts.unionByName(expected_batches.select(*batch), allowMissingColumns=True)
+    counts = per_event_id.drop("event_id").unionByName(clean_counts, allowMissingColumns=True)
     totals = counts.groupBy(*batch).agg(*[total(name).alias(name) for name in counts.columns if name not in batch])
 
     dropped = F.col("raw_rows") - F.col("clean_rows")
@@ -111,7 +130,7 @@ def quality_trend(raw: DataFrame, baseline_days: int = 7, alert_factor: float =
     baseline = F.round(F.try_divide(F.sum("rows_dropped").over(before), F.sum("raw_row_count").over(before)), 4)
     much_worse = F.col("rows_dropped_pct") > alert_factor * F.col("baseline_dropped_pct")
     return (
-        quality_report(dated, clean_events(dated, batch), batch)
+        assess_batches(dated, batch)
         .select(
             "landing_date",
             "raw_row_count",

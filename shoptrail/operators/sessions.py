@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, purchase_count, reported_revenue, revenue, total
 from shoptrail.functions.times import period_number, seconds_between, utc_date
-from shoptrail.operators.skew import lookup
-from shoptrail.operators.timelines import collapse_copies, with_neighbours
+from shoptrail.operators.skew import lookup, shuffle_once
+from shoptrail.operators.timelines import with_neighbours
 from shoptrail.schema import FUNNEL_STAGES, SESSION_GAP_MINUTES
 
 _TOTALS = ("event_count", "purchase_count", "session_revenue")
@@ -86,11 +86,19 @@ def rebuilt_session_summary(events: DataFrame, gap_minutes: int = SESSION_GAP_MI
 
 
 def session_summary(events: DataFrame, session_column: str = "session_id") -> DataFrame:
-    """One summary per session and user. Start and end are those of the whole session, over all its users."""
-    per_user = events.groupBy(session_column, "user_id").agg(*_totals())
-    bounds = events.groupBy(session_column).agg(*_bounds())
-    summary = lookup(per_user, bounds, [session_column])
-    return _with_outcome(summary.select(session_column, "user_id", "session_start", "session_end", *_TOTALS))
+    """One summary per session and user. Start and end are those of the whole session, over all its users.
+
+    Only the few sessions with several users need bounds beyond the user's own. They are joined in, where a
+    window would gather everyone who lacks a session id in one task.
+    """
+    per_user = shuffle_once(events.groupBy(session_column, "user_id").agg(*_bounds(), *_totals()))
+    shared = (
+        per_user.groupBy(session_column)
+        .agg(F.min("session_start").alias("_start"), F.max("session_end").alias("_end"), F.count("*").alias("_users"))
+        .where(F.col("_users") > 1)
+    )
+    bounds = {"session_start": F.coalesce("_start", "session_start"), "session_end": F.coalesce("_end", "session_end")}
+    return _with_outcome(lookup(per_user, shared, [session_column]).withColumns(bounds).select(*per_user.columns))
 
 
 def supplied_sessions(events: DataFrame) -> DataFrame:
@@ -200,10 +208,8 @@ def fit_session_gap(events: DataFrame, longest_gap_minutes: int = 1440) -> DataF
     Every two neighbouring events of a user are an example. They are counted by the minutes between them,
     and running sums over that small histogram give the errors of all candidate gaps at once.
     """
-    points = collapse_copies(
-        events.where(F.col("session_id").isNotNull()), ["user_id", "event_timestamp", "session_id"]
-    )
-    steps = with_neighbours(points, ["user_id"], ties=["session_id"], carry=["event_timestamp", "session_id"])
+    labelled = events.where(F.col("session_id").isNotNull())
+    steps = with_neighbours(labelled, "user_id", ties=["session_id"], carry=["event_timestamp", "session_id"])
     pause = F.ceil(seconds_between("previous.event_timestamp", "event_timestamp") / 60)
     changes = F.col("previous.session_id") != F.col("session_id")
     histogram = steps.groupBy(F.least(pause, F.lit(longest_gap_minutes + 1)).alias("minutes")).agg(

@@ -6,23 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.measures import frequent_values
 from shoptrail.functions.times import week_start
-from shoptrail.operators.cleaning import price_groups
 from shoptrail.operators.sessions import supplied_sessions
 
 
-def approx_median_prices(events: DataFrame, accuracy: int = 20_000) -> DataFrame:
-    """An observed price near the median of each product and, under a null product, of all rows.
-
-    Its rank is off by at most one ``accuracy``-th of the group's size.
-    """
-    return (
-        price_groups(events)
-        .groupBy("product_id")
-        .agg(F.count("*").alias("price_count"), F.percentile_approx("price", 0.5, accuracy).alias("median_price"))
-    )
-
-
 def approx_session_quantiles(
     events: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2_000
 ) -> DataFrame:
@@ -74,12 +62,8 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005, erro
     if not 0 < error < share:
         raise ValueError("error must be positive and smaller than share.")
     candidates = math.ceil(1 / (share - error))
-    # A sketch that tracks t items miscounts by at most 2.7 / t of all rows.
     tracked = max(math.ceil(6 / error), candidates)
-    frequent = [
-        F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(candidates), F.lit(tracked)).alias(name)
-        for name in columns
-    ]
+    frequent = [frequent_values(F.col(name).cast("string"), candidates, tracked).alias(name) for name in columns]
     return (
         rows.agg(F.count("*").alias("total_rows"), *frequent)
         .unpivot("total_rows", list(columns), "column_name", "items")

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.measures import frequent_values
+
 COPIES_PER_CHUNK = 10_000
+# A key with fewer rows is never worth treating as hot, and at most this many keys are.
+MIN_HOT_ROWS = 2_000
+MAX_HOT_KEYS = 10_000
 
 
 def evaluate_once(expression: Column) -> Column:
@@ -16,6 +21,15 @@ def evaluate_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def shuffle_once(rows: DataFrame) -> DataFrame:
+    """The same rows, for several branches of one plan that should share the shuffles behind them.
+
+    Spark reuses a shuffle only between identical subplans. This keeps each branch's own filters and
+    choice of columns from being pushed down and making them differ.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match each other.
 
@@ -28,31 +42,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def attach(rows: DataFrame, totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of per-key ``totals``. Without keys, their one row is read as a scalar subquery."""
-    if keys:
-        return lookup(rows, totals, keys)
+def attach(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of the single row of ``totals``, which is read as a scalar subquery."""
     packed = totals.select(F.struct(*totals.columns)).scalar()
     return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
 
 
-def precedence(columns: Sequence[str], lead: Sequence[Column] = ()) -> Column:
-    """A struct that holds ``columns`` and sorts by ``lead``, then by them; ascending, nulls last."""
-    named = {f"_lead_{at}": value for at, value in enumerate(lead)} | {name: F.col(name) for name in columns}
-    fields = []
-    for name, value in named.items():
-        fields += [value.isNull().alias(f"_no_{name}"), value.alias(name)]
-    return F.struct(*fields)
+def first_per_key(rows: DataFrame, keys: Sequence[str], lead: Sequence[Column] = ()) -> DataFrame:
+    """One whole row per key: the first in the order ``lead``, then by the other columns, nulls last.
 
+    Spark applies a limit on a row number in every task, so a key's copies shrink before the shuffle.
+    """
+    order = [*lead, *[F.asc_nulls_last(name) for name in rows.columns if name not in keys]]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order or keys))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], lead: Sequence[Column] = ()) -> DataFrame:
-    """One whole row per key: the first by ``lead``, then by the other columns in their order.
 
-    As an aggregate, it reduces a key's copies in every task before the shuffle.
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The non-null values of ``column`` that would each fill a quarter of a shuffle partition or more.
+
+    One pass over the column with a sketch finds them, without a shuffle. It runs when this is called. The
+    list is an estimate, so use it only to choose between two exact ways of treating a key.
     """
-    others = [name for name in rows.columns if name not in keys]
-    firsts = rows.groupBy(*keys).agg(F.min(precedence(others, lead)).alias("_first"))
-    return firsts.select(*[name if name in keys else F.col("_first")[name].alias(name) for name in rows.columns])
+    most = min(4 * shuffle_width(rows), MAX_HOT_KEYS)
+    row_count, frequent = rows.agg(F.count("*"), frequent_values(F.col(column), most, tracked=20 * most)).first()
+    enough = max(row_count / most, MIN_HOT_ROWS)
+    return [value for value, count in frequent if value is not None and count >= enough]
+
+
+def collapse_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of ``columns``, with the number of rows behind each as ``copies``."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A plain window by user or session sorts all rows of a hot key in one place. Here time is cut into short
 slices: the rows are sorted per key and slice, and only a row or two per slice meet again per key, which
-the calendar bounds. Callers collapse identical rows first, so that copies cannot swell a slice.
+the calendar bounds. Identical rows are collapsed first, so that copies cannot swell a slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period_number
+from shoptrail.operators.skew import collapse_copies, hot_values
 
 SLICE_SECONDS = 900
 
@@ -19,34 +20,36 @@ def time_slice(instant: Column | str = "event_timestamp") -> Column:
     return period_number(instant, SLICE_SECONDS)
 
 
-def collapse_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct values of ``columns``, with the number of rows behind each as ``copies``."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+def with_neighbours(events: DataFrame, key: str, ties: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Put each key's events in order of ``event_timestamp``, then of ``ties`` with nulls last, and link them.
 
+    Returns those columns and structs ``previous`` and ``next``, which hold the ``carry`` columns of the
+    adjacent rows and are null at the ends. A row stands for as many identical events as its ``copies``
+    says. Events without a key are left out.
 
-def with_neighbours(
-    points: DataFrame, keys: Sequence[str], ties: Sequence[str], carry: Sequence[str]
-) -> DataFrame:
-    """Add structs ``previous`` and ``next`` with the ``carry`` columns of the key's adjacent rows.
-
-    Rows are ordered by ``event_timestamp``, then by ``ties`` with nulls last, and must be distinct in
-    these. A struct is null at its end of the key's history.
+    Only hot keys, which are found when this is called, pay for slicing. The others take one plain window.
     """
-    order = [F.col("event_timestamp"), *map(F.asc_nulls_last, ties)]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across_slices = Window.partitionBy(*keys).orderBy(*order)
-
-    linked = points.withColumns({"_slice": time_slice(), "_own": F.struct(*carry)}).withColumns(
-        {"previous": F.lag("_own").over(in_slice), "next": F.lead("_own").over(in_slice)}
-    )
-    at_edge = F.col("previous").isNull() | F.col("next").isNull()
-    stitched = linked.where(at_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag("_own").over(across_slices)),
-            "next": F.coalesce("next", F.lead("_own").over(across_slices)),
-        }
-    )
-    return linked.where(~at_edge).unionByName(stitched).drop("_slice", "_own")
+    points = events.where(F.col(key).isNotNull()).select(key, "event_timestamp", *ties)
+    hot = hot_values(points, key)
+    is_hot = F.col(key).isin(hot)
+    ordinary = _link(points.where(~is_hot).withColumn("copies", F.lit(1)), [key], ties, carry)
+    return ordinary.unionByName(with_neighbours_in_slices(points.where(is_hot), key, ties, carry)) if hot else ordinary
+
+
+def with_neighbours_in_slices(events: DataFrame, key: str, ties: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """:func:`with_neighbours` for keys that are known to be large: only the ends of slices meet per key."""
+    linked = _link(collapse_copies(events, [key, "event_timestamp", *ties]), [key, time_slice()], ties, carry)
+    at_edge = F.isnull("previous") | F.isnull("next")
+    edges = linked.where(at_edge).withColumnsRenamed({"previous": "_previous", "next": "_next"})
+    nearest = {side: F.coalesce(f"_{side}", side) for side in ("previous", "next")}
+    stitched = _link(edges, [key], ties, carry).withColumns(nearest)
+    return linked.where(~at_edge).unionByName(stitched.select(*linked.columns))
+
+
+def _link(points: DataFrame, within: Sequence[Column | str], ties: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*within).orderBy("event_timestamp", *map(F.asc_nulls_last, ties))
+    own = F.struct(*carry)
+    return points.withColumns({"previous": F.lag(own).over(in_order), "next": F.lead(own).over(in_order)})
 
 
 def accumulate(

@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.functions.event_lines import line_layout
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.drift import ColumnDrift, line_drift
 from shoptrail.operators.funnels import funnel_dropoff
@@ -43,19 +45,19 @@ def run_batch_etl(
 ) -> dict[str, Any]:
     """Process the event files at ``input_path`` as one batch, replacing the outputs of an earlier run.
 
-    The quality report is always written, and returned. If the batch fails the gate, nothing else is
-    touched and :class:`QualityGateError` is raised.
+    The files are read once. The quality report is always written, and returned. If the batch fails the
+    gate, nothing else is touched and :class:`QualityGateError` is raised.
     """
     output = FileStore(spark, output_dir)
-    lines = read_lines(spark, input_path)
+    lines = read_lines(spark, input_path).withColumn("layout", line_layout(F.col("line")))
     with Scratch(spark, "batch-etl") as scratch:
+        raw = scratch.keep(parse_event_lines(lines).select(*EVENT_FIELDS, F.col("layout").alias("line")))
 
         def clean_and_judge() -> tuple[DataFrame, dict[str, Any]]:
-            raw = scratch.keep(parse_event_lines(lines).select(*EVENT_FIELDS))
-            clean = scratch.keep(clean_events(raw))
+            clean = clean_events(raw, keep=scratch.keep)
             return clean, quality_report(raw, clean, max_dropped_share=max_dropped_share).first().asDict()
 
-        (clean, figures), drift = concurrently(spark, clean_and_judge, line_drift(lines).first)
+        (clean, figures), drift = concurrently(spark, clean_and_judge, lambda: line_drift(raw).first())
         report = quality_document(figures, ColumnDrift(**drift.asDict()))
         write_report(report, output, QUALITY_REPORT)
         if not report["passed"]:

@@ -1,34 +1,39 @@
 """Processing landed files each as a batch of its own: own duplicates, own medians and own verdict.
 
-However many files there are, they are cleaned and judged together, by jobs that group by ``file_id``.
-Functions take the files' ``lines`` (``file_id``, ``line``) and a list of ``files`` (``file_id``,
-``landed_at``), and keep their tables in one folder. Verdicts are committed last, so a run that stops
-midway is simply repeated; every step replaces by key and so counts nothing twice.
+However many files there are, they are cleaned and judged together, by jobs that group by file. Functions
+take the files' ``lines`` (``file_id``, ``line``) and a list of the ``files`` to run (``file_id``,
+``landed_at``), and keep their tables in one folder. Lines that carry their own ``landed_at`` need no list.
+
+Verdicts are committed last, so a run that stops midway is simply repeated; every step replaces by key and
+so counts nothing twice.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.cleaning import clean_events
+from shoptrail.operators.cleaning import complete_events, kept_events
 from shoptrail.operators.landing import announced_files, parse_event_lines
 from shoptrail.operators.metrics import daily_active_users
-from shoptrail.operators.quality import quality_report
+from shoptrail.operators.quality import assess_batches
 from shoptrail.operators.sessions import session_summary
-from shoptrail.operators.skew import lookup
+from shoptrail.operators.skew import first_per_key, lookup
 from shoptrail.plans.batch_etl import DAILY_ACTIVE_USERS, FACT_EVENTS, SESSION_SUMMARY
 from shoptrail.plans.refresh import refresh_by_date, refresh_by_key
-from shoptrail.schema import DATE_PARTITIONS, EVENT_FIELDS
+from shoptrail.schema import DATE_PARTITIONS, EVENT_FIELDS, FACT_COLUMNS
 from shoptrail.sources.catalog import DEFAULT_DATABASE, create_database, register_version
 from shoptrail.sources.versioned import VersionedTable
 from shoptrail.workspace import Scratch, concurrently
 
+# The tables that file runs keep beside the warehouse's own.
 FILE_VERDICTS = "file_verdicts"
 FILE_EVENTS = "file_events"
 KEYLESS_EVENTS = "keyless_events"
 
 _FILE = ["file_id"]
+_LANDING = ["file_id", "landed_at"]
 
 
 @dataclass(frozen=True)
@@ -37,75 +42,89 @@ class _JudgedFiles:
     accepted: DataFrame
 
 
-def _judge(lines: DataFrame, files: DataFrame, scratch: Scratch) -> _JudgedFiles:
+def _judge(lines: DataFrame, files: DataFrame | None, scratch: Scratch) -> _JudgedFiles:
     """A quality report for every file, and the clean rows of those that pass."""
-    wanted = lookup(lines.select(*_FILE, "line"), files, _FILE, "left_semi")
-    raw = scratch.keep(parse_event_lines(wanted).select(*_FILE, *EVENT_FIELDS))
-    clean = scratch.keep(clean_events(raw, _FILE))
-    verdicts = scratch.keep(quality_report(raw, clean, _FILE, expected_batches=files))
-    accepted = lookup(clean, verdicts.where("passed"), _FILE, "left_semi")
-    return _JudgedFiles(verdicts, accepted.select(*clean.drop(*_FILE).columns, *_FILE))
+    if files is not None:
+        files = scratch.keep(files.select(*_LANDING))
+        lines = lookup(lines.select(*_FILE, "line"), files, _FILE, "inner")
+    raw = scratch.keep(parse_event_lines(lines).select(*_LANDING, *EVENT_FIELDS))
+    kept = scratch.keep(kept_events(raw, _LANDING))
+    verdicts, clean = concurrently(
+        lines.sparkSession,
+        lambda: scratch.keep(assess_batches(raw, _LANDING, kept=kept, expected=files)),
+        lambda: complete_events(kept, _FILE, scratch.keep),
+    )
+    return _JudgedFiles(verdicts, lookup(clean, verdicts.where("passed"), _FILE, "left_semi"))
 
 
 def _store_per_file(rows: DataFrame, root: str) -> VersionedTable:
     return VersionedTable.open_or_create(rows.sparkSession, root, rows.schema).upsert(rows, _FILE)
 
 
-def run_each_file(lines: DataFrame, files: DataFrame, folder: str) -> tuple[VersionedTable, VersionedTable]:
+def run_each_file(
+    lines: DataFrame, folder: str, files: DataFrame | None = None
+) -> tuple[VersionedTable, VersionedTable]:
     """Publish the clean rows of each passing file side by side. Returns the verdict and event tables."""
     with Scratch(lines.sparkSession, "file-runs") as scratch:
         judged = _judge(lines, files, scratch)
-        events = _store_per_file(judged.accepted, f"{folder}/{FILE_EVENTS}")
+        events = _store_per_file(judged.accepted.select(*FACT_COLUMNS, *_FILE), f"{folder}/{FILE_EVENTS}")
         return _store_per_file(judged.verdicts, f"{folder}/{FILE_VERDICTS}"), events
 
 
-def ingest_files(lines: DataFrame, files: DataFrame, folder: str) -> VersionedTable:
+def ingest_files(lines: DataFrame, folder: str, files: DataFrame | None = None) -> VersionedTable:
     """Upsert the passing files into the fact table, as if one by one in landing order, and return it.
 
     Clean rows without an ``event_id`` go to a table of their own. A new fact table also records the file
     that each row came from.
     """
     spark = lines.sparkSession
+    keyless = F.isnull("event_id")
     with Scratch(spark, "ingest") as scratch:
-        files = scratch.keep(files.select(*_FILE, "landed_at"))
         judged = _judge(lines, files, scratch)
-        facts = VersionedTable.open_or_create(spark, f"{folder}/{FACT_EVENTS}", judged.accepted.schema, DATE_PARTITIONS)
-
-        has_key = F.col("event_id").isNotNull()
-        content = judged.accepted.drop("event_id", *_FILE).columns
-        latest = (
-            lookup(judged.accepted.where(has_key), files, _FILE)
-            .groupBy("event_id")
-            .agg(F.max(F.struct("landed_at", *_FILE, *content)).alias("latest"))
-            .select("event_id", "latest.*")
-        )
+        # Rows without an id replace nothing, so each competes only within its own file.
+        rivals = judged.accepted.withColumn("_own_file", F.when(keyless, F.col("file_id")))
+        latest = first_per_key(rivals, ["event_id", "_own_file"], [F.desc("landed_at"), F.desc("file_id")])
+        latest = scratch.keep(latest.select(*FACT_COLUMNS, *_FILE))
+
+        before = VersionedTable.open_or_create(spark, f"{folder}/{FACT_EVENTS}", latest.schema, DATE_PARTITIONS)
         facts, _ = concurrently(
             spark,
-            lambda: facts.upsert(scratch.keep(latest.select(*facts.schema.names)), ["event_id"]),
-            lambda: _store_per_file(judged.accepted.where(~has_key), f"{folder}/{KEYLESS_EVENTS}"),
+            lambda: before.upsert(latest.where(~keyless).select(*before.schema.names), ["event_id"]),
+            lambda: _store_per_file(latest.where(keyless), f"{folder}/{KEYLESS_EVENTS}"),
         )
         _store_per_file(judged.verdicts, f"{folder}/{FILE_VERDICTS}")
     return facts
 
 
-def landing_to_warehouse(
-    notices: DataFrame, listing: DataFrame, lines: DataFrame, folder: str, database: str = DEFAULT_DATABASE
-) -> dict[str, str]:
-    """Ingest the announced files that have no verdict yet, then refresh the session and daily tables.
+def publish_warehouse(facts: VersionedTable, folder: str, database: str = DEFAULT_DATABASE) -> dict[str, str]:
+    """Bring the session and daily tables in ``folder`` up to date, and make all three readable by name.
 
-    Returns the catalog name of each of the three tables.
+    Returns the catalog name of each table.
     """
-    spark = lines.sparkSession
-    pending = announced_files(listing, notices)
-    if VersionedTable.exists(spark, f"{folder}/{FILE_VERDICTS}"):
-        pending = pending.join(VersionedTable.open(spark, f"{folder}/{FILE_VERDICTS}").read(), _FILE, "left_anti")
-
-    facts = ingest_files(lines, pending, folder)
     sessions, days = concurrently(
-        spark,
+        facts.spark,
         lambda: refresh_by_key(facts, f"{folder}/{SESSION_SUMMARY}", session_summary, "session_id"),
         lambda: refresh_by_date(facts, f"{folder}/{DAILY_ACTIVE_USERS}", daily_active_users),
     )
-    create_database(spark, database)
+    create_database(facts.spark, database)
     tables = {FACT_EVENTS: facts, SESSION_SUMMARY: sessions, DAILY_ACTIVE_USERS: days}
     return {name: register_version(table, database, name) for name, table in tables.items()}
+
+
+def landing_to_warehouse(
+    notices: DataFrame,
+    listing: DataFrame,
+    read_lines: Callable[[DataFrame], DataFrame],
+    folder: str,
+    database: str = DEFAULT_DATABASE,
+) -> dict[str, str]:
+    """Ingest the announced files that have no verdict yet, and then :func:`publish_warehouse`.
+
+    ``read_lines`` is given those rows of the ``listing``, and returns at least their lines.
+    """
+    spark = listing.sparkSession
+    pending = announced_files(listing, notices)
+    if VersionedTable.exists(spark, f"{folder}/{FILE_VERDICTS}"):
+        judged = VersionedTable.open(spark, f"{folder}/{FILE_VERDICTS}").read()
+        pending = pending.join(judged, _LANDING, "left_anti")
+    return publish_warehouse(ingest_files(read_lines(pending), folder, pending), folder, database)

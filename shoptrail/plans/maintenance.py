@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import total
+from shoptrail.functions.measures import control_totals
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.sources.versioned import VersionedTable, partition_day
 
@@ -59,9 +59,7 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
 def compaction_report(before: VersionedTable, after: VersionedTable) -> DataFrame:
     """Per date of an event table: what it holds after compaction, and its files before and after."""
     keys = list(after.partition_by)
-    report = after.read().groupBy(*keys, "event_date").agg(
-        F.count("*").alias("row_count"), F.count_distinct("event_id").alias("event_ids"), total("price").alias("price_sum")
-    )
+    report = after.read().groupBy(*keys, "event_date").agg(*control_totals())
     for name, table in (("files_before", before), ("files_after", after)):
         report = report.join(partition_files(table).select(*keys, F.col("files").alias(name)), keys)
     return report.drop(*keys)

@@ -31,8 +31,7 @@ def _open_summary(
 
 def _changed_keys(source: VersionedTable, reflected: VersionedTable, key: str, columns: Sequence[str]) -> DataFrame:
     """The values of ``key`` that gained or lost rows, as far as ``columns`` can tell."""
-    changed = source.changed_since(reflected)
-    now, before = (table.read(changed).select(*columns) for table in (source, reflected))
+    now, before = (rows.select(*columns) for rows in source.rewritten_since(reflected))
     return row_balance(now, minus=before).select(key).distinct()
 
 
@@ -74,7 +73,9 @@ def refresh_by_key(source: VersionedTable, root: str, summarize: Summarize, key:
         return summary.upsert(summarize(lookup(source.read(), keys, [key], "left_semi")), [key], keys, source.version)
 
 
-def refresh_rebuilt_sessions(facts: VersionedTable, root: str, gap_minutes: int = SESSION_GAP_MINUTES) -> VersionedTable:
+def refresh_rebuilt_sessions(
+    facts: VersionedTable, root: str, gap_minutes: int = SESSION_GAP_MINUTES
+) -> VersionedTable:
     """Refresh the table of rebuilt sessions for the users who gained or lost events.
 
     Such a user's whole history is read, as one late event can join two sessions and renumber the rest.

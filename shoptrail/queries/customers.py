@@ -28,10 +28,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COHORT_RETENTION_SQL = f"""
-WITH members AS (SELECT user_id, date_trunc('week', min(event_date))::DATE AS cohort_week FROM warehouse_events GROUP BY 1)
+WITH members AS (SELECT user_id, date_trunc('week', min(event_date))::DATE AS cohort_week
+    FROM warehouse_events GROUP BY 1)
 SELECT cohort_week, ((event_date - cohort_week) // 7)::INT AS weeks_since, cohort_size,
     count(DISTINCT user_id) AS active_users, active_users / cohort_size AS retention, {sql.REVENUE} AS revenue
-FROM warehouse_events JOIN (SELECT *, count(*) OVER (PARTITION BY cohort_week) AS cohort_size FROM members) USING (user_id)
+FROM warehouse_events
+JOIN (SELECT *, count(*) OVER (PARTITION BY cohort_week) AS cohort_size FROM members) USING (user_id)
 GROUP BY 1, 2, 3"""
 
 
@@ -61,7 +63,8 @@ WITH windows AS (SELECT s.user_id, count(*) AS peak_events, s.event_timestamp AS
         ON e.user_id = s.user_id AND epoch_us(e.event_timestamp) - epoch_us(s.event_timestamp) BETWEEN 0 AND 59999999
     GROUP BY 1, 3 HAVING count(*) >= 30)
 SELECT * FROM windows
-JOIN (SELECT user_id, count(*) AS event_count, {sql.PURCHASES} AS purchases FROM warehouse_events GROUP BY 1) USING (user_id)
+JOIN (SELECT user_id, count(*) AS event_count, {sql.PURCHASES} AS purchases FROM warehouse_events GROUP BY 1)
+    USING (user_id)
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY peak_events DESC, peak_start) = 1"""
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import sketches
+from shoptrail.operators.cleaning import median_prices
 from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.tables import read_table
 from shoptrail.workspace import new_folder
@@ -10,7 +11,7 @@ from shoptrail.workspace import new_folder
 
 def approx_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median prices per product and overall."""
-    return sketches.approx_median_prices(read_table(spark, data_dir, "raw_events"))
+    return median_prices(read_table(spark, data_dir, "raw_events"), accuracy=20_000)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """From notifications and landed files to published tables."""
 
 import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,17 +60,17 @@ def batch_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _measure_outputs(spark: SparkSession, output_dir: str) -> dict:
     facts = spark.read.schema(TABLE_SCHEMAS["warehouse_events"]).parquet(f"{output_dir}/{batch_etl.FACT_EVENTS}")
 
-    def stored(name: str) -> DataFrame:
-        return spark.read.parquet(f"{output_dir}/{name}")
+    def measure(name: str, *figures: Column) -> Callable[[], Row]:
+        return lambda: spark.read.parquet(f"{output_dir}/{name}").agg(*figures).first()
 
     rows = F.count("*")
     fact_days = F.count_distinct(*DATE_PARTITIONS).alias("fact_days")
     measured = concurrently(
         spark,
-        lambda: facts.agg(rows.alias("fact_rows"), fact_days, F.sum("price").alias("fact_price_sum")).first(),
-        lambda: stored(batch_etl.SESSION_SUMMARY).agg(rows.alias("session_rows"), F.count_if("converted").alias("converted_rows")).first(),
-        lambda: stored(batch_etl.DAILY_ACTIVE_USERS).agg(F.sum("dau").alias("user_days")).first(),
-        lambda: stored(batch_etl.CATEGORY_PERFORMANCE).agg(rows.alias("category_rows"), F.sum("revenue").alias("revenue")).first(),
+        facts.agg(rows.alias("fact_rows"), fact_days, F.sum("price").alias("fact_price_sum")).first,
+        measure(batch_etl.SESSION_SUMMARY, rows.alias("session_rows"), F.count_if("converted").alias("converted_rows")),
+        measure(batch_etl.DAILY_ACTIVE_USERS, F.sum("dau").alias("user_days")),
+        measure(batch_etl.CATEGORY_PERFORMANCE, rows.alias("category_rows"), F.sum("revenue").alias("revenue")),
     )
     funnel = json.loads(FileStore(spark, output_dir).read_text(batch_etl.FUNNEL_REPORT))
     return funnel | {name: value for row in measured for name, value in row.asDict().items()}
@@ -79,7 +80,8 @@ BATCH_ETL_RUN_SQL = f"""
 WITH raw AS (SELECT *, 1 AS batch FROM {sql.PARSED_LINES}), clean AS {sql.clean("raw")}
 SELECT passed, raw_row_count, clean_row_count, written.*
 FROM {sql.verdicts("raw", "clean", "(SELECT 1 AS batch)", "batch")} LEFT JOIN (
-    FROM (SELECT count(*) AS fact_rows, count(DISTINCT event_date) AS fact_days, sum(price) AS fact_price_sum FROM clean)
+    FROM (SELECT count(*) AS fact_rows, count(DISTINCT event_date) AS fact_days, sum(price) AS fact_price_sum
+        FROM clean)
     POSITIONAL JOIN (SELECT count(*) AS session_rows, count(*) FILTER (converted) AS converted_rows
         FROM {sql.session_summary("clean")})
     POSITIONAL JOIN {sql.funnel("clean")}
@@ -98,7 +100,8 @@ LANDING_MANIFEST_SQL = f"SELECT * EXCLUDE (received_at) FROM {sql.ANNOUNCEMENTS}
 
 def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event files that were announced never, once or repeatedly, and announcements without a file."""
-    return landing.landing_reconciliation(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_notices"))
+    listing = read_table(spark, data_dir, "landing_files")
+    return landing.landing_reconciliation(listing, read_table(spark, data_dir, "landing_notices"))
 
 
 LANDING_RECONCILIATION_SQL = f"""
@@ -121,8 +124,10 @@ def per_file_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each event file as its own batch, and show its verdict and what it published."""
     files = landing.event_files(read_table(spark, data_dir, "landing_files"))
     lines = read_table(spark, data_dir, "landing_lines")
-    verdicts, events = file_runs.run_each_file(lines, files, new_folder(spark, "processed"))
-    published = events.read().groupBy("file_id").agg(F.count("*").alias("published_rows"), total("price").alias("published_price_sum"))
+    verdicts, events = file_runs.run_each_file(lines, new_folder(spark, "processed"), files)
+    published = events.read().groupBy("file_id").agg(
+        F.count("*").alias("published_rows"), total("price").alias("published_price_sum")
+    )
     return (
         verdicts.read()
         .select("file_id", "raw_row_count", "clean_row_count", "rows_dropped_pct", "duplicate_rate_raw", "passed")
@@ -158,11 +163,16 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the announced files into a copy of the warehouse, and read its refreshed tables by name."""
     folder = new_folder(spark, "warehouse")
     create_table(f"{folder}/{batch_etl.FACT_EVENTS}", read_table(spark, data_dir, "warehouse_events"), DATE_PARTITIONS)
-    inputs = [read_table(spark, data_dir, name) for name in ("landing_notices", "landing_files", "landing_lines")]
-    tables = file_runs.landing_to_warehouse(*inputs, folder, new_database(spark))
+    tables = file_runs.landing_to_warehouse(
+        read_table(spark, data_dir, "landing_notices"),
+        read_table(spark, data_dir, "landing_files"),
+        lambda _: read_table(spark, data_dir, "landing_lines"),
+        folder,
+        new_database(spark),
+    )
 
-    sessions = spark.table(tables[batch_etl.SESSION_SUMMARY])
-    started = sessions.groupBy(utc_date("session_start").alias("event_date")).agg(F.count("*").alias("sessions_started"))
+    sessions = spark.table(tables[batch_etl.SESSION_SUMMARY]).withColumn("event_date", utc_date("session_start"))
+    started = sessions.groupBy("event_date").agg(F.count("*").alias("sessions_started"))
     days = spark.table(tables[batch_etl.DAILY_ACTIVE_USERS])
     return days.join(started, "event_date", "left").fillna({"sessions_started": 0})
 

@@ -11,7 +11,7 @@ _WITH_PRODUCTS = "(FROM warehouse_events WHERE session_id IS NOT NULL AND produc
 
 def _iterated_sql(step: str, times: int = 20) -> str:
     """Common table expressions ``step_1`` and on, each of which reads the one before as ``{before}``."""
-    return ",\n".join(f"step_{done + 1} AS MATERIALIZED ({step.format(before=f'step_{done}')})" for done in range(times))
+    return ",\n".join(f"step_{n + 1} AS MATERIALIZED ({step.format(before=f'step_{n}')})" for n in range(times))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,8 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 REVENUE_ROLLUP_SQL = f"""
 SELECT period, grouping(category) = 1 AS all_categories, category, count(DISTINCT user_id) AS users,
     count(*) AS event_count, {sql.PURCHASES} AS purchases, {sql.REVENUE} AS revenue
-FROM (SELECT *, unnest([event_date::VARCHAR, strftime(event_date, '%Y-%m'), strftime(event_date, '%Y'), 'all']) AS period
-    FROM warehouse_events)
+FROM (SELECT *, unnest([event_date::VARCHAR, strftime(event_date, '%Y-%m'), strftime(event_date, '%Y'), 'all'])
+    AS period FROM warehouse_events)
 GROUP BY GROUPING SETS ((period, category), (period))"""
 
 
@@ -48,7 +48,8 @@ def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 CO_VIEWED_PRODUCTS_SQL = f"""
 WITH views AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS audience
     FROM (SELECT DISTINCT session_id, product_id FROM {_WITH_PRODUCTS} WHERE event_type = 'view'))
-SELECT a.product_id, row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INT AS position,
+SELECT a.product_id,
+    row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INT AS position,
     b.product_id AS other_product_id, count(*) AS shared_sessions,
     count(*) / (a.audience + b.audience - count(*)) AS jaccard
 FROM views a JOIN views b ON a.session_id = b.session_id AND a.product_id <> b.product_id
@@ -63,7 +64,8 @@ def frequent_cart_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_CART_SETS_SQL = f"""
 WITH RECURSIVE items AS (SELECT DISTINCT session_id, product_id FROM {_WITH_PRODUCTS} WHERE event_type = 'add_to_cart'),
 sets(session_id, product_ids, baskets, total) AS (
-    SELECT session_id, [product_id], count(*) OVER (PARTITION BY product_id), count(DISTINCT session_id) OVER () FROM items
+    SELECT session_id, [product_id], count(*) OVER (PARTITION BY product_id), count(DISTINCT session_id) OVER ()
+    FROM items
     UNION ALL
     SELECT session_id, list_append(product_ids, product_id), count(*) OVER (PARTITION BY product_ids, product_id), total
     FROM sets JOIN items USING (session_id) WHERE product_id > product_ids[-1] AND baskets >= greatest(2, total / 2000))

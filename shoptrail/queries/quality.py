@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import audits, drift, quality, rules
-from shoptrail.operators.cleaning import clean_events, valid_events
+from shoptrail.operators.cleaning import valid_events
 from shoptrail.plans.batch_etl import QUALITY_REPORT
 from shoptrail.queries import sql_parts as sql
 from shoptrail.schema import EVENT_FIELDS
@@ -18,7 +18,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the raw feed with its clean rows, write the report as JSON and return its figures."""
     raw = read_table(spark, data_dir, "raw_events")
     found = drift.column_drift(spark.read.parquet(table_path(data_dir, "raw_events")).drop("landed_at").columns)
-    report = quality.quality_report(raw, clean_events(raw))
+    report = quality.assess_batches(raw)
     figures = report.first().asDict()
     write_report(quality_document(figures, found), FileStore(spark, new_folder(spark, "reports")), QUALITY_REPORT)
 
@@ -178,7 +178,7 @@ FROM (SELECT {sql.utc_date("landed_at")} AS landing_date, {sql.utc_date("event_t
 
 def imputed_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's revenue rests on filled-in prices."""
-    return audits.imputed_revenue_share(clean_events(read_table(spark, data_dir, "raw_events"), keep_price_source=True))
+    return audits.imputed_revenue_share(read_table(spark, data_dir, "raw_events"))
 
 
 IMPUTED_REVENUE_SHARE_SQL = f"""
@@ -209,7 +209,8 @@ FROM (SELECT *,
 
 def product_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown products, wrong categories and prices above list in the raw feed."""
-    return audits.product_catalog_check(read_table(spark, data_dir, "raw_events"), read_table(spark, data_dir, "product_catalog"))
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return audits.product_catalog_check(read_table(spark, data_dir, "raw_events"), catalog)
 
 
 PRODUCT_CATALOG_CHECK_SQL = """

@@ -21,7 +21,19 @@ from shoptrail.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (landing, cleaning, quality, reports, warehouse, behaviour, customers, products, streams, estimates, predictions)
+_TOPICS = (
+    landing,
+    cleaning,
+    quality,
+    reports,
+    warehouse,
+    behaviour,
+    customers,
+    products,
+    streams,
+    estimates,
+    predictions,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import total
 from shoptrail.operators import funnels, metrics, sessions
+from shoptrail.operators.cleaning import kept_events
 from shoptrail.plans import batch_etl
 from shoptrail.queries import cleaning
 from shoptrail.queries import sql_parts as sql
 from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.sinks import as_one_row, write_dataset, write_report
+from shoptrail.sources.tables import read_table
 from shoptrail.workspace import new_folder
 
 
@@ -52,7 +54,7 @@ SELECT * FROM {sql.session_summary(sql.rebuilt(sql.clean()), "reconstructed_sess
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that reached each stage of the funnel, also written as a JSON report."""
-    funnel = funnels.funnel_dropoff(cleaning.clean_events(spark, data_dir))
+    funnel = funnels.funnel_dropoff(kept_events(read_table(spark, data_dir, "raw_events")))
     totals = funnel.first().asDict()
     write_report(totals, FileStore(spark, new_folder(spark, "reports")), batch_etl.FUNNEL_REPORT)
     return as_one_row(spark, totals, funnel.schema)

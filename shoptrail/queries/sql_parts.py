@@ -145,7 +145,8 @@ ANNOUNCEMENTS = rf"""(SELECT notice_id, received_at, record_no, bucket, object_k
     FROM (SELECT *, record ->> '$.s3.bucket.name' AS bucket, url_decode(regexp_replace(
                 replace(replace(record ->> '$.s3.object.key', '+', ' '), '%', '%25'),
                 '%25([0-9A-Fa-f]{{2}})', '%\1', 'g')) AS object_key
-        FROM (SELECT notice_id, received_at, unnest(records) AS record, generate_subscripts(records, 1)::INT AS record_no
+        FROM (SELECT notice_id, received_at, unnest(records) AS record,
+                generate_subscripts(records, 1)::INT AS record_no
             FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.Records[*]') AS records
                 FROM landing_notices))
         WHERE json_type(record, '$.s3.bucket.name') = 'VARCHAR')

@@ -20,6 +20,10 @@ def _replayed(rows: DataFrame, job: Callable[[DataFrame, str], StreamJob], arriv
     return table.read().drop(*DATE_PARTITIONS)
 
 
+def _clean_feed(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    return read_table(spark, data_dir, "warehouse_events").select("event_type", "event_timestamp", *details)
+
+
 def stream_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first usable copy of each event to land."""
     return _replayed(read_table(spark, data_dir, "raw_events"), feeds.valid_event_stream, "landed_at")
@@ -43,7 +47,9 @@ FROM ({STREAM_VALID_EVENTS_SQL}) GROUP BY 1"""
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in each hour of the raw stream, with an alert when there are too many."""
-    return _replayed(read_table(spark, data_dir, "raw_events"), feeds.quality_monitor_stream, "landed_at")
+    raw = read_table(spark, data_dir, "raw_events")
+    watched = raw.select("user_id", "event_type", "price", "event_timestamp", "landed_at")
+    return _replayed(watched, feeds.quality_monitor_stream, "landed_at")
 
 
 STREAM_QUALITY_MONITOR_SQL = f"""
@@ -68,7 +74,7 @@ QUALIFY row_number() OVER (PARTITION BY input_path ORDER BY received_at, notice_
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inactivity sessions over events that arrive in any order."""
-    return _replayed(read_table(spark, data_dir, "warehouse_events"), activity.session_stream)
+    return _replayed(_clean_feed(spark, data_dir, "user_id", "price"), activity.session_stream)
 
 
 STREAM_SESSIONS_SQL = f"""
@@ -79,7 +85,7 @@ FROM {sql.rebuilt("warehouse_events")} GROUP BY user_id, reconstructed_session_i
 
 def stream_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel totals over sessions whose events arrive in different batches."""
-    return _replayed(read_table(spark, data_dir, "warehouse_events"), activity.funnel_stream)
+    return _replayed(_clean_feed(spark, data_dir, "session_id"), activity.funnel_stream)
 
 
 STREAM_FUNNEL_SQL = """
@@ -92,25 +98,27 @@ FROM warehouse_events"""
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's events, purchases and revenue over the last hour, every quarter of an hour."""
-    return _replayed(read_table(spark, data_dir, "warehouse_events"), activity.category_window_stream)
+    return _replayed(_clean_feed(spark, data_dir, "category", "price"), activity.category_window_stream)
 
 
 STREAM_CATEGORY_WINDOWS_SQL = f"""
 SELECT to_timestamp(start) AS window_start, to_timestamp(start + 3600) AS window_end, category,
     count(*) AS total_events, {sql.PURCHASES} AS purchases, {sql.REVENUE} AS revenue
-FROM (SELECT *, (floor({sql.seconds("event_timestamp")} / 900) - unnest([0, 1, 2, 3])) * 900 AS start FROM warehouse_events)
+FROM (SELECT *, (floor({sql.seconds("event_timestamp")} / 900) - unnest([0, 1, 2, 3])) * 900 AS start
+    FROM warehouse_events)
 GROUP BY 1, 2, 3"""
 
 
 def stream_cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart addition with the purchase that followed within thirty minutes, or marked as timed out."""
-    return _replayed(read_table(spark, data_dir, "warehouse_events"), activity.cart_timeout_stream)
+    return _replayed(_clean_feed(spark, data_dir, "user_id", "product_id"), activity.cart_timeout_stream)
 
 
 STREAM_CART_TIMEOUTS_SQL = """
 SELECT a.user_id, a.product_id, a.event_timestamp AS added_at, min(p.event_timestamp) AS purchased_at,
     purchased_at IS NULL AS timed_out
 FROM (FROM warehouse_events WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL) a
-LEFT JOIN (FROM warehouse_events WHERE event_type = 'purchase') p ON p.user_id = a.user_id AND p.product_id = a.product_id
+LEFT JOIN (FROM warehouse_events WHERE event_type = 'purchase') p
+    ON p.user_id = a.user_id AND p.product_id = a.product_id
     AND p.event_timestamp BETWEEN a.event_timestamp AND a.event_timestamp + INTERVAL 30 MINUTE
 GROUP BY 1, 2, 3"""

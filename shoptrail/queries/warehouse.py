@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import total
+from shoptrail.functions.measures import control_totals
 from shoptrail.operators import audits
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.metrics import daily_active_users, daily_category_figures
@@ -26,7 +26,8 @@ from shoptrail.workspace import concurrently, new_folder
 
 
 def _copy_of_warehouse(spark: SparkSession, data_dir: str) -> VersionedTable:
-    return create_table(new_folder(spark, FACT_EVENTS), read_table(spark, data_dir, "warehouse_events"), DATE_PARTITIONS)
+    events = read_table(spark, data_dir, "warehouse_events")
+    return create_table(new_folder(spark, FACT_EVENTS), events, DATE_PARTITIONS)
 
 
 def _warehouse_and_loads(spark: SparkSession, data_dir: str) -> tuple[VersionedTable, list[str]]:
@@ -68,11 +69,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
                 phases.append(as_stored(phase))
     else:
         phases += map(as_stored, ("failed", "retried", "replayed"))
-    return (
-        reduce(DataFrame.unionByName, phases)
-        .groupBy("phase", "event_date")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("event_ids"), total("price").alias("price_sum"))
-    )
+    return reduce(DataFrame.unionByName, phases).groupBy("phase", "event_date").agg(*control_totals())
 
 
 _EARLIER_LOADS = "(FROM staged_events WHERE load_id < (SELECT max(load_id) FROM staged_events))"
@@ -162,7 +159,8 @@ UNION ALL SELECT {sql.FACT} FROM {sql.clean()} WHERE event_date BETWEEN '2026-01
 
 def load_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each waiting load would insert, replace and set aside."""
-    return audits.load_change_audit(read_table(spark, data_dir, "warehouse_events"), read_table(spark, data_dir, "staged_events"))
+    staged = read_table(spark, data_dir, "staged_events")
+    return audits.load_change_audit(read_table(spark, data_dir, "warehouse_events"), staged)
 
 
 LOAD_CHANGE_AUDIT_SQL = """
@@ -176,7 +174,8 @@ loads AS (SELECT load_id, count(*) FILTER (staged) AS staged_rows, count(*) - co
         count(DISTINCT event_id) - count(DISTINCT event_id) FILTER (NOT staged) AS new_ids,
         count(DISTINCT event_id) FILTER (NOT staged) AS replaced_ids, count(*) FILTER (NOT staged) AS removed_rows,
         count(DISTINCT event_date) FILTER (event_id IS NOT NULL) AS dates_touched
-    FROM (SELECT *, false AS staged FROM removed UNION ALL SELECT load_id, event_id, event_date, true FROM staged_events)
+    FROM (SELECT *, false AS staged FROM removed
+        UNION ALL SELECT load_id, event_id, event_date, true FROM staged_events)
     GROUP BY 1)
 SELECT *, ((SELECT count(*) FROM warehouse_events)
     + sum(staged_rows - set_aside_rows - removed_rows) OVER (ORDER BY load_id))::BIGINT AS rows_after

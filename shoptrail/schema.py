@@ -32,5 +32,8 @@ FUNNEL_STAGES = {"view_sessions": VIEW, "cart_sessions": ADD_TO_CART, "purchase_
 # The folder levels of every table that is partitioned by date.
 DATE_PARTITIONS = ("year", "month", "day")
 
+# The columns of a clean event, as the fact table stores it.
+FACT_COLUMNS = (*EVENT_FIELDS, "event_date", *DATE_PARTITIONS)
+
 # A user who is silent for longer than this starts a new session.
 SESSION_GAP_MINUTES = 30

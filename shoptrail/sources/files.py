@@ -17,6 +17,10 @@ class FileStore:
     def _path(self, name: str = ""):
         return self._new_path(f"{self._folder}/{name}")
 
+    def qualified_folder(self) -> str:
+        """The folder as Spark's listings spell it: absolute, with its scheme and without a final slash."""
+        return self._system.makeQualified(self._path()).toString().rstrip("/")
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 

@@ -1,14 +1,17 @@
-"""Event files in JSON-lines format."""
+"""Event files in JSON-lines format, and the landing buckets that hold them."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.object_keys import EVENT_FILE_SUFFIX
 from shoptrail.operators.landing import parse_event_lines
+from shoptrail.sources.files import FileStore
 
 _EVENT_FILES = {"pathGlobFilter": f"*{EVENT_FILE_SUFFIX}", "recursiveFileLookup": "true"}
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -18,12 +21,13 @@ def read_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The text of files or folders, one ``line`` per row. Large files are split among tasks."""
-    return spark.read.text(paths if isinstance(paths, str) else list(paths)).toDF("line")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    return reader.text(paths if isinstance(paths, str) else list(paths)).toDF("line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Store the column ``line`` as text files in a new folder."""
-    lines.select("line").hint("rebalance").write.text(path)
+    lines.select("line").write.text(path)
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +41,22 @@ def stream_landed_lines(spark: SparkSession, folder: str, max_files_per_batch: i
     return _with_origin(reader.text(folder))
 
 
+def list_bucket(spark: SparkSession, bucket: str, url: str) -> DataFrame:
+    """A listing of the JSON files in the bucket that is reached at ``url``. No file is opened."""
+    files = spark.read.format("binaryFile").options(**_EVENT_FILES).load(url)
+    key = F.substr("path", F.lit(len(FileStore(spark, url).qualified_folder()) + 2))
+    return files.select(*_origin(), F.lit(bucket).alias("bucket"), key.alias("object_key"))
+
+
+def read_listed_lines(files: DataFrame, url: str) -> DataFrame:
+    """:func:`read_landed_lines` for some rows of :func:`list_bucket`. Only their keys are collected."""
+    keys = [_GLOB_CHARACTERS.sub(r"\\\g<0>", key) for (key,) in files.select("object_key").collect()]
+    return _with_origin(files.sparkSession.read.text([f"{url.rstrip('/')}/{key}" for key in keys]))
+
+
+def _origin() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_modification_time").alias("landed_at")]
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line"),
-    )
+    return text.select(*_origin(), F.col("value").alias("line"))

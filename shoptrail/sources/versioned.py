@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,13 @@ def partition_day(partition: str) -> int:
     return date(*(int(level.partition("=")[2]) for level in partition.split("/"))).toordinal()
 
 
+class _Piece(NamedTuple):
+    """What one write added to one partition: a single folder."""
+
+    write: str
+    partition: str
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """One version of a table. Methods that write return the next version.
@@ -80,7 +87,9 @@ class VersionedTable:
         return cls(spark, root, StructType.fromJson(state.pop("schema")), version=version, **state)
 
     @classmethod
-    def open_or_create(cls, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()) -> Self:
+    def open_or_create(
+        cls, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> Self:
         """Open the table, or create it empty as version 0. Partition columns hold integers, never null."""
         if cls.exists(spark, root):
             return cls.open(spark, root)
@@ -88,15 +97,21 @@ class VersionedTable:
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the rows of the table, or of some of its partitions."""
-        chosen = self.partitions if partitions is None else partitions
-        return [self._folder(write, name) for name in chosen for write in self.partitions.get(name, ())]
+        return [self._folder(*piece) for piece in self._pieces(partitions)]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of this version, or of some of its partitions."""
-        reader = self.spark.read.schema(self.schema)
-        if folders := self.folders(partitions):
-            reader = reader.option("basePath", f"{self.root}/data")
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._scan(self._pieces(partitions)).select(*self.schema.names)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions reads.
+
+        They may be expired once no write is under way and no reader holds an older version.
+        """
+        recent = range(self.version, max(self.version - max(keep_versions, 1), -1), -1)
+        used = {folder for version in recent for folder in self.open(self.spark, self.root, version).folders()}
+        stored = FileStore(self.spark, self.root).folders_at_depth("data", 1 + len(self.partition_by))
+        return sorted({f"{self.root}/data/{name}" for name in stored} - used)
 
     def list_files(self) -> DataFrame:
         """The ``path``, ``length`` and partition columns of each data file."""
@@ -113,6 +128,11 @@ class VersionedTable:
         names = self.partitions.keys() | earlier.partitions.keys()
         return sorted(name for name in names if self.partitions.get(name) != earlier.partitions.get(name))
 
+    def rewritten_since(self, earlier: Self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that only this version has, and of those that only the ``earlier`` one has."""
+        now, before = set(self._pieces(None)), set(earlier._pieces(None))
+        return self._scan(sorted(now - before)), self._scan(sorted(before - now))
+
     def append(self, rows: DataFrame, progress: int | None = None) -> Self:
         return self.replace_partitions((), rows, progress)
 
@@ -126,39 +146,52 @@ class VersionedTable:
 
         With ``regroup`` off, each task writes its rows as they are, so the caller decides the files.
         """
-        write = f"w{uuid.uuid4().hex}"
-        rows = rows.to(self.schema)
-        arranged = grouped_for_writing(rows, self.partition_by) if regroup else rows
-        arranged.write.partitionBy(*self.partition_by).parquet(self._folder(write))
-
-        partitions = {name: writes for name, writes in self.partitions.items() if name not in dropped}
-        for name in FileStore(self.spark, self._folder(write)).folders_at_depth("", len(self.partition_by)):
-            partitions[name] = [*partitions.get(name, ()), write]
-        progress = self.progress if progress is None else progress
-        return replace(self, partitions=partitions, version=self.version + 1, progress=progress)._commit()
+        return self._replace(self._pieces(dropped), rows, progress, regroup)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], outgoing: DataFrame | None = None, progress: int | None = None
     ) -> Self:
         """Remove the rows whose key occurs in ``outgoing`` (by default, in ``rows``) and add ``rows``.
 
-        Only partitions that gain or lose rows are rewritten. They are found from the key columns alone,
-        and without reading the table if the key includes the partition columns. Both inputs are read
-        twice, so pass ones that are stored or cheap.
+        Only folders that lose rows are rewritten, so new keys cost no more than an append. Those folders
+        are found from the key columns alone, and without reading the table if the key includes the
+        partition columns. The inputs are read twice, so pass ones that are stored or cheap.
         """
-        outgoing = (rows if outgoing is None else outgoing).select(*keys).distinct()
-        if set(self.partition_by) <= set(keys):
-            losing = outgoing
-        else:
-            losing = lookup(self.read(), outgoing, keys, "left_semi")
-        touched = self._partitions_of(rows, losing)
-        return self.replace_partitions(touched, upsert_by_key(self.read(touched), rows, keys, outgoing), progress)
-
-    def _partitions_of(self, gaining: DataFrame, losing: DataFrame) -> list[str]:
-        if not self.partition_by or not self.partitions:
-            return list(self.partitions)
-        names = gaining.select(self.partition_of_row()).union(losing.select(self.partition_of_row()))
-        return [name for (name,) in names.distinct().collect()]
+        outgoing = rows if outgoing is None else outgoing
+        losing = self._pieces_holding(outgoing.select(*keys)) if self.partitions else []
+        if losing:
+            rows = upsert_by_key(self._scan(losing).select(*self.schema.names), rows, keys, outgoing)
+        return self._replace(losing, rows, progress)
+
+    def _pieces(self, partitions: Iterable[str] | None) -> list[_Piece]:
+        chosen = self.partitions if partitions is None else partitions
+        return [_Piece(write, name) for name in chosen for write in self.partitions.get(name, ())]
+
+    def _pieces_holding(self, keys: DataFrame) -> list[_Piece]:
+        if self.partition_by and set(self.partition_by) <= set(keys.columns):
+            return self._pieces(name for (name,) in keys.select(self.partition_of_row()).distinct().collect())
+        matches = lookup(self._scan(self._pieces(None)), keys.distinct(), keys.columns, "left_semi")
+        return [_Piece(*row) for row in matches.select("write_id", self.partition_of_row()).distinct().collect()]
+
+    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if pieces:
+            reader = reader.option("basePath", f"{self.root}/data")
+        return reader.parquet(*[self._folder(*piece) for piece in pieces])
+
+    def _replace(self, dropped: Iterable[_Piece], rows: DataFrame, progress: int | None, regroup: bool = True) -> Self:
+        write = f"w{uuid.uuid4().hex}"
+        rows = rows.to(self.schema)
+        arranged = grouped_for_writing(rows, self.partition_by) if regroup else rows
+        arranged.write.partitionBy(*self.partition_by).parquet(self._folder(write))
+        written = FileStore(self.spark, self._folder(write)).folders_at_depth("", len(self.partition_by))
+
+        pieces = set(self._pieces(None)).difference(dropped).union(_Piece(write, name) for name in written)
+        partitions: dict[str, list[str]] = {}
+        for piece in sorted(pieces):
+            partitions.setdefault(piece.partition, []).append(piece.write)
+        progress = self.progress if progress is None else progress
+        return replace(self, partitions=partitions, version=self.version + 1, progress=progress)._commit()
 
     def _folder(self, write: str, partition: str = "") -> str:
         return f"{self.root}/data/write_id={write}/{partition}".rstrip("/")

@@ -15,8 +15,9 @@ from shoptrail.operators.sessions import activity_spans, merge_spans
 from shoptrail.operators.skew import lookup
 from shoptrail.plans.refresh import refresh_nearby_dates
 from shoptrail.schema import DATE_PARTITIONS, FUNNEL_STAGES, SESSION_GAP_MINUTES
-from shoptrail.sources.versioned import VersionedTable
-from shoptrail.streaming.runner import StreamJob, first_seen_now, upserting, with_batch_time
+from shoptrail.sources.versioned import VersionedTable, partition_day
+from shoptrail.streaming.arrivals import first_seen_now, with_batch_time
+from shoptrail.streaming.runner import StreamJob, appending, upserting
 from shoptrail.workspace import Scratch
 
 
@@ -24,6 +25,18 @@ def _dated_by(rows: DataFrame, instant: str) -> DataFrame:
     return rows.withColumns(date_parts(utc_date(instant)))
 
 
+def _within_reach(sessions: VersionedTable, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions that their users' new ``spans`` may touch. Dates that end too early are not read."""
+    first_day = F.floor((F.unix_seconds(F.min("session_start")) - gap_seconds) / SECONDS_PER_DAY)
+    since = spans.agg(F.date_from_unix_date(first_day.cast("int"))).first()[0]
+    recent = [name for name in sessions.partitions if since and partition_day(name) >= since.toordinal()]
+
+    reach = spans.groupBy("user_id").agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
+    distance = F.greatest(seconds_between("session_end", "earliest"), seconds_between("latest", "session_start"))
+    nearby = lookup(sessions.read(recent), reach, ["user_id"], "inner").where(distance <= gap_seconds)
+    return nearby.select(*sessions.schema.names)
+
+
 def session_stream(events: DataFrame, root: str, gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
     """Keep a table of inactivity sessions, in which late events extend or join the stored ones.
 
@@ -40,11 +53,8 @@ def session_stream(events: DataFrame, root: str, gap_minutes: int = SESSION_GAP_
         if not table.partitions:
             return table.append(as_sessions(spans), progress)
         with Scratch(table.spark, "micro-batch") as scratch:
-            time = F.col("event_timestamp")
-            reach = batch.groupBy("user_id").agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
-            distance = F.greatest(seconds_between("session_end", "earliest"), seconds_between("latest", "session_start"))
-            stored = lookup(table.read(), reach, ["user_id"], "inner").where(distance <= gap_minutes * 60)
-            reopened = scratch.keep(stored.select(*table.schema.names))
+            spans = scratch.keep(spans)
+            reopened = scratch.keep(_within_reach(table, spans, gap_minutes * 60))
             merged = scratch.keep(as_sessions(spans.unionByName(reopened.select(*spans.columns))))
             return table.upsert(merged, [*DATE_PARTITIONS, "user_id", "session_start"], reopened, progress)
 
@@ -63,7 +73,8 @@ def funnel_stream(events: DataFrame, root: str) -> StreamJob:
     )
 
     def apply(table: VersionedTable, batch: DataFrame, progress: int) -> VersionedTable:
-        return table.overwrite(table.read().unionByName(batch).agg(*[total(name).alias(name) for name in stages]), progress)
+        totals = table.read().unionByName(batch).agg(*[total(name).alias(name) for name in stages])
+        return table.overwrite(totals, progress)
 
     table = VersionedTable.open_or_create(events.sparkSession, root, news.schema)
     if not table.partitions:
@@ -71,7 +82,9 @@ def funnel_stream(events: DataFrame, root: str) -> StreamJob:
     return StreamJob(news, table, apply)
 
 
-def category_window_stream(events: DataFrame, root: str, length: str = "1 hour", slide: str = "15 minutes") -> StreamJob:
+def category_window_stream(
+    events: DataFrame, root: str, length: str = "1 hour", slide: str = "15 minutes"
+) -> StreamJob:
     """Keep events, purchases and revenue per category over sliding windows of event time."""
     windows = (
         events.groupBy(F.window("event_timestamp", length, slide), "category")
@@ -95,9 +108,10 @@ def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CAR
         return _dated_by(cart_outcomes(rows, timeout_minutes), "added_at")
 
     days_ahead = math.ceil(timeout_minutes * 60 / SECONDS_PER_DAY)
-    return StreamJob(
+    return appending(
         events,
-        VersionedTable.open_or_create(events.sparkSession, f"{root}/log", steps(events).schema, DATE_PARTITIONS),
-        apply=lambda log, batch, progress: log.append(steps(batch), progress),
+        f"{root}/log",
+        steps,
+        DATE_PARTITIONS,
         derive=lambda log: refresh_nearby_dates(log, root, outcomes, days_ahead),
     )

@@ -7,23 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, revenue, row_faults
-from shoptrail.functions.times import date_parts, latest_first, period_number, utc_date
+from shoptrail.functions.times import date_parts, period_number, utc_date
 from shoptrail.operators.cleaning import parse_timestamps, valid_events
 from shoptrail.operators.landing import announcements
 from shoptrail.plans.refresh import refresh_by_date
 from shoptrail.schema import DATE_PARTITIONS, EVENT_FIELDS, PURCHASE
-from shoptrail.sources.versioned import VersionedTable
-from shoptrail.streaming.runner import StreamJob, appending, first_arrivals, upserting
+from shoptrail.streaming.arrivals import first_arrivals, mark_known_keys
+from shoptrail.streaming.runner import StreamJob, appending, upserting
 
 
-def _first_valid_copies(raw: DataFrame) -> DataFrame:
-    events = valid_events(raw.select(*EVENT_FIELDS, "landed_at"))
-    return first_arrivals(events, ["event_id"], [F.col("landed_at"), latest_first("event_timestamp")])
+def _marked_valid_events(raw: DataFrame) -> DataFrame:
+    return mark_known_keys(valid_events(raw.select(*EVENT_FIELDS, "landed_at")), "event_id")
+
+
+def _first_copies(marked_batch: DataFrame) -> DataFrame:
+    return first_arrivals(marked_batch, "event_id", [F.asc("landed_at"), F.desc("event_timestamp")])
 
 
 def valid_event_stream(raw: DataFrame, root: str) -> StreamJob:
     """Append each usable event once: the first copy to land, however much later the others follow."""
-    return appending(_first_valid_copies(raw), root)
+    return appending(_marked_valid_events(raw), root, _first_copies)
 
 
 def daily_active_user_stream(raw: DataFrame, root: str) -> StreamJob:
@@ -37,21 +40,24 @@ def daily_active_user_stream(raw: DataFrame, root: str) -> StreamJob:
         "unpriced_purchases": F.count_if(is_type(PURCHASE) & F.col("price").isNull()),
     }
 
-    def per_user_and_date(events: DataFrame) -> DataFrame:
-        grouped = events.groupBy(utc_date("event_timestamp").alias("event_date"), "user_id")
-        return grouped.agg(*[value.alias(name) for name, value in figures.items()]).withColumns(date_parts("event_date"))
+    def per_user_and_date(marked_batch: DataFrame) -> DataFrame:
+        return (
+            _first_copies(marked_batch)
+            .groupBy(utc_date("event_timestamp").alias("event_date"), "user_id")
+            .agg(*[value.alias(name) for name, value in figures.items()])
+            .withColumns(date_parts("event_date"))
+        )
 
     def per_date(log: DataFrame) -> DataFrame:
         return log.groupBy("event_date").agg(
             F.count_distinct("user_id").alias("dau"), *[F.sum(name).alias(name) for name in figures]
         )
 
-    events = _first_valid_copies(raw)
-    schema = per_user_and_date(events).schema
-    return StreamJob(
-        events,
-        VersionedTable.open_or_create(raw.sparkSession, f"{root}/log", schema, DATE_PARTITIONS),
-        apply=lambda log, batch, progress: log.append(per_user_and_date(batch), progress),
+    return appending(
+        _marked_valid_events(raw),
+        f"{root}/log",
+        per_user_and_date,
+        DATE_PARTITIONS,
         derive=lambda log: refresh_by_date(log, root, per_date),
     )
 
@@ -71,6 +77,11 @@ def quality_monitor_stream(raw: DataFrame, root: str, alert_share: float = 0.25)
 
 def run_queue_stream(notices: DataFrame, root: str) -> StreamJob:
     """Queue one run per announced event file, for its first announcement only."""
-    runs = announcements(notices).select("input_path", "record_no", "output_path", "file_name", "notice_id", "received_at")
-    firsts = first_arrivals(runs, ["input_path"], [F.col("received_at"), F.col("notice_id")])
-    return appending(firsts.drop("record_no"), root)
+    announced = announcements(notices)
+    runs = announced.select("input_path", "output_path", "file_name", "notice_id", "received_at", "record_no")
+    in_order = [F.asc("received_at"), F.asc("notice_id"), F.asc("record_no")]
+
+    def new_runs(marked_batch: DataFrame) -> DataFrame:
+        return first_arrivals(marked_batch, "input_path", in_order).drop("record_no")
+
+    return appending(mark_known_keys(runs, "input_path"), root, new_runs)

@@ -1,7 +1,6 @@
 """Ingesting event files as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.file_runs import ingest_files
@@ -14,8 +13,4 @@ def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> Str
     A file's lines must arrive in one micro-batch, as they do from ``stream_landed_lines``. The checkpoint
     remembers the files taken; a batch that is repeated after a stop replaces its own rows.
     """
-
-    def on_batch(batch: DataFrame, _: int) -> None:
-        ingest_files(batch, batch.groupBy("file_id").agg(F.max("landed_at").alias("landed_at")), folder)
-
-    return start_stream(lines, f"{folder}/checkpoint", on_batch, every)
+    return start_stream(lines, f"{folder}/checkpoint", lambda batch, _: ingest_files(batch, folder), every)

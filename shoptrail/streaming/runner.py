@@ -9,11 +9,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.skew import precedence
 from shoptrail.sources.versioned import VersionedTable
 from shoptrail.workspace import Scratch
 
@@ -29,7 +27,7 @@ ApplyBatch = Callable[[VersionedTable, DataFrame, int], VersionedTable]
 
 
 def start_stream(
-    stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], object], every: str | None = None
 ) -> StreamingQuery:
     """Start or resume a stream: with a batch ``every`` interval, or else until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -78,9 +76,23 @@ class StreamJob:
         return self.derive(table) if self.derive else table
 
 
-def appending(rows: DataFrame, root: str) -> StreamJob:
-    """A job that adds every streamed row to a table."""
-    return StreamJob(rows, VersionedTable.open_or_create(rows.sparkSession, root, rows.schema), VersionedTable.append)
+def appending(
+    changes: DataFrame,
+    root: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str] = (),
+    derive: Callable[[VersionedTable], VersionedTable] | None = None,
+) -> StreamJob:
+    """A job that adds to a table the rows that ``prepare`` makes of each micro-batch."""
+
+    def apply(table: VersionedTable, batch: DataFrame, progress: int) -> VersionedTable:
+        if not partition_by:
+            return table.append(prepare(batch), progress)
+        with Scratch(table.spark, "micro-batch") as scratch:
+            return table.append(scratch.keep(prepare(batch)), progress)
+
+    table = VersionedTable.open_or_create(changes.sparkSession, root, prepare(changes).schema, partition_by)
+    return StreamJob(changes, table, apply, derive)
 
 
 def upserting(groups: DataFrame, root: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> StreamJob:
@@ -90,7 +102,8 @@ def upserting(groups: DataFrame, root: str, keys: Sequence[str], partition_by: S
         with Scratch(table.spark, "micro-batch") as scratch:
             return table.upsert(scratch.keep(batch), [*partition_by, *keys], progress=progress)
 
-    return StreamJob(groups, VersionedTable.open_or_create(groups.sparkSession, root, groups.schema, partition_by), apply)
+    table = VersionedTable.open_or_create(groups.sparkSession, root, groups.schema, partition_by)
+    return StreamJob(groups, table, apply)
 
 
 @contextmanager
@@ -103,28 +116,3 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Stamp rows with their micro-batch's time, which Spark logs and reuses if it repeats the batch."""
-    return stream.withColumn("_batch_time", F.current_timestamp())
-
-
-def first_seen_now(condition: Column) -> Column:
-    """An aggregate: whether the group's first row that meets ``condition`` came in the current batch."""
-    return F.min(F.when(condition, F.col("_batch_time"))) == F.max("_batch_time")
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str], lead: Sequence[Column]) -> DataFrame:
-    """Pass each key on once, in the batch that first has it: its first row by ``lead`` and the other columns.
-
-    Unlike ``dropDuplicates``, this chooses the same row every time and reduces copies before the shuffle.
-    """
-    others = [name for name in stream.columns if name not in keys]
-    return (
-        with_batch_time(stream)
-        .groupBy(*keys)
-        .agg(F.min(precedence(others, lead)).alias("first"), first_seen_now(F.lit(True)).alias("is_new"))
-        .where("is_new")
-        .select(*[name if name in keys else F.col("first")[name].alias(name) for name in stream.columns])
-    )

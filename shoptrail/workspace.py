@@ -29,14 +29,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new Parquet folder and read them from there.
 
     This cuts the lineage, and it tells the planner their true size before it decides on a broadcast.
     """
-    path = path or new_folder(rows.sparkSession, "step")
+    return _store(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
+
+
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:
@@ -55,8 +58,12 @@ class Scratch:
         self._files.remove_own_folder()
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Materialize ``rows`` for the rest of the block."""
-        return materialize(rows, f"{self.folder}/{uuid.uuid4().hex}")
+        """Materialize ``rows`` for the rest of the block.
+
+        The result belongs to the block's session. That matters for a micro-batch of a stateful stream, in
+        whose own session Spark turns off adaptive execution, and with it the splitting of hot partitions.
+        """
+        return _store(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -18,6 +18,7 @@ from tests.builders import arrow_table, fact, notice_body
 # The last two sort differently by code point than by UTF-16 unit.
 LOOKALIKES = ["", " ", "a", "A", "a ", "a_1", "café", "café", "～", "\U0001f6d2"]
 USERS = [*LOOKALIKES, *["guest"] * 5]
+SESSIONS = [None, None, *LOOKALIKES, *"bcdefghijklmnop"]
 PRODUCTS = [None, *LOOKALIKES, "never priced", *["bestseller"] * 4]
 CATEGORIES = [None, *LOOKALIKES, "x" * 3000]
 TYPES = [*["view"] * 4, *["add_to_cart"] * 3, "remove_from_cart", "purchase", "purchase"]
@@ -38,7 +39,7 @@ BAD_LINES = ["", " \t", "{}", "[]", "null", '{"event_id": "torn', "gateway timeo
 
 def make_tables(seed: int) -> dict[str, list]:
     draw = random.Random(seed)
-    sessions = [(name, draw.choice(USERS), draw.choice(MIDNIGHTS)) for name in [None, None, *LOOKALIKES, *"bcdefghijklmnop"]]
+    sessions = [(name, draw.choice(USERS), draw.choice(MIDNIGHTS)) for name in SESSIONS]
 
     def event() -> dict:
         session, user, midnight = draw.choice(sessions)
