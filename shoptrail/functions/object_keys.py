@@ -10,8 +10,12 @@ PROCESSED_PREFIX = "processed/"
 
 
 def decode_key(encoded: Column) -> Column:
-    """Undo one level of URL encoding. A ``%`` that starts no escape stays, where Spark would raise."""
-    return F.url_decode(F.regexp_replace(encoded, "%(?![0-9A-Fa-f]{2})", "%25"))
+    """Undo one level of URL encoding. A ``%`` that starts no escape stays, where Spark would raise.
+
+    Bytes that are not UTF-8 give U+FFFD. An encoded surrogate gives one per byte, as Unicode recommends.
+    """
+    escaped = F.regexp_replace(encoded, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
 
 
 def is_event_file(key: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
@@ -31,7 +32,7 @@ def format_instant(instant: Column | str) -> Column:
 
     clock = F.concat_ws(
         ":",
-        digits(period_number(instant, 3600), 24, 2),
+        digits(period_number(instant, SECONDS_PER_HOUR), 24, 2),
         digits(period_number(instant, 60), 60, 2),
         digits(F.unix_seconds(instant), 60, 2),
     )

@@ -55,7 +55,8 @@ def _fit_centres(points: DataFrame, coordinates: list[Column], segments: int, at
         .select(array_to_vector(F.array(*coordinates)).alias("features"), "count")
         .persist()
     )
-    starts = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.01) for seed in range(attempts)]
+    clusters = min(segments, point_count)
+    starts = [KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=0.01) for seed in range(attempts)]
     try:
         models = concurrently(points.sparkSession, *[partial(start.fit, training) for start in starts])
     finally:

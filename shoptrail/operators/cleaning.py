@@ -26,11 +26,16 @@ def _has_parsed_times(events: DataFrame) -> bool:
     return "event_timestamp" in events.columns and events.schema["event_timestamp"].dataType == TimestampType()
 
 
-def parse_timestamps(events: DataFrame, into: str = "event_timestamp") -> DataFrame:
-    """Read ``event_timestamp`` as an instant; text that is not a valid ISO 8601 time gives null."""
+def parse_timestamps(events: DataFrame, into: str = "event_timestamp", lenient: bool = False) -> DataFrame:
+    """Read ``event_timestamp`` as an instant; text that is not a valid ISO 8601 time gives null.
+
+    With ``lenient``, all that Spark's cast understands is accepted, in the session's time zone. Times that
+    are instants already stay, so a feed parsed that way can be cleaned like any other.
+    """
     if _has_parsed_times(events):
         return events.withColumn(into, F.col("event_timestamp"))
-    return events.withColumn(into, evaluate_once(parse_instant("event_timestamp")))
+    parse = F.try_to_timestamp if lenient else parse_instant
+    return events.withColumn(into, evaluate_once(parse("event_timestamp")))
 
 
 def drop_invalid_rows(events: DataFrame) -> DataFrame:

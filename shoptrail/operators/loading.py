@@ -51,3 +51,12 @@ def upsert_by_key(
     """
     outgoing = (batch if outgoing is None else outgoing).select(*keys).distinct()
     return lookup(target, outgoing, keys, "left_anti").unionByName(batch)
+
+
+def merge_loads(staged: DataFrame, key: str = "event_id") -> DataFrame:
+    """One batch with the effect of all loads in ``staged``: each key's rows from its highest ``load_id``.
+
+    A backlog of loads then costs one rewrite of the target. Rows without a key are left out.
+    """
+    last = staged.where(F.isnotnull(key)).groupBy(key).agg(F.max("load_id").alias("load_id"))
+    return lookup(staged, last, [key, "load_id"], "left_semi").drop("load_id")

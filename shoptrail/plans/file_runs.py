@@ -41,6 +41,11 @@ class _JudgedFiles:
     verdicts: DataFrame
     accepted: DataFrame
 
+    def store(self, rows: DataFrame, root: str) -> VersionedTable:
+        """Let ``rows`` replace all that the table at ``root`` holds for these files, passing or not."""
+        table = VersionedTable.open_or_create(rows.sparkSession, root, rows.schema)
+        return table.upsert(rows, _FILE, outgoing=self.verdicts)
+
 
 def _judge(lines: DataFrame, files: DataFrame | None, scratch: Scratch) -> _JudgedFiles:
     """A quality report for every file, and the clean rows of those that pass."""
@@ -57,18 +62,14 @@ def _judge(lines: DataFrame, files: DataFrame | None, scratch: Scratch) -> _Judg
     return _JudgedFiles(verdicts, lookup(clean, verdicts.where("passed"), _FILE, "left_semi"))
 
 
-def _store_per_file(rows: DataFrame, root: str) -> VersionedTable:
-    return VersionedTable.open_or_create(rows.sparkSession, root, rows.schema).upsert(rows, _FILE)
-
-
 def run_each_file(
     lines: DataFrame, folder: str, files: DataFrame | None = None
 ) -> tuple[VersionedTable, VersionedTable]:
     """Publish the clean rows of each passing file side by side. Returns the verdict and event tables."""
     with Scratch(lines.sparkSession, "file-runs") as scratch:
         judged = _judge(lines, files, scratch)
-        events = _store_per_file(judged.accepted.select(*FACT_COLUMNS, *_FILE), f"{folder}/{FILE_EVENTS}")
-        return _store_per_file(judged.verdicts, f"{folder}/{FILE_VERDICTS}"), events
+        events = judged.store(judged.accepted.select(*FACT_COLUMNS, *_FILE), f"{folder}/{FILE_EVENTS}")
+        return judged.store(judged.verdicts, f"{folder}/{FILE_VERDICTS}"), events
 
 
 def ingest_files(lines: DataFrame, folder: str, files: DataFrame | None = None) -> VersionedTable:
@@ -90,9 +91,9 @@ def ingest_files(lines: DataFrame, folder: str, files: DataFrame | None = None)
         facts, _ = concurrently(
             spark,
             lambda: before.upsert(latest.where(~keyless).select(*before.schema.names), ["event_id"]),
-            lambda: _store_per_file(latest.where(keyless), f"{folder}/{KEYLESS_EVENTS}"),
+            lambda: judged.store(latest.where(keyless), f"{folder}/{KEYLESS_EVENTS}"),
         )
-        _store_per_file(judged.verdicts, f"{folder}/{FILE_VERDICTS}")
+        judged.store(judged.verdicts, f"{folder}/{FILE_VERDICTS}")
     return facts
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.loading import conform
+from shoptrail.operators.loading import SchemaMismatchError, conform
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.versioned import VersionedTable
@@ -47,12 +47,15 @@ def stage_load(
     A batch that is unreadable or does not fit the target fails here, before anything has changed.
     """
     target = VersionedTable.open(spark, target_root)
+    keys = [key] if isinstance(key, str) else list(key)
+    if not keys or not set(keys) <= set(target.schema.names):
+        raise SchemaMismatchError(f"The key {keys} must be made of the table's columns {target.schema.names}.")
     batch = spark.read.option("mergeSchema", True).parquet(source_path)
     # Named after its files, a load that runs again replaces what it set aside before.
     name = hashlib.sha256("\n".join(sorted(batch.inputFiles())).encode()).hexdigest()
     with Scratch(spark, "staging") as staging:
         rows = staging.keep(conform(batch, target.schema))
-        yield StagedLoad(target, rows, [key] if isinstance(key, str) else key, name)
+        yield StagedLoad(target, rows, keys, name)
 
 
 def load_table(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import baskets, graphs, metrics
+from shoptrail.operators import baskets, graphs, metrics, prices
 from shoptrail.queries import sql_parts as sql
 from shoptrail.sources.tables import read_table
 
@@ -40,6 +40,38 @@ FROM (SELECT category, product_id, count(*) FILTER (event_type = 'view') AS view
 WHERE purchases > 0 QUALIFY position <= 5"""
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases with an implausible price, and how much each distorts revenue."""
+    return prices.price_outliers(read_table(spark, data_dir, "warehouse_events"))
+
+
+PRICE_OUTLIERS_SQL = """
+SELECT event_id, event_date, product_id, price, median_price,
+    CASE WHEN price <= 0 THEN 'not_positive' WHEN median_price > 0 AND price >= 10 * median_price THEN 'too_high'
+        WHEN 10 * price <= median_price THEN 'too_low' END AS fault, price - median_price AS excess_revenue
+FROM warehouse_events
+LEFT JOIN (SELECT product_id, quantile_disc(price, 0.5) AS median_price FROM warehouse_events GROUP BY 1)
+    USING (product_id)
+WHERE event_type = 'purchase' AND fault IS NOT NULL"""
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each product kept one price, with the views and purchases of each."""
+    return prices.price_history(read_table(spark, data_dir, "warehouse_events"))
+
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH priced AS (FROM warehouse_events WHERE product_id IS NOT NULL AND price IS NOT NULL),
+days AS (SELECT product_id, event_date AS valid_from, price FROM priced GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY product_id, event_date ORDER BY count(*) DESC, price DESC) = 1),
+periods AS (SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) - 1 AS valid_to
+    FROM (FROM days QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY valid_from)))
+SELECT product_id, valid_from, valid_to, periods.price, count(*) FILTER (event_type = 'view') AS views,
+    {sql.PURCHASES} AS purchases
+FROM periods JOIN priced USING (product_id)
+WHERE event_date BETWEEN valid_from AND coalesce(valid_to, event_date) GROUP BY 1, 2, 3, 4"""
+
+
 def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the ten products most often viewed in the same session."""
     return baskets.co_viewed_products(read_table(spark, data_dir, "warehouse_events"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import audits, drift, quality, rules
+from shoptrail.operators import audits, drift, feed_health, quality, rules
 from shoptrail.operators.cleaning import valid_events
+from shoptrail.operators.landing import event_files
 from shoptrail.plans.batch_etl import QUALITY_REPORT
 from shoptrail.queries import sql_parts as sql
 from shoptrail.schema import EVENT_FIELDS
@@ -219,3 +220,40 @@ SELECT e.product_id, count(c.product_id) > 0 AS in_catalog, count(*) AS event_co
     count(*) FILTER (e.price > c.price) AS above_list_price
 FROM raw_events e LEFT JOIN product_catalog c ON e.product_id = c.product_id
 WHERE e.product_id IS NOT NULL GROUP BY 1"""
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which less than a quarter of the usual rows landed."""
+    return feed_health.feed_outages(read_table(spark, data_dir, "raw_events"))
+
+
+FEED_OUTAGES_SQL = f"""
+WITH landings AS (SELECT floor({sql.seconds("landed_at")} / 3600)::BIGINT AS hour, 1 AS one FROM raw_events),
+hours AS (SELECT hour, count(one) AS landed
+    FROM (SELECT unnest(generate_series(min(hour), max(hour))) AS hour FROM landings)
+    LEFT JOIN landings USING (hour) GROUP BY 1),
+low AS (SELECT h.hour, h.landed, median(b.landed) AS usual
+    FROM hours h JOIN hours b ON h.hour - b.hour IN (24, 48, 72, 96, 120, 144, 168)
+    GROUP BY 1, 2 HAVING usual >= 10 AND 4 * h.landed < usual)
+SELECT to_timestamp(min(hour) * 3600) AS outage_start, to_timestamp((max(hour) + 1) * 3600) AS outage_end,
+    sum(landed)::BIGINT AS landed_rows, sum(usual) AS usual_rows
+FROM (SELECT *, hour - row_number() OVER (ORDER BY hour) AS stretch FROM low) GROUP BY stretch"""
+
+
+def reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event files that are copies of one that landed earlier."""
+    files = event_files(read_table(spark, data_dir, "landing_files"))
+    return feed_health.reuploaded_files(files, read_table(spark, data_dir, "landing_lines"))
+
+
+REUPLOADED_FILES_SQL = f"""
+SELECT file_id, first(file_id) OVER alike AS original_file_id, len(content) AS line_count,
+    landed - first(landed) OVER alike AS delay_sec
+FROM (SELECT file_id, list((line_no, line) ORDER BY line_no) AS content FROM landing_lines GROUP BY 1)
+JOIN (SELECT *, {sql.seconds("landed_at")} AS landed FROM landing_files WHERE {sql.IS_EVENT_FILE}) USING (file_id)
+WINDOW alike AS (PARTITION BY content ORDER BY landed_at, file_id) QUALIFY file_id <> original_file_id"""
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant spellings of categories in the raw feed, each with the spelling that is usual."""
+    return feed_health.spelling_variants(read_table(spark, data_dir, "raw_events"), "category")

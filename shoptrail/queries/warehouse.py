@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import control_totals
-from shoptrail.operators import audits
+from shoptrail.operators import audits, loading
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.metrics import daily_active_users, daily_category_figures
 from shoptrail.operators.sessions import session_summary
@@ -50,6 +50,16 @@ def warehouse_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
 WAREHOUSE_LOAD_EVENTS_SQL = f"SELECT * FROM {sql.loaded()}"
 
 
+def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the fact table after all waiting loads, from a single merge that stores nothing."""
+    target = read_table(spark, data_dir, "warehouse_events")
+    batch = loading.conform(loading.merge_loads(read_table(spark, data_dir, "staged_events")), target.schema)
+    return loading.upsert_by_key(target, batch, ["event_id"])
+
+
+UPSERT_BY_KEY_SQL = WAREHOUSE_LOAD_EVENTS_SQL
+
+
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon the last load after staging, retry it, replay it, and read the table each time."""
     facts, loads = _warehouse_and_loads(spark, data_dir)

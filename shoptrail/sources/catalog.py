@@ -66,7 +66,7 @@ def register_dataset(spark: SparkSession, path: str, database: str, name: str) -
     if newest is None:
         return None
     partition_by = files.drop("path", "modificationTime", "length", "content").columns
-    merging = spark.read.options(mergeSchema=True, pathGlobFilter="*.parquet")
+    merging = spark.read.options(mergeSchema=True, pathGlobFilter="*.parquet", timeZone="UTC")
     schema = merging.parquet(path).schema
 
     name = re.sub(r"[^0-9A-Za-z_]", "_", name)

@@ -42,7 +42,10 @@ def stream_landed_lines(spark: SparkSession, folder: str, max_files_per_batch: i
 
 
 def list_bucket(spark: SparkSession, bucket: str, url: str) -> DataFrame:
-    """A listing of the JSON files in the bucket that is reached at ``url``. No file is opened."""
+    """A listing of the JSON files in the bucket that is reached at ``url``. No file is opened.
+
+    Like every Spark file source, it passes over files of zero bytes.
+    """
     files = spark.read.format("binaryFile").options(**_EVENT_FILES).load(url)
     key = F.substr("path", F.lit(len(FileStore(spark, url).qualified_folder()) + 2))
     return files.select(*_origin(), F.lit(bucket).alias("bucket"), key.alias("object_key"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, revenue, row_faults
-from shoptrail.functions.times import date_parts, period_number, utc_date
+from shoptrail.functions.times import SECONDS_PER_HOUR, date_parts, period_number, utc_date
 from shoptrail.operators.cleaning import parse_timestamps, valid_events
 from shoptrail.operators.landing import announcements
 from shoptrail.plans.refresh import refresh_by_date
@@ -66,9 +66,10 @@ def quality_monitor_stream(raw: DataFrame, root: str, alert_share: float = 0.25)
     """Count faults per hour of landing, and alert when too many rows are unusable or lack a price."""
     faults = row_faults(F.col("event_timestamp"))
     counted = {**faults, "unusable_rows": reduce(or_, faults.values()), "missing_price": F.col("price").isNull()}
+    hour_start = F.timestamp_seconds(period_number("landed_at", SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
     hours = (
         parse_timestamps(raw)
-        .groupBy(F.timestamp_seconds(period_number("landed_at", 3600) * 3600).alias("hour_start"))
+        .groupBy(hour_start.alias("hour_start"))
         .agg(F.count("*").alias("row_count"), *[F.count_if(applies).alias(name) for name, applies in counted.items()])
         .withColumn("alert", F.greatest("unusable_rows", "missing_price") > alert_share * F.col("row_count"))
     )

@@ -68,3 +68,7 @@ def write_event_file(path: Path, *events: dict | str) -> None:
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files below a folder, with the times they were written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def ids_and_prices(rows: DataFrame) -> list[tuple]:
+    return sorted(map(tuple, rows.select("event_id", "price").collect()), key=repr)

@@ -3,12 +3,18 @@
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.queries.registry import Query
 from shoptrail.sources.tables import TABLE_SCHEMAS, table_path
+from shoptrail.workspace import concurrently
+
+# Steps that no plan may have: joins of everything with everything, and rows that leave the JVM.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -18,6 +24,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. Once ``result`` has been collected, this is the plan as it really ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with instants as UTC times without a zone and with lists as tuples."""
 
@@ -50,11 +61,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The same column names, types and rows."""
+    """The same column names, types and rows, from a plan that can scale."""
 
     def layout(table: pa.Table) -> list[tuple]:
         return [(field.name, field.type.id) for field in table.schema]
 
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert layout(actual) == layout(expected), f"got {actual.schema}, expected {expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def assert_query_matches_sql(spark: SparkSession, query: Query, statement: str, *data_dirs: str) -> None:
+    """Hold a query to its SQL on several sets of tables at once."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), data_dir, statement)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    concurrently(spark, *[partial(check, data_dir) for data_dir in data_dirs])

@@ -1,8 +1,10 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from shoptrail.session import get_spark
+from shoptrail.sources.files import FileStore
 from shoptrail.sources.tables import read_table
 from tests import awkward_data
 
@@ -15,6 +17,9 @@ def spark(tmp_path_factory):
         shuffle_partitions=8,
         settings={
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            # Tests run many small plans once each, which the JVM's optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
@@ -46,6 +51,26 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def crash_on_commit():
+    """A block that must die once a table has its new files written, just before they would become visible."""
+
+    @contextmanager
+    def crashing(root):
+        commit = FileStore.create_atomically
+
+        def commit_or_crash(files, name, text):
+            if files.qualified_folder().endswith(str(root)) and files.exists("versions"):
+                raise OSError("simulated crash")
+            commit(files, name, text)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(FileStore, "create_atomically", commit_or_crash)
+            yield
+
+    return crashing
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

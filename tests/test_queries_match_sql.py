@@ -3,17 +3,15 @@
 import pytest
 
 from shoptrail.queries.registry import all_queries, sql_of
-from tests.compare import assert_matches_sql
+from tests.compare import assert_query_matches_sql
 
 WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 WITHOUT_SQL = {name: query for name, query in all_queries().items() if not sql_of(query)}
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+def test_query_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, query):
+    assert_query_matches_sql(spark, query, sql_of(query), small_dir, awkward_dir, empty_dir)
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL.values(), ids=WITHOUT_SQL)
