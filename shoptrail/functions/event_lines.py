@@ -1,6 +1,7 @@
-"""The usual form of an event line: the eight fields in order, with plain values and nothing else.
+"""What can be told about a line of an event file without parsing it.
 
-Most lines have it. Recognising one is far cheaper than listing its keys and types, and tells the same.
+Most lines have the usual form: the eight fields in order, with plain values and nothing else. Recognising
+that is far cheaper than listing a line's keys and types, and tells the same.
 """
 
 import json
@@ -17,6 +18,11 @@ _USUAL_LINE = rf"\A\{{{_MEMBERS}\}}\z"
 _SPECIMEN = json.dumps({name: 0 if name == "price" else "" for name in EVENT_FIELDS}, separators=(",", ":"))
 
 
+def is_blank(line: Column) -> Column:
+    """Whether the line holds nothing but spaces and tabs."""
+    return ~line.startswith("{") & ~line.rlike(r"[^ \t]")
+
+
 def line_layout(line: Column) -> Column:
     """A line with the same keys and value types as this one. It is the same text for all usual lines."""
     return F.when(line.rlike(_USUAL_LINE), _SPECIMEN).otherwise(line)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import first_per_key, lookup, repeat_rows, top_rows
+from shoptrail.operators.skew import first_per_key, lookup, repeat_rows, shuffle_width, top_rows
 from shoptrail.workspace import materialize
 
 # The weight of overall popularity beside a user's own taste, as if they had met this many more products.
@@ -28,7 +28,8 @@ def recommend_products(history: DataFrame, limit: int = 10) -> DataFrame:
         .agg(F.count("*").alias("met"))
         .withColumn("taste", F.when(F.col("shelf").isNull(), GENERAL_TASTE).otherwise(F.col("met")))
     )
-    places = repeat_rows(tastes.withColumn("place", F.col("met") + limit), "place")
+    spread = tastes.repartition(shuffle_width(tastes), "user_id", "shelf")
+    places = repeat_rows(spread.withColumn("place", F.col("met") + limit), "place")
     candidates = (
         lookup(places, shelves, ["shelf", "place"], "inner")
         .groupBy("user_id", "product_id")

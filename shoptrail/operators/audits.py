@@ -155,9 +155,8 @@ def load_change_audit(target: DataFrame, staged: DataFrame, key: str = "event_id
     A load removes exactly the rows of each key's previous delivery, and the target counts as the delivery
     before all loads (a null ``load_id``). So all loads are audited at once, with one row per key and load.
     """
-    rows = target.select(key, "event_date").unionByName(
-        staged.select(key, "event_date", "load_id"), allowMissingColumns=True
-    )
+    replaced = lookup(target.select(key, "event_date"), staged.select(key).distinct(), [key], "left_semi")
+    rows = replaced.unionByName(staged.select(key, "event_date", "load_id"), allowMissingColumns=True)
     keyed = F.col(key).isNotNull()
     history = Window.partitionBy(key).orderBy(F.asc_nulls_first("load_id"))
     deliveries = (
@@ -173,7 +172,8 @@ def load_change_audit(target: DataFrame, staged: DataFrame, key: str = "event_id
     # A delivery is listed under each of its dates, but counted only under the first.
     counted = F.coalesce(F.col("nth") == 0, F.lit(True))
     per_load = (
-        deliveries.select("*", F.posexplode_outer("dates").alias("nth", "date"))
+        deliveries.where(F.isnotnull("load_id"))
+        .select("*", F.posexplode_outer("dates").alias("nth", "date"))
         .groupBy("load_id")
         .agg(
             total(F.when(counted, F.col("rows"))).alias("staged_rows"),
@@ -184,7 +184,6 @@ def load_change_audit(target: DataFrame, staged: DataFrame, key: str = "event_id
             F.count_distinct("date").alias("dates_touched"),
         )
     )
-    is_load = F.col("load_id").isNotNull()
-    growth = F.col("staged_rows") - F.when(is_load, F.col("removed_rows") + F.col("set_aside_rows")).otherwise(0)
-    in_load_order = Window.orderBy(F.asc_nulls_first("load_id"))
-    return per_load.withColumn("rows_after", F.sum(growth).over(in_load_order)).where(is_load)
+    growth = F.col("staged_rows") - F.col("set_aside_rows") - F.col("removed_rows")
+    rows_before = target.agg(F.count("*")).scalar()
+    return per_load.withColumn("rows_after", rows_before + F.sum(growth).over(Window.orderBy("load_id")))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.event_lines import is_blank
 from shoptrail.functions.json_text import mark_strings, marked_string, object_fields
 from shoptrail.functions.object_keys import PROCESSED_PREFIX, decode_key, is_event_file, object_url
-from shoptrail.operators.skew import evaluate_once
+from shoptrail.operators.skew import evaluate_once, lookup
 from shoptrail.schema import RAW_EVENT_SCHEMA
 
 OBJECT_ADDRESS = ["bucket", "object_key"]
@@ -28,7 +29,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     price_json = F.when(may_be_quoted, object_fields(mark_strings(line), ["price"])["price"]).otherwise(price_text)
     corrupt = F.isnull("_event") | (price_text.isNotNull() & F.isnull("price"))
     return (
-        lines.where(line.startswith("{") | line.rlike(r"[^ \t]"))
+        lines.where(~is_blank(line))
         .withColumn("_event", evaluate_once(object_fields(line, RAW_EVENT_SCHEMA.names)))
         .withColumn("price", price_json.try_cast(RAW_EVENT_SCHEMA["price"].dataType))
         .select(
@@ -72,6 +73,16 @@ def event_files(listing: DataFrame) -> DataFrame:
     return listing.where(is_event_file(F.col("object_key")))
 
 
+def landed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``lines`` of the listed ``files``, with each file's ``landed_at``.
+
+    Every file also gets one blank line, so that a file without any lines is still seen and judged.
+    """
+    files = files.select("file_id", "landed_at")
+    own_lines = lookup(lines.select("file_id", "line"), files, ["file_id"], "inner")
+    return own_lines.unionByName(files.withColumn("line", F.lit("")))
+
+
 def announced_files(listing: DataFrame, notices: DataFrame) -> DataFrame:
     """The listed event files that were announced, each once however often it was."""
     return listing.join(announcements(notices).select(*OBJECT_ADDRESS).distinct(), OBJECT_ADDRESS, "left_semi")

@@ -1,8 +1,7 @@
 """Processing landed files each as a batch of its own: own duplicates, own medians and own verdict.
 
 However many files there are, they are cleaned and judged together, by jobs that group by file. Functions
-take the files' ``lines`` (``file_id``, ``line``) and a list of the ``files`` to run (``file_id``,
-``landed_at``), and keep their tables in one folder. Lines that carry their own ``landed_at`` need no list.
+take the files' ``lines`` (``file_id``, ``landed_at``, ``line``) and keep their tables in one folder.
 
 Verdicts are committed last, so a run that stops midway is simply repeated; every step replaces by key and
 so counts nothing twice.
@@ -14,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.event_lines import is_blank
 from shoptrail.operators.cleaning import complete_events, kept_events
 from shoptrail.operators.landing import announced_files, parse_event_lines
 from shoptrail.operators.metrics import daily_active_users
@@ -47,47 +47,47 @@ class _JudgedFiles:
         return table.upsert(rows, _FILE, outgoing=self.verdicts)
 
 
-def _judge(lines: DataFrame, files: DataFrame | None, scratch: Scratch) -> _JudgedFiles:
-    """A quality report for every file, and the clean rows of those that pass."""
-    if files is not None:
-        files = scratch.keep(files.select(*_LANDING))
-        lines = lookup(lines.select(*_FILE, "line"), files, _FILE, "inner")
-    raw = scratch.keep(parse_event_lines(lines).select(*_LANDING, *EVENT_FIELDS))
+def _judge(lines: DataFrame, scratch: Scratch) -> _JudgedFiles:
+    """A quality report for every file, and the clean rows of those that pass. The lines are read once."""
+    # A blank line is no event, but it is carried along to show that its file exists.
+    blank = is_blank(F.col("line"))
+    marked = lines.withColumns({"blank": blank, "line": F.when(blank, "{}").otherwise(F.col("line"))})
+    parsed = scratch.keep(parse_event_lines(marked).select(*_LANDING, *EVENT_FIELDS, "blank"))
+    raw = parsed.where("NOT blank")
     kept = scratch.keep(kept_events(raw, _LANDING))
     verdicts, clean = concurrently(
         lines.sparkSession,
-        lambda: scratch.keep(assess_batches(raw, _LANDING, kept=kept, expected=files)),
+        lambda: scratch.keep(assess_batches(raw, _LANDING, kept=kept, expected=parsed.where("blank"))),
         lambda: complete_events(kept, _FILE, scratch.keep),
     )
     return _JudgedFiles(verdicts, lookup(clean, verdicts.where("passed"), _FILE, "left_semi"))
 
 
-def run_each_file(
-    lines: DataFrame, folder: str, files: DataFrame | None = None
-) -> tuple[VersionedTable, VersionedTable]:
+def run_each_file(lines: DataFrame, folder: str) -> tuple[VersionedTable, VersionedTable]:
     """Publish the clean rows of each passing file side by side. Returns the verdict and event tables."""
     with Scratch(lines.sparkSession, "file-runs") as scratch:
-        judged = _judge(lines, files, scratch)
+        judged = _judge(lines, scratch)
         events = judged.store(judged.accepted.select(*FACT_COLUMNS, *_FILE), f"{folder}/{FILE_EVENTS}")
         return judged.store(judged.verdicts, f"{folder}/{FILE_VERDICTS}"), events
 
 
-def ingest_files(lines: DataFrame, folder: str, files: DataFrame | None = None) -> VersionedTable:
+def ingest_files(lines: DataFrame, folder: str) -> VersionedTable:
     """Upsert the passing files into the fact table, as if one by one in landing order, and return it.
 
     Clean rows without an ``event_id`` go to a table of their own. A new fact table also records the file
-    that each row came from.
+    that each row came from; a file that is run out of turn then cannot undo a later file's corrections.
     """
     spark = lines.sparkSession
     keyless = F.isnull("event_id")
     with Scratch(spark, "ingest") as scratch:
-        judged = _judge(lines, files, scratch)
+        judged = _judge(lines, scratch)
+        schema = judged.accepted.select(*FACT_COLUMNS, *_FILE).schema
+        before = VersionedTable.open_or_create(spark, f"{folder}/{FACT_EVENTS}", schema, DATE_PARTITIONS)
+
         # Rows without an id replace nothing, so each competes only within its own file.
-        rivals = judged.accepted.withColumn("_own_file", F.when(keyless, F.col("file_id")))
+        rivals = _with_later_files(judged, before, folder).withColumn("_own_file", F.when(keyless, F.col("file_id")))
         latest = first_per_key(rivals, ["event_id", "_own_file"], [F.desc("landed_at"), F.desc("file_id")])
-        latest = scratch.keep(latest.select(*FACT_COLUMNS, *_FILE))
-
-        before = VersionedTable.open_or_create(spark, f"{folder}/{FACT_EVENTS}", latest.schema, DATE_PARTITIONS)
+        latest = scratch.keep(latest.select(*schema.names))
         facts, _ = concurrently(
             spark,
             lambda: before.upsert(latest.where(~keyless).select(*before.schema.names), ["event_id"]),
@@ -97,6 +97,19 @@ def ingest_files(lines: DataFrame, folder: str, files: DataFrame | None = None)
     return facts
 
 
+def _with_later_files(judged: _JudgedFiles, facts: VersionedTable, folder: str) -> DataFrame:
+    """The accepted rows, and the stored rows with the same ids from files that did not land before them all."""
+    if "file_id" not in facts.schema.names or not VersionedTable.exists(facts.spark, f"{folder}/{FILE_VERDICTS}"):
+        return judged.accepted
+    earliest = judged.verdicts.agg(F.min("landed_at")).scalar()
+    later = VersionedTable.open(facts.spark, f"{folder}/{FILE_VERDICTS}").read().where(F.col("landed_at") >= earliest)
+    if later.isEmpty():
+        return judged.accepted
+    stored = lookup(facts.read(), later.select(*_LANDING), _FILE, "inner")
+    contested = lookup(stored, judged.accepted.select("event_id").distinct(), ["event_id"], "left_semi")
+    return judged.accepted.unionByName(contested)
+
+
 def publish_warehouse(facts: VersionedTable, folder: str, database: str = DEFAULT_DATABASE) -> dict[str, str]:
     """Bring the session and daily tables in ``folder`` up to date, and make all three readable by name.
 
@@ -121,11 +134,11 @@ def landing_to_warehouse(
 ) -> dict[str, str]:
     """Ingest the announced files that have no verdict yet, and then :func:`publish_warehouse`.
 
-    ``read_lines`` is given those rows of the ``listing``, and returns at least their lines.
+    ``read_lines`` is given those rows of the ``listing``, and returns their lines.
     """
     spark = listing.sparkSession
     pending = announced_files(listing, notices)
     if VersionedTable.exists(spark, f"{folder}/{FILE_VERDICTS}"):
         judged = VersionedTable.open(spark, f"{folder}/{FILE_VERDICTS}").read()
         pending = pending.join(judged, _LANDING, "left_anti")
-    return publish_warehouse(ingest_files(read_lines(pending), folder, pending), folder, database)
+    return publish_warehouse(ingest_files(read_lines(pending), folder), folder, database)

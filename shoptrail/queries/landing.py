@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from shoptrail.functions.measures import total
 from shoptrail.functions.times import utc_date
 from shoptrail.operators import landing
-from shoptrail.operators.skew import lookup
 from shoptrail.plans import batch_etl, file_runs
 from shoptrail.plans.warehouse import create_table
 from shoptrail.queries import sql_parts as sql
@@ -112,6 +111,11 @@ FROM (FROM landing_files WHERE {sql.IS_EVENT_FILE}) FULL JOIN {sql.ANNOUNCEMENTS
 GROUP BY 1, 2, 3"""
 
 
+def _event_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = landing.event_files(read_table(spark, data_dir, "landing_files"))
+    return landing.landed_lines(files, read_table(spark, data_dir, "landing_lines"))
+
+
 def _file_runs_sql(files: str) -> str:
     return f"""WITH files AS ({files}), raw AS (FROM {sql.PARSED_LINES} SEMI JOIN files USING (file_id)),
 clean AS {sql.clean("raw", "file_id")}, verdicts AS {sql.verdicts("raw", "clean", "files", "file_id")},
@@ -122,9 +126,7 @@ latest AS (FROM accepted JOIN files USING (file_id) WHERE event_id IS NOT NULL
 
 def per_file_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each event file as its own batch, and show its verdict and what it published."""
-    files = landing.event_files(read_table(spark, data_dir, "landing_files"))
-    lines = read_table(spark, data_dir, "landing_lines")
-    verdicts, events = file_runs.run_each_file(lines, new_folder(spark, "processed"), files)
+    verdicts, events = file_runs.run_each_file(_event_file_lines(spark, data_dir), new_folder(spark, "processed"))
     published = events.read().groupBy("file_id").agg(
         F.count("*").alias("published_rows"), total("price").alias("published_price_sum")
     )
@@ -144,11 +146,9 @@ FROM verdicts LEFT JOIN accepted USING (file_id) GROUP BY ALL"""
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event files into a new fact table in landing order, with a restart on the way."""
-    files = landing.event_files(read_table(spark, data_dir, "landing_files"))
-    lines = lookup(read_table(spark, data_dir, "landing_lines"), files, ["file_id"], "inner")
     folder = new_folder(spark, "warehouse")
     replay(
-        lines.select("file_id", "landed_at", "line"),
+        _event_file_lines(spark, data_dir),
         lambda stream: start_ingest(stream, folder).awaitTermination(),
         arrival=F.col("landed_at"),
     )
@@ -166,7 +166,7 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = file_runs.landing_to_warehouse(
         read_table(spark, data_dir, "landing_notices"),
         read_table(spark, data_dir, "landing_files"),
-        lambda _: read_table(spark, data_dir, "landing_lines"),
+        lambda files: landing.landed_lines(files, read_table(spark, data_dir, "landing_lines")),
         folder,
         new_database(spark),
     )

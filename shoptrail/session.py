@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python line behind every expression doubles the time it takes to build a plan.
+    # One micro-batch compiles more classes than the default cache holds, so the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -12,6 +12,7 @@ readers of an earlier version are undisturbed. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -78,11 +79,9 @@ class VersionedTable:
     def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Self:
         """The latest version of the table at ``root``, or the given one."""
         files = FileStore(spark, root)
-        if version is None:
-            stored = files.children("versions", folders=False)
-            if not stored:
-                raise FileNotFoundError(f"There is no table at {root}.")
-            version = int(stored[-1].removesuffix(".json"))
+        if not cls.exists(spark, root):
+            raise FileNotFoundError(f"There is no table at {root}.")
+        version = _latest_version(files) if version is None else version
         state = json.loads(files.read_text(_version_file(version)))
         return cls(spark, root, StructType.fromJson(state.pop("schema")), version=version, **state)
 
@@ -212,3 +211,15 @@ class VersionedTable:
 
 def _version_file(version: int) -> str:
     return f"versions/{version:08d}.json"
+
+
+def _latest_version(files: FileStore) -> int:
+    """Versions have no gaps, so a few probes find the last one, however many commits a stream has made."""
+
+    def is_missing(version: int) -> bool:
+        return not files.exists(_version_file(version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing) - 1

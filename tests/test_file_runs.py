@@ -76,6 +76,13 @@ def test_ingest_resumes_after_a_crash_between_two_commits(spark, tmp_path, land,
     assert ingest().version == facts.version
 
 
+def test_a_file_that_is_run_out_of_turn_undoes_no_correction(spark, tmp_path, land):
+    for day, minute, lines in (("tuesday", 2, CORRECTION), ("monday", 1, FIRST)):
+        bucket = land(f"raw/{day}/events.json", minute, lines)
+        facts = file_runs.ingest_files(json_lines.read_landed_lines(spark, f"{bucket}/raw/{day}"), str(tmp_path))
+    assert ids_and_prices(facts.read()) == [("a", 5.0), ("b", 1.0)]
+
+
 def test_only_announced_files_reach_the_warehouse_and_each_only_once(spark, tmp_path, land, crash_on_commit):
     database = new_database(spark)
 
