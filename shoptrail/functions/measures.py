@@ -59,14 +59,6 @@ def rounded_share(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.round(F.try_divide(part, whole), 4), F.lit(0.0))
 
 
-def frequent_values(values: Column, limit: int, tracked: int) -> Column:
-    """An aggregate: the ``limit`` most frequent ``(item, count)`` pairs, from a sketch of ``tracked`` items.
-
-    Counts are off by at most 2.7 / ``tracked`` of all rows.
-    """
-    return F.call_function("approx_top_k", values, F.lit(limit), F.lit(tracked))
-
-
 def fingerprint(*columns: str) -> list[Column]:
     """The two halves of a 128-bit hash of these columns. Unlike a plain hash, it sees which ones are null."""
     nulls = [F.isnull(name) for name in columns]

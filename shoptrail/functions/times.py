@@ -55,6 +55,11 @@ def date_parts(date: Column | str) -> dict[str, Column]:
     return {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)}
 
 
+def utc_date_parts(instant: Column | str) -> dict[str, Column]:
+    """The partition columns of an instant."""
+    return date_parts(utc_date(instant))
+
+
 def week_start(date: Column | str) -> Column:
     """The Monday of the date's week."""
     return F.date_sub(date, F.weekday(date))

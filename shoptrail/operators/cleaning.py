@@ -15,7 +15,15 @@ from pyspark.sql.types import TimestampType
 from shoptrail.functions.measures import row_faults
 from shoptrail.functions.times import date_parts, parse_instant, utc_date
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.operators.skew import collapse_copies, evaluate_once, first_per_key, lookup, repeat_rows, shuffle_once
+from shoptrail.operators.skew import (
+    collapse_copies,
+    evaluate_once,
+    few_tasks,
+    first_per_key,
+    lookup,
+    repeat_rows,
+    shuffle_once,
+)
 from shoptrail.schema import EVENT_FIELDS
 
 # What to do with rows that are read more than once, such as ``Scratch.keep``.
@@ -80,7 +88,7 @@ def median_prices(events: DataFrame, batch: Sequence[str] = (), accuracy: int |
     if accuracy is None:
         medians = exact_quantiles(prices, keys, "price").drop("cut")
     else:
-        medians = prices.groupBy(*keys).agg(F.count("*"), F.percentile_approx("price", 0.5, accuracy))
+        medians = few_tasks(prices).groupBy(*keys).agg(F.count("*"), F.percentile_approx("price", 0.5, accuracy))
     return medians.toDF(*keys, "price_count", "median_price")
 
 

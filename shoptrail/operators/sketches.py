@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import frequent_values
 from shoptrail.functions.times import week_start
 from shoptrail.operators.sessions import supplied_sessions
+from shoptrail.operators.skew import few_tasks
 
 
 def approx_session_quantiles(
@@ -62,10 +62,15 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005, erro
     if not 0 < error < share:
         raise ValueError("error must be positive and smaller than share.")
     candidates = math.ceil(1 / (share - error))
+    # A sketch that tracks t items miscounts by at most 2.7 / t of all rows.
     tracked = max(math.ceil(6 / error), candidates)
-    frequent = [frequent_values(F.col(name).cast("string"), candidates, tracked).alias(name) for name in columns]
+    frequent = [
+        F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(candidates), F.lit(tracked)).alias(name)
+        for name in columns
+    ]
     return (
-        rows.agg(F.count("*").alias("total_rows"), *frequent)
+        few_tasks(rows)
+        .agg(F.count("*").alias("total_rows"), *frequent)
         .unpivot("total_rows", list(columns), "column_name", "items")
         .select("column_name", F.inline("items").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= (share - error / 2) * F.col("total_rows")))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import frequent_values
-
 COPIES_PER_CHUNK = 10_000
 # A key with fewer rows is never worth treating as hot, and at most this many keys are.
 MIN_HOT_ROWS = 2_000
@@ -59,15 +57,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], lead: Sequence[Column] =
 
 
 def hot_values(rows: DataFrame, column: str) -> list:
-    """The non-null values of ``column`` that would each fill a quarter of a shuffle partition or more.
+    """The most frequent non-null values of ``column``, which are counted when this is called.
 
-    One pass over the column with a sketch finds them, without a shuffle. It runs when this is called. The
-    list is an estimate, so use it only to choose between two exact ways of treating a key.
+    There are at most four per shuffle partition, so no other value fills a quarter of one unless it is small.
     """
-    most = min(4 * shuffle_width(rows), MAX_HOT_KEYS)
-    row_count, frequent = rows.agg(F.count("*"), frequent_values(F.col(column), most, tracked=20 * most)).first()
-    enough = max(row_count / most, MIN_HOT_ROWS)
-    return [value for value, count in frequent if value is not None and count >= enough]
+    counts = rows.where(F.isnotnull(column)).groupBy(column).count().where(F.col("count") >= MIN_HOT_ROWS)
+    return [value for value, _ in counts.orderBy(F.desc("count")).take(min(4 * shuffle_width(rows), MAX_HOT_KEYS))]
+
+
+def few_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows in about one task per core, not per file, for sketches that one task must then merge."""
+    return rows.coalesce(max(shuffle_width(rows), rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def collapse_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,10 +18,9 @@ from shoptrail.operators.cleaning import complete_events, kept_events
 from shoptrail.operators.landing import announced_files, parse_event_lines
 from shoptrail.operators.metrics import daily_active_users
 from shoptrail.operators.quality import assess_batches
-from shoptrail.operators.sessions import session_summary
 from shoptrail.operators.skew import first_per_key, lookup
 from shoptrail.plans.batch_etl import DAILY_ACTIVE_USERS, FACT_EVENTS, SESSION_SUMMARY
-from shoptrail.plans.refresh import refresh_by_date, refresh_by_key
+from shoptrail.plans.refresh import refresh_by_date, refresh_session_summary
 from shoptrail.schema import DATE_PARTITIONS, EVENT_FIELDS, FACT_COLUMNS
 from shoptrail.sources.catalog import DEFAULT_DATABASE, create_database, register_version
 from shoptrail.sources.versioned import VersionedTable
@@ -117,12 +116,15 @@ def publish_warehouse(facts: VersionedTable, folder: str, database: str = DEFAUL
     """
     sessions, days = concurrently(
         facts.spark,
-        lambda: refresh_by_key(facts, f"{folder}/{SESSION_SUMMARY}", session_summary, "session_id"),
+        lambda: refresh_session_summary(facts, f"{folder}/{SESSION_SUMMARY}"),
         lambda: refresh_by_date(facts, f"{folder}/{DAILY_ACTIVE_USERS}", daily_active_users),
     )
     create_database(facts.spark, database)
-    tables = {FACT_EVENTS: facts, SESSION_SUMMARY: sessions, DAILY_ACTIVE_USERS: days}
-    return {name: register_version(table, database, name) for name, table in tables.items()}
+    return {
+        FACT_EVENTS: register_version(facts, database, FACT_EVENTS),
+        SESSION_SUMMARY: register_version(sessions, database, SESSION_SUMMARY, hidden=DATE_PARTITIONS),
+        DAILY_ACTIVE_USERS: register_version(days, database, DAILY_ACTIVE_USERS),
+    }
 
 
 def landing_to_warehouse(

@@ -1,14 +1,15 @@
 """Upkeep of date-partitioned tables: replaying a range of dates and merging small files."""
 
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import control_totals
 from shoptrail.operators.cleaning import clean_events
+from shoptrail.operators.skew import lookup
 from shoptrail.sources.versioned import VersionedTable, partition_day
+from shoptrail.workspace import Scratch
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -37,23 +38,24 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
     Every new file gets its own task. Rows are dealt out by where they were stored, which spreads identical
     rows too and comes out the same when a task is retried.
     """
+    needed = F.col("_needed")
     fragmented = (
         partition_files(table)
-        .withColumn("needed", F.ceil(F.col("bytes") / target_file_bytes))
-        .where(F.col("files") > F.col("needed"))
+        .withColumn("_needed", F.ceil(F.col("bytes") / target_file_bytes))
+        .where(F.col("files") > needed)
+        .select(table.partition_of_row().alias("_partition"), needed)
+        .withColumn("_first_task", F.sum(needed).over(Window.orderBy("_partition")) - needed)
     )
-    needed = dict(fragmented.select(table.partition_of_row(), "needed").collect())
-    if not needed:
-        return table
-
-    def per_partition(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(needed)), F.lit(values))[table.partition_of_row()]
-
-    *first_tasks, task_count = accumulate(needed.values(), initial=0)
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    task = per_partition(first_tasks) + F.pmod(origin, per_partition(list(needed.values())))
-    rows = table.read(needed).withColumn("_task", task.cast("int")).repartitionById(task_count, "_task")
-    return table.replace_partitions(needed, rows, regroup=False)
+    with Scratch(table.spark, "compaction") as scratch:
+        fragmented = scratch.keep(fragmented)
+        files = dict(fragmented.select("_partition", needed).collect())
+        if not files:
+            return table
+        origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        rows = table.read(files).withColumns({"_partition": table.partition_of_row(), "_origin": origin})
+        task = (F.col("_first_task") + F.pmod("_origin", needed)).cast("int")
+        dealt = lookup(rows, fragmented, ["_partition"]).repartitionById(sum(files.values()), task)
+        return table.replace_partitions(files, dealt, regroup=False)
 
 
 def compaction_report(before: VersionedTable, after: VersionedTable) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.times import SECONDS_PER_DAY, date_parts, utc_date
-from shoptrail.operators.sessions import rebuilt_session_summary
+from shoptrail.functions.times import SECONDS_PER_DAY, utc_date_parts
+from shoptrail.operators.sessions import rebuilt_session_summary, session_summary
 from shoptrail.operators.skew import lookup, row_balance
 from shoptrail.schema import DATE_PARTITIONS, SESSION_GAP_MINUTES
 from shoptrail.sources.versioned import VersionedTable, in_date_partitions, partition_day
@@ -29,8 +29,9 @@ def _open_summary(
     return summary, VersionedTable.open(source.spark, source.root, summary.progress)
 
 
-def _changed_keys(source: VersionedTable, reflected: VersionedTable, key: str, columns: Sequence[str]) -> DataFrame:
-    """The values of ``key`` that gained or lost rows, as far as ``columns`` can tell."""
+def _changed_keys(source: VersionedTable, reflected: VersionedTable, key: str) -> DataFrame:
+    """The values of ``key`` whose events changed in a way that matters to their sessions."""
+    columns = dict.fromkeys([key, *_SESSION_INPUTS])
     now, before = (rows.select(*columns) for rows in source.rewritten_since(reflected))
     return row_balance(now, minus=before).select(key).distinct()
 
@@ -61,16 +62,24 @@ def refresh_nearby_dates(source: VersionedTable, root: str, summarize: Summarize
     return summary.replace_partitions(stale, rows.where(summary.partition_of_row().isin(stale)), source.version)
 
 
-def refresh_by_key(source: VersionedTable, root: str, summarize: Summarize, key: str) -> VersionedTable:
-    """Refresh a summary that has separate rows per ``key``, recomputing only the keys whose rows changed."""
-    summary, reflected = _open_summary(source, root, summarize)
-    if not source.changed_since(reflected):
+def refresh_session_summary(facts: VersionedTable, root: str) -> VersionedTable:
+    """Refresh the summaries of the supplied sessions that gained or lost events.
+
+    The table is partitioned by the date on which sessions start, so only those sessions' dates are rewritten.
+    """
+
+    def summarize(events: DataFrame) -> DataFrame:
+        return session_summary(events).withColumns(utc_date_parts("session_start"))
+
+    summary, reflected = _open_summary(facts, root, summarize, DATE_PARTITIONS)
+    if not facts.changed_since(reflected):
         return summary
     if not reflected.partitions:
-        return summary.overwrite(summarize(source.read()), source.version)
-    with Scratch(source.spark, "refresh") as scratch:
-        keys = scratch.keep(_changed_keys(source, reflected, key, source.schema.names))
-        return summary.upsert(summarize(lookup(source.read(), keys, [key], "left_semi")), [key], keys, source.version)
+        return summary.overwrite(summarize(facts.read()), facts.version)
+    with Scratch(facts.spark, "refresh") as scratch:
+        sessions = scratch.keep(_changed_keys(facts, reflected, "session_id"))
+        rebuilt = summarize(lookup(facts.read(), sessions, ["session_id"], "left_semi"))
+        return summary.upsert(rebuilt, ["session_id"], sessions, facts.version)
 
 
 def refresh_rebuilt_sessions(
@@ -84,7 +93,7 @@ def refresh_rebuilt_sessions(
 
     def summarize(events: DataFrame) -> DataFrame:
         sessions = rebuilt_session_summary(events, gap_minutes).drop("session_duration_sec", "converted")
-        return sessions.fillna({"session_revenue": 0.0}).withColumns(date_parts(utc_date("session_end")))
+        return sessions.fillna({"session_revenue": 0.0}).withColumns(utc_date_parts("session_end"))
 
     sessions, reflected = _open_summary(facts, root, summarize, DATE_PARTITIONS)
     changed = facts.changed_since(reflected)
@@ -96,7 +105,7 @@ def refresh_rebuilt_sessions(
     first_day = min(map(partition_day, changed)) - math.ceil(gap_minutes * 60 / SECONDS_PER_DAY)
     reached = [name for name in {*sessions.partitions, *facts.partitions} if partition_day(name) >= first_day]
     with Scratch(facts.spark, "refresh") as scratch:
-        users = scratch.keep(_changed_keys(facts, reflected, "user_id", _SESSION_INPUTS))
+        users = scratch.keep(_changed_keys(facts, reflected, "user_id"))
         others = lookup(sessions.read(reached), users, ["user_id"], "left_anti")
         rebuilt = summarize(lookup(facts.read(), users, ["user_id"], "left_semi"))
         rows = others.unionByName(rebuilt.where(sessions.partition_of_row().isin(reached)))

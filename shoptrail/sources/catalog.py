@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.operators.loading import SchemaMismatchError
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.versioned import VersionedTable
 from shoptrail.workspace import new_folder
@@ -22,6 +23,7 @@ DEFAULT_DATABASE = "clickstream"
 log = logging.getLogger(__name__)
 
 _CRAWL_PROPERTY = "shoptrail.crawl"
+_PARQUET_FILES = {"pathGlobFilter": "*.parquet", "mergeSchema": "true"}
 
 
 @dataclass(frozen=True)
@@ -59,33 +61,24 @@ def register_dataset(spark: SparkSession, path: str, database: str, name: str) -
     """Register the Parquet data set at ``path``, or bring its table up to date; None if it has no files.
 
     New columns and partitions are added. A column that the new files lack is logged and kept, because
-    the older files still hold it.
+    the older files still hold it. Only the files written since the last crawl are opened.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    files = spark.read.format("binaryFile").options(**_PARQUET_FILES).load(path)
     newest = files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
     if newest is None:
         return None
     partition_by = files.drop("path", "modificationTime", "length", "content").columns
-    merging = spark.read.options(mergeSchema=True, pathGlobFilter="*.parquet", timeZone="UTC")
-    schema = merging.parquet(path).schema
 
     name = re.sub(r"[^0-9A-Za-z_]", "_", name)
     table = f"{_name(database)}.{_name(name)}"
     added, vanished = [], []
-    if spark.catalog.tableExists(table):
-        last_crawl = _last_crawl(spark, table, path)
-        known = spark.table(table).columns
-        added = [column for column in schema.names if column not in known]
-        if added:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType([schema[column] for column in added]).toDDL()})")
-        if newest > last_crawl["newest"]:
-            recent = merging.option("modifiedAfter", _instant(last_crawl["newest"])).parquet(path).columns
-            vanished = [column for column in known if column not in recent]
-        if vanished:
-            log.warning("New files of %s lack the columns %s, which stay in the table.", table, vanished)
-    else:
+    if not spark.catalog.tableExists(table):
+        schema = spark.read.options(**_PARQUET_FILES).parquet(path).schema
         layout = f"PARTITIONED BY ({', '.join(map(_name, partition_by))})" if partition_by else ""
         spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {_text(path)}")
+    elif newest > (crawled := _last_crawl(spark, table, path)["newest"]):
+        recent = spark.read.options(**_PARQUET_FILES, modifiedAfter=_instant(crawled), timeZone="UTC").parquet(path)
+        added, vanished = _evolve(spark, table, recent.schema)
 
     if partition_by:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
@@ -95,6 +88,19 @@ def register_dataset(spark: SparkSession, path: str, database: str, name: str) -
     return CrawledTable(name, table, partition_by, added, vanished)
 
 
+def _evolve(spark: SparkSession, table: str, recent: StructType) -> tuple[list[str], list[str]]:
+    """Add the columns that are new in the ``recent`` files. Returns these, and the ones that those files lack."""
+    known = dict(spark.table(table).dtypes)
+    found = {field.name: field.dataType.simpleString() for field in recent}
+    if retyped := [column for column in known if found.get(column, known[column]) != known[column]]:
+        raise SchemaMismatchError(f"New files of {table} hold other types in the columns {retyped}.")
+    if added := [column for column in found if column not in known]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType([recent[column] for column in added]).toDDL()})")
+    if vanished := [column for column in known if column not in found]:
+        log.warning("New files of %s lack the columns %s, which stay in the table.", table, vanished)
+    return added, vanished
+
+
 def column_report(spark: SparkSession, table: CrawledTable) -> DataFrame:
     """Per column of a crawled table: whether it was added, vanished or kept, and how many rows have it."""
     rows = spark.table(table.qualified_name)
@@ -111,15 +117,16 @@ def column_report(spark: SparkSession, table: CrawledTable) -> DataFrame:
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def register_version(table: VersionedTable, database: str, name: str) -> str:
+def register_version(table: VersionedTable, database: str, name: str, hidden: Sequence[str] = ()) -> str:
     """Point a view at this version of a table, switching its readers in one step. Returns the view's name."""
-    columns = ", ".join(map(_name, table.schema.names))
+    shown = [field for field in table.schema if field.name not in hidden]
+    columns = ", ".join(_name(field.name) for field in shown)
     partitions_by_write = defaultdict(list)
     for partition in table.partitions:
         for folder in table.folders([partition]):
             partitions_by_write[folder.removesuffix(partition)].append(partition)
 
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_name(field.name)}" for field in table.schema)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_name(field.name)}" for field in shown)
     selects = [f"SELECT {nulls} WHERE false"]
     levels = "".join(f", concat({_text(column + '=')}, {_name(column)})" for column in table.partition_by)
     for folder, partitions in partitions_by_write.items():

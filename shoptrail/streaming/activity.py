@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, purchase_count, revenue, total
-from shoptrail.functions.times import SECONDS_PER_DAY, date_parts, seconds_between, utc_date
+from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between, utc_date_parts
 from shoptrail.operators.carts import CART_TIMEOUT_MINUTES, cart_outcomes, cart_steps
 from shoptrail.operators.sessions import activity_spans, merge_spans
 from shoptrail.operators.skew import lookup
@@ -21,10 +21,6 @@ from shoptrail.streaming.runner import StreamJob, appending, upserting
 from shoptrail.workspace import Scratch
 
 
-def _dated_by(rows: DataFrame, instant: str) -> DataFrame:
-    return rows.withColumns(date_parts(utc_date(instant)))
-
-
 def _within_reach(sessions: VersionedTable, spans: DataFrame, gap_seconds: int) -> DataFrame:
     """The stored sessions that their users' new ``spans`` may touch. Dates that end too early are not read."""
     first_day = F.floor((F.unix_seconds(F.min("session_start")) - gap_seconds) / SECONDS_PER_DAY)
@@ -46,7 +42,7 @@ def session_stream(events: DataFrame, root: str, gap_minutes: int = SESSION_GAP_
 
     def as_sessions(spans: DataFrame) -> DataFrame:
         sessions = merge_spans(spans, gap_minutes).drop("session_no").fillna({"session_revenue": 0.0})
-        return _dated_by(sessions, "session_end")
+        return sessions.withColumns(utc_date_parts("session_end"))
 
     def apply(table: VersionedTable, batch: DataFrame, progress: int) -> VersionedTable:
         spans = activity_spans(batch, gap_minutes)
@@ -91,8 +87,9 @@ def category_window_stream(
         .agg(F.count("*").alias("total_events"), purchase_count().alias("purchases"), revenue().alias("revenue"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
         .drop("window")
+        .withColumns(utc_date_parts("window_start"))
     )
-    return upserting(_dated_by(windows, "window_start"), root, ["window_start", "category"], DATE_PARTITIONS)
+    return upserting(windows, root, ["window_start", "category"], DATE_PARTITIONS)
 
 
 def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CART_TIMEOUT_MINUTES) -> StreamJob:
@@ -102,10 +99,10 @@ def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CAR
     """
 
     def steps(rows: DataFrame) -> DataFrame:
-        return _dated_by(cart_steps(rows), "event_timestamp")
+        return cart_steps(rows).withColumns(utc_date_parts("event_timestamp"))
 
     def outcomes(rows: DataFrame) -> DataFrame:
-        return _dated_by(cart_outcomes(rows, timeout_minutes), "added_at")
+        return cart_outcomes(rows, timeout_minutes).withColumns(utc_date_parts("added_at"))
 
     days_ahead = math.ceil(timeout_minutes * 60 / SECONDS_PER_DAY)
     return appending(

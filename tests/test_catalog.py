@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.operators.loading import SchemaMismatchError
 from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.catalog import column_report, crawl, new_database
 from tests.builders import at, data_files, fact, facts
@@ -46,6 +47,16 @@ def test_new_columns_are_added_and_vanished_ones_are_kept_and_logged(spark, tmp_
     assert as_tuples(changes) == [("category", "vanished", 2, 1), ("currency", "added", 2, 1)]
 
 
+def test_a_column_that_changes_its_type_stops_the_crawl(spark, tmp_path):
+    database = new_database(spark)
+    deliver(facts(spark, fact("old")), tmp_path / "events")
+    crawl(spark, str(tmp_path), database)
+    deliver(facts(spark, fact("new", at(days=1))).withColumn("price", F.lit("free")), tmp_path / "events")
+    with pytest.raises(SchemaMismatchError, match="price"):
+        crawl(spark, str(tmp_path), database)
+    assert_same_rows(spark.table(f"{database}.events"), facts(spark, fact("old")))
+
+
 def test_a_table_of_the_same_name_from_another_folder_is_not_taken_over(spark, tmp_path):
     database = new_database(spark)
     for folder in ("ours", "theirs"):
