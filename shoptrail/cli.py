@@ -58,7 +58,7 @@ def _run_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the rows that cleaning drops from event files, each with its reason."""
-    rejected = write_dataset(rejected_rows(json_lines.read_events(spark, args.input)), args.output)
+    rejected = write_dataset(rejected_rows(json_lines.read_events(spark, args.input)), args.output, mode="error")
     rejected.groupBy("reason").count().show()
 
 
@@ -137,7 +137,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables, and show or store its result."""
     result = all_queries()[args.name](spark, args.data_dir)
-    (write_dataset(result, args.output) if args.output else result).show(PREVIEW_ROWS, truncate=60)
+    if args.output:
+        result = write_dataset(result, args.output, mode="error")
+    result.show(PREVIEW_ROWS, truncate=60)
 
 
 def _describe(table: VersionedTable) -> None:
@@ -159,14 +161,15 @@ def build_parser() -> argparse.ArgumentParser:
     landing = "the folder in which event files land"
     source = "a folder of Parquet files"
     output = "the folder to write to"
+    new_output = "a new folder to write to"
     table = "the table's folder"
     tables = "the folder that holds the warehouse's tables"
 
     run = command("run", _run, input=events, output=output)
     run.add_argument("--max-dropped-share", type=float, default=MAX_DROPPED_SHARE, help="the quality gate's limit")
     command("run-files", _run_files, input=landing, output=output)
-    command("quarantine", _quarantine, input=events, output=output)
-    spoil = command("spoil", _spoil, source=source, output=output)
+    command("quarantine", _quarantine, input=events, output=new_output)
+    spoil = command("spoil", _spoil, source=source, output=new_output)
     spoil.add_argument("--dirty-rate", type=float, default=0.05, help="the share of rows that get a fault")
     spoil.add_argument("--seed", type=int, default=42)
 
@@ -191,7 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     query = command("query", _query, data_dir="the folder that holds the input tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help=", ".join(all_queries()))
-    query.add_argument("--output", help="a folder to store the whole result in, as Parquet")
+    query.add_argument("--output", help="a new folder to store the whole result in, as Parquet")
 
     for own in (ingest, stream):
         own.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")

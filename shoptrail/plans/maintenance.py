@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import control_totals
+from shoptrail.functions.partitions import day_number, partition_day
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.skew import lookup
-from shoptrail.sources.versioned import VersionedTable, partition_day
+from shoptrail.sources.versioned import VersionedTable
 from shoptrail.workspace import Scratch
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -22,7 +23,7 @@ def backfill(facts: VersionedTable, raw: DataFrame, first: date, last: date) ->
     """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}.")
-    stored = [name for name in facts.partitions if first.toordinal() <= partition_day(name) <= last.toordinal()]
+    stored = [name for name in facts.partitions if day_number(first) <= partition_day(name) <= day_number(last)]
     return facts.replace_partitions(stored, clean_events(raw).where(F.col("event_date").between(first, last)))
 
 

@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from shoptrail.functions.partitions import in_date_partitions, partition_day
 from shoptrail.functions.times import SECONDS_PER_DAY, utc_date_parts
 from shoptrail.operators.sessions import rebuilt_session_summary, session_summary
 from shoptrail.operators.skew import lookup, row_balance
 from shoptrail.schema import DATE_PARTITIONS, SESSION_GAP_MINUTES
-from shoptrail.sources.versioned import VersionedTable, in_date_partitions, partition_day
+from shoptrail.sources.versioned import VersionedTable
 from shoptrail.workspace import Scratch
 
 Summarize = Callable[[DataFrame], DataFrame]

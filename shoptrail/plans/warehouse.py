@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptrail.operators.loading import SchemaMismatchError, conform
 from shoptrail.sources.files import FileStore
@@ -29,12 +30,13 @@ class StagedLoad:
     target: VersionedTable
     rows: DataFrame
     keys: Sequence[str]
-    name: str
+    load_no: int
 
     def commit(self) -> VersionedTable:
         """Set aside the rows without a key, and let the others replace the target's rows with their keys."""
         keyless = F.array_contains(F.array(*[F.col(key).isNull() for key in self.keys]), True)
-        write_dataset(self.rows.where(keyless), f"{self.target.root}/{SET_ASIDE}/load={self.name}")
+        set_aside = self.rows.where(keyless).withColumn("load_no", F.lit(self.load_no))
+        _set_aside_table(self.target).replace_partitions([f"load_no={self.load_no}"], set_aside)
         return self.target.upsert(self.rows.where(~keyless), self.keys)
 
 
@@ -51,11 +53,11 @@ def stage_load(
     if not keys or not set(keys) <= set(target.schema.names):
         raise SchemaMismatchError(f"The key {keys} must be made of the table's columns {target.schema.names}.")
     batch = spark.read.option("mergeSchema", True).parquet(source_path)
-    # Named after its files, a load that runs again replaces what it set aside before.
-    name = hashlib.sha256("\n".join(sorted(batch.inputFiles())).encode()).hexdigest()
+    # Numbered after its files, a load that runs again replaces what it set aside before.
+    load_no = int.from_bytes(hashlib.blake2b("\n".join(sorted(batch.inputFiles())).encode(), digest_size=7).digest())
     with Scratch(spark, "staging") as staging:
         rows = staging.keep(conform(batch, target.schema))
-        yield StagedLoad(target, rows, keys, name)
+        yield StagedLoad(target, rows, keys, load_no)
 
 
 def load_table(
@@ -68,8 +70,12 @@ def load_table(
 
 def set_aside_rows(table: VersionedTable) -> DataFrame:
     """The rows that loads into ``table`` have left out for lack of a key."""
-    stored = [f"{table.root}/{SET_ASIDE}"] if FileStore(table.spark, table.root).exists(SET_ASIDE) else []
-    return table.spark.read.schema(table.schema).parquet(*stored).select(*table.schema.names)
+    return _set_aside_table(table).read().drop("load_no")
+
+
+def _set_aside_table(table: VersionedTable) -> VersionedTable:
+    schema = StructType([*table.schema, StructField("load_no", LongType())])
+    return VersionedTable.open_or_create(table.spark, f"{table.root}/{SET_ASIDE}", schema, ["load_no"])
 
 
 def export_loads(staged: DataFrame, folder: str) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import control_totals
+from shoptrail.functions.partitions import partition_name
 from shoptrail.operators import audits, loading
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.metrics import daily_active_users, daily_category_figures
@@ -21,7 +22,7 @@ from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.catalog import CrawledTable, crawl, new_database
 from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.tables import read_table
-from shoptrail.sources.versioned import VersionedTable, partition_name
+from shoptrail.sources.versioned import VersionedTable
 from shoptrail.workspace import concurrently, new_folder
 
 

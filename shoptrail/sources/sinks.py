@@ -18,10 +18,10 @@ def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole Parquet data set at ``path``, and return its rows as stored."""
+def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
+    """Write a Parquet data set, by default in place of the whole earlier one, and return its rows as stored."""
     writer = grouped_for_writing(rows, partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,14 +15,13 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.times import date_parts
+from shoptrail.functions.partitions import partition_name
 from shoptrail.operators.loading import upsert_by_key
 from shoptrail.operators.skew import lookup
 from shoptrail.sources.files import FileStore
@@ -33,21 +32,6 @@ class ConcurrentWriteError(RuntimeError):
     """The table got a newer version while this write was being prepared; the write was not applied."""
 
 
-def partition_name(values: Mapping[str, Column]) -> Column:
-    """A row's partition, such as ``year=2026/month=1/day=5``; empty text if there are no such columns."""
-    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()])
-
-
-def in_date_partitions(day: Column | str, partitions: Iterable[str]) -> Column:
-    """Whether a date belongs to one of these year, month and day partitions."""
-    return partition_name(date_parts(day)).isin(list(partitions))
-
-
-def partition_day(partition: str) -> int:
-    """The date of a year, month and day partition, as a day number."""
-    return date(*(int(level.partition("=")[2]) for level in partition.split("/"))).toordinal()
-
-
 class _Piece(NamedTuple):
     """What one write added to one partition: a single folder."""
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, purchase_count, revenue, total
+from shoptrail.functions.partitions import partition_day
 from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between, utc_date_parts
 from shoptrail.operators.carts import CART_TIMEOUT_MINUTES, cart_outcomes, cart_steps
 from shoptrail.operators.sessions import activity_spans, merge_spans
 from shoptrail.operators.skew import lookup
 from shoptrail.plans.refresh import refresh_nearby_dates
 from shoptrail.schema import DATE_PARTITIONS, FUNNEL_STAGES, SESSION_GAP_MINUTES
-from shoptrail.sources.versioned import VersionedTable, partition_day
+from shoptrail.sources.versioned import VersionedTable
 from shoptrail.streaming.arrivals import first_seen_now, with_batch_time
 from shoptrail.streaming.runner import StreamJob, appending, upserting
 from shoptrail.workspace import Scratch
@@ -23,9 +24,9 @@ from shoptrail.workspace import Scratch
 
 def _within_reach(sessions: VersionedTable, spans: DataFrame, gap_seconds: int) -> DataFrame:
     """The stored sessions that their users' new ``spans`` may touch. Dates that end too early are not read."""
-    first_day = F.floor((F.unix_seconds(F.min("session_start")) - gap_seconds) / SECONDS_PER_DAY)
-    since = spans.agg(F.date_from_unix_date(first_day.cast("int"))).first()[0]
-    recent = [name for name in sessions.partitions if since and partition_day(name) >= since.toordinal()]
+    earliest = spans.agg(F.unix_seconds(F.min("session_start"))).first()[0]
+    first_day = math.inf if earliest is None else (earliest - gap_seconds) // SECONDS_PER_DAY
+    recent = [name for name in sessions.partitions if partition_day(name) >= first_day]
 
     reach = spans.groupBy("user_id").agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
     distance = F.greatest(seconds_between("session_end", "earliest"), seconds_between("latest", "session_start"))

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.loading import SchemaMismatchError
 from shoptrail.operators.metrics import daily_category_figures
 from shoptrail.operators.sessions import rebuilt_session_summary
@@ -93,6 +94,14 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, table):
         backfill(filled, raw, at(days=2).date(), at(days=1).date())
 
 
+def test_clocks_at_the_ends_of_the_calendar_break_no_upkeep(spark, table, tmp_path):
+    times = ["0001-01-01T00:00:00+02:00", "1582-10-10", "9999-12-31T23:00:00-05:00"]
+    raw = raw_events(spark, *[raw_event(time, event_timestamp=time) for time in times])
+    table = backfill(table.overwrite(clean_events(raw)), raw, at().date(), at().date())
+    sessions = refresh_rebuilt_sessions(table, str(tmp_path / "sessions"))
+    assert_same_rows(sessions.read().select(*DATE_PARTITIONS), [(0, 12, 31), (1582, 10, 10), (10_000, 1, 1)])
+
+
 def test_compaction_merges_only_fragmented_partitions_and_survives_a_crash(spark, table, crash_on_commit):
     fragmented = table.append(facts(spark, fact("a"))).append(facts(spark, fact("d")))
     with crash_on_commit(table.root):
