@@ -26,18 +26,10 @@ def parse_instant(text: Column | str) -> Column:
 
 def format_instant(instant: Column | str) -> Column:
     """UTC text with microseconds, such as ``2026-01-05T09:30:00.000000``."""
-
-    def digits(count: Column, cycle: int, width: int) -> Column:
-        return F.lpad(F.pmod(count, F.lit(cycle)).cast("string"), width, "0")
-
-    clock = F.concat_ws(
-        ":",
-        digits(period_number(instant, SECONDS_PER_HOUR), 24, 2),
-        digits(period_number(instant, 60), 60, 2),
-        digits(F.unix_seconds(instant), 60, 2),
-    )
-    fraction = digits(F.unix_micros(instant), MICROS_PER_SECOND, 6)
-    return F.concat(utc_date(instant).cast("string"), F.lit("T"), clock, F.lit("."), fraction)
+    # Spark's date_format would go through the session's time zone, which skips an hour every summer.
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    fraction = F.lpad(F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0")
+    return F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("."), fraction)
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

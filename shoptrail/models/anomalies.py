@@ -39,7 +39,7 @@ def _describe_sessions(events: DataFrame) -> DataFrame:
             F.min("event_timestamp").alias("session_start"),
             F.count("*").alias("event_count"),
             seconds_between(F.min("event_timestamp"), F.max("event_timestamp")).alias("duration_sec"),
-            F.count_distinct("product_id").alias("products"),
+            F.approx_count_distinct("product_id", rsd=1 / BINS_PER_LOG_UNIT).alias("products"),
             (F.min(user) != F.max(user)).alias("shared"),
             F.count_if(incomplete).alias("incomplete"),
             F.count_if(is_type(ADD_TO_CART)).alias("additions"),

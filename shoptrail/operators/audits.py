@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import fingerprint, is_type, total
 from shoptrail.functions.times import seconds_between, utc_date
 from shoptrail.operators.cleaning import fill_missing_price, kept_events, parse_timestamps
-from shoptrail.operators.skew import lookup
+from shoptrail.operators.skew import lookup, maybe_repeated
 from shoptrail.operators.timelines import accumulate
 from shoptrail.schema import EVENT_FIELDS, PURCHASE
 
@@ -20,20 +20,19 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
         partly_null = F.count(field).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(field) != F.max(field)), field)
 
-    identified = raw.where(F.col("event_id").isNotNull())
-    repeated_ids = identified.groupBy("event_id").count().where(F.col("count") > 1)
     versions = (
-        lookup(identified, repeated_ids, ["event_id"], "left_semi")
+        maybe_repeated(raw.where(F.col("event_id").isNotNull()), "event_id")
         .groupBy(*EVENT_FIELDS)
         .agg(F.count("*").alias("copies"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
     )
-    return versions.groupBy("event_id").agg(
+    per_id = versions.groupBy("event_id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.array_compact(F.array(*map(name_if_varied, _CONTENT_FIELDS))).alias("differing_fields"),
         F.min("first").alias("first_landed_at"),
         F.max("last").alias("last_landed_at"),
     )
+    return per_id.where(F.col("copies") > 1)
 
 
 def late_arrival_profile(events: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from shoptrail.operators.skew import (
     few_tasks,
     first_per_key,
     lookup,
+    maybe_repeated,
     repeat_rows,
     shuffle_once,
 )
@@ -149,8 +150,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     unusable = parse_timestamps(raw, "_instant").where(reason.isNotNull()).withColumn("reason", reason)
 
     # Ranking all copies of an id would put them in one task. Its one winner is subtracted from them instead.
-    repeated_ids = raw.groupBy("event_id").count().where(F.col("count") > 1)
-    contested = parse_timestamps(lookup(raw, repeated_ids, ["event_id"], "left_semi"), "_instant")
+    contested = parse_timestamps(maybe_repeated(raw, "event_id"), "_instant")
     ranked_by = [name for name in dict.fromkeys([*EVENT_FIELDS, *raw.columns]) if name != "event_timestamp"]
     version = [*ranked_by, "event_timestamp", "_instant"]
     rivals = shuffle_once(collapse_copies(contested.where(reason.isNull()), version))

@@ -6,23 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import format_instant
-from shoptrail.operators.skew import collapse_copies, repeat_rows
+from shoptrail.operators.skew import collapse_copies, lookup, repeat_rows
 from shoptrail.schema import EVENT_FIELDS
+from shoptrail.workspace import materialize
 
 # How the spoiled rows divide among the faults, and the text that stands in for a spoiled time.
 FAULT_SHARES = {"null_user": 0.3, "bad_timestamp": 0.3, "null_price": 0.2, "duplicate": 0.2}
 UNREADABLE_TIME = "not-a-timestamp"
 
 
+def _number_copies(events: DataFrame) -> DataFrame:
+    """Number, as ``copies``, the rows that occur more than twice. Only those rows are shuffled."""
+    hashed = events.select(*EVENT_FIELDS, F.xxhash64(*EVENT_FIELDS).alias("content"))
+    repeated = materialize(hashed.groupBy("content").count().where(F.col("count") > 2))
+    numbered = repeat_rows(collapse_copies(lookup(hashed, repeated, ["content"], "left_semi"), EVENT_FIELDS), "copies")
+    return lookup(hashed, repeated, ["content"], "left_anti").unionByName(numbered, allowMissingColumns=True)
+
+
 def inject_quality_issues(events: DataFrame, dirty_rate: float = 0.05, seed: int = 42) -> DataFrame:
     """Return clean events in raw form, with one ``fault`` on about ``dirty_rate`` of them.
 
     The draw is a hash of the row and the seed, so neither row order nor a retried task changes it.
-    Identical rows are numbered and draw separately: one much-repeated row cannot tip the shares.
+    The copies of a much-repeated row draw separately, so that it cannot tip the shares.
     """
     if not 0 <= dirty_rate <= 1:
         raise ValueError(f"dirty_rate must lie between 0 and 1, not {dirty_rate}.")
-    numbered = repeat_rows(collapse_copies(events, EVENT_FIELDS), "copies")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *EVENT_FIELDS, "copies"), 11) / float(2**53)
     limits = zip(FAULT_SHARES, accumulate(FAULT_SHARES.values()))
     drawn = F.coalesce(*[F.when(F.col("draw") < limit * dirty_rate, name) for name, limit in limits], F.lit("none"))
@@ -30,7 +38,8 @@ def inject_quality_issues(events: DataFrame, dirty_rate: float = 0.05, seed: int
     fault = F.col("fault")
     time_text = F.when(fault == "bad_timestamp", UNREADABLE_TIME).otherwise(format_instant("event_timestamp"))
     return (
-        numbered.withColumn("draw", draw)
+        _number_copies(events)
+        .withColumn("draw", draw)
         .withColumn("fault", drawn)
         .withColumns(
             {

@@ -1,6 +1,6 @@
 """Dashboard figures by date, category and product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import (
@@ -58,22 +58,34 @@ def daily_category_figures(events: DataFrame) -> DataFrame:
 def revenue_rollup(events: DataFrame) -> DataFrame:
     """Users, events, purchases and revenue per day, month, year and overall; by category and in total.
 
-    The eight groupings multiply rows, so they start from one row per date, category and user.
+    A user counts towards a period on their first active date in it. That makes distinct users additive, so
+    the longer periods are sums over the days and need no shuffle of their own users.
     """
-    user_days = events.groupBy("event_date", "category", "user_id").agg(
-        F.count("*").alias("event_count"), purchase_count().alias("purchases"), revenue().alias("revenue")
-    )
-    day = F.col("event_date").cast("string")
-    periods = F.array(day, F.substring_index(day, "-", 2), F.substring_index(day, "-", 1), F.lit("all"))
-    return (
-        user_days.withColumn("period", F.explode(periods))
-        .groupingSets([["period", "category"], ["period"]], "period", "category")
+
+    def periods(date: Column) -> Column:
+        day = date.cast("string")
+        return F.array(day, F.substring_index(day, "-", 2), F.substring_index(day, "-", 1), F.lit("all"))
+
+    scope = ["all_categories", "category"]
+    totals = [F.sum(name).alias(name) for name in ("event_count", "purchases", "revenue")]
+    user_day = ["event_date", "user_id"]
+    days = (
+        events.groupingSets([[*user_day, "category"], user_day], *user_day, "category")
         .agg(
             (F.grouping("category") == 1).alias("all_categories"),
-            F.count_distinct("user_id").alias("users"),
-            *[F.sum(name).alias(name) for name in ("event_count", "purchases", "revenue")],
+            F.count("*").alias("event_count"),
+            purchase_count().alias("purchases"),
+            revenue().alias("revenue"),
         )
-        .select("period", "all_categories", "category", "users", "event_count", "purchases", "revenue")
+        .withColumn("last_seen", F.lag("event_date").over(Window.partitionBy("user_id", *scope).orderBy("event_date")))
+        .groupBy(*scope, "event_date", "last_seen")
+        .agg(F.count("user_id").alias("users"), *totals)
+    )
+    counted_before = F.isnotnull("last_seen") & F.array_contains(periods(F.col("last_seen")), F.col("period"))
+    return (
+        days.withColumn("period", F.explode(periods(F.col("event_date"))))
+        .groupBy("period", *scope)
+        .agg(F.sum(F.when(~counted_before, F.col("users"))).alias("users"), *totals)
     )
 
 

@@ -70,6 +70,13 @@ def few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(shuffle_width(rows), rows.sparkSession.sparkContext.defaultParallelism))
 
 
+def maybe_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs more than once, and very rarely another, as only hashes are counted."""
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    return lookup(hashed, repeated, ["_hash"], "left_semi").drop("_hash")
+
+
 def collapse_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct values of ``columns``, with the number of rows behind each as ``copies``."""
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))

@@ -1,7 +1,9 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Queries that publish something
-write it to a new folder under ``spark.checkpoint.dir`` and return what they stored. Where SQL can state
-the result, a constant ``<NAME>_SQL`` beside the function does so in DuckDB's dialect, and the tests hold
-the function to it.
+Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that publish a result
+also take an ``output_dir``, in which they replace their earlier one, and return what they stored. Without
+it they write to a new folder under ``spark.checkpoint.dir``.
+
+Where SQL can state the result, a constant ``<NAME>_SQL`` beside the function does so in DuckDB's dialect,
+and the tests hold the function to it.
 """

@@ -8,7 +8,7 @@ from shoptrail.queries import sql_parts as sql
 from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.tables import read_table
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import output_folder
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +78,10 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_EVENTS_SQL = f"SELECT {sql.FACT} FROM {sql.clean()}"
 
 
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every raw row that cleaning drops, with the reason."""
     rejected = cleaning.rejected_rows(read_table(spark, data_dir, "raw_events"))
-    return write_dataset(rejected.hint("rebalance"), new_folder(spark, "quarantine"))
+    return write_dataset(rejected.hint("rebalance"), f"{output_folder(spark, output_dir)}/quarantine")
 
 
 REJECTED_ROWS_SQL = f"""

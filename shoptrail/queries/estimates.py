@@ -6,7 +6,7 @@ from shoptrail.operators import sketches
 from shoptrail.operators.cleaning import median_prices
 from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.tables import read_table
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import output_folder
 
 
 def approx_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,10 +14,11 @@ def approx_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_prices(read_table(spark, data_dir, "raw_events"), accuracy=20_000)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each day's users, and estimate the users of longer periods from the stored sketches."""
     daily = sketches.daily_user_sketches(read_table(spark, data_dir, "warehouse_events"))
-    return sketches.active_users_from_sketches(write_dataset(daily, new_folder(spark, "user-sketches")))
+    stored = write_dataset(daily, f"{output_folder(spark, output_dir)}/daily_user_sketches")
+    return sketches.active_users_from_sketches(stored)
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

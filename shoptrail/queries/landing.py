@@ -22,7 +22,7 @@ from shoptrail.sources.tables import TABLE_SCHEMAS, read_table
 from shoptrail.sources.versioned import VersionedTable
 from shoptrail.streaming.ingest import start_ingest
 from shoptrail.streaming.replay import replay
-from shoptrail.workspace import concurrently, new_folder
+from shoptrail.workspace import concurrently, new_folder, output_folder
 
 _RUN_SUMMARY = (
     "passed boolean, raw_row_count bigint, clean_row_count bigint, fact_rows bigint, fact_days bigint, "
@@ -45,9 +45,9 @@ def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 JSON_INGEST_SQL = f"SELECT {sql.EVENT}, corrupt_line FROM {sql.PARSED_LINES}"
 
 
-def batch_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the main job on all landed lines as one batch, and sum up what it wrote in one row."""
-    output_dir = new_folder(spark, "processed")
+    output_dir = output_folder(spark, output_dir)
     try:
         figures = batch_etl.run_batch_etl(spark, _as_text_files(spark, data_dir), output_dir)
         figures |= _measure_outputs(spark, output_dir)
@@ -124,9 +124,9 @@ latest AS (FROM accepted JOIN files USING (file_id) WHERE event_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY landed_at DESC, file_id DESC) = 1)"""
 
 
-def per_file_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_file_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run each event file as its own batch, and show its verdict and what it published."""
-    verdicts, events = file_runs.run_each_file(_event_file_lines(spark, data_dir), new_folder(spark, "processed"))
+    verdicts, events = file_runs.run_each_file(_event_file_lines(spark, data_dir), output_folder(spark, output_dir))
     published = events.read().groupBy("file_id").agg(
         F.count("*").alias("published_rows"), total("price").alias("published_price_sum")
     )

@@ -12,16 +12,16 @@ from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.sinks import as_one_row, quality_document, write_report
 from shoptrail.sources.tables import read_table, table_path
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import output_folder
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the raw feed with its clean rows, write the report as JSON and return its figures."""
     raw = read_table(spark, data_dir, "raw_events")
     found = drift.column_drift(spark.read.parquet(table_path(data_dir, "raw_events")).drop("landed_at").columns)
     report = quality.assess_batches(raw)
     figures = report.first().asDict()
-    write_report(quality_document(figures, found), FileStore(spark, new_folder(spark, "reports")), QUALITY_REPORT)
+    write_report(quality_document(figures, found), FileStore(spark, output_folder(spark, output_dir)), QUALITY_REPORT)
 
     on_clean_rows = [name for name in report.columns if name.startswith("null_rate_clean_")]
     return as_one_row(spark, figures, report.schema).select(

@@ -13,12 +13,12 @@ from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.sinks import as_one_row, write_dataset, write_report
 from shoptrail.sources.tables import read_table
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import output_folder
 
 
-def fact_events_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_events_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean events as a date-partitioned fact table, and describe each stored partition."""
-    folder = new_folder(spark, batch_etl.FACT_EVENTS)
+    folder = f"{output_folder(spark, output_dir)}/{batch_etl.FACT_EVENTS}"
     stored = write_dataset(cleaning.clean_events(spark, data_dir), folder, DATE_PARTITIONS)
     return stored.groupBy(*DATE_PARTITIONS).agg(
         F.count("*").alias("row_count"),
@@ -34,10 +34,10 @@ SELECT year, month, day, count(*) AS row_count, min(event_timestamp) AS first_ev
 FROM {sql.clean()} GROUP BY 1, 2, 3"""
 
 
-def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Time span, events, purchases, revenue and conversion per supplied session and user."""
     summary = sessions.session_summary(cleaning.clean_events(spark, data_dir))
-    return write_dataset(summary, new_folder(spark, batch_etl.SESSION_SUMMARY))
+    return write_dataset(summary, f"{output_folder(spark, output_dir)}/{batch_etl.SESSION_SUMMARY}")
 
 
 SESSION_SUMMARY_SQL = f"SELECT * FROM {sql.session_summary(sql.clean())}"
@@ -52,30 +52,31 @@ REBUILT_SESSION_SUMMARY_SQL = f"""
 SELECT * FROM {sql.session_summary(sql.rebuilt(sql.clean()), "reconstructed_session_id")}"""
 
 
-def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_dropoff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sessions that reached each stage of the funnel, also written as a JSON report."""
     funnel = funnels.funnel_dropoff(kept_events(read_table(spark, data_dir, "raw_events")))
     totals = funnel.first().asDict()
-    write_report(totals, FileStore(spark, new_folder(spark, "reports")), batch_etl.FUNNEL_REPORT)
+    write_report(totals, FileStore(spark, output_folder(spark, output_dir)), batch_etl.FUNNEL_REPORT)
     return as_one_row(spark, totals, funnel.schema)
 
 
 FUNNEL_DROPOFF_SQL = f"SELECT * FROM {sql.funnel(sql.clean())}"
 
 
-def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily series of active users, events and revenue."""
     days = metrics.daily_active_users(cleaning.clean_events(spark, data_dir))
-    return write_dataset(days, new_folder(spark, batch_etl.DAILY_ACTIVE_USERS)).orderBy("event_date")
+    stored = write_dataset(days, f"{output_folder(spark, output_dir)}/{batch_etl.DAILY_ACTIVE_USERS}")
+    return stored.orderBy("event_date")
 
 
 DAILY_ACTIVE_USERS_SQL = f"SELECT * FROM {sql.daily_users(sql.clean())} ORDER BY event_date"
 
 
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Events, purchases, revenue and conversion rate per category, highest revenue first."""
     categories = metrics.category_performance(cleaning.clean_events(spark, data_dir))
-    stored = write_dataset(categories, new_folder(spark, batch_etl.CATEGORY_PERFORMANCE))
+    stored = write_dataset(categories, f"{output_folder(spark, output_dir)}/{batch_etl.CATEGORY_PERFORMANCE}")
     return stored.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category"))
 
 

@@ -153,7 +153,10 @@ class VersionedTable:
     def _pieces_holding(self, keys: DataFrame) -> list[_Piece]:
         if self.partition_by and set(self.partition_by) <= set(keys.columns):
             return self._pieces(name for (name,) in keys.select(self.partition_of_row()).distinct().collect())
-        matches = lookup(self._scan(self._pieces(None)), keys.distinct(), keys.columns, "left_semi")
+        # Hashes travel lighter than keys, and a false match merely has a folder rewritten as it is.
+        probe = F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in keys.columns]).alias("_probe")
+        stored = self._scan(self._pieces(None)).select("*", probe)
+        matches = lookup(stored, keys.select(probe).distinct(), ["_probe"], "left_semi")
         return [_Piece(*row) for row in matches.select("write_id", self.partition_of_row()).distinct().collect()]
 
     def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:

@@ -29,6 +29,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller chose to publish in, or else a new one."""
+    return chosen or new_folder(spark, "processed")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new Parquet folder and read them from there.
 

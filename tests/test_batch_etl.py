@@ -6,8 +6,12 @@ from pathlib import Path
 import pytest
 
 from shoptrail.plans import batch_etl
+from shoptrail.queries import cleaning, quality, reports
+from shoptrail.queries.registry import sql_of
+from shoptrail.sources.tables import read_table, table_path
 from shoptrail.workspace import shared_folder
 from tests.builders import at, data_files, ids_and_prices, raw_event, write_event_file
+from tests.compare import assert_matches_sql
 
 EVENTS = [
     raw_event("a"),
@@ -58,3 +62,20 @@ def test_a_failed_gate_replaces_only_the_report(spark, run, tmp_path):
     assert json.loads((tmp_path / "out" / batch_etl.QUALITY_REPORT).read_text())["passed"] is False
     assert data_files(tmp_path) == published
     assert not list(Path(shared_folder(spark)).glob("batch-etl-*"))
+
+
+@pytest.mark.parametrize("query", [reports.fact_events_write, reports.daily_active_users, cleaning.rejected_rows])
+def test_a_single_output_replaces_its_earlier_version(spark, small_dir, awkward_dir, tmp_path, query):
+    query(spark, small_dir, str(tmp_path))
+    earlier = data_files(tmp_path)
+    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), awkward_dir, sql_of(query))
+    assert earlier and earlier.keys().isdisjoint(data_files(tmp_path))
+
+
+def test_a_feed_with_other_columns_is_reported_but_may_pass(spark, small_dir, tmp_path):
+    drifted = read_table(spark, small_dir, "raw_events").withColumnRenamed("category", "department")
+    drifted.write.parquet(table_path(str(tmp_path), "raw_events"))
+    figures = quality.quality_report(spark, str(tmp_path), str(tmp_path)).first()
+    assert figures["drift_detected"] and figures["passed"]
+    drift = json.loads((tmp_path / batch_etl.QUALITY_REPORT).read_text())["schema_drift"]
+    assert (drift["missing_columns"], drift["unexpected_columns"]) == (["category"], ["department"])

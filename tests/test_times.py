@@ -13,6 +13,8 @@ READABLE = {
     "2026-01-05T09:30:00.999999999": datetime(2026, 1, 5, 9, 30, 0, 999_999),
     "2026-01-05T00:30:00+02:00": datetime(2026, 1, 4, 22, 30),
     "2026-01-05T09:30:00.25-18:00": datetime(2026, 1, 6, 3, 30, 0, 250_000),
+    # On the test session's clocks, this time of day is skipped when summer begins.
+    "2026-09-27T03:00:00": datetime(2026, 9, 27, 3),
     "2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59),
     "1969-12-31T23:59:59.9": datetime(1969, 12, 31, 23, 59, 59, 900_000),
 }
