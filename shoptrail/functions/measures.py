@@ -1,5 +1,8 @@
 """Predicates and aggregates over event rows that many reports share."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ def row_faults(parsed_time: Column) -> dict[str, Column]:
     }
 
 
+def is_usable(parsed_time: Column) -> Column:
+    """Whether a raw row is free of all :func:`row_faults`."""
+    return ~reduce(or_, row_faults(parsed_time).values())
+
+
 def total(values: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))

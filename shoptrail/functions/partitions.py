@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import date_parts
 
+# How Spark spells a null in a folder's name.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def partition_name(values: Mapping[str, Column]) -> Column:
     """The name of a row's partition; empty text if there are no partition columns."""
-    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()])
+    texts = {name: F.coalesce(value.cast("string"), F.lit(NULL_FOLDER)) for name, value in values.items()}
+    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), text) for name, text in texts.items()])
 
 
 def in_date_partitions(day: Column | str, partitions: Iterable[str]) -> Column:

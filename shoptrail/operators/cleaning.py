@@ -4,15 +4,13 @@ Functions with a ``batch`` argument treat the rows that agree in those columns,
 independent batch. Thousands of batches are thus cleaned by one Spark job.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from shoptrail.functions.measures import row_faults
+from shoptrail.functions.measures import is_usable, row_faults
 from shoptrail.functions.times import date_parts, parse_instant, utc_date
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.skew import (
@@ -26,9 +24,7 @@ from shoptrail.operators.skew import (
     shuffle_once,
 )
 from shoptrail.schema import EVENT_FIELDS
-
-# What to do with rows that are read more than once, such as ``Scratch.keep``.
-Keep = Callable[[DataFrame], DataFrame]
+from shoptrail.workspace import Keep
 
 
 def _has_parsed_times(events: DataFrame) -> bool:
@@ -49,7 +45,7 @@ def parse_timestamps(events: DataFrame, into: str = "event_timestamp", lenient:
 
 def drop_invalid_rows(events: DataFrame) -> DataFrame:
     """Keep the events that have a user, a time and a known type. Times must be parsed first."""
-    return events.where(~reduce(or_, row_faults(F.col("event_timestamp")).values()))
+    return events.where(is_usable(F.col("event_timestamp")))
 
 
 def valid_events(raw: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def kept_events(raw: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     return dedupe_events(valid_events(raw.select(*EVENT_FIELDS, *batch)), batch)
 
 
-def price_groups(events: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+def _price_groups(events: DataFrame, batch: Sequence[str]) -> DataFrame:
     """Each known price once under its product and once under a null product, which stands for all."""
     own_and_all = F.array_distinct(F.array("product_id", F.lit(None)))
     priced = events.where(F.col("price").isNotNull())
@@ -85,7 +81,7 @@ def median_prices(events: DataFrame, batch: Sequence[str] = (), accuracy: int |
     at most one ``accuracy``-th of its group.
     """
     keys = ["product_id", *batch]
-    prices = price_groups(events, batch)
+    prices = _price_groups(events, batch)
     if accuracy is None:
         medians = exact_quantiles(prices, keys, "price").drop("cut")
     else:
@@ -125,18 +121,14 @@ def add_date_partitions(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("event_timestamp")).withColumns(date_parts("event_date"))
 
 
-def complete_events(kept: DataFrame, batch: Sequence[str] = (), keep: Keep = shuffle_once) -> DataFrame:
-    """Turn :func:`kept_events` into fact rows, by filling their prices and adding their dates."""
-    return add_date_partitions(fill_missing_price(kept, batch, keep).drop("price_source"))
-
-
 def clean_events(raw: DataFrame, batch: Sequence[str] = (), keep: Keep = shuffle_once) -> DataFrame:
     """Parse times, drop unusable rows, remove duplicates, fill prices and add dates, in that order.
 
     The order matters: neither unusable rows nor duplicates may sway the medians. ``raw`` is read and
     shuffled once. A caller that runs several actions on the result passes ``keep`` to store the costly steps.
     """
-    return complete_events(keep(kept_events(raw, batch)), batch, keep)
+    kept = keep(kept_events(raw, batch))
+    return add_date_partitions(fill_missing_price(kept, batch, keep).drop("price_source"))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

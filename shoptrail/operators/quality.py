@@ -1,14 +1,16 @@
 """Measuring the quality of raw batches, and the gate that decides whether one may be published."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_type, rounded_share, total
+from shoptrail.functions.measures import is_type, is_usable, rounded_share, total
 from shoptrail.functions.times import utc_date
-from shoptrail.operators.cleaning import kept_events
+from shoptrail.operators.cleaning import kept_events, parse_timestamps
 from shoptrail.schema import EVENT_TYPES
+from shoptrail.workspace import Keep, materialize
 
 # The gate: the largest share of a batch that cleaning may drop, and the columns it must leave filled.
 MAX_DROPPED_SHARE = 0.25
@@ -59,44 +61,60 @@ def quality_report(
     A batch passes if its reported share of dropped rows is at most ``max_dropped_share`` and no clean row
     lacks a required value. An empty batch passes.
     """
-    return _report(raw, _clean_counts(clean, batch), batch, max_dropped_share)
+    nulls = [_null_count(name).alias(f"clean_{name}") for name in REQUIRED_CLEAN_COLUMNS]
+    clean_counts = clean.groupBy(*batch).agg(F.count("*").alias("clean_rows"), *nulls)
+    return _report(_add_up(batch, _counts_per_event_id(raw, batch), clean_counts), batch, max_dropped_share)
 
 
 def assess_batches(
     raw: DataFrame,
     batch: Sequence[str] = (),
     max_dropped_share: float = MAX_DROPPED_SHARE,
-    kept: DataFrame | None = None,
     expected: DataFrame | None = None,
+    keep: Keep = materialize,
 ) -> DataFrame:
-    """The :func:`quality_report` that cleaning will earn, without waiting for the median prices.
+    """The :func:`quality_report` that cleaning will earn, from one pass over ``raw`` that shuffles only counts.
 
-    A single known price is enough to fill all others in its batch. Pass the ``kept`` events if they are
-    already stored, and a list of ``expected`` batches if those without rows are to be reported too.
+    Cleaning keeps one row per id with a usable row, and one known price among those fills all the others.
+    The pass runs when this is called. Batches without rows are reported if ``expected`` lists them.
     """
-    unfillable = F.when(F.col("clean_price") == F.col("clean_rows"), F.col("clean_rows"))
-    kept = kept_events(raw, batch) if kept is None else kept
-    clean_counts = _clean_counts(kept, batch).withColumn("clean_price", unfillable)
-    if expected is not None:
-        clean_counts = clean_counts.unionByName(expected.select(*batch), allowMissingColumns=True)
-    return _report(raw, clean_counts, batch, max_dropped_share)
-
+    usable = is_usable(F.col("_instant"))
+    priced = F.when(usable, F.isnotnull("price").cast("int"))
+    per_id = _counts_per_event_id(
+        parse_timestamps(raw, "_instant"),
+        batch,
+        F.max(usable.cast("int")).alias("clean_rows"),
+        F.min(priced).alias("priced"),
+        F.max(priced).alias("maybe_priced"),
+    )
+    listed = [] if expected is None else [expected.select(*batch)]
+    totals = keep(_add_up(batch, per_id, *listed))
+    if not totals.where("priced = 0 AND maybe_priced > 0").isEmpty():
+        # Every price in some batch has an unpriced copy beside it, so it matters which copies are kept.
+        totals = _add_up(batch, totals, kept_events(raw, batch).groupBy(*batch).agg(F.count("price").alias("priced")))
 
-def _clean_counts(clean: DataFrame, batch: Sequence[str]) -> DataFrame:
-    nulls = [_null_count(name).alias(f"clean_{name}") for name in REQUIRED_CLEAN_COLUMNS]
-    return clean.groupBy(*batch).agg(F.count("*").alias("clean_rows"), *nulls)
+    nulls = {f"clean_{name}": F.lit(0) for name in REQUIRED_CLEAN_COLUMNS}
+    nulls["clean_price"] = F.when(F.col("priced") == 0, F.col("clean_rows")).otherwise(0)
+    return _report(totals.withColumns(nulls), batch, max_dropped_share)
 
 
-def _report(raw: DataFrame, clean_counts: DataFrame, batch: Sequence[str], max_dropped_share: float) -> DataFrame:
-    per_event_id = raw.groupBy(*batch, "event_id").agg(
+def _counts_per_event_id(raw: DataFrame, batch: Sequence[str], *more: Column) -> DataFrame:
+    counts = raw.groupBy(*batch, "event_id").agg(
         F.count("*").alias("raw_rows"),
         F.lit(1).alias("event_ids"),
         _unknown_type_count().alias("unknown_types"),
         *[_null_count(name).alias(f"raw_{name}") for name in WATCHED_RAW_COLUMNS],
+        *more,
     )
-    counts = per_event_id.drop("event_id").unionByName(clean_counts, allowMissingColumns=True)
-    totals = counts.groupBy(*batch).agg(*[total(name).alias(name) for name in counts.columns if name not in batch])
+    return counts.drop("event_id")
+
+
+def _add_up(batch: Sequence[str], *counts: DataFrame) -> DataFrame:
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    return stacked.groupBy(*batch).agg(*[total(name).alias(name) for name in stacked.columns if name not in batch])
+
 
+def _report(totals: DataFrame, batch: Sequence[str], max_dropped_share: float) -> DataFrame:
     dropped = F.col("raw_rows") - F.col("clean_rows")
     clean_nulls = sum(F.col(f"clean_{name}") for name in REQUIRED_CLEAN_COLUMNS)
     return totals.select(

@@ -68,7 +68,8 @@ def merge_spans(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
 def reconstruct_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Add ``reconstructed_session_id``: the user, an underscore and the session's number in time order.
 
-    A session ends after more than ``gap_minutes`` without an event, with times cut to whole seconds.
+    A session ends after more than ``gap_minutes`` without an event, with times cut to whole seconds. Every
+    event must have a user and a time, as clean ones do.
     """
     numbered_cells = (
         events.groupBy("user_id", _cell(gap_minutes))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.event_lines import is_blank
-from shoptrail.operators.cleaning import complete_events, kept_events
+from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.landing import announced_files, parse_event_lines
 from shoptrail.operators.metrics import daily_active_users
 from shoptrail.operators.quality import assess_batches
@@ -53,11 +53,10 @@ def _judge(lines: DataFrame, scratch: Scratch) -> _JudgedFiles:
     marked = lines.withColumns({"blank": blank, "line": F.when(blank, "{}").otherwise(F.col("line"))})
     parsed = scratch.keep(parse_event_lines(marked).select(*_LANDING, *EVENT_FIELDS, "blank"))
     raw = parsed.where("NOT blank")
-    kept = scratch.keep(kept_events(raw, _LANDING))
     verdicts, clean = concurrently(
         lines.sparkSession,
-        lambda: scratch.keep(assess_batches(raw, _LANDING, kept=kept, expected=parsed.where("blank"))),
-        lambda: complete_events(kept, _FILE, scratch.keep),
+        lambda: assess_batches(raw, _LANDING, expected=parsed.where("blank"), keep=scratch.keep),
+        lambda: clean_events(raw, _LANDING, scratch.keep),
     )
     return _JudgedFiles(verdicts, lookup(clean, verdicts.where("passed"), _FILE, "left_semi"))
 

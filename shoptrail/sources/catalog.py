@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.partitions import NULL_FOLDER
 from shoptrail.operators.loading import SchemaMismatchError
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.versioned import VersionedTable
@@ -128,7 +129,9 @@ def register_version(table: VersionedTable, database: str, name: str, hidden: Se
 
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_name(field.name)}" for field in shown)
     selects = [f"SELECT {nulls} WHERE false"]
-    levels = "".join(f", concat({_text(column + '=')}, {_name(column)})" for column in table.partition_by)
+    levels = "".join(
+        f", {_text(column + '=')} || nvl(string({_name(column)}), '{NULL_FOLDER}')" for column in table.partition_by
+    )
     for folder, partitions in partitions_by_write.items():
         live = ", ".join(map(_text, partitions))
         selects.append(f"SELECT {columns} FROM parquet.{_name(folder)} WHERE concat_ws('/'{levels}) IN ({live})")

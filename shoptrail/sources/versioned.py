@@ -19,10 +19,10 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from shoptrail.functions.partitions import partition_name
-from shoptrail.operators.loading import upsert_by_key
+from shoptrail.operators.loading import SchemaMismatchError, upsert_by_key
 from shoptrail.operators.skew import lookup
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.sinks import grouped_for_writing
@@ -73,9 +73,12 @@ class VersionedTable:
     def open_or_create(
         cls, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> Self:
-        """Open the table, or create it empty as version 0. Partition columns hold integers, never null."""
+        """Open the table, or create it empty as version 0. It may be partitioned by integers and dates."""
         if cls.exists(spark, root):
             return cls.open(spark, root)
+        usable = [field.name for field in schema if isinstance(field.dataType, IntegralType | DateType)]
+        if not set(partition_by) <= set(usable):
+            raise SchemaMismatchError(f"Only the columns {usable} can partition this table, not {partition_by}.")
         return cls(spark, root, schema.toNullable(), list(partition_by), partitions={})._commit()
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:

@@ -1,12 +1,9 @@
 """Streams over the raw feeds. Each function takes a streaming DataFrame and the folder of its table."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_type, revenue, row_faults
+from shoptrail.functions.measures import is_type, is_usable, revenue, row_faults
 from shoptrail.functions.times import SECONDS_PER_HOUR, date_parts, period_number, utc_date
 from shoptrail.operators.cleaning import parse_timestamps, valid_events
 from shoptrail.operators.landing import announcements
@@ -64,8 +61,8 @@ def daily_active_user_stream(raw: DataFrame, root: str) -> StreamJob:
 
 def quality_monitor_stream(raw: DataFrame, root: str, alert_share: float = 0.25) -> StreamJob:
     """Count faults per hour of landing, and alert when too many rows are unusable or lack a price."""
-    faults = row_faults(F.col("event_timestamp"))
-    counted = {**faults, "unusable_rows": reduce(or_, faults.values()), "missing_price": F.col("price").isNull()}
+    time = F.col("event_timestamp")
+    counted = {**row_faults(time), "unusable_rows": ~is_usable(time), "missing_price": F.col("price").isNull()}
     hour_start = F.timestamp_seconds(period_number("landed_at", SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
     hours = (
         parse_timestamps(raw)

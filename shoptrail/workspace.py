@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources.files import FileStore
 
+# What an operator does with rows that it reads more than once, such as ``materialize`` or ``Scratch.keep``.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""

@@ -53,6 +53,13 @@ def test_assessing_batches_foretells_their_reports(spark, awkward_dir):
     assert_same_rows(quality.assess_batches(raw, ["batch"]), report)
 
 
+@pytest.mark.parametrize(("earlier_price", "later_price"), [(5.0, None), (None, 5.0)])
+def test_the_verdict_can_hang_on_which_copy_is_kept(spark, earlier_price, later_price):
+    later = raw_event(price=later_price, event_timestamp=at(seconds=1).isoformat())
+    raw = raw_events(spark, raw_event(price=earlier_price), later, *[raw_event(name, price=None) for name in "abc"])
+    assert quality.assess_batches(raw).first()["passed"] is (later_price is not None)
+
+
 def test_users_can_declare_their_own_rules(spark):
     rows = frame(spark, "code string, amount int", [("a", 1), ("a", 200), ("b", None), (None, 3)])
     rules = [

@@ -11,6 +11,7 @@ from shoptrail.plans.maintenance import backfill, compact, partition_files
 from shoptrail.plans.refresh import refresh_by_date, refresh_rebuilt_sessions
 from shoptrail.plans.warehouse import create_table, load_table, set_aside_rows
 from shoptrail.schema import DATE_PARTITIONS
+from shoptrail.sources.catalog import new_database, register_version
 from shoptrail.sources.versioned import ConcurrentWriteError, VersionedTable
 from shoptrail.workspace import new_folder, shared_folder
 from tests.builders import at, data_files, fact, facts, ids_and_prices, raw_event, raw_events
@@ -67,6 +68,15 @@ def test_a_batch_that_does_not_fit_changes_nothing(spark, table, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_a_table_may_be_partitioned_by_a_date_with_nulls_but_not_by_text(spark, tmp_path):
+    rows = facts(spark, fact("a", event_date=None), fact("b", event_date=None), fact("c"))
+    with pytest.raises(SchemaMismatchError):
+        create_table(str(tmp_path), rows, ["category"])
+    table = create_table(str(tmp_path), rows, ["event_date"]).upsert(facts(spark, fact("a", price=1.0)), ["event_id"])
+    view = register_version(table, new_database(spark), "events")
+    assert ids_and_prices(spark.table(view)) == [("a", 1.0), ("b", 20.0), ("c", 20.0)]
+
+
 def test_readers_keep_the_old_table_through_a_crash_and_the_retry_counts_once(spark, table, crash_on_commit):
     batch = as_batch(facts(spark, fact("a", price=1.0)))
     with crash_on_commit(table.root):
