@@ -32,7 +32,7 @@ def _single_object(text: Column, shape: DataType) -> Column:
 def object_fields(text: Column, names: Sequence[str]) -> Column:
     """A struct with the named top-level members as text, or null if ``text`` is not one JSON object.
 
-    Strings are unescaped, other values give their JSON text, and of a repeated key the last counts.
+    Strings are unescaped, other values are written out again as JSON, and of a repeated key the last counts.
     """
     return _single_object(text, StructType([StructField(name, StringType()) for name in (*names, _SEAL)]))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, is_usable, rounded_share, total
-from shoptrail.functions.times import utc_date
+from shoptrail.functions.times import parse_instant, utc_date
 from shoptrail.operators.cleaning import kept_events, parse_timestamps
 from shoptrail.schema import EVENT_TYPES
 from shoptrail.workspace import Keep, materialize
@@ -53,6 +53,15 @@ def invalid_event_type_rate(events: DataFrame) -> DataFrame:
     return counts.withColumn("invalid_event_type_rate", rounded_share("invalid_rows", "total_rows"))
 
 
+def unreadable_rates(raw: DataFrame) -> DataFrame:
+    """The shares of corrupt lines and of times that are given but malformed. Null rates show neither."""
+    malformed = F.isnotnull("event_timestamp") & parse_instant("event_timestamp").isNull()
+    return raw.agg(
+        rounded_share(F.count("corrupt_line"), F.count("*")).alias("corrupt_line_rate_raw"),
+        rounded_share(F.count_if(malformed), F.count("*")).alias("malformed_timestamp_rate_raw"),
+    )
+
+
 def quality_report(
     raw: DataFrame, clean: DataFrame, batch: Sequence[str] = (), max_dropped_share: float = MAX_DROPPED_SHARE
 ) -> DataFrame:

@@ -12,9 +12,9 @@ from shoptrail.operators.drift import ColumnDrift, line_drift
 from shoptrail.operators.funnels import funnel_dropoff
 from shoptrail.operators.landing import parse_event_lines
 from shoptrail.operators.metrics import category_performance, daily_active_users
-from shoptrail.operators.quality import MAX_DROPPED_SHARE, quality_report
+from shoptrail.operators.quality import MAX_DROPPED_SHARE, quality_report, unreadable_rates
 from shoptrail.operators.sessions import session_summary
-from shoptrail.schema import DATE_PARTITIONS, EVENT_FIELDS
+from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.json_lines import read_lines
 from shoptrail.sources.sinks import quality_document, write_dataset, write_report
@@ -51,14 +51,20 @@ def run_batch_etl(
     output = FileStore(spark, output_dir)
     lines = read_lines(spark, input_path).withColumn("layout", line_layout(F.col("line")))
     with Scratch(spark, "batch-etl") as scratch:
-        raw = scratch.keep(parse_event_lines(lines).select(*EVENT_FIELDS, F.col("layout").alias("line")))
+        # Each line's layout is stored beside its event, so that the drift check needs no second read.
+        raw = scratch.keep(parse_event_lines(lines))
 
         def clean_and_judge() -> tuple[DataFrame, dict[str, Any]]:
             clean = clean_events(raw, keep=scratch.keep)
             return clean, quality_report(raw, clean, max_dropped_share=max_dropped_share).first().asDict()
 
-        (clean, figures), drift = concurrently(spark, clean_and_judge, lambda: line_drift(raw).first())
-        report = quality_document(figures, ColumnDrift(**drift.asDict()))
+        (clean, figures), unreadable, drift = concurrently(
+            spark,
+            clean_and_judge,
+            lambda: unreadable_rates(raw).first(),
+            lambda: line_drift(raw.withColumnRenamed("layout", "line")).first(),
+        )
+        report = quality_document(figures | unreadable.asDict(), ColumnDrift(**drift.asDict()))
         write_report(report, output, QUALITY_REPORT)
         if not report["passed"]:
             raise QualityGateError(report)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.sources.files import FileStore
 from shoptrail.sources.versioned import VersionedTable
 from shoptrail.workspace import Scratch
 
@@ -54,6 +55,8 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job; see :func:`start_stream`."""
         # The checkpoint lies with the table, as its batch numbers mean nothing to any other.
+        if self._latest().progress and not FileStore(self.table.spark, self.table.root).exists("checkpoint"):
+            raise FileNotFoundError(f"{self.table.root} has lost its checkpoint. Rebuild it in a new folder.")
         return start_stream(self.changes, f"{self.table.root}/checkpoint", self._on_batch, every)
 
     def catch_up(self) -> VersionedTable:

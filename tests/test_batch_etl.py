@@ -56,9 +56,10 @@ def test_a_failed_gate_replaces_only_the_report(spark, run, tmp_path):
     run(*EVENTS)
     published = data_files(tmp_path)
     with pytest.raises(batch_etl.QualityGateError) as failure:
-        run(*EVENTS, "{torn", raw_event(user_id=None))
+        run(*EVENTS, "{torn", raw_event(event_timestamp="Invalid Date"))
 
-    assert failure.value.report["rows_dropped_pct"] == 0.4
+    rates = ("rows_dropped_pct", "corrupt_line_rate_raw", "malformed_timestamp_rate_raw")
+    assert [failure.value.report[name] for name in rates] == [0.4, 0.2, 0.2]
     assert json.loads((tmp_path / "out" / batch_etl.QUALITY_REPORT).read_text())["passed"] is False
     assert data_files(tmp_path) == published
     assert not list(Path(shared_folder(spark)).glob("batch-etl-*"))

@@ -1,5 +1,7 @@
 """Streams give the batch answer however they are cut, and whenever they are stopped."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,11 @@ def test_a_late_purchase_revises_the_timeout_of_the_day_before(deliver):
         ("ann", "kettle", START, None, True),
         ("ann", "kettle", added, bought, False),
     ]
+
+
+def test_a_table_restored_without_its_checkpoint_is_refused_rather_than_skipping_rows(spark, deliver, tmp_path):
+    deliver(activity.funnel_stream, fact())
+    shutil.copytree(tmp_path / "result", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    stream = spark.readStream.schema(TABLE_SCHEMAS["warehouse_events"]).parquet(str(tmp_path / "inbox"))
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        activity.funnel_stream(stream, str(tmp_path / "restored")).start()
