@@ -148,6 +148,7 @@ def _describe(table: VersionedTable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
+    parser.add_argument("--shuffle-partitions", type=int, help="at least one per core; a stream keeps its first value")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: _Job, **required: str) -> argparse.ArgumentParser:
@@ -206,8 +207,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if the job refused its input and so changed no table."""
     args = build_parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or get_spark(shuffle_partitions=args.shuffle_partitions)
     try:
-        args.job(SparkSession.getActiveSession() or get_spark(), args)
+        args.job(spark, args)
     except (
         batch_etl.QualityGateError,
         SchemaMismatchError,
