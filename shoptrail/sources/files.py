@@ -51,10 +51,13 @@ class FileStore:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a file, replacing any earlier one."""
         stream = self._system.create(self._path(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
