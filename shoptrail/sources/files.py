@@ -1,8 +1,26 @@
 """Small metadata files and folder listings on any file system that Hadoop can reach."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+
+
+def without_globs(path: str) -> str:
+    """The path spelled so that Spark's readers take no character of it for a wildcard."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """``files.inputFiles()`` as a column, spelled like ``_metadata.file_path``. The listing stays in the JVM."""
+    spark = files.sparkSession
+    names = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("path"))
 
 
 class FileStore:
@@ -24,6 +42,11 @@ class FileStore:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
+    def size_and_time(self, uri: str) -> tuple[int, int]:
+        """The bytes of a file on this file system, and when it was last written, in milliseconds since 1970."""
+        status = self._system.getFileStatus(self._new_path(unquote(uri)))
+        return status.getLen(), status.getModificationTime()
+
     def children(self, name: str = "", *, folders: bool) -> list[str]:
         """The subfolders or the files directly inside ``name``, without those that Spark treats as hidden."""
         if not self.exists(name):
@@ -81,3 +104,14 @@ class FileStore:
         if self._made_here:
             self._system.delete(self._path(), True)
             self._made_here = False
+
+    def remove_own_folder_at_exit(self) -> None:
+        """If this object created the folder, have it removed when the application ends."""
+        if self._made_here:
+            self._system.deleteOnExit(self._path())
+
+    def remove_inside_own_folder(self, path: str) -> None:
+        """Remove a folder that lies inside the one that this object created. Any other path is refused."""
+        if not self._made_here or not path.startswith(f"{self._folder}/") or ".." in path[len(self._folder) :]:
+            raise PermissionError(f"{path} was not made by this run.")
+        self._system.delete(self._new_path(path), True)

@@ -1,10 +1,14 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any, Self
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +18,8 @@ from shoptrail.sources.files import FileStore
 # What an operator does with rows that it reads more than once, such as ``materialize`` or ``Scratch.keep``.
 Keep = Callable[[DataFrame], DataFrame]
 
+_supplied_contexts: WeakSet = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -32,6 +38,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession, label: str) -> str:
+    """A path for files that a returned DataFrame reads. They are removed when the application ends."""
+    folder = new_folder(spark, label)
+    files = FileStore(spark, folder)
+    files.make_own_folder()
+    files.remove_own_folder_at_exit()
+    return f"{folder}/files"
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose to publish in, or else a new one."""
     return chosen or new_folder(spark, "processed")
@@ -42,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it tells the planner their true size before it decides on a broadcast.
     """
-    return _store(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
+    return _store(rows.sparkSession, rows, passing_folder(rows.sparkSession, "step"))
 
 
 def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -74,6 +89,21 @@ class Scratch:
         return _store(self._spark, rows, f"{self.folder}/{uuid.uuid4().hex}")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this library even where it is not installed, by way of the shared folder."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    folder, name = passing_folder(spark, "library"), f"{package.name}-{uuid.uuid4().hex}.zip"
+    FileStore(spark, folder).write_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -31,4 +31,7 @@ def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_own_folder()
     files.remove_own_folder()
-    assert tmp_path.exists()
+    (tmp_path / "inside").mkdir()
+    with pytest.raises(PermissionError):
+        files.remove_inside_own_folder(str(tmp_path / "inside"))
+    assert (tmp_path / "inside").exists()
