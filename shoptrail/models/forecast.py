@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, total
@@ -12,18 +12,22 @@ from shoptrail.workspace import materialize
 
 # A price above this multiple of its category's typical price is taken for a slip, and learned as the limit.
 PRICE_CEILING = 8
+# The shop counts as open from the day by which it had made this share of its weighted purchases. Days without
+# purchases before that, such as those after a clock at 1970, say nothing about demand.
+OPENING_SHARE = 0.001
 
 
-def category_revenue_forecast(events: DataFrame, start: date, days: int = 7, history_days: int = 56) -> DataFrame:
+def category_revenue_forecast(events: DataFrame, start: date, days: int = 7, half_life_days: float = 14) -> DataFrame:
     """Forecast ``days`` dates from ``start`` on, beside the actual revenue and that of a week earlier.
 
     One category sells too little to show its own rhythm. So the shop's number of purchases is forecast,
     as a trend times a weekday pattern, and each category earns its usual amount per purchase in the shop.
+    All purchases before ``start`` are learned from, with weights that halve every ``half_life_days``.
     """
     purchases = events.where(is_type(PURCHASE) & F.col("category").isNotNull())
     sales = materialize(purchases.groupBy("category", "event_date", "price").count())
-    past = sales.where(F.col("event_date") < start)
-    history = past.where(F.col("event_date") >= start - timedelta(days=history_days))
+    weight = F.pow(0.5, F.datediff(F.lit(start), "event_date") / half_life_days)
+    history = sales.where(F.col("event_date") < start)
     last = start + timedelta(days=days - 1)
 
     daily = sales.groupBy("category", "event_date").agg(total(F.col("price") * F.col("count")).alias("revenue"))
@@ -31,45 +35,52 @@ def category_revenue_forecast(events: DataFrame, start: date, days: int = 7, his
     week_before = daily.select(
         "category", F.date_add("event_date", 7).alias("event_date"), F.col("revenue").alias("last_week_revenue")
     )
-    grid = past.select("category").distinct().withColumn("event_date", F.explode(F.sequence(F.lit(start), F.lit(last))))
+    coming_dates = F.explode(F.sequence(F.lit(start), F.lit(last)))
+    grid = history.select("category").distinct().withColumn("event_date", coming_dates)
 
     forecast = F.round(F.greatest(F.col("usual_revenue") * F.col("demand"), F.lit(0.0)), 2)
     return (
         grid.join(actual, ["category", "event_date"], "left")
         .join(week_before, ["category", "event_date"], "left")
-        .join(_usual_revenue(history), "category", "left")
-        .transform(lookup, _expected_demand(history, start, last), ["event_date"])
+        .join(_usual_revenue(history, weight), "category", "left")
+        .transform(lookup, _expected_demand(history, weight, start, last), ["event_date"])
         .select("category", "event_date", "actual_revenue", "last_week_revenue", forecast.alias("forecast_revenue"))
         .fillna(0.0)
     )
 
 
-def _usual_revenue(history: DataFrame) -> DataFrame:
-    """Each category's revenue over the whole history, with slips in the prices reined in."""
+def _usual_revenue(history: DataFrame, weight: Column) -> DataFrame:
+    """Each category's weighted revenue over the whole history, with slips in the prices reined in."""
     priced = history.where(F.col("price") > 0)
     geometric_mean = F.exp(F.sum(F.log("price") * F.col("count")) / F.sum("count"))
     ceilings = priced.groupBy("category").agg((PRICE_CEILING * geometric_mean).alias("ceiling"))
-    reined_in = F.least("price", "ceiling") * F.col("count")
+    reined_in = F.least("price", "ceiling") * F.col("count") * weight
     return lookup(priced, ceilings, ["category"]).groupBy("category").agg(F.sum(reined_in).alias("usual_revenue"))
 
 
-def _expected_demand(history: DataFrame, start: date, last: date) -> DataFrame:
-    """Per date up to ``last``, the expected purchases as a share of all purchases in the history."""
+def _expected_demand(history: DataFrame, weight: Column, start: date, last: date) -> DataFrame:
+    """Per date up to ``last``, the expected purchases as a share of the weighted purchases in the history."""
     calendar = history.agg(F.explode(F.sequence(F.min("event_date"), F.lit(last))).alias("event_date"))
-    series = (
-        history.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("event_date")
-        .agg(F.when(F.col("event_date") < start, total("count")).alias("purchases"))
-        .withColumn("age", F.datediff("event_date", F.lit(start)))
-    )
     # The series has one row per day, so these windows are tiny.
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("event_date"))
-    pattern = F.coalesce(F.avg("purchases").over(same_weekday) / F.col("mean"), F.lit(1.0))
-    level = F.try_divide("purchases", "pattern")
-    trend = F.regr_intercept(level, "age").over(all_days) + F.regr_slope(level, "age").over(all_days) * F.col("age")
-    expected = F.coalesce(trend, "mean") * F.col("pattern")
+    purchases, level, age = F.col("purchases"), F.col("level"), F.datediff("event_date", F.lit(start))
+    is_open = F.sum(weight * purchases).over(Window.orderBy("event_date")) >= OPENING_SHARE * F.col("all_purchases")
+
+    def mean(values: Column, over: WindowSpec = all_days) -> Column:
+        return F.try_divide(F.sum(weight * values).over(over), F.sum(F.when(values.isNotNull(), weight)).over(over))
+
+    offset, spread = F.col("offset"), F.col("spread")
+    slope = F.when(spread > 1e-6, F.col("covariance") / spread).otherwise(0.0)
+    expected = (F.col("mean_level") + slope * offset) * F.col("pattern")
     return (
-        series.withColumn("mean", F.avg("purchases").over(all_days))
-        .withColumn("pattern", pattern)
-        .select("event_date", (expected / F.sum("purchases").over(all_days)).alias("demand"))
+        history.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(F.when(F.col("event_date") < start, total("count")).alias("purchases"))
+        .withColumn("all_purchases", F.sum(weight * purchases).over(all_days))
+        .withColumn("purchases", F.when(is_open | (purchases > 0), purchases))
+        .withColumn("pattern", F.coalesce(F.try_divide(mean(purchases, same_weekday), mean(purchases)), F.lit(1.0)))
+        .withColumn("level", F.try_divide(purchases, "pattern"))
+        .withColumns({"mean_level": mean(level), "offset": age - mean(F.when(level.isNotNull(), age))})
+        .withColumns({"covariance": mean(offset * level), "spread": mean(F.when(level.isNotNull(), offset**2))})
+        .select("event_date", F.try_divide(expected, "all_purchases").alias("demand"))
     )

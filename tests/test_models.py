@@ -149,6 +149,19 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
         assert row["forecast_revenue"] == row["actual_revenue"] == row["last_week_revenue"]
 
 
+def test_old_purchases_sway_the_forecast_less_and_a_clock_at_1970_not_at_all(spark):
+    def sale(days_ago: int, category: str, price: float = 100.0) -> dict:
+        when = datetime.combine(LAST_WEEK, time()) - timedelta(days=days_ago)
+        return fact(time=when, event_type="purchase", category=category, price=price)
+
+    sales = [sale(days, "steady") for days in range(1, 201) for _ in range(7)]
+    sales += [sale(100, "old", 1e5), sale(30, "newer", 1e5), sale(20_000, "ancient")]
+    rows = forecast.category_revenue_forecast(facts(spark, *sales), LAST_WEEK, days=1).collect()
+    found = {row["category"]: row["forecast_revenue"] for row in rows}
+    assert found["steady"] == pytest.approx(700, rel=0.02)
+    assert found["ancient"] == 0 < found["old"] < found["newer"] / 10
+
+
 def test_forecasts_ignore_the_week_they_are_for(events):
     def forecasts(rows):
         return set(as_tuples(forecast.category_revenue_forecast(rows, LAST_WEEK).drop("actual_revenue")))
