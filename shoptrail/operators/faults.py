@@ -16,18 +16,19 @@ UNREADABLE_TIME = "not-a-timestamp"
 
 
 def _number_copies(events: DataFrame) -> DataFrame:
-    """Number, as ``copies``, the rows that occur more than twice. Only those rows are shuffled."""
+    """Number equal rows from 1 as ``copies``. A lone row is copy 1, and is found to be alone by its hash."""
     hashed = events.select(*EVENT_FIELDS, F.xxhash64(*EVENT_FIELDS).alias("content"))
-    repeated = materialize(hashed.groupBy("content").count().where(F.col("count") > 2))
+    repeated = materialize(hashed.groupBy("content").count().where(F.col("count") > 1))
     numbered = repeat_rows(collapse_copies(lookup(hashed, repeated, ["content"], "left_semi"), EVENT_FIELDS), "copies")
-    return lookup(hashed, repeated, ["content"], "left_anti").unionByName(numbered, allowMissingColumns=True)
+    alone = lookup(hashed, repeated, ["content"], "left_anti").select(*EVENT_FIELDS, F.lit(1).alias("copies"))
+    return alone.unionByName(numbered)
 
 
 def inject_quality_issues(events: DataFrame, dirty_rate: float = 0.05, seed: int = 42) -> DataFrame:
     """Return clean events in raw form, with one ``fault`` on about ``dirty_rate`` of them.
 
-    The draw is a hash of the row and the seed, so neither row order nor a retried task changes it.
-    The copies of a much-repeated row draw separately, so that it cannot tip the shares.
+    The n-th copy of a row draws from a hash of the seed, the row and n. So neither row order, a retried task
+    nor a further copy changes a fault, and a much-repeated row cannot tip the shares.
     """
     if not 0 <= dirty_rate <= 1:
         raise ValueError(f"dirty_rate must lie between 0 and 1, not {dirty_rate}.")
