@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.schema import EVENT_TYPES, PURCHASE
 
+# Any realistic number of prices below this adds up within Spark's widest decimal.
+LARGEST_EXACT_PRICE = 1e24
+
 
 def is_type(*event_types: str) -> Column:
     """Whether the event has one of these types; null if it has no type."""
@@ -49,8 +52,15 @@ def reported_revenue() -> Column:
 
 
 def exact_revenue() -> Column:
-    """Revenue as a decimal, each price rounded to cents, for rankings where equal sums must tie."""
-    return total(F.when(is_type(PURCHASE), F.col("price").cast("decimal(38,2)")))
+    """Revenue with each price rounded to cents, as a struct for rankings in which equal sums must tie.
+
+    ``amount`` is the revenue as a double. ``exact`` orders the sums that a double cannot tell apart. Prices too
+    large for a decimal have no cents anyway, and are added as doubles.
+    """
+    price = F.when(is_type(PURCHASE), F.col("price"))
+    fits = F.abs(price) < LARGEST_EXACT_PRICE
+    exact = total(F.when(fits, price).cast("decimal(38,2)"))
+    return F.struct((exact.cast("double") + total(F.when(~fits, price))).alias("amount"), exact.alias("exact"))
 
 
 def control_totals() -> list[Column]:

@@ -1,5 +1,7 @@
 """Dashboard figures by date, category and product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +33,25 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 def category_performance(events: DataFrame) -> DataFrame:
     """Events, purchases, revenue and purchases per event for each category, highest revenue first."""
-    categories = events.groupBy("category").agg(
-        F.count("*").alias("total_events"),
-        purchase_count().alias("purchases"),
-        reported_revenue().alias("revenue"),
-        rounded_share(purchase_count(), F.count("*")).alias("conversion_rate"),
+    return _rated(category_totals(events))
+
+
+def category_totals(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The figures of :func:`category_performance` that add up, overall or ``per`` group."""
+    return events.groupBy(*per, "category").agg(
+        F.count("*").alias("total_events"), purchase_count().alias("purchases"), reported_revenue().alias("revenue")
     )
-    return categories.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category"))
+
+
+def merge_category_totals(totals: DataFrame) -> DataFrame:
+    """:func:`category_performance` from the :func:`category_totals` of several groups."""
+    sums = [F.sum(name).alias(name) for name in ("total_events", "purchases", "revenue")]
+    return _rated(totals.groupBy("category").agg(*sums))
+
+
+def _rated(categories: DataFrame) -> DataFrame:
+    rated = categories.withColumn("conversion_rate", rounded_share("purchases", "total_events"))
+    return rated.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("category"))
 
 
 def top_categories(performance: DataFrame, limit: int = 10) -> DataFrame:
@@ -102,4 +116,5 @@ def top_products_per_category(events: DataFrame, limit: int = 5) -> DataFrame:
         .where(F.col("purchases") > 0)
     )
     best = top_rows(products, limit, [F.desc("revenue"), F.asc("product_id")], per=["category"])
-    return best.select("category", "position", "product_id", "views", "purchases", F.col("revenue").cast("double"))
+    amount = F.col("revenue.amount").alias("revenue")
+    return best.select("category", "position", "product_id", "views", "purchases", amount)

@@ -11,17 +11,20 @@ from shoptrail.operators.skew import lookup
 BANDS_PER_LOG_UNIT = 1024
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int = 2) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, parts: int = 2, magnitude: str | None = None
+) -> DataFrame:
     """The values that cut each group into ``parts`` equal parts; the default gives the lower median.
 
     Returns ``keys``, ``cut`` (1 to ``parts - 1``), ``value_count`` (n, nulls left out) and ``value``: the
-    element at position ``ceil(cut * n / parts)`` in ascending order.
+    element at position ``ceil(cut * n / parts)`` in ascending order. Values that are not numbers need a
+    ``magnitude``: a numeric field of theirs that never falls as they rise.
 
     Spark's exact percentiles hold a group's distinct values in one task's memory. Here equal values are
     counted, narrow bands of values are sorted independently, and only the band totals are ranked per
     group, to find the band and the position in it where each cut falls.
     """
-    number = F.col(value).cast("double")
+    number = F.col(magnitude or value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
     values = (
         rows.where(F.col(value).isNotNull())

@@ -81,27 +81,27 @@ def user_value_scores(events: DataFrame, levels: int = 5) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max("event_date").alias("last_date"), F.count("*").alias("purchases"), exact_revenue().alias("revenue"))
     )
+
+    def like_revenue(number: Column) -> Column:
+        return F.struct(number.cast("double").alias("amount"), number.cast("decimal(38,2)").alias("exact"))
+
     merits = {
-        "recency_score": F.unix_date("last_date"),
-        "frequency_score": F.col("purchases"),
+        "recency_score": like_revenue(F.unix_date("last_date")),
+        "frequency_score": like_revenue(F.col("purchases")),
         "revenue_score": F.col("revenue"),
     }
     measured = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    cuts = exact_quantiles(measured, ["score"], "merit", levels).agg(
+    cuts = exact_quantiles(measured, ["score"], "merit", levels, magnitude="merit.amount").agg(
         *[F.collect_list(F.when(F.col("score") == name, F.col("merit"))).alias(name) for name in merits]
     )
 
     def score(name: str) -> Column:
-        return (1 + F.size(F.filter(name, lambda cut: merits[name] > cut))).alias(name)
+        return 1 + F.size(F.filter(name, lambda cut: merits[name] > cut))
 
     today = events.agg(F.max("event_date")).scalar()
-    return attach(buyers, cuts).select(
-        "user_id",
-        F.datediff(today, "last_date").alias("recency_days"),
-        "purchases",
-        F.col("revenue").cast("double"),
-        *map(score, merits),
-    )
+    scored = attach(buyers, cuts).withColumns({name: score(name) for name in merits})
+    recency = F.datediff(today, "last_date").alias("recency_days")
+    return scored.select("user_id", recency, "purchases", F.col("revenue.amount").alias("revenue"), *merits)
 
 
 def burst_users(events: DataFrame, window_seconds: int = 60, min_events: int = 30) -> DataFrame:
