@@ -1,7 +1,8 @@
 """Strict reading of JSON objects from text.
 
 On its own, Spark's JSON parser accepts single quotes and ``NaN``, ignores whatever follows the first
-value, and returns ``"1"`` and ``1`` alike. These expressions close those gaps and never raise.
+value, returns ``"1"`` and ``1`` alike, and respells ``1.50`` as ``1.5``. These expressions close those gaps
+and never raise.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,11 @@ _SEAL = "_seal"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # Everything up to the next string that is not a key, and then that string.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+)"({_STRING_BODY})"'
+# Everything up to the next number, and then that number unless it stands where a key should.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})(?!\s*+:)'
+# In marked text: everything up to the next value, and then the number or the two halves of the string.
+_NEXT_MARKED_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+)(?:"#([^"]*+)"|(")\\"({_STRING_BODY}"))'
 
 
 def _single_object(text: Column, shape: DataType) -> Column:
@@ -56,18 +62,33 @@ def object_members(text: Column) -> Column:
     return F.transform(F.array(members), last_of_each_key)[0]
 
 
-def mark_strings(text: Column) -> Column:
-    """Rewrite JSON text so that every string value still starts with a quote after it is parsed."""
-    return F.regexp_replace(text, _NEXT_STRING_VALUE, r'$1"\\"$2"')
+def mark_values(text: Column) -> Column:
+    """Rewrite JSON text so that, once parsed, a string starts with a quote and a number is ``#`` and its text.
+
+    Text that is not valid JSON stays invalid.
+    """
+    return F.regexp_replace(F.regexp_replace(text, _NEXT_STRING_VALUE, r'$1"\\"$2"'), _NEXT_NUMBER, '$1"#$2"')
+
+
+def marked_text(value: Column) -> Column:
+    """Of a value parsed from :func:`mark_values` text: a string's content, or else its JSON text."""
+    is_scalar = value.startswith('"') | value.startswith("#")
+    nested = F.regexp_replace(value, _NEXT_MARKED_VALUE, "$1$2$3$4")
+    return F.when(is_scalar, F.substr(value, F.lit(2))).otherwise(nested)
+
+
+def marked_number(value: Column) -> Column:
+    """The text of a value parsed from :func:`mark_values` text if it is a number, else null."""
+    return F.when(value.startswith("#"), F.substr(value, F.lit(2)))
 
 
 def marked_string(value: Column) -> Column:
-    """The content of a value parsed from :func:`mark_strings` text if it is a string, else null."""
+    """The content of a value parsed from :func:`mark_values` text if it is a string, else null."""
     return F.when(value.startswith('"'), F.substr(value, F.lit(2)))
 
 
 def marked_type(value: Column) -> Column:
-    """The JSON type of a value parsed from :func:`mark_strings` text."""
+    """The JSON type of a value parsed from :func:`mark_values` text."""
     first = F.substring(value, 1, 1)
     return (
         F.when(value.isNull(), "null")

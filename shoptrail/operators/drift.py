@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.event_lines import line_layout
-from shoptrail.functions.json_text import mark_strings, marked_type, object_keys, object_members
+from shoptrail.functions.json_text import mark_values, marked_type, object_keys, object_members
 from shoptrail.operators.skew import evaluate_once
 from shoptrail.schema import EVENT_FIELDS
 
@@ -51,7 +51,7 @@ def key_census(lines: DataFrame) -> DataFrame:
     """Count the lines and files per top-level JSON key and value type, and mark the expected pairs."""
     per_file = (
         _layouts(lines, ["file_id"])
-        .select("file_id", "count", F.inline(object_members(mark_strings(F.col("line")))))
+        .select("file_id", "count", F.inline(object_members(mark_values(F.col("line")))))
         .groupBy(F.col("key").alias("json_key"), marked_type(F.col("value")).alias("json_type"), "file_id")
         .agg(F.sum("count").alias("count"))
     )

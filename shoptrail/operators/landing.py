@@ -1,43 +1,83 @@
 """The landing zone: object-created notifications, file listings and the lines of event files."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.event_lines import is_blank
-from shoptrail.functions.json_text import mark_strings, marked_string, object_fields
+from shoptrail.functions.json_text import (
+    mark_values,
+    marked_number,
+    marked_string,
+    marked_text,
+    object_fields,
+    object_members,
+)
 from shoptrail.functions.object_keys import PROCESSED_PREFIX, decode_key, is_event_file, object_url
 from shoptrail.operators.skew import evaluate_once, lookup
-from shoptrail.schema import RAW_EVENT_SCHEMA
+from shoptrail.schema import EVENT_FIELDS, RAW_EVENT_SCHEMA
 
 OBJECT_ADDRESS = ["bucket", "object_key"]
 
 _RECORD = "s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
-# An escape that could hide a digit or a blank inside a quoted number.
-_ASCII_ESCAPE = r"\\(?:u00[0-7]|[bfnrt])"
+# What a plain parse could get wrong: a quoted price, a number or a nested value under any other key, and a key
+# that hides a letter in an escape.
+_NEEDS_CARE = r"""["\\](?:(?<="price")\s*+:\s*+"|(?<!"price")\s*+:\s*+[-\d{\[]|u00[67])"""
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
+def parse_event_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Read the JSON in ``line`` under the fixed event schema. Blank lines are skipped; other columns stay.
 
-    A line that is not one JSON object gives eight nulls. A price that is not a JSON number gives a null
-    price. In both cases ``corrupt_line`` keeps the text, whichever columns a later step selects.
+    A line that is not one JSON object gives eight nulls. A price that is not a JSON number, or is beyond the
+    range of doubles, gives a null price. In both cases ``corrupt_line`` keeps the text, whichever columns a
+    later step selects. A number in a text field keeps its spelling.
+
+    ``aliases`` maps further keys to the fields that they stand for, in order of preference. An alias counts
+    where a line lacks the field's own key, and the added column ``repaired`` then is true.
     """
-    line, price_text = F.col("line"), F.col("_event.price")
-    # Telling "9.5" from 9.5 takes a second parse, which all but a few lines are spared.
-    has_escapes = line.contains("\\") & line.rlike(_ASCII_ESCAPE)
-    may_be_quoted = line.contains(F.concat(F.lit('"'), price_text, F.lit('"'))) | has_escapes
-    price_json = F.when(may_be_quoted, object_fields(mark_strings(line), ["price"])["price"]).otherwise(price_text)
-    corrupt = F.isnull("_event") | (price_text.isNotNull() & F.isnull("price"))
-    return (
+    line, marked = F.col("line"), F.col("_marked")
+    if aliases and not (set(aliases.values()) <= set(EVENT_FIELDS) and aliases.keys().isdisjoint(EVENT_FIELDS)):
+        raise ValueError(f"Aliases must map other keys to the fields {EVENT_FIELDS}, unlike {dict(aliases)}.")
+    # Marking tells "9.5" from 9.5 and 1.50 from 1.5. All but a few lines are spared its cost.
+    source = F.when(marked, mark_values(line)).otherwise(line)
+    parsed = (
         lines.where(~is_blank(line))
-        .withColumn("_event", evaluate_once(object_fields(line, RAW_EVENT_SCHEMA.names)))
-        .withColumn("price", price_json.try_cast(RAW_EVENT_SCHEMA["price"].dataType))
-        .select(
-            *[name for name in lines.columns if name != "line"],
-            *[name if name == "price" else f"_event.{name}" for name in RAW_EVENT_SCHEMA.names],
-            F.when(corrupt, line).alias("corrupt_line"),
-        )
+        .withColumn("_marked", evaluate_once(F.lit(True) if aliases else line.rlike(_NEEDS_CARE)))
+        .withColumn("_source", evaluate_once(source))
     )
+    if aliases:
+        parsed = _read_with_aliases(parsed, aliases)
+    else:
+        parsed = parsed.withColumn("_event", evaluate_once(object_fields(F.col("_source"), EVENT_FIELDS)))
+
+    def value(name: str, unmark: Callable[[Column], Column]) -> Column:
+        return F.when(marked, unmark(F.col("_event")[name])).otherwise(F.col("_event")[name])
+
+    price = F.when(F.abs("_price") < math.inf, F.col("_price"))
+    corrupt = F.isnull("_event") | (F.isnotnull("_event.price") & price.isNull())
+    number = value("price", marked_number).try_cast(RAW_EVENT_SCHEMA["price"].dataType)
+    return parsed.withColumn("_price", number).select(
+        *[name for name in lines.columns if name != "line"],
+        *[(price if name == "price" else value(name, marked_text)).alias(name) for name in EVENT_FIELDS],
+        F.when(corrupt, line).alias("corrupt_line"),
+        *(["repaired"] if aliases else []),
+    )
+
+
+def _read_with_aliases(lines: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    def member(key: str) -> Column:
+        return F.get(F.filter("_members", lambda each: each.key == key), 0)
+
+    chosen = {
+        field: F.coalesce(member(field), *[member(alias) for alias in aliases if aliases[alias] == field])
+        for field in EVENT_FIELDS
+    }
+    event = F.struct(*[found.value.alias(field) for field, found in chosen.items()])
+    repaired = F.greatest(F.lit(False), *[chosen[field].key != field for field in aliases.values()])
+    members = lines.withColumn("_members", evaluate_once(object_members(F.col("_source"))))
+    return members.withColumns({"_event": F.when(F.isnotnull("_members"), event), "repaired": repaired})
 
 
 def announcements(notices: DataFrame) -> DataFrame:
@@ -45,7 +85,7 @@ def announcements(notices: DataFrame) -> DataFrame:
 
     Bodies and records that are malformed, or that name other objects, give no row and no error.
     """
-    records = F.from_json(object_fields(mark_strings(F.col("body")), ["Records"])["Records"], "array<string>")
+    records = F.from_json(object_fields(mark_values(F.col("body")), ["Records"])["Records"], "array<string>")
     notice_columns = [name for name in notices.columns if name != "body"]
     bucket, key = map(F.col, OBJECT_ADDRESS)
     return (

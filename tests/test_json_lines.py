@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from shoptrail.operators.drift import column_drift, key_census, line_drift
+from shoptrail.operators.landing import parse_event_lines
 from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources.json_lines import read_events
 from tests.builders import frame, raw_event, write_event_file
@@ -96,6 +97,34 @@ def test_corrupt_lines_do_not_depend_on_the_columns_selected(spark, tmp_path):
     assert read_events(spark, str(tmp_path)).select("corrupt_line").dropna().count() == 2
 
 
+def test_numbers_keep_their_spelling_and_count_as_numbers(spark):
+    numbers = ["1.50", "1e3", "-0", "1768000000.123", "12345678901234567.1", "12345678901234567.2", "1e999"]
+    nested = '{"#a":[1.50,"#2","\\"3"],"b":-1E+2}'
+    texts = [f'{{"event_id": {value}, "price": 2.50}}' for value in (*numbers, nested)] + ['{"price": 1e999}']
+    lines = frame(spark, "file_id long, line string", enumerate([*texts, '{"event_id": 1.0, 2: 3}']))
+    events = parse_event_lines(lines).select("event_id", "price", "corrupt_line")
+    corrupt = [(None, None, '{"price": 1e999}'), (None, None, '{"event_id": 1.0, 2: 3}')]
+    assert_same_rows(events, [(value, 2.5, None) for value in (*numbers, nested)] + corrupt)
+    types = key_census(lines).select("json_key", "json_type", "line_count")
+    assert_same_rows(types, [("event_id", "number", 7), ("event_id", "object", 1), ("price", "number", 9)])
+
+
+def test_an_alias_counts_only_where_the_fields_own_key_is_absent(spark):
+    cases = {
+        '{"userId": "ann", "unit_price": 2.5}': ("ann", 2.5, False, True),
+        '{"userId": "ann", "user_id": null, "price": 1}': (None, 1.0, False, False),
+        '{"userId": null}': (None, None, False, True),
+        '{"userid": "ann", "more": {"userId": "bob"}}': (None, None, False, False),
+        '{"unit_price": "2.5"}': (None, None, True, True),
+        '{"userId": "torn"': (None, None, True, False),
+    }
+    lines = frame(spark, "line string", zip(cases))
+    events = parse_event_lines(lines, {"userId": "user_id", "unit_price": "price"})
+    assert_same_rows(events.selectExpr("user_id", "price", "corrupt_line IS NOT NULL", "repaired"), cases.values())
+    with pytest.raises(ValueError, match="Aliases must map"):
+        parse_event_lines(lines, {"userId": "customer"})
+
+
 def test_drift_lists_the_missing_and_unexpected_keys_of_each_file(spark, lines):
     documents = {number: document_of(line) for number, line in enumerate(lines)}
     expected = [{"file_id": number, **column_drift(keys)} for number, keys in documents.items() if keys is not None]
