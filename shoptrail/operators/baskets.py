@@ -1,9 +1,4 @@
-"""Products that occur together in sessions.
-
-Combinations are enumerated only within sessions of bounded width, so their number is linear in the rows.
-Wider sessions, such as a crawler's, still count in full, by exact methods that do not pair up their
-products. Both functions run Spark jobs when called, to size the sessions.
-"""
+"""Products that occur together in sessions. Both functions run Spark jobs when called."""
 
 import math
 from fractions import Fraction
@@ -13,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import fingerprint, is_type
+from shoptrail.operators.overlaps import BLOCK_SIZE, session_overlaps
 from shoptrail.operators.skew import lookup, shuffle_width, top_rows
 from shoptrail.schema import ADD_TO_CART, VIEW
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
 MAX_ENUMERATED_WIDTH = 200
+# One task extends a set by at most this many products of one basket.
+STEMS_PER_CHUNK = 64
 
 _SESSION = ["session_id"]
 _PAIR = ["product_id", "other_product_id"]
@@ -35,12 +33,6 @@ def _baskets(items: DataFrame) -> DataFrame:
     return items.groupBy(*_SESSION).agg(F.sort_array(F.collect_list("product_id")).alias("products"))
 
 
-def _take_each(baskets: DataFrame, name: str) -> DataFrame:
-    """One row per element of ``products``, as ``name``; ``products`` keeps only the elements after it."""
-    taken = baskets.select("*", F.posexplode("products").alias("_at", name))
-    return taken.withColumn("products", F.slice("products", F.col("_at") + 2, F.size("products"))).drop("_at")
-
-
 def _of_other(table: DataFrame) -> DataFrame:
     return table.toDF(*[f"other_{name}" for name in table.columns])
 
@@ -49,15 +41,21 @@ def _describe_both(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
     return lookup(lookup(pairs, per_product, ["product_id"]), _of_other(per_product), ["other_product_id"])
 
 
-def co_viewed_products(events: DataFrame, limit: int = 10, max_width: int = MAX_ENUMERATED_WIDTH) -> DataFrame:
-    """For each product, the ``limit`` others that most sessions viewed with it, and their Jaccard overlap."""
+def co_viewed_products(
+    events: DataFrame, limit: int = 10, max_width: int = MAX_ENUMERATED_WIDTH, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For each product, the ``limit`` others that most sessions viewed with it, and their Jaccard overlap.
+
+    Pairs are enumerated only within sessions of up to ``max_width`` products, so their number is linear in the
+    rows. Wider sessions, such as a crawler's, count in full through matrix products that list no pairs.
+    """
     views = _session_products(events, VIEW)
     wide = _wide_sessions(views, max_width)
     if wide.isEmpty():
         pairs = _count_pairs(views)
     else:
-        pairs = _count_pairs(lookup(views, wide, _SESSION, "left_anti"))
-        pairs = _add_wide_sessions(pairs, materialize(lookup(views, wide, _SESSION, "left_semi")), limit, max_width)
+        pairs = materialize(_count_pairs(lookup(views, wide, _SESSION, "left_anti")))
+        pairs = _add_wide_sessions(pairs, materialize(lookup(views, wide, _SESSION, "left_semi")), limit, block_size)
 
     best = top_rows(pairs, limit, [F.desc("shared_sessions"), F.asc("other_product_id")], per=["product_id"])
     jaccard = F.col("shared_sessions") / (F.col("count") + F.col("other_count") - F.col("shared_sessions"))
@@ -69,97 +67,84 @@ def co_viewed_products(events: DataFrame, limit: int = 10, max_width: int = MAX_
 def _count_pairs(views: DataFrame) -> DataFrame:
     """Sessions per pair of products. Each pair is counted once and mirrored afterwards."""
     baskets = _baskets(views.repartition(shuffle_width(views), *_SESSION))
-    pairs = _take_each(baskets, "low").select("low", F.explode("products").alias("high"))
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = baskets.select("*", F.posexplode("products").alias("at", "low")).withColumn("high", F.explode(later))
     counts = pairs.groupBy("low", "high").count()
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low")
     return counts.select(both_ways.alias(*_PAIR), F.col("count").alias("shared_sessions"))
 
 
-def _add_wide_sessions(pairs: DataFrame, wide_views: DataFrame, limit: int, tile_size: int) -> DataFrame:
+def _add_wide_sessions(pairs: DataFrame, wide_views: DataFrame, limit: int, block_size: int) -> DataFrame:
     """Add what wide sessions contribute to ``pairs``, and the further pairs that could reach a top list.
 
-    Products seen in the same wide sessions, told by a 128-bit fingerprint, form a family and share those
-    sessions equally, so overlaps are counted between families. A pair that no narrow session holds can
-    only be listed if it is among the best ``limit + 1`` of its family, the extra one being the product.
+    Products seen in the same wide sessions, told by a 128-bit fingerprint, form a family that is named after
+    its smallest. A pair that no narrow session holds can only be listed if it leads into one of the best
+    ``limit + 1`` families, and there to one of the first ``limit + 1`` products; the extra one is the product.
     """
-    family = F.concat_ws("/", *map(F.bit_xor, fingerprint("session_id")))
-    families = materialize(wide_views.groupBy("product_id").agg(family.alias("family")))
-    present = lookup(wide_views, families, ["product_id"]).select(*_SESSION, "family").distinct()
-    overlaps = materialize(_family_overlaps(present, tile_size))
+    prints = wide_views.groupBy("product_id").agg(F.array(*map(F.bit_xor, fingerprint("session_id"))).alias("print"))
+    names = prints.groupBy("print").agg(F.min("product_id").alias("family"))
+    families = materialize(lookup(prints, names, ["print"]).drop("print"))
+    leaders = families.where(F.col("product_id") == F.col("family"))
+    present = lookup(wide_views, leaders, ["product_id"], "inner").select(*_SESSION, "family")
+
+    both_families = ["family", "other_family"]
+    described = _describe_both(pairs, families)
+    asked = described.select(*both_families).dropna().distinct()
+    overlaps = materialize(session_overlaps(present, asked, limit + 1, block_size))
 
     delegates = top_rows(families, limit + 1, [F.asc("product_id")], per=["family"]).drop("position")
-    offers = overlaps.join(_of_other(delegates), "other_family")
+    offers = overlaps.where("is_best").join(_of_other(delegates), "other_family")
     best_offers = top_rows(offers, limit + 1, [F.desc("overlap"), F.asc("other_product_id")], per=["family"])
     further = families.join(best_offers, "family").where(F.col("product_id") != F.col("other_product_id"))
 
-    counted = lookup(_describe_both(pairs, families), overlaps, ["family", "other_family"])
+    counted = lookup(described, overlaps.where("NOT is_best"), both_families)
     both = counted.unionByName(further, allowMissingColumns=True).fillna(0, ["shared_sessions", "overlap"])
     return both.groupBy(*_PAIR).agg(F.max(F.col("shared_sessions") + F.col("overlap")).alias("shared_sessions"))
 
 
-def _family_overlaps(present: DataFrame, tile_size: int) -> DataFrame:
-    """Sessions per two families. A session with many families is cut into tiles for separate tasks."""
-    tiles = present.groupBy(*_SESSION).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    sized = lookup(present, tiles, _SESSION)
-    one_tile = sized.select(*_SESSION, "family", F.pmod(F.xxhash64("family"), "tiles").alias("tile"))
-    all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
-    every_tile = sized.select(*_SESSION, F.col("family").alias("other_family"), F.explode(all_tiles).alias("tile"))
-    met = one_tile.repartition(shuffle_width(present), *_SESSION, "tile").join(every_tile, [*_SESSION, "tile"])
-    return met.groupBy("family", "other_family").agg(F.count("*").alias("overlap"))
-
-
-def frequent_cart_sets(
-    events: DataFrame,
-    min_support: Fraction = Fraction(1, 2000),
-    min_baskets: int = 2,
-    max_width: int = MAX_ENUMERATED_WIDTH,
-) -> DataFrame:
+def frequent_cart_sets(events: DataFrame, min_support: Fraction = Fraction(1, 2000), min_baskets: int = 2) -> DataFrame:
     """Every set of two or more products that enough sessions added to their carts, with exact counts.
 
-    Sets grow one product at a time, and only while they stay frequent. The widest baskets, fewer than a
-    frequent set needs, cannot make one on their own: they only confirm the sets that the others propose.
+    Sets grow one product at a time. Beside each set lie the products of its baskets that could still extend
+    it: one that is not frequent together with the set is dropped there for good. Equal baskets count as one
+    with a weight, every level is stored, and a wide basket is spread over many tasks before it expands.
     """
     items = _session_products(events, ADD_TO_CART)
     basket_count = items.select(*_SESSION).distinct().count()
     needed = max(min_baskets, math.ceil(min_support * basket_count))
     popular = items.groupBy("product_id").count().where(F.col("count") >= needed)
-    items = lookup(items, popular, ["product_id"], "left_semi")
-
-    wide = _wide_sessions(items, max_width)
-    wide_count = min(wide.count(), needed - 1)
-    if wide_count:
-        wide = materialize(top_rows(wide, wide_count, [F.desc("width"), F.asc("session_id")]))
-        wide_items = materialize(lookup(items, wide, _SESSION, "left_semi"))
-        items = lookup(items, wide, _SESSION, "left_anti")
-
-    baskets = materialize(_baskets(items).where(F.size("products") > 1).select("products"))
-    growing = _extend(baskets.withColumn("product_ids", F.array().cast("array<string>")))
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        growing = _extend(growing)
-        counts = growing.groupBy("product_ids").agg(F.count("*").alias("baskets"))
-        if wide_count:
-            counts = _confirm_in(wide_items, counts.where(F.col("baskets") + wide_count >= needed))
-        levels.append(materialize(counts.where(F.col("baskets") >= needed)))
-        growing = lookup(growing.where(F.size("products") > 0), levels[-1], ["product_ids"], "left_semi")
+    branches = _baskets(lookup(items, popular, ["product_id"], "left_semi"))
+    branches = branches.withColumns({"product_ids": F.array().cast("array<string>"), "baskets": F.lit(1)})
+
+    levels, weight = [], F.sum("baskets").alias("baskets")
+    with Scratch(events.sparkSession, "cart-sets") as scratch:
+        while not levels or not levels[-1].isEmpty():
+            distinct = branches.where(F.size("products") > 1).groupBy("product_ids", "products").agg(weight)
+            stems = _stems(scratch.keep(distinct))
+            counts = stems.withColumn("added", F.explode("products")).groupBy("product_ids", "added").agg(weight)
+            levels.append(materialize(counts.where(F.col("baskets") >= needed)))
+            alive = levels[-1].groupBy("product_ids").agg(F.collect_list("added").alias("alive"))
+            survivors = F.sort_array(F.array_intersect("alive", "products"))
+            branches = lookup(stems, alive, ["product_ids"], "inner").withColumn("products", survivors)
 
     return reduce(DataFrame.unionByName, levels).select(
-        "product_ids",
-        F.size("product_ids").alias("set_size"),
+        F.array_append("product_ids", F.col("added")).alias("product_ids"),
+        (F.size("product_ids") + 1).alias("set_size"),
         "baskets",
         F.try_divide("baskets", F.lit(basket_count)).alias("support"),
     )
 
 
-def _extend(growing: DataFrame) -> DataFrame:
-    """Grow each set ``product_ids`` by each of the ``products`` that follow it in its basket."""
-    grown = F.array_append("product_ids", F.col("added"))
-    return _take_each(growing, "added").select(grown.alias("product_ids"), "products")
-
-
-def _confirm_in(wide_items: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each set's ``baskets`` the wide baskets that hold all of its products."""
-    members = counts.select("product_ids", F.explode("product_ids").alias("product_id"))
-    found = members.join(wide_items, "product_id").groupBy("product_ids", *_SESSION).count()
-    whole = found.where(F.col("count") == F.size("product_ids")).select("product_ids", F.lit(1).alias("baskets"))
-    return counts.unionByName(whole).groupBy("product_ids").agg(F.sum("baskets").alias("baskets"))
+def _stems(branches: DataFrame) -> DataFrame:
+    """Grow each set ``product_ids`` by each of its ``products`` but the last, keeping the ones that follow."""
+    last, first, at = F.size("products") - 2, F.col("first"), F.col("at")
+    return (
+        branches.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(STEMS_PER_CHUNK))))
+        .repartition(shuffle_width(branches), "product_ids", "products", "first")
+        .withColumn("at", F.explode(F.sequence(first, F.least(first + (STEMS_PER_CHUNK - 1), last))))
+        .select(
+            F.array_append("product_ids", F.col("products")[at]).alias("product_ids"),
+            F.slice("products", at + 2, F.size("products")).alias("products"),
+            "baskets",
+        )
+    )

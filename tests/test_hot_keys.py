@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,10 +56,29 @@ def test_a_hot_history_is_stitched_together_from_its_slices(spark, lopsided_dir,
     assert_matches_sql(query(spark, lopsided_dir), lopsided_dir, sql_of(query))
 
 
-@pytest.mark.parametrize(("max_width", "limit"), [(1, 10), (5, 2)])
-def test_wide_sessions_count_in_full_towards_co_views(awkward_dir, awkward_events, max_width, limit):
+@pytest.mark.parametrize(("max_width", "limit", "block_size"), [(1, 10, 1024), (5, 2, 3)])
+def test_wide_sessions_count_in_full_towards_co_views(awkward_dir, awkward_events, max_width, limit, block_size):
     statement = f"FROM ({products.CO_VIEWED_PRODUCTS_SQL}) WHERE position <= {limit}"
-    assert_matches_sql(baskets.co_viewed_products(awkward_events, limit, max_width), awkward_dir, statement)
+    assert_matches_sql(baskets.co_viewed_products(awkward_events, limit, max_width, block_size), awkward_dir, statement)
+
+
+def session_rows(spark, event_type, sessions):
+    rows = [(f"s{number}", f"p{product:04}", event_type) for number, own in enumerate(sessions) for product in own]
+    return frame(spark, "session_id string, product_id string, event_type string", rows)
+
+
+def test_many_crawlers_that_overlap_unevenly_give_the_brute_force_lists(spark):
+    draw = random.Random(2)
+    sessions = [draw.sample(range(3200), width) for width in [1600] * 20 + [40] * 30]
+    seen = np.array([np.isin(np.arange(3200), own) for own in sessions], np.float32)
+    shared = (seen.T @ seen).astype(int)
+    np.fill_diagonal(shared, 0)
+    expected = [
+        (f"p{product:04}", position, f"p{other:04}", int(shared[product, other]))
+        for product, best in enumerate(np.argsort(-shared, kind="stable")[:, :10])
+        for position, other in enumerate(best, 1)
+    ]
+    assert_same_rows(baskets.co_viewed_products(session_rows(spark, "view", sessions)).drop("jaccard"), expected)
 
 
 def test_a_crawl_of_the_whole_shop_is_not_paired_up(spark):
@@ -71,9 +91,22 @@ def test_a_crawl_of_the_whole_shop_is_not_paired_up(spark):
     assert baskets.frequent_cart_sets(crawl).isEmpty()
 
 
-def test_wide_baskets_count_in_full_towards_frequent_sets(awkward_dir, awkward_events):
-    sets = baskets.frequent_cart_sets(awkward_events, max_width=2)
-    assert_matches_sql(sets, awkward_dir, products.FREQUENT_CART_SETS_SQL)
+def test_more_wide_baskets_than_a_frequent_set_needs_count_in_full(spark):
+    draw, needed = random.Random(3), 12
+    carts = [draw.sample(range(700), width) for width in [210] * 40 + [3] * 50 + [1]] + [[1, 2, 3, 4]] * needed
+    holders = {product: {at for at, own in enumerate(carts) if product in own} for product in range(700)}
+    expected, level = [], [((product,), own) for product, own in holders.items()]
+    while level := [
+        ((*members, added), both)
+        for members, own in level
+        for added in range(members[-1] + 1, 700)
+        if len(both := own & holders[added]) >= needed
+    ]:
+        expected += [(tuple(f"p{product:04}" for product in members), len(own)) for members, own in level]
+
+    sets = baskets.frequent_cart_sets(session_rows(spark, "add_to_cart", carts), min_baskets=needed)
+    assert len(expected) > 11
+    assert_same_rows(sets, [(members, len(members), count, count / len(carts)) for members, count in expected])
 
 
 @pytest.mark.parametrize(("max_gathered", "limit"), [(12, 100), (1, 3)])
