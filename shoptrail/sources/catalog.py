@@ -1,13 +1,14 @@
 """Making stored data readable by name, in the session's catalog. No data is copied or changed."""
 
+import hashlib
 import json
 import logging
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.partitions import NULL_FOLDER
 from shoptrail.operators.loading import SchemaMismatchError
-from shoptrail.sources.files import FileStore
+from shoptrail.operators.skew import few_tasks
+from shoptrail.sources.files import FileStore, without_globs
 from shoptrail.sources.versioned import VersionedTable
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import Scratch, concurrently, new_folder
 
 DEFAULT_DATABASE = "clickstream"
 
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 
 _CRAWL_PROPERTY = "shoptrail.crawl"
 _PARQUET_FILES = {"pathGlobFilter": "*.parquet", "mergeSchema": "true"}
+# What tells a file from all that were crawled before, and how many new files are opened together.
+_FILE_IDENTITY = ["path", "length", "modificationTime"]
+_FILES_PER_READ = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,12 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} {where}")
 
 
+def outlives_process(spark: SparkSession) -> bool:
+    """Whether other processes can see what is registered, which Spark's default catalog does not allow."""
+    is_replaced = spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") != "builtin"
+    return is_replaced or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def new_database(spark: SparkSession) -> str:
     """Create a database with an unused name, located in the shared folder, and return that name."""
     database = f"{DEFAULT_DATABASE}_{uuid.uuid4().hex}"
@@ -54,44 +65,62 @@ def crawl(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) ->
     """Register each subfolder of ``folder`` that holds Parquet files as a table of the same name."""
     create_database(spark, database)
     names = FileStore(spark, folder).children(folders=True)
-    crawled = [register_dataset(spark, f"{folder.rstrip('/')}/{name}", database, name) for name in names]
-    return [table for table in crawled if table]
+    crawls = [partial(register_dataset, spark, f"{folder.rstrip('/')}/{name}", database, name) for name in names]
+    return [table for table in concurrently(spark, *crawls) if table]
 
 
 def register_dataset(spark: SparkSession, path: str, database: str, name: str) -> CrawledTable | None:
     """Register the Parquet data set at ``path``, or bring its table up to date; None if it has no files.
 
     New columns and partitions are added. A column that the new files lack is logged and kept, because
-    the older files still hold it. Only the files written since the last crawl are opened.
+    the older files still hold it. Only files that no earlier crawl has seen are opened, however old their
+    times are. The list of those seen is kept in the database's folder.
     """
     files = spark.read.format("binaryFile").options(**_PARQUET_FILES).load(path)
-    newest = files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
-    if newest is None:
+    listing, partition_by = files.select(*_FILE_IDENTITY), files.drop(*_FILE_IDENTITY, "content").columns
+    if listing.isEmpty():
         return None
-    partition_by = files.drop("path", "modificationTime", "length", "content").columns
 
     name = re.sub(r"[^0-9A-Za-z_]", "_", name)
     table = f"{_name(database)}.{_name(name)}"
     added, vanished = [], []
-    if not spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table):
+        added, vanished = _crawl_new_files(listing, table, _seen_files_folder(spark, table, path))
+    else:
         schema = spark.read.options(**_PARQUET_FILES).parquet(path).schema
+        seen = f"{spark.catalog.getDatabase(_name(database)).locationUri}/_crawled/{name}-{uuid.uuid4().hex}"
+        few_tasks(listing).write.parquet(seen)
         layout = f"PARTITIONED BY ({', '.join(map(_name, partition_by))})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {_text(path)}")
-    elif newest > (crawled := _last_crawl(spark, table, path)["newest"]):
-        recent = spark.read.options(**_PARQUET_FILES, modifiedAfter=_instant(crawled), timeZone="UTC").parquet(path)
-        added, vanished = _evolve(spark, table, recent.schema)
+        origin = f"TBLPROPERTIES ({_text(_CRAWL_PROPERTY)} = {_text(json.dumps({'path': path, 'seen': seen}))})"
+        spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {_text(path)} {origin}")
 
     if partition_by:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
-    this_crawl = json.dumps({"path": path, "newest": newest})
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_text(_CRAWL_PROPERTY)} = {_text(this_crawl)})")
     spark.catalog.refreshTable(table)
     return CrawledTable(name, table, partition_by, added, vanished)
 
 
+def _crawl_new_files(listing: DataFrame, table: str, seen: str) -> tuple[list[str], list[str]]:
+    """:func:`_evolve` the table by the unseen files. They are noted last, so a crawl that stops is just repeated."""
+    spark = listing.sparkSession
+    with Scratch(spark, "crawl") as scratch:
+        earlier = spark.read.schema(listing.schema).parquet(seen)
+        unseen = scratch.keep(listing.join(earlier, _FILE_IDENTITY, "left_anti"))
+        fields = {}
+        for paths in batched((without_globs(row.path) for row in unseen.toLocalIterator()), _FILES_PER_READ):
+            for field in spark.read.options(**_PARQUET_FILES, recursiveFileLookup=True).parquet(*paths).schema:
+                if fields.setdefault(field.name, field).dataType != field.dataType:
+                    raise SchemaMismatchError(f"New files of {table} disagree on the type of {field.name}.")
+        if not fields:
+            return [], []
+        changes = _evolve(spark, table, StructType(list(fields.values())))
+        unseen.write.mode("append").parquet(seen)
+    return changes
+
+
 def _evolve(spark: SparkSession, table: str, recent: StructType) -> tuple[list[str], list[str]]:
     """Add the columns that are new in the ``recent`` files. Returns these, and the ones that those files lack."""
-    known = dict(spark.table(table).dtypes)
+    known = {column.name: column.dataType for column in spark.catalog.listColumns(table) if not column.isPartition}
     found = {field.name: field.dataType.simpleString() for field in recent}
     if retyped := [column for column in known if found.get(column, known[column]) != known[column]]:
         raise SchemaMismatchError(f"New files of {table} hold other types in the columns {retyped}.")
@@ -119,38 +148,42 @@ def column_report(spark: SparkSession, table: CrawledTable) -> DataFrame:
 
 
 def register_version(table: VersionedTable, database: str, name: str, hidden: Sequence[str] = ()) -> str:
-    """Point a view at this version of a table, switching its readers in one step. Returns the view's name."""
-    shown = [field for field in table.schema if field.name not in hidden]
-    columns = ", ".join(_name(field.name) for field in shown)
-    partitions_by_write = defaultdict(list)
-    for partition in table.partitions:
-        for folder in table.folders([partition]):
-            partitions_by_write[folder.removesuffix(partition)].append(partition)
-
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_name(field.name)}" for field in shown)
-    selects = [f"SELECT {nulls} WHERE false"]
-    levels = "".join(
-        f", {_text(column + '=')} || nvl(string({_name(column)}), '{NULL_FOLDER}')" for column in table.partition_by
+    """Point a view at this version of a table, switching its readers in one step. Returns the view's name.
+
+    The view is a single scan of an external table whose partitions are the folders, pruned to the live ones.
+    """
+    spark, data = table.spark, f"{FileStore(table.spark, table.root).qualified_folder()}/data"
+    levels = ["write_id", *table.partition_by]
+    live = [folder.removeprefix(f"{table.root}/data/") for folder in table.folders()]
+
+    layout = hashlib.blake2b(f"{data} {table.schema.json()}".encode(), digest_size=6).hexdigest()
+    folders = f"{_name(database)}.{_name(f'{name}_folders_{layout}')}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {folders} ({table.schema.toDDL()}, write_id STRING) USING parquet "
+        f"PARTITIONED BY ({', '.join(map(_name, levels))}) LOCATION {_text(data)}"
     )
-    for folder, partitions in partitions_by_write.items():
-        live = ", ".join(map(_text, partitions))
-        selects.append(f"SELECT {columns} FROM parquet.{_name(folder)} WHERE concat_ws('/'{levels}) IN ({live})")
+    if live:
+        spark.sql(f"ALTER TABLE {folders} ADD IF NOT EXISTS {' '.join(map(_partition_clause, live))}")
 
+    columns = ", ".join(_name(column) for column in table.schema.names if column not in hidden)
+    parts = ", ".join(f"{_text(level + '=')} || nvl(string({_name(level)}), '{NULL_FOLDER}')" for level in levels)
+    is_live = f"concat_ws('/', {parts}) IN ({', '.join(map(_text, live))})" if live else "false"
     view = f"{_name(database)}.{_name(name)}"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {folders} WHERE {is_live}")
     return view
 
 
-def _last_crawl(spark: SparkSession, table: str, path: str) -> dict:
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-    last_crawl = json.loads(properties.get(_CRAWL_PROPERTY, "{}"))
-    if last_crawl.get("path") != path:
-        raise ValueError(f"{table} exists, but was not registered from {path}.")
-    return last_crawl
+def _partition_clause(folder: str) -> str:
+    values = (level.split("=") for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{_name(column)} = {_text(value)}' for column, value in values)})"
 
 
-def _instant(micros: int) -> str:
-    return (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)).isoformat()
+def _seen_files_folder(spark: SparkSession, table: str, path: str) -> str:
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+    origin = json.loads(properties.get(_CRAWL_PROPERTY, "{}"))
+    if origin.get("path") != path:
+        raise ValueError(f"{table} exists, but was not registered from {path}.")
+    return origin["seen"]
 
 
 def _name(identifier: str) -> str:

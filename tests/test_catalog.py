@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,20 @@ def test_new_columns_are_added_and_vanished_ones_are_kept_and_logged(spark, tmp_
     assert as_tuples(changes) == [("category", "vanished", 2, 1), ("currency", "added", 2, 1)]
 
 
+def test_a_delivery_that_is_copied_in_with_old_file_times_is_seen_once(spark, tmp_path):
+    database = new_database(spark)
+    deliver(facts(spark, fact("old")), tmp_path / "events")
+    crawl(spark, str(tmp_path), database)
+    crawled = data_files(tmp_path)
+    deliver(facts(spark, fact("copied")).withColumn("currency", F.lit("EUR")), tmp_path / "events")
+    for path in data_files(tmp_path).keys() - crawled:
+        os.utime(path, (1000, 1000))
+
+    changes = [(table.added, table.vanished) for _ in range(2) for table in crawl(spark, str(tmp_path), database)]
+    assert changes == [(["currency"], []), ([], [])]
+    assert_same_rows(spark.table(f"{database}.events").select("currency"), [(None,), ("EUR",)])
+
+
 def test_a_column_that_changes_its_type_stops_the_crawl(spark, tmp_path):
     database = new_database(spark)
     deliver(facts(spark, fact("old")), tmp_path / "events")
