@@ -1,6 +1,8 @@
 """Faults of a feed that no single row shows: silences, files sent twice, and names spelled in several ways."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import fingerprint, total
@@ -8,22 +10,46 @@ from shoptrail.functions.times import SECONDS_PER_HOUR, period_number, seconds_b
 from shoptrail.operators.skew import first_per_key, lookup, shuffle_once
 
 
-def feed_outages(raw: DataFrame, baseline_days: int = 7, low_share: float = 0.25, min_usual: int = 10) -> DataFrame:
+def feed_outages(
+    raw: DataFrame, as_of: datetime | None = None, baseline_days: int = 7, low_share: float = 0.25, min_usual: int = 10
+) -> DataFrame:
     """The stretches of hours in which far fewer rows landed than usual. A quality gate passes these unseen.
 
-    An hour's usual number is the median of the same hour on the ``baseline_days`` before. The hour is low
-    if it got less than ``low_share`` of that, unless even the usual number is below ``min_usual``.
+    An hour's usual number is the median of the same hour on the last ``baseline_days`` on which it was not low,
+    so a long outage never becomes the norm. The hour is low if it got less than ``low_share`` of that, unless
+    even the usual number is below ``min_usual``.
+
+    Hours are judged up to the last one that is over at ``as_of``, so a feed that is silent now is reported.
+    Without ``as_of`` they are judged up to the last landing.
     """
     landed = shuffle_once(raw.groupBy(period_number("landed_at", SECONDS_PER_HOUR).alias("hour")).count())
-    calendar = landed.agg(F.explode(F.sequence(F.min("hour"), F.max("hour"))).alias("hour"))
-    # One row per calendar hour is left by now, so these windows are small.
-    days_before = Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(-baseline_days, -1)
+    last = F.max("hour")
+    if as_of is not None:
+        last = period_number(F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC)), SECONDS_PER_HOUR) - 1
+        landed = landed.where(F.col("hour") <= last)
+    calendar = landed.agg(F.explode(F.sequence(F.min("hour"), last)).alias("hour"))
+
+    def judge(state: Column, day: Column) -> Column:
+        """Move a day either to the ``low`` ones or into the ``baseline``, which is newest first."""
+        ordered, count = F.sort_array(state.baseline), F.size(state.baseline)
+        usual = (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+        as_low = state.withField("low", F.concat(state.low, F.array(day.withField("usual", usual))))
+        baseline = F.slice(F.concat(F.array(day.landed), state.baseline), 1, baseline_days)
+        is_low = (usual >= min_usual) & (day.landed < low_share * usual)
+        return F.when(is_low, as_low).otherwise(state.withField("baseline", baseline))
+
+    nothing_yet = F.struct(
+        F.array().cast("array<bigint>").alias("baseline"),
+        F.array().cast("array<struct<hour:bigint,landed:bigint,usual:double>>").alias("low"),
+    )
+    # One row per calendar hour is left by now, so these groups and this window are small.
     low_hours = (
         landed.unionByName(calendar, allowMissingColumns=True)
         .groupBy("hour")
         .agg(total("count").alias("landed"))
-        .withColumn("usual", F.percentile("landed", 0.5).over(days_before))
-        .where((F.col("usual") >= min_usual) & (F.col("landed") < low_share * F.col("usual")))
+        .groupBy(F.pmod("hour", F.lit(24)))
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "landed"))).alias("days"))
+        .select(F.inline(F.aggregate("days", nothing_yet, judge).low))
         .withColumn("stretch", F.col("hour") - F.row_number().over(Window.orderBy("hour")))
     )
     outages = low_hours.groupBy("stretch").agg(

@@ -12,6 +12,15 @@ def test_a_silence_is_one_outage_and_quiet_nights_are_none(spark):
     assert_same_rows(outages, [(at(hours=50), at(hours=53), 4, 60.0)])
 
 
+def test_a_week_of_silence_and_one_that_still_lasts_are_reported_in_full(spark):
+    hours = [hour for day in (0, 1, 2, 10) for hour in range(24 * day, 24 * day + 24)]
+    landings = frame(spark, "landed_at timestamp", [(at(hours=hour),) for hour in hours] * 10)
+    week = (at(days=3), at(days=10), 0, 1680.0)
+    assert_same_rows(feed_health.feed_outages(landings), [week])
+    ongoing = (at(days=11), at(days=11, hours=5), 0, 50.0)
+    assert_same_rows(feed_health.feed_outages(landings, as_of=at(days=11, hours=5, minutes=59)), [week, ongoing])
+
+
 def test_only_the_same_lines_in_the_same_order_are_a_reupload(spark):
     contents = {1: "aab", 2: "aab", 3: "aab", 4: "aba", 5: "b", 6: "", 7: ""}
     landing_minutes = {1: 5, 2: 0, 3: 0, 4: 9, 5: 9, 6: 9, 7: 9}
