@@ -4,17 +4,21 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cleaning import rejected_rows
 from shoptrail.operators.faults import inject_quality_issues
+from shoptrail.operators.feed_health import feed_outages
 from shoptrail.operators.loading import SchemaMismatchError
 from shoptrail.operators.metrics import top_categories
 from shoptrail.operators.quality import MAX_DROPPED_SHARE
 from shoptrail.plans import batch_etl, file_runs, maintenance, warehouse
+from shoptrail.plans.erasure import erase_users
+from shoptrail.plans.publishing import publish_warehouse
+from shoptrail.plans.star_schema import BrokenStarError, update_star
 from shoptrail.queries.registry import all_queries
 from shoptrail.session import get_spark
 from shoptrail.sources import catalog, json_lines
@@ -22,7 +26,7 @@ from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.tables import TABLE_SCHEMAS
 from shoptrail.sources.versioned import ConcurrentWriteError, VersionedTable
 from shoptrail.streaming import activity, feeds
-from shoptrail.streaming.ingest import start_ingest
+from shoptrail.streaming.ingest import follow_landing_folder
 
 PREVIEW_ROWS = 10
 
@@ -68,18 +72,35 @@ def _spoil(spark: SparkSession, args: argparse.Namespace) -> None:
     spoiled.drop("fault").write.json(args.output, ignoreNullFields=False)
 
 
+def _report_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a quality report with schema drift for every event file, without publishing any event."""
+    reports = file_runs.report_files(json_lines.read_landed_lines(spark, args.input), args.output)
+    reports.read().groupBy("passed", "drift_detected").agg(F.count("*").alias("files")).show()
+
+
+def _outages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the latest stretches of hours in which far fewer rows landed than usual, up to now."""
+    raw = spark.read.schema(TABLE_SCHEMAS["raw_events"]).parquet(args.source)
+    feed_outages(raw, args.as_of or datetime.now(UTC)).orderBy(F.desc("outage_start")).show(PREVIEW_ROWS)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert event files into the warehouse's fact table as they land, resuming where the last run stopped."""
-    start_ingest(json_lines.stream_landed_lines(spark, args.input), args.warehouse, args.every).awaitTermination()
+    follow_landing_folder(spark, args.input, args.warehouse, args.every).awaitTermination()
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reread the files that failed the gate with aliases for renamed fields, and load those that pass now."""
+    listing = json_lines.list_event_files(spark, args.input)
+    _describe(file_runs.replay_failed_files(listing, json_lines.read_listed_lines, args.warehouse, dict(args.alias)))
 
 
 def _trigger(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the files that object-created notifications announce, and refresh the warehouse's tables."""
-    url = args.bucket_url or f"s3://{args.bucket}"
+    """Load the files that object-created notifications announce, and refresh the warehouse's tables and reports."""
     tables = file_runs.landing_to_warehouse(
         json_lines.read_lines(spark, args.notices).toDF("body"),
-        json_lines.list_bucket(spark, args.bucket, url),
-        lambda files: json_lines.read_listed_lines(files, url),
+        json_lines.list_bucket(spark, args.bucket, args.bucket_url or f"s3://{args.bucket}"),
+        json_lines.read_listed_lines,
         args.warehouse,
         args.database,
     )
@@ -99,9 +120,22 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Refresh the warehouse's session and daily tables after loads, and make its tables readable by name."""
+    """Refresh the warehouse's summaries and funnel report after loads, and make its tables readable by name."""
     facts = VersionedTable.open(spark, f"{args.warehouse}/{batch_etl.FACT_EVENTS}")
-    print(*file_runs.publish_warehouse(facts, args.warehouse, args.database).values(), sep="\n")
+    print(*publish_warehouse(facts, args.warehouse, args.database).values(), sep="\n")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the listed accounts from the warehouse, and list the superseded folders that you must then delete."""
+    for folder in erase_users(spark.read.parquet(args.accounts), args.warehouse, args.database):
+        print(folder)
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a star schema with stable user and product keys up to date with a fact table."""
+    star = update_star(VersionedTable.open(spark, args.table), spark.read.parquet(args.catalog), args.output)
+    for table in star.values():
+        _describe(table)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,12 +203,17 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", _run, input=events, output=output)
     run.add_argument("--max-dropped-share", type=float, default=MAX_DROPPED_SHARE, help="the quality gate's limit")
     command("run-files", _run_files, input=landing, output=output)
+    command("report-files", _report_files, input=landing, output=output)
+    outages = command("outages", _outages, source="a folder of Parquet files with a landed_at column")
+    outages.add_argument("--as-of", type=datetime.fromisoformat, help="the time to judge up to, UTC unless it says")
     command("quarantine", _quarantine, input=events, output=new_output)
     spoil = command("spoil", _spoil, source=source, output=new_output)
     spoil.add_argument("--dirty-rate", type=float, default=0.05, help="the share of rows that get a fault")
     spoil.add_argument("--seed", type=int, default=42)
 
     ingest = command("ingest", _ingest, input=landing, warehouse=tables)
+    replay = command("replay", _replay, input=landing, warehouse=tables)
+    replay.add_argument("--alias", nargs=2, action="append", default=[], metavar=("KEY", "FIELD"), help="may repeat")
     notices = "files with one notification per line"
     trigger = command("trigger", _trigger, notices=notices, bucket="the landing bucket's name", warehouse=tables)
     trigger.add_argument("--bucket-url", help="where Spark reaches the bucket, if not at s3://BUCKET")
@@ -184,6 +223,8 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("load", _load, source=source, table=table)
     load.add_argument("--key", nargs="+", default=["event_id"], help="the key columns; event_id by default")
     publish = command("publish", _publish, warehouse=tables)
+    erase = command("erase", _erase, accounts="a folder of Parquet files with a user_id column", warehouse=tables)
+    command("star", _star, table=table, catalog="the product catalog, as Parquet", output=output)
     backfill = command("backfill", _backfill, input=events, table=table)
     for end in ("first", "last"):
         backfill.add_argument(f"--{end}", type=date.fromisoformat, required=True, help=f"the {end} date to replace")
@@ -199,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for own in (ingest, stream):
         own.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
-    for own in (trigger, publish, crawl):
+    for own in (trigger, publish, erase, crawl):
         own.add_argument("--database", default=catalog.DEFAULT_DATABASE, help="the catalog database to register in")
     return parser
 
@@ -208,10 +249,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if the job refused its input and so changed no table."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or get_spark(shuffle_partitions=args.shuffle_partitions)
+    if "database" in args and not catalog.outlives_process(spark):
+        print("Warning: without a metastore, the names registered here end with this process.", file=sys.stderr)
     try:
         args.job(spark, args)
     except (
         batch_etl.QualityGateError,
+        BrokenStarError,
         SchemaMismatchError,
         ConcurrentWriteError,
         FileExistsError,

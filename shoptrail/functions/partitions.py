@@ -30,6 +30,6 @@ def day_number(day: date | str) -> int:
 
 
 def partition_day(partition: str) -> int:
-    """The :func:`day_number` of a year, month and day partition."""
-    year, month, day = (int(level.partition("=")[2]) for level in partition.split("/"))
+    """The :func:`day_number` of a partition whose first levels are year, month and day."""
+    year, month, day = (int(level.partition("=")[2]) for level in partition.split("/")[:3])
     return day_number(f"{year:04}-{month:02}-{day:02}")

@@ -9,6 +9,7 @@ from shoptrail.operators.cleaning import fill_missing_price, kept_events, parse_
 from shoptrail.operators.skew import lookup, maybe_repeated
 from shoptrail.operators.timelines import accumulate
 from shoptrail.schema import EVENT_FIELDS, PURCHASE
+from shoptrail.workspace import materialize
 
 _CONTENT_FIELDS = sorted(name for name in EVENT_FIELDS if name != "event_id")
 
@@ -60,7 +61,7 @@ def imputed_revenue_share(raw: DataFrame) -> DataFrame:
     """How much of each day's revenue rests on the prices that cleaning ``raw`` fills in."""
     source = F.col("price_source")
     return (
-        fill_missing_price(kept_events(raw))
+        fill_missing_price(materialize(kept_events(raw).select("event_type", "product_id", "price", "event_timestamp")))
         .where(is_type(PURCHASE))
         .groupBy(utc_date("event_timestamp").alias("event_date"))
         .agg(

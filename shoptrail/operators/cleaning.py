@@ -24,7 +24,7 @@ from shoptrail.operators.skew import (
     shuffle_once,
 )
 from shoptrail.schema import EVENT_FIELDS
-from shoptrail.workspace import Keep
+from shoptrail.workspace import Keep, materialize
 
 
 def _has_parsed_times(events: DataFrame) -> bool:
@@ -121,14 +121,15 @@ def add_date_partitions(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("event_timestamp")).withColumns(date_parts("event_date"))
 
 
-def clean_events(raw: DataFrame, batch: Sequence[str] = (), keep: Keep = shuffle_once) -> DataFrame:
+def clean_events(raw: DataFrame, batch: Sequence[str] = (), keep: Keep | None = None) -> DataFrame:
     """Parse times, drop unusable rows, remove duplicates, fill prices and add dates, in that order.
 
-    The order matters: neither unusable rows nor duplicates may sway the medians. ``raw`` is read and
-    shuffled once. A caller that runs several actions on the result passes ``keep`` to store the costly steps.
+    The order matters: neither unusable rows nor duplicates may sway the medians. ``raw`` is read, shuffled
+    and sorted once, when this is called. The kept rows are stored, so the medians read just two columns.
+    A caller that runs several actions on the result passes ``keep``, which then stores the filled prices too.
     """
-    kept = keep(kept_events(raw, batch))
-    return add_date_partitions(fill_missing_price(kept, batch, keep).drop("price_source"))
+    kept = (keep or materialize)(kept_events(raw, batch))
+    return add_date_partitions(fill_missing_price(kept, batch, keep or shuffle_once).drop("price_source"))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

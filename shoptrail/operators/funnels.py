@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type
@@ -22,8 +22,22 @@ def funnel_dropoff(
     Stages are independent of each other and of time. Null session ids form one session. Without any
     events the totals are null.
     """
-    stage_bit = F.coalesce(*[F.when(is_type(kind), 1 << at) for at, kind in enumerate(stages.values())], F.lit(0))
-    sessions = events.groupBy(*per, session_column).agg(F.bit_or(stage_bit).alias("reached"))
+    return count_stages(events.withColumn("reached", stage_bit(stages)), session_column, per, stages)
+
+
+def stage_bit(stages: Mapping[str, str] = FUNNEL_STAGES) -> Column:
+    """The bit of the stage that an event reaches, or 0."""
+    return F.coalesce(*[F.when(is_type(kind), 1 << at) for at, kind in enumerate(stages.values())], F.lit(0))
+
+
+def count_stages(
+    parts: DataFrame,
+    session_column: str = "session_id",
+    per: Sequence[str] = (),
+    stages: Mapping[str, str] = FUNNEL_STAGES,
+) -> DataFrame:
+    """:func:`funnel_dropoff` from parts of sessions, each with the bits of its stages as ``reached``."""
+    sessions = parts.groupBy(*per, session_column).agg(F.bit_or("reached").alias("reached"))
     return sessions.groupBy(*per).agg(
         *[F.sum(F.getbit("reached", F.lit(at))).alias(stage) for at, stage in enumerate(stages)]
     )

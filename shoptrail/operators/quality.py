@@ -6,11 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_type, is_usable, rounded_share, total
+from shoptrail.functions.measures import is_type, rounded_share, total
 from shoptrail.functions.times import parse_instant, utc_date
-from shoptrail.operators.cleaning import kept_events, parse_timestamps
+from shoptrail.operators.cleaning import clean_events
 from shoptrail.schema import EVENT_TYPES
-from shoptrail.workspace import Keep, materialize
 
 # The gate: the largest share of a batch that cleaning may drop, and the columns it must leave filled.
 MAX_DROPPED_SHARE = 0.25
@@ -63,57 +62,29 @@ def unreadable_rates(raw: DataFrame) -> DataFrame:
 
 
 def quality_report(
-    raw: DataFrame, clean: DataFrame, batch: Sequence[str] = (), max_dropped_share: float = MAX_DROPPED_SHARE
-) -> DataFrame:
-    """Compare each raw batch with its clean rows, reading both once, and give the verdict as ``passed``.
-
-    A batch passes if its reported share of dropped rows is at most ``max_dropped_share`` and no clean row
-    lacks a required value. An empty batch passes.
-    """
-    nulls = [_null_count(name).alias(f"clean_{name}") for name in REQUIRED_CLEAN_COLUMNS]
-    clean_counts = clean.groupBy(*batch).agg(F.count("*").alias("clean_rows"), *nulls)
-    return _report(_add_up(batch, _counts_per_event_id(raw, batch), clean_counts), batch, max_dropped_share)
-
-
-def assess_batches(
     raw: DataFrame,
+    clean: DataFrame,
     batch: Sequence[str] = (),
     max_dropped_share: float = MAX_DROPPED_SHARE,
     expected: DataFrame | None = None,
-    keep: Keep = materialize,
 ) -> DataFrame:
-    """The :func:`quality_report` that cleaning will earn, from one pass over ``raw`` that shuffles only counts.
+    """Compare each raw batch with its clean rows, reading both once, and give the verdict as ``passed``.
 
-    Cleaning keeps one row per id with a usable row, and one known price among those fills all the others.
-    The pass runs when this is called. Batches without rows are reported if ``expected`` lists them.
+    A batch passes if its reported share of dropped rows is at most ``max_dropped_share`` and no clean row
+    lacks a required value. An empty batch passes; it is reported if ``expected`` lists it.
     """
-    usable = is_usable(F.col("_instant"))
-    priced = F.when(usable, F.isnotnull("price").cast("int"))
-    per_id = _counts_per_event_id(
-        parse_timestamps(raw, "_instant"),
-        batch,
-        F.max(usable.cast("int")).alias("clean_rows"),
-        F.min(priced).alias("priced"),
-        F.max(priced).alias("maybe_priced"),
-    )
+    nulls = [_null_count(name).alias(f"clean_{name}") for name in REQUIRED_CLEAN_COLUMNS]
+    clean_counts = clean.groupBy(*batch).agg(F.count("*").alias("clean_rows"), *nulls)
     listed = [] if expected is None else [expected.select(*batch)]
-    totals = keep(_add_up(batch, per_id, *listed))
-    if not totals.where("priced = 0 AND maybe_priced > 0").isEmpty():
-        # Every price in some batch has an unpriced copy beside it, so it matters which copies are kept.
-        totals = _add_up(batch, totals, kept_events(raw, batch).groupBy(*batch).agg(F.count("price").alias("priced")))
-
-    nulls = {f"clean_{name}": F.lit(0) for name in REQUIRED_CLEAN_COLUMNS}
-    nulls["clean_price"] = F.when(F.col("priced") == 0, F.col("clean_rows")).otherwise(0)
-    return _report(totals.withColumns(nulls), batch, max_dropped_share)
+    return _report(_add_up(batch, _counts_per_event_id(raw, batch), clean_counts, *listed), batch, max_dropped_share)
 
 
-def _counts_per_event_id(raw: DataFrame, batch: Sequence[str], *more: Column) -> DataFrame:
+def _counts_per_event_id(raw: DataFrame, batch: Sequence[str]) -> DataFrame:
     counts = raw.groupBy(*batch, "event_id").agg(
         F.count("*").alias("raw_rows"),
         F.lit(1).alias("event_ids"),
         _unknown_type_count().alias("unknown_types"),
         *[_null_count(name).alias(f"raw_{name}") for name in WATCHED_RAW_COLUMNS],
-        *more,
     )
     return counts.drop("event_id")
 
@@ -157,7 +128,7 @@ def quality_trend(raw: DataFrame, baseline_days: int = 7, alert_factor: float =
     baseline = F.round(F.try_divide(F.sum("rows_dropped").over(before), F.sum("raw_row_count").over(before)), 4)
     much_worse = F.col("rows_dropped_pct") > alert_factor * F.col("baseline_dropped_pct")
     return (
-        assess_batches(dated, batch)
+        quality_report(dated, clean_events(dated, batch), batch)
         .select(
             "landing_date",
             "raw_row_count",

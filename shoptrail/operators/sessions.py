@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, purchase_count, reported_revenue, revenue, total
 from shoptrail.functions.times import period_number, seconds_between, utc_date
+from shoptrail.operators.funnels import stage_bit
 from shoptrail.operators.skew import lookup, shuffle_once
 from shoptrail.operators.timelines import with_neighbours
 from shoptrail.schema import FUNNEL_STAGES, SESSION_GAP_MINUTES
@@ -87,12 +88,33 @@ def rebuilt_session_summary(events: DataFrame, gap_minutes: int = SESSION_GAP_MI
 
 
 def session_summary(events: DataFrame, session_column: str = "session_id") -> DataFrame:
-    """One summary per session and user. Start and end are those of the whole session, over all its users.
+    """One summary per session and user. Start and end are those of the whole session, over all its users."""
+    return _with_shared_bounds(events.groupBy(session_column, "user_id").agg(*_bounds(), *_totals()), session_column)
+
+
+def session_parts(events: DataFrame, per: Sequence[str]) -> DataFrame:
+    """What each user did in each session ``per`` group, such as a date, with the funnel stages ``reached``."""
+    reached = F.bit_or(stage_bit()).alias("reached")
+    return events.groupBy("session_id", "user_id", *per).agg(*_bounds(), *_totals(), reached)
+
+
+def merge_session_parts(parts: DataFrame) -> DataFrame:
+    """:func:`session_summary`, and ``reached``, from all :func:`session_parts` of some sessions."""
+    per_user = parts.groupBy("session_id", "user_id").agg(
+        *_bounds("session_start", "session_end"),
+        *[F.sum(name).alias(name) for name in _TOTALS],
+        F.bit_or("reached").alias("reached"),
+    )
+    return _with_shared_bounds(per_user, "session_id")
+
+
+def _with_shared_bounds(per_user: DataFrame, session_column: str) -> DataFrame:
+    """Give each user's row the bounds of the whole session.
 
     Only the few sessions with several users need bounds beyond the user's own. They are joined in, where a
     window would gather everyone who lacks a session id in one task.
     """
-    per_user = shuffle_once(events.groupBy(session_column, "user_id").agg(*_bounds(), *_totals()))
+    per_user = shuffle_once(per_user)
     shared = (
         per_user.groupBy(session_column)
         .agg(F.min("session_start").alias("_start"), F.max("session_end").alias("_end"), F.count("*").alias("_users"))

@@ -7,30 +7,41 @@ Verdicts are committed last, so a run that stops midway is simply repeated; ever
 so counts nothing twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.event_lines import is_blank
+from shoptrail.functions.event_lines import is_blank, line_layout
+from shoptrail.functions.times import utc_date_parts
 from shoptrail.operators.cleaning import clean_events
+from shoptrail.operators.drift import line_drift
 from shoptrail.operators.landing import announced_files, parse_event_lines
-from shoptrail.operators.metrics import daily_active_users
-from shoptrail.operators.quality import assess_batches
+from shoptrail.operators.quality import quality_report
 from shoptrail.operators.skew import first_per_key, lookup
-from shoptrail.plans.batch_etl import DAILY_ACTIVE_USERS, FACT_EVENTS, SESSION_SUMMARY
-from shoptrail.plans.refresh import refresh_by_date, refresh_session_summary
-from shoptrail.schema import DATE_PARTITIONS, EVENT_FIELDS, FACT_COLUMNS
-from shoptrail.sources.catalog import DEFAULT_DATABASE, create_database, register_version
+from shoptrail.plans.batch_etl import FACT_EVENTS
+from shoptrail.plans.publishing import publish_warehouse
+from shoptrail.schema import DATE_PARTITIONS, FACT_COLUMNS, ORIGIN_COLUMNS
+from shoptrail.sources.catalog import DEFAULT_DATABASE
+from shoptrail.sources.key_index import KeyIndex
 from shoptrail.sources.versioned import VersionedTable
 from shoptrail.workspace import Scratch, concurrently
 
 # The tables that file runs keep beside the warehouse's own.
 FILE_VERDICTS = "file_verdicts"
+FILE_REPORTS = "file_reports"
 FILE_EVENTS = "file_events"
 KEYLESS_EVENTS = "keyless_events"
 
+# A backlog is worked off in runs of about this many files, since a reader must be handed their paths.
+FILES_PER_RUN = 100_000
+
+# Given rows of a listing, returns the lines of those files.
+ReadLines = Callable[[DataFrame], DataFrame]
+Aliases = Mapping[str, str] | None
+
 _FILE = ["file_id"]
 _LANDING = ["file_id", "landed_at"]
 
@@ -42,104 +53,120 @@ class _JudgedFiles:
 
     def store(self, rows: DataFrame, root: str) -> VersionedTable:
         """Let ``rows`` replace all that the table at ``root`` holds for these files, passing or not."""
-        table = VersionedTable.open_or_create(rows.sparkSession, root, rows.schema)
+        table = VersionedTable.open_or_create(rows.sparkSession, root, rows.schema, DATE_PARTITIONS)
         return table.upsert(rows, _FILE, outgoing=self.verdicts)
 
+    def store_verdicts(self, root: str) -> VersionedTable:
+        return self.store(self.verdicts.withColumns(utc_date_parts("landed_at")), root)
+
 
-def _judge(lines: DataFrame, scratch: Scratch) -> _JudgedFiles:
-    """A quality report for every file, and the clean rows of those that pass. The lines are read once."""
+def _judge(lines: DataFrame, scratch: Scratch, aliases: Aliases = None) -> _JudgedFiles:
+    """A report for every file, measured on its clean rows, and the rows of those that pass. Lines are read once."""
     # A blank line is no event, but it is carried along to show that its file exists.
-    blank = is_blank(F.col("line"))
-    marked = lines.withColumns({"blank": blank, "line": F.when(blank, "{}").otherwise(F.col("line"))})
-    parsed = scratch.keep(parse_event_lines(marked).select(*_LANDING, *EVENT_FIELDS, "blank"))
+    line, blank = F.col("line"), is_blank(F.col("line"))
+    marks = {"blank": blank, "layout": line_layout(line), "line": F.when(blank, "{}").otherwise(line)}
+    parsed = scratch.keep(parse_event_lines(lines.withColumns(marks), aliases).drop("corrupt_line"))
     raw = parsed.where("NOT blank")
-    verdicts, clean = concurrently(
-        lines.sparkSession,
-        lambda: assess_batches(raw, _LANDING, expected=parsed.where("blank"), keep=scratch.keep),
-        lambda: clean_events(raw, _LANDING, scratch.keep),
+    clean = clean_events(raw, _LANDING, scratch.keep)
+
+    report = quality_report(raw, clean, _LANDING, expected=parsed.where("blank"))
+    repairs = raw.where("repaired" if aliases else "false").groupBy(*_LANDING).agg(F.count("*").alias("repaired_lines"))
+    verdicts = scratch.keep(
+        report.join(line_drift(raw.withColumnRenamed("layout", "line"), _LANDING), _LANDING, "left")
+        .join(repairs, _LANDING, "left")
+        .fillna({"drift_detected": False, "repaired_lines": 0})
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("missing_columns", "unexpected_columns")})
+        .withColumn("run_timestamp", F.current_timestamp())
     )
     return _JudgedFiles(verdicts, lookup(clean, verdicts.where("passed"), _FILE, "left_semi"))
 
 
+def report_files(lines: DataFrame, folder: str) -> VersionedTable:
+    """Add each file's report, with its drift and the run time, to a table of reports. Nothing is published."""
+    with Scratch(lines.sparkSession, "file-reports") as scratch:
+        return _judge(lines, scratch).store_verdicts(f"{folder}/{FILE_REPORTS}")
+
+
 def run_each_file(lines: DataFrame, folder: str) -> tuple[VersionedTable, VersionedTable]:
     """Publish the clean rows of each passing file side by side. Returns the verdict and event tables."""
     with Scratch(lines.sparkSession, "file-runs") as scratch:
         judged = _judge(lines, scratch)
         events = judged.store(judged.accepted.select(*FACT_COLUMNS, *_FILE), f"{folder}/{FILE_EVENTS}")
-        return judged.store(judged.verdicts, f"{folder}/{FILE_VERDICTS}"), events
+        return judged.store_verdicts(f"{folder}/{FILE_VERDICTS}"), events
 
 
-def ingest_files(lines: DataFrame, folder: str) -> VersionedTable:
+def ingest_files(lines: DataFrame, folder: str, aliases: Aliases = None) -> VersionedTable:
     """Upsert the passing files into the fact table, as if one by one in landing order, and return it.
 
-    Clean rows without an ``event_id`` go to a table of their own. A new fact table also records the file
-    that each row came from; a file that is run out of turn then cannot undo a later file's corrections.
+    Clean rows without an ``event_id`` go to a table of their own. The fact table is given the columns
+    ``ORIGIN_COLUMNS`` if it lacks them, so a file that is run out of turn never undoes a later correction.
     """
     spark = lines.sparkSession
     keyless = F.isnull("event_id")
     with Scratch(spark, "ingest") as scratch:
-        judged = _judge(lines, scratch)
-        schema = judged.accepted.select(*FACT_COLUMNS, *_FILE).schema
-        before = VersionedTable.open_or_create(spark, f"{folder}/{FACT_EVENTS}", schema, DATE_PARTITIONS)
-
-        # Rows without an id replace nothing, so each competes only within its own file.
-        rivals = _with_later_files(judged, before, folder).withColumn("_own_file", F.when(keyless, F.col("file_id")))
-        latest = first_per_key(rivals, ["event_id", "_own_file"], [F.desc("landed_at"), F.desc("file_id")])
-        latest = scratch.keep(latest.select(*schema.names))
-        facts, _ = concurrently(
+        judged = _judge(lines, scratch, aliases)
+        accepted = judged.accepted.select(*FACT_COLUMNS, *_LANDING)
+        before = VersionedTable.open_or_create(spark, f"{folder}/{FACT_EVENTS}", accepted.schema, DATE_PARTITIONS)
+        before = before.with_columns(accepted.select(*_LANDING).schema)
+        newest = first_per_key(accepted.where(~keyless), ["event_id"], [F.desc(name) for name in ORIGIN_COLUMNS])
+        newest, index, _ = concurrently(
             spark,
-            lambda: before.upsert(latest.where(~keyless).select(*before.schema.names), ["event_id"]),
-            lambda: judged.store(latest.where(keyless), f"{folder}/{KEYLESS_EVENTS}"),
+            partial(scratch.keep, newest),
+            partial(KeyIndex.of, before, "event_id"),
+            partial(judged.store, accepted.where(keyless), f"{folder}/{KEYLESS_EVENTS}"),
+        )
+        holding = index.partitions_holding(newest)
+        winners = scratch.keep(_not_superseded(newest, before.read(holding))) if holding else newest
+        facts = before.upsert(winners, ["event_id"], within=holding)
+        concurrently(
+            spark, partial(index.add, winners, facts), partial(judged.store_verdicts, f"{folder}/{FILE_VERDICTS}")
         )
-        judged.store(judged.verdicts, f"{folder}/{FILE_VERDICTS}")
     return facts
 
 
-def _with_later_files(judged: _JudgedFiles, facts: VersionedTable, folder: str) -> DataFrame:
-    """The accepted rows, and the stored rows with the same ids from files that did not land before them all."""
-    if "file_id" not in facts.schema.names or not VersionedTable.exists(facts.spark, f"{folder}/{FILE_VERDICTS}"):
-        return judged.accepted
-    earliest = judged.verdicts.agg(F.min("landed_at")).scalar()
-    later = VersionedTable.open(facts.spark, f"{folder}/{FILE_VERDICTS}").read().where(F.col("landed_at") >= earliest)
-    if later.isEmpty():
-        return judged.accepted
-    stored = lookup(facts.read(), later.select(*_LANDING), _FILE, "inner")
-    contested = lookup(stored, judged.accepted.select("event_id").distinct(), ["event_id"], "left_semi")
-    return judged.accepted.unionByName(contested)
+def _not_superseded(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose id is not stored from a later file. Rows that came by a load have no origin, and yield."""
+    origin = F.struct(*ORIGIN_COLUMNS)
+    rivals = stored.where(F.isnotnull("landed_at")).select(F.col("event_id").alias("_id"), origin.alias("_origin"))
+    return rows.join(rivals, (F.col("event_id") == F.col("_id")) & (F.col("_origin") > origin), "left_anti")
 
 
-def publish_warehouse(facts: VersionedTable, folder: str, database: str = DEFAULT_DATABASE) -> dict[str, str]:
-    """Bring the session and daily tables in ``folder`` up to date, and make all three readable by name.
+def stored_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest report of each file that was run into ``folder``."""
+    return VersionedTable.open(spark, f"{folder}/{FILE_VERDICTS}").read().drop(*DATE_PARTITIONS)
 
-    Returns the catalog name of each table.
-    """
-    sessions, days = concurrently(
-        facts.spark,
-        lambda: refresh_session_summary(facts, f"{folder}/{SESSION_SUMMARY}"),
-        lambda: refresh_by_date(facts, f"{folder}/{DAILY_ACTIVE_USERS}", daily_active_users),
-    )
-    create_database(facts.spark, database)
-    return {
-        FACT_EVENTS: register_version(facts, database, FACT_EVENTS),
-        SESSION_SUMMARY: register_version(sessions, database, SESSION_SUMMARY, hidden=DATE_PARTITIONS),
-        DAILY_ACTIVE_USERS: register_version(days, database, DAILY_ACTIVE_USERS),
-    }
+
+def without_verdict(files: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``files`` whose file has not been run into ``folder`` since it last landed."""
+    if not VersionedTable.exists(files.sparkSession, f"{folder}/{FILE_VERDICTS}"):
+        return files
+    return files.join(stored_verdicts(files.sparkSession, folder), _LANDING, "left_anti")
 
 
 def landing_to_warehouse(
-    notices: DataFrame,
-    listing: DataFrame,
-    read_lines: Callable[[DataFrame], DataFrame],
-    folder: str,
-    database: str = DEFAULT_DATABASE,
+    notices: DataFrame, listing: DataFrame, read_lines: ReadLines, folder: str, database: str = DEFAULT_DATABASE
 ) -> dict[str, str]:
-    """Ingest the announced files that have no verdict yet, and then :func:`publish_warehouse`.
+    """Ingest the announced files of the ``listing`` that have no verdict yet, and then publish the warehouse."""
+    pending = without_verdict(announced_files(listing, notices), folder)
+    return publish_warehouse(_ingest_listed(pending, read_lines, folder), folder, database)
+
 
-    ``read_lines`` is given those rows of the ``listing``, and returns their lines.
+def replay_failed_files(listing: DataFrame, read_lines: ReadLines, folder: str, aliases: Aliases) -> VersionedTable:
+    """Run the listed files that failed the gate again, reading ``aliases`` as the fields that they map to.
+
+    Each gets a new verdict. One that passes now takes its place in landing order: it replaces the events of
+    earlier files, but not those of later ones. Returns the fact table.
     """
-    spark = listing.sparkSession
-    pending = announced_files(listing, notices)
-    if VersionedTable.exists(spark, f"{folder}/{FILE_VERDICTS}"):
-        judged = VersionedTable.open(spark, f"{folder}/{FILE_VERDICTS}").read()
-        pending = pending.join(judged, _LANDING, "left_anti")
-    return publish_warehouse(ingest_files(read_lines(pending), folder), folder, database)
+    failed = stored_verdicts(listing.sparkSession, folder).where("NOT passed")
+    return _ingest_listed(listing.join(failed, _LANDING, "left_semi"), read_lines, folder, aliases)
+
+
+def _ingest_listed(files: DataFrame, read_lines: ReadLines, folder: str, aliases: Aliases = None) -> VersionedTable:
+    with Scratch(files.sparkSession, "backlog") as scratch:
+        *_, facts = (ingest_files(read_lines(run), folder, aliases) for run in _runs(scratch.keep(files)))
+    return facts
+
+
+def _runs(files: DataFrame) -> Iterator[DataFrame]:
+    count = files.count() // FILES_PER_RUN + 1
+    return (files.where(F.pmod(F.xxhash64("file_id"), F.lit(count)) == number) for number in range(count))

@@ -4,32 +4,51 @@ A summary's ``progress`` is the version of its source that it reflects. A refres
 with the current one, so it may follow any number of loads, and repeating it does nothing.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.functions.partitions import in_date_partitions, partition_day
-from shoptrail.functions.times import SECONDS_PER_DAY, utc_date_parts
-from shoptrail.operators.sessions import rebuilt_session_summary, session_summary
+from shoptrail.functions.times import SECONDS_PER_DAY, period_number, utc_date_parts
+from shoptrail.operators.sessions import merge_session_parts, rebuilt_session_summary, session_parts
 from shoptrail.operators.skew import lookup, row_balance
 from shoptrail.schema import DATE_PARTITIONS, SESSION_GAP_MINUTES
 from shoptrail.sources.versioned import VersionedTable
-from shoptrail.workspace import Scratch
+from shoptrail.workspace import Scratch, concurrently
 
 Summarize = Callable[[DataFrame], DataFrame]
 
+# The folder, inside that of a summary, for the figures per date from which it is put together.
+BY_DATE = "by_date"
+
 _SESSION_INPUTS = ["user_id", "event_timestamp", "event_type", "price"]
 
 
-def _open_summary(
+def open_summary(
     source: VersionedTable, root: str, summarize: Summarize, partition_by: Sequence[str] = ()
 ) -> tuple[VersionedTable, VersionedTable]:
     """The summary table, and the version of the source that it reflects."""
-    summary = VersionedTable.open_or_create(source.spark, root, summarize(source.read([])).schema, partition_by)
+    if VersionedTable.exists(source.spark, root):
+        summary = VersionedTable.open(source.spark, root)
+    else:
+        summary = VersionedTable.open_or_create(source.spark, root, summarize(source.read([])).schema, partition_by)
     return summary, VersionedTable.open(source.spark, source.root, summary.progress)
 
 
+def partitions_on(table: VersionedTable, days: Collection[int]) -> list[str]:
+    """The table's partitions for these day numbers."""
+    return [name for name in table.partitions if partition_day(name) in days]
+
+
+def days_spanned(sessions: DataFrame) -> set[int]:
+    """The numbers of the days on which any of the sessions was under way."""
+    start, end = (period_number(name, SECONDS_PER_DAY) for name in ("session_start", "session_end"))
+    longest_per_start = sessions.groupBy(start).agg(F.max(end)).collect()
+    return {day for first, last in longest_per_start for day in range(first, last + 1)}
+
+
 def _changed_keys(source: VersionedTable, reflected: VersionedTable, key: str) -> DataFrame:
     """The values of ``key`` whose events changed in a way that matters to their sessions."""
     columns = dict.fromkeys([key, *_SESSION_INPUTS])
@@ -38,8 +57,8 @@ def _changed_keys(source: VersionedTable, reflected: VersionedTable, key: str) -
 
 
 def refresh_by_date(source: VersionedTable, root: str, summarize: Summarize) -> VersionedTable:
-    """Refresh a summary that has separate rows per ``event_date``, reading only the dates that changed."""
-    summary, reflected = _open_summary(source, root, summarize)
+    """Refresh a small summary that has separate rows per ``event_date``, reading only the dates that changed."""
+    summary, reflected = open_summary(source, root, summarize)
     changed = source.changed_since(reflected)
     if not changed:
         return summary
@@ -47,40 +66,45 @@ def refresh_by_date(source: VersionedTable, root: str, summarize: Summarize) ->
     return summary.overwrite(unchanged.unionByName(summarize(source.read(changed))), source.version)
 
 
-def refresh_nearby_dates(source: VersionedTable, root: str, summarize: Summarize, days_ahead: int) -> VersionedTable:
-    """Refresh a date-partitioned summary whose rows depend on their own date and the next ``days_ahead``."""
-    summary, reflected = _open_summary(source, root, summarize, DATE_PARTITIONS)
-    changed_days = set(map(partition_day, source.changed_since(reflected)))
-    if not changed_days:
-        return summary
+def refresh_partitions(source: VersionedTable, root: str, summarize: Summarize) -> VersionedTable:
+    """Refresh a large summary that is partitioned like its source, reading and writing only what changed."""
+    summary, reflected = open_summary(source, root, summarize, source.partition_by)
+    changed = source.changed_since(reflected)
+    return summary.replace_partitions(changed, summarize(source.read(changed)), source.version) if changed else summary
 
-    def around_changes(before: int, after: int) -> list[str]:
-        days = {day + offset for day in changed_days for offset in range(-before, after + 1)}
-        return [name for name in {*summary.partitions, *source.partitions} if partition_day(name) in days]
 
-    stale = around_changes(days_ahead, 0)
-    rows = summarize(source.read(around_changes(days_ahead, days_ahead)))
-    return summary.replace_partitions(stale, rows.where(summary.partition_of_row().isin(stale)), source.version)
+def refresh_whole(source: VersionedTable, root: str, summarize: Summarize) -> VersionedTable:
+    """Recompute the summary of a small source if that has changed."""
+    summary, reflected = open_summary(source, root, summarize)
+    return summary.overwrite(summarize(source.read()), source.version) if source.changed_since(reflected) else summary
 
 
 def refresh_session_summary(facts: VersionedTable, root: str) -> VersionedTable:
     """Refresh the summaries of the supplied sessions that gained or lost events.
 
-    The table is partitioned by the date on which sessions start, so only those sessions' dates are rewritten.
+    Of the facts, only the changed dates are read. They update a table of each session's figures per date,
+    which is read on the dates that the affected sessions span. The summary is partitioned by the date on which
+    sessions start, and only the folders that hold affected sessions are rewritten.
     """
 
-    def summarize(events: DataFrame) -> DataFrame:
-        return session_summary(events).withColumns(utc_date_parts("session_start"))
+    def summarize(parts: DataFrame) -> DataFrame:
+        return merge_session_parts(parts).withColumns(utc_date_parts("session_start"))
 
-    summary, reflected = _open_summary(facts, root, summarize, DATE_PARTITIONS)
-    if not facts.changed_since(reflected):
+    per_date = partial(session_parts, per=DATE_PARTITIONS)
+    refresh_parts = partial(refresh_partitions, facts, f"{root}/{BY_DATE}", per_date)
+    summary, reflected = open_summary(facts, root, lambda events: summarize(per_date(events)), DATE_PARTITIONS)
+    changed = facts.changed_since(reflected)
+    if not changed:
         return summary
     if not reflected.partitions:
-        return summary.overwrite(summarize(facts.read()), facts.version)
+        return summary.overwrite(summarize(refresh_parts().read()), facts.version)
     with Scratch(facts.spark, "refresh") as scratch:
-        sessions = scratch.keep(_changed_keys(facts, reflected, "session_id"))
-        rebuilt = summarize(lookup(facts.read(), sessions, ["session_id"], "left_semi"))
-        return summary.upsert(rebuilt, ["session_id"], sessions, facts.version)
+        affected = _changed_keys(facts, reflected, "session_id")
+        parts, sessions = concurrently(facts.spark, refresh_parts, partial(scratch.keep, affected))
+        stored = lookup(summary.read(), sessions, ["session_id"], "left_semi")
+        days = days_spanned(stored).union(map(partition_day, changed))
+        rebuilt = summarize(lookup(parts.read(partitions_on(parts, days)), sessions, ["session_id"], "left_semi"))
+        return summary.upsert(rebuilt, ["session_id"], sessions, facts.version, partitions_on(summary, days))
 
 
 def refresh_rebuilt_sessions(
@@ -88,26 +112,29 @@ def refresh_rebuilt_sessions(
 ) -> VersionedTable:
     """Refresh the table of rebuilt sessions for the users who gained or lost events.
 
-    Such a user's whole history is read, as one late event can join two sessions and renumber the rest.
-    The table is partitioned by the date on which sessions end, and dates before the changes are not rewritten.
+    One late event can join two sessions and renumber the rest, so the facts are read on all dates on which such
+    a user has been active. The table is partitioned by the date on which sessions end, and only the dates on
+    which a session came out differently are rewritten.
     """
 
     def summarize(events: DataFrame) -> DataFrame:
         sessions = rebuilt_session_summary(events, gap_minutes).drop("session_duration_sec", "converted")
         return sessions.fillna({"session_revenue": 0.0}).withColumns(utc_date_parts("session_end"))
 
-    sessions, reflected = _open_summary(facts, root, summarize, DATE_PARTITIONS)
+    sessions, reflected = open_summary(facts, root, summarize, DATE_PARTITIONS)
     changed = facts.changed_since(reflected)
     if not changed:
         return sessions
     if not reflected.partitions:
         return sessions.overwrite(summarize(facts.read()), facts.version)
 
-    first_day = min(map(partition_day, changed)) - math.ceil(gap_minutes * 60 / SECONDS_PER_DAY)
-    reached = [name for name in {*sessions.partitions, *facts.partitions} if partition_day(name) >= first_day]
     with Scratch(facts.spark, "refresh") as scratch:
         users = scratch.keep(_changed_keys(facts, reflected, "user_id"))
-        others = lookup(sessions.read(reached), users, ["user_id"], "left_anti")
-        rebuilt = summarize(lookup(facts.read(), users, ["user_id"], "left_semi"))
-        rows = others.unionByName(rebuilt.where(sessions.partition_of_row().isin(reached)))
-        return sessions.replace_partitions(reached, rows, facts.version)
+        stored = scratch.keep(lookup(sessions.read(), users, ["user_id"], "left_semi"))
+        active = partitions_on(facts, days_spanned(stored).union(map(partition_day, changed)))
+        rebuilt = scratch.keep(summarize(lookup(facts.read(active), users, ["user_id"], "left_semi")))
+        differing = row_balance(rebuilt, minus=stored).select(sessions.partition_of_row()).distinct()
+        stale = [name for (name,) in differing.collect()]
+        others = lookup(sessions.read(stale), users, ["user_id"], "left_anti")
+        rows = others.unionByName(rebuilt.where(sessions.partition_of_row().isin(stale)))
+        return sessions.replace_partitions(stale, rows, facts.version)

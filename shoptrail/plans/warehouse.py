@@ -1,6 +1,5 @@
 """Loading Parquet batches into warehouse tables through staging, replacing rows by key."""
 
-import hashlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shoptrail.functions.measures import fingerprint
 from shoptrail.operators.loading import SchemaMismatchError, conform
+from shoptrail.schema import ORIGIN_COLUMNS
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.versioned import VersionedTable
@@ -30,13 +31,17 @@ class StagedLoad:
     target: VersionedTable
     rows: DataFrame
     keys: Sequence[str]
-    load_no: int
 
     def commit(self) -> VersionedTable:
         """Set aside the rows without a key, and let the others replace the target's rows with their keys."""
         keyless = F.array_contains(F.array(*[F.col(key).isNull() for key in self.keys]), True)
-        set_aside = self.rows.where(keyless).withColumn("load_no", F.lit(self.load_no))
-        _set_aside_table(self.target).replace_partitions([f"load_no={self.load_no}"], set_aside)
+        # Numbered after its content, a load that runs again replaces what it set aside before, and no other does.
+        content = [F.sum(F.shiftrightunsigned(half, 40)) for half in fingerprint(*self.rows.columns)]
+        number = F.shiftrightunsigned(F.xxhash64(F.count("*"), *content), 1)
+        load_no, keyless_rows = self.rows.agg(number, F.count_if(keyless)).first()
+        if keyless_rows:
+            set_aside = self.rows.where(keyless).withColumn("load_no", F.lit(load_no))
+            _set_aside_table(self.target).replace_partitions([f"load_no={load_no}"], set_aside, regroup=False)
         return self.target.upsert(self.rows.where(~keyless), self.keys)
 
 
@@ -53,11 +58,11 @@ def stage_load(
     if not keys or not set(keys) <= set(target.schema.names):
         raise SchemaMismatchError(f"The key {keys} must be made of the table's columns {target.schema.names}.")
     batch = spark.read.option("mergeSchema", True).parquet(source_path)
-    # Numbered after its files, a load that runs again replaces what it set aside before.
-    load_no = int.from_bytes(hashlib.blake2b("\n".join(sorted(batch.inputFiles())).encode(), digest_size=7).digest())
+    # The rows of a load come from no landed file.
+    unknown = set(ORIGIN_COLUMNS).intersection(target.schema.names).difference(batch.columns)
+    batch = batch.withColumns({name: F.lit(None).cast(target.schema[name].dataType) for name in unknown})
     with Scratch(spark, "staging") as staging:
-        rows = staging.keep(conform(batch, target.schema))
-        yield StagedLoad(target, rows, keys, load_no)
+        yield StagedLoad(target, staging.keep(conform(batch, target.schema)), keys)
 
 
 def load_table(

@@ -13,7 +13,7 @@ from shoptrail.operators import landing
 from shoptrail.plans import batch_etl, file_runs
 from shoptrail.plans.warehouse import create_table
 from shoptrail.queries import sql_parts as sql
-from shoptrail.schema import DATE_PARTITIONS
+from shoptrail.schema import DATE_PARTITIONS, FUNNEL_STAGES
 from shoptrail.sources.catalog import new_database
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.json_lines import read_events, write_lines
@@ -22,7 +22,10 @@ from shoptrail.sources.tables import TABLE_SCHEMAS, read_table
 from shoptrail.sources.versioned import VersionedTable
 from shoptrail.streaming.ingest import start_ingest
 from shoptrail.streaming.replay import replay
-from shoptrail.workspace import concurrently, new_folder, output_folder
+from shoptrail.workspace import concurrently, new_folder, output_folder, passing_folder
+
+# The other names under which some senders write a field.
+SENDER_ALIASES = {"userId": "user_id", "unit_price": "price"}
 
 _RUN_SUMMARY = (
     "passed boolean, raw_row_count bigint, clean_row_count bigint, fact_rows bigint, fact_days bigint, "
@@ -32,7 +35,7 @@ _RUN_SUMMARY = (
 
 
 def _as_text_files(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "raw")
+    folder = passing_folder(spark, "raw")
     write_lines(read_table(spark, data_dir, "landing_lines"), folder)
     return folder
 
@@ -111,13 +114,19 @@ FROM (FROM landing_files WHERE {sql.IS_EVENT_FILE}) FULL JOIN {sql.ANNOUNCEMENTS
 GROUP BY 1, 2, 3"""
 
 
+_EVENT_FILES_SQL = f"FROM landing_files WHERE {sql.IS_EVENT_FILE}"
+
+
+def _line_reader(spark: SparkSession, data_dir: str) -> file_runs.ReadLines:
+    return lambda files: landing.landed_lines(files, read_table(spark, data_dir, "landing_lines"))
+
+
 def _event_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = landing.event_files(read_table(spark, data_dir, "landing_files"))
-    return landing.landed_lines(files, read_table(spark, data_dir, "landing_lines"))
+    return _line_reader(spark, data_dir)(landing.event_files(read_table(spark, data_dir, "landing_files")))
 
 
-def _file_runs_sql(files: str) -> str:
-    return f"""WITH files AS ({files}), raw AS (FROM {sql.PARSED_LINES} SEMI JOIN files USING (file_id)),
+def _file_runs_sql(files: str, lines: str = sql.PARSED_LINES) -> str:
+    return f"""WITH files AS ({files}), raw AS (FROM {lines} SEMI JOIN files USING (file_id)),
 clean AS {sql.clean("raw", "file_id")}, verdicts AS {sql.verdicts("raw", "clean", "files", "file_id")},
 accepted AS (FROM clean SEMI JOIN (FROM verdicts WHERE passed) USING (file_id)),
 latest AS (FROM accepted JOIN files USING (file_id) WHERE event_id IS NOT NULL
@@ -138,12 +147,40 @@ def per_file_runs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-PER_FILE_RUNS_SQL = f"""{_file_runs_sql(f"FROM landing_files WHERE {sql.IS_EVENT_FILE}")}
+PER_FILE_RUNS_SQL = f"""{_file_runs_sql(_EVENT_FILES_SQL)}
 SELECT file_id, raw_row_count, clean_row_count, rows_dropped_pct, duplicate_rate_raw, passed,
     count(user_id) AS published_rows, coalesce(sum(price), 0) AS published_price_sum
 FROM verdicts LEFT JOIN accepted USING (file_id) GROUP BY ALL"""
 
 
+def file_quality_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the full quality report of every event file, even an empty one, and return the reports."""
+    table = file_runs.report_files(_event_file_lines(spark, data_dir), output_folder(spark, output_dir))
+    reports = table.read().drop("landed_at", "repaired_lines", "run_timestamp", *DATE_PARTITIONS)
+    on_clean_rows = [name for name in reports.columns if name.startswith("null_rate_clean_")]
+    last = ["missing_columns", "unexpected_columns", "drift_detected", *on_clean_rows, "passed"]
+    return reports.select(*reports.drop(*last).columns, *last)
+
+
+def _null_rates_sql(side: str, columns: str) -> str:
+    rate = sql.share(f"count({side}.file_id) - count({{name}})", f"count({side}.file_id)")
+    return ", ".join(f"{rate.format(name=name)} AS null_rate_{side}_{name}" for name in columns.split())
+
+
+FILE_QUALITY_REPORTS_SQL = f"""{_file_runs_sql(_EVENT_FILES_SQL)}
+SELECT file_id, raw_row_count, clean_row_count, raw_row_count - clean_row_count AS rows_dropped, rows_dropped_pct,
+    of_raw.* EXCLUDE (file_id, unknown_types), duplicate_rate_raw,
+    {sql.share("unknown_types", "raw_row_count")} AS invalid_event_type_rate_raw,
+    coalesce(missing_columns, []) AS missing_columns, coalesce(unexpected_columns, []) AS unexpected_columns,
+    coalesce(drift_detected, false) AS drift_detected, of_clean.* EXCLUDE (file_id), passed
+FROM verdicts LEFT JOIN {sql.FILE_DRIFT} USING (file_id)
+JOIN (SELECT file_id, {_null_rates_sql("raw", "user_id event_timestamp price product_id")},
+        count(*) FILTER (NOT {sql.KNOWN_TYPE}) AS unknown_types
+    FROM files LEFT JOIN raw USING (file_id) GROUP BY 1) of_raw USING (file_id)
+JOIN (SELECT file_id, {_null_rates_sql("clean", "user_id event_timestamp price")}
+    FROM files LEFT JOIN clean USING (file_id) GROUP BY 1) of_clean USING (file_id)"""
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event files into a new fact table in landing order, with a restart on the way."""
     folder = new_folder(spark, "warehouse")
@@ -152,35 +189,85 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda stream: start_ingest(stream, folder).awaitTermination(),
         arrival=F.col("landed_at"),
     )
-    return VersionedTable.open(spark, f"{folder}/{batch_etl.FACT_EVENTS}").read()
+    return VersionedTable.open(spark, f"{folder}/{batch_etl.FACT_EVENTS}").read().drop("landed_at")
 
 
-INCREMENTAL_INGEST_SQL = f"""{_file_runs_sql(f"FROM landing_files WHERE {sql.IS_EVENT_FILE}")}
+INCREMENTAL_INGEST_SQL = f"""{_file_runs_sql(_EVENT_FILES_SQL)}
 SELECT {sql.FACT}, file_id FROM latest"""
 
 
-def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the announced files into a copy of the warehouse, and read its refreshed tables by name."""
+def replay_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all event files, reread those that failed with the senders' aliases, and show what became of each."""
     folder = new_folder(spark, "warehouse")
-    create_table(f"{folder}/{batch_etl.FACT_EVENTS}", read_table(spark, data_dir, "warehouse_events"), DATE_PARTITIONS)
-    tables = file_runs.landing_to_warehouse(
-        read_table(spark, data_dir, "landing_notices"),
-        read_table(spark, data_dir, "landing_files"),
-        lambda files: landing.landed_lines(files, read_table(spark, data_dir, "landing_lines")),
-        folder,
-        new_database(spark),
+    file_runs.ingest_files(_event_file_lines(spark, data_dir), folder)
+    failed = file_runs.stored_verdicts(spark, folder).where("NOT passed")
+    listing = read_table(spark, data_dir, "landing_files")
+    facts = file_runs.replay_failed_files(listing, _line_reader(spark, data_dir), folder, SENDER_ALIASES).read()
+
+    live = facts.groupBy("file_id").agg(F.count("*").alias("live_rows"), total("price").alias("live_price_sum"))
+    return (
+        file_runs.stored_verdicts(spark, folder)
+        .select("file_id", "repaired_lines", "raw_row_count", "clean_row_count", "rows_dropped_pct", "passed")
+        .join(failed, "file_id", "left_semi")
+        .join(live, "file_id", "left")
+        .fillna(0)
+        .withColumn("table_rows", facts.agg(F.count("*")).scalar())
     )
 
+
+def _aliased_sql(alias: str, field: str) -> tuple[str, str]:
+    """Whether a line of a failed file needs the alias, and the patch that gives its value to the field."""
+    applies = f"file_id IN (FROM failed) AND json_exists(document, '{alias}') AND NOT json_exists(document, '{field}')"
+    return applies, f"CASE WHEN {applies} THEN json_object('{field}', document -> '{alias}') ELSE '{{}}' END"
+
+
+_NEEDS_ALIAS, _PATCHES = zip(*[_aliased_sql(alias, field) for alias, field in SENDER_ALIASES.items()])
+_REPAIRED_DOCUMENTS = f"""(SELECT * REPLACE (CASE WHEN {" OR ".join(_NEEDS_ALIAS)}
+    THEN json_merge_patch(document, {", ".join(_PATCHES)})::VARCHAR ELSE document END AS document)
+    FROM {sql.DOCUMENTS})"""
+REPLAY_FAILED_FILES_SQL = f"""
+WITH failed AS MATERIALIZED ({_file_runs_sql(_EVENT_FILES_SQL)} SELECT file_id FROM verdicts WHERE NOT passed),
+repairs AS (SELECT file_id, count(*) FILTER ({" OR ".join(_NEEDS_ALIAS)}) AS repaired_lines
+    FROM {sql.DOCUMENTS} SEMI JOIN failed USING (file_id) GROUP BY 1)
+FROM ({_file_runs_sql(_EVENT_FILES_SQL, sql.parsed_lines(_REPAIRED_DOCUMENTS))}
+    SELECT file_id, repaired_lines, raw_row_count, clean_row_count, rows_dropped_pct, passed,
+        count(event_id) AS live_rows, coalesce(sum(price), 0) AS live_price_sum,
+        (SELECT count(*) FROM latest) AS table_rows
+    FROM verdicts JOIN repairs USING (file_id) LEFT JOIN latest USING (file_id) GROUP BY 1, 2, 3, 4, 5, 6)"""
+
+
+def _load_announced_files(spark: SparkSession, data_dir: str, folder: str) -> dict[str, str]:
+    create_table(f"{folder}/{batch_etl.FACT_EVENTS}", read_table(spark, data_dir, "warehouse_events"), DATE_PARTITIONS)
+    notices, listing = read_table(spark, data_dir, "landing_notices"), read_table(spark, data_dir, "landing_files")
+    return file_runs.landing_to_warehouse(notices, listing, _line_reader(spark, data_dir), folder, new_database(spark))
+
+
+def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the announced files into a copy of the warehouse, and read its refreshed tables by name."""
+    tables = _load_announced_files(spark, data_dir, new_folder(spark, "warehouse"))
     sessions = spark.table(tables[batch_etl.SESSION_SUMMARY]).withColumn("event_date", utc_date("session_start"))
     started = sessions.groupBy("event_date").agg(F.count("*").alias("sessions_started"))
     days = spark.table(tables[batch_etl.DAILY_ACTIVE_USERS])
     return days.join(started, "event_date", "left").fillna({"sessions_started": 0})
 
 
-LANDING_TO_WAREHOUSE_SQL = f"""
+_LOADED_FACTS_SQL = f"""
 {_file_runs_sql(f"FROM landing_files SEMI JOIN {sql.ANNOUNCEMENTS} USING (bucket, object_key)")},
 facts AS (SELECT {sql.FACT} FROM warehouse_events ANTI JOIN latest USING (event_id)
-    UNION ALL SELECT {sql.FACT} FROM latest)
+    UNION ALL SELECT {sql.FACT} FROM latest)"""
+LANDING_TO_WAREHOUSE_SQL = f"""{_LOADED_FACTS_SQL}
 SELECT event_date, dau, days.event_count, revenue, count(session_start) AS sessions_started
 FROM {sql.daily_users("facts")} days
 LEFT JOIN {sql.session_summary("facts")} ON event_date = {sql.utc_date("session_start")} GROUP BY ALL"""
+
+
+def landing_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the announced files into a copy of the warehouse, and read its category table and funnel report."""
+    folder = new_folder(spark, "warehouse")
+    categories = spark.table(_load_announced_files(spark, data_dir, folder)[batch_etl.CATEGORY_PERFORMANCE])
+    funnel = json.loads(FileStore(spark, folder).read_text(batch_etl.FUNNEL_REPORT))
+    return categories.withColumns({stage: F.lit(funnel[stage]).cast("long") for stage in FUNNEL_STAGES})
+
+
+LANDING_TO_REPORTS_SQL = f"""{_LOADED_FACTS_SQL}
+SELECT *, unnest((SELECT funnel FROM {sql.funnel("facts")} funnel)) FROM {sql.categories("facts")}"""

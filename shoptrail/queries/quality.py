@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import audits, drift, feed_health, quality, rules
-from shoptrail.operators.cleaning import valid_events
+from shoptrail.operators.cleaning import clean_events, valid_events
 from shoptrail.operators.landing import event_files
 from shoptrail.plans.batch_etl import QUALITY_REPORT
 from shoptrail.queries import sql_parts as sql
@@ -19,7 +19,7 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Compare the raw feed with its clean rows, write the report as JSON and return its figures."""
     raw = read_table(spark, data_dir, "raw_events")
     found = drift.column_drift(spark.read.parquet(table_path(data_dir, "raw_events")).drop("landed_at").columns)
-    report = quality.assess_batches(raw)
+    report = quality.quality_report(raw, clean_events(raw))
     figures = report.first().asDict()
     write_report(quality_document(figures, found), FileStore(spark, output_folder(spark, output_dir)), QUALITY_REPORT)
 
@@ -91,13 +91,7 @@ def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.line_drift(read_table(spark, data_dir, "landing_lines"), ["file_id"])
 
 
-SCHEMA_DRIFT_CHECK_SQL = f"""
-SELECT file_id,
-    list_sort([name FOR name IN {sql.FIELD_NAMES} IF NOT list_contains(keys, name)]) AS missing_columns,
-    list_sort([name FOR name IN keys IF NOT list_contains({sql.FIELD_NAMES}, name)]) AS unexpected_columns,
-    list_sort(keys) <> list_sort({sql.FIELD_NAMES}) AS drift_detected
-FROM (SELECT file_id, list_distinct(flatten(list(json_keys(document)))) AS keys
-    FROM {sql.DOCUMENTS} WHERE document IS NOT NULL GROUP BY 1)"""
+SCHEMA_DRIFT_CHECK_SQL = f"SELECT * FROM {sql.FILE_DRIFT}"
 
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,13 +222,17 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_OUTAGES_SQL = f"""
-WITH landings AS (SELECT floor({sql.seconds("landed_at")} / 3600)::BIGINT AS hour, 1 AS one FROM raw_events),
-hours AS (SELECT hour, count(one) AS landed
+WITH RECURSIVE landings AS (SELECT floor({sql.seconds("landed_at")} / 3600)::BIGINT AS hour, 1 AS one FROM raw_events),
+hours AS MATERIALIZED (SELECT hour, count(one) AS landed
     FROM (SELECT unnest(generate_series(min(hour), max(hour))) AS hour FROM landings)
     LEFT JOIN landings USING (hour) GROUP BY 1),
-low AS (SELECT h.hour, h.landed, median(b.landed) AS usual
-    FROM hours h JOIN hours b ON h.hour - b.hour IN (24, 48, 72, 96, 120, 144, 168)
-    GROUP BY 1, 2 HAVING usual >= 10 AND 4 * h.landed < usual)
+judged(hour, landed, usual, is_low, baseline) AS (
+    SELECT hour, landed, NULL::DOUBLE, false, [landed] FROM hours WHERE hour < (SELECT min(hour) + 24 FROM hours)
+    UNION ALL
+    SELECT h.hour, h.landed, list_median(baseline) AS median, median >= 10 AND 4 * h.landed < median AS lacking,
+        CASE WHEN lacking THEN baseline ELSE list_prepend(h.landed, baseline)[:7] END
+    FROM judged JOIN hours h ON h.hour = judged.hour + 24),
+low AS (FROM judged WHERE is_low)
 SELECT to_timestamp(min(hour) * 3600) AS outage_start, to_timestamp((max(hour) + 1) * 3600) AS outage_end,
     sum(landed)::BIGINT AS landed_rows, sum(usual) AS usual_rows
 FROM (SELECT *, hour - row_number() OVER (ORDER BY hour) AS stretch FROM low) GROUP BY stretch"""

@@ -127,15 +127,27 @@ def loaded(staged: str = "staged_events") -> str:
 DOCUMENTS = """(SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END
     AS document FROM landing_lines WHERE trim(line, ' ' || chr(9)) <> '')"""
 
-_PRICE_TYPE = "json_type(document, '$.price')"
-PARSED_LINES = f"""(SELECT file_id, document ->> 'event_id' AS event_id, document ->> 'user_id' AS user_id,
+
+def parsed_lines(documents: str) -> str:
+    price_type = "json_type(document, '$.price')"
+    return f"""(SELECT file_id, document ->> 'event_id' AS event_id, document ->> 'user_id' AS user_id,
         document ->> 'session_id' AS session_id, document ->> 'event_type' AS event_type,
         document ->> 'product_id' AS product_id, document ->> 'category' AS category,
-        CASE WHEN {_PRICE_TYPE} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (document ->> 'price')::DOUBLE END AS price,
+        CASE WHEN {price_type} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (document ->> 'price')::DOUBLE END AS price,
         document ->> 'event_timestamp' AS event_timestamp,
-        CASE WHEN document IS NULL OR {_PRICE_TYPE} IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') THEN line END
+        CASE WHEN document IS NULL OR {price_type} IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') THEN line END
             AS corrupt_line
-    FROM {DOCUMENTS})"""
+    FROM {documents})"""
+
+
+PARSED_LINES = parsed_lines(DOCUMENTS)
+
+FILE_DRIFT = f"""(SELECT file_id,
+        list_sort([name FOR name IN {FIELD_NAMES} IF NOT list_contains(keys, name)]) AS missing_columns,
+        list_sort([name FOR name IN keys IF NOT list_contains({FIELD_NAMES}, name)]) AS unexpected_columns,
+        list_sort(keys) <> list_sort({FIELD_NAMES}) AS drift_detected
+    FROM (SELECT file_id, list_distinct(flatten(list(json_keys(document)))) AS keys
+        FROM {DOCUMENTS} WHERE document IS NOT NULL GROUP BY 1))"""
 
 IS_EVENT_FILE = "starts_with(object_key, 'raw/') AND ends_with(object_key, '.json')"
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.queries import sql_parts as sql
-from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming import activity, feeds
 from shoptrail.streaming.replay import replay
@@ -17,7 +16,7 @@ from shoptrail.workspace import new_folder
 def _replayed(rows: DataFrame, job: Callable[[DataFrame, str], StreamJob], arrival: str | None = None) -> DataFrame:
     root = new_folder(rows.sparkSession, job.__name__)
     table = replay(rows, lambda stream: job(stream, root).catch_up(), F.col(arrival) if arrival else None)
-    return table.read().drop(*DATE_PARTITIONS)
+    return table.read().drop(*table.partition_by)
 
 
 def _clean_feed(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:

@@ -1,25 +1,37 @@
 """Loading, refreshing and checking the warehouse. Queries that change it work on a copy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import control_totals
+from shoptrail.functions.measures import control_totals, revenue, total
 from shoptrail.functions.partitions import partition_name
+from shoptrail.functions.times import utc_date, utc_date_parts
 from shoptrail.operators import audits, loading
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.metrics import daily_active_users, daily_category_figures
 from shoptrail.operators.sessions import session_summary
-from shoptrail.plans.batch_etl import FACT_EVENTS, publish_datasets
+from shoptrail.plans import erasure
+from shoptrail.plans.batch_etl import (
+    CATEGORY_PERFORMANCE,
+    DAILY_ACTIVE_USERS,
+    FACT_EVENTS,
+    SESSION_SUMMARY,
+    publish_datasets,
+)
 from shoptrail.plans.maintenance import backfill
+from shoptrail.plans.publishing import publish_warehouse
 from shoptrail.plans.refresh import Summarize, refresh_by_date, refresh_rebuilt_sessions
+from shoptrail.plans.star_schema import joined_star, update_star
 from shoptrail.plans.warehouse import create_table, export_loads, load_table, stage_load
 from shoptrail.queries import sql_parts as sql
 from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.catalog import CrawledTable, crawl, new_database
+from shoptrail.sources.files import FileStore
+from shoptrail.sources.releases import open_release
 from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.versioned import VersionedTable
@@ -92,20 +104,29 @@ FROM (SELECT unnest(['before', 'failed']) AS phase, * FROM {sql.loaded(_EARLIER_
 GROUP BY 1, 2"""
 
 
-def _load_summary(spark: SparkSession, data_dir: str, summarize: Summarize, key: str) -> DataFrame:
+def _load_summary(
+    spark: SparkSession, data_dir: str, summarize: Summarize, key: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Load the raw feed's summary into a table that holds the warehouse's."""
     target, source = new_folder(spark, "summary"), new_folder(spark, "load")
     concurrently(
         spark,
-        lambda: create_table(target, summarize(read_table(spark, data_dir, "warehouse_events"))),
+        lambda: create_table(target, summarize(read_table(spark, data_dir, "warehouse_events")), partition_by),
         lambda: write_dataset(summarize(clean_events(read_table(spark, data_dir, "raw_events"))), source),
     )
-    return load_table(spark, source, target, key).read()
+    return load_table(spark, source, target, key).read().drop(*partition_by)
 
 
 def warehouse_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a run's session summaries into the session table, replacing whole sessions."""
-    return _load_summary(spark, data_dir, session_summary, key="session_id")
+    """Load a run's session summaries into the session table, replacing whole sessions.
+
+    The table is partitioned by the date on which sessions start, so dates that lose no session keep their files.
+    """
+
+    def dated_sessions(events: DataFrame) -> DataFrame:
+        return session_summary(events).withColumns(utc_date_parts("session_start"))
+
+    return _load_summary(spark, data_dir, dated_sessions, key="session_id", partition_by=DATE_PARTITIONS)
 
 
 WAREHOUSE_LOAD_SESSIONS_SQL = f"""
@@ -123,20 +144,20 @@ WITH batch AS {sql.daily_users(sql.clean())}
 SELECT * FROM {sql.daily_users("warehouse_events")} ANTI JOIN batch USING (event_date) UNION ALL FROM batch"""
 
 
-def _refresh_after_each_load(
-    spark: SparkSession, data_dir: str, refresh: Callable[[VersionedTable, str], VersionedTable]
-) -> DataFrame:
+def _refresh_after_each_load[Summary](
+    spark: SparkSession, data_dir: str, refresh: Callable[[VersionedTable, str], Summary]
+) -> Summary:
     """Refresh a summary for every version of the fact table. Versions never change, so the next load need not wait."""
     facts, loads = _warehouse_and_loads(spark, data_dir)
     root = new_folder(spark, "summary")
     for load in loads:
         _, facts = concurrently(spark, partial(refresh, facts, root), partial(load_table, spark, load, facts.root))
-    return refresh(facts, root).read()
+    return refresh(facts, root)
 
 
 def incremental_session_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rebuilt sessions right across the loads, recomputing only the users whom each one affects."""
-    return _refresh_after_each_load(spark, data_dir, refresh_rebuilt_sessions).drop(*DATE_PARTITIONS)
+    return _refresh_after_each_load(spark, data_dir, refresh_rebuilt_sessions).read().drop(*DATE_PARTITIONS)
 
 
 INCREMENTAL_SESSION_REFRESH_SQL = f"""
@@ -147,7 +168,7 @@ FROM {sql.rebuilt(sql.loaded())} GROUP BY 1, 2"""
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily figures per category right across the loads, recomputing only the dates that changed."""
-    return _refresh_after_each_load(spark, data_dir, partial(refresh_by_date, summarize=daily_category_figures))
+    return _refresh_after_each_load(spark, data_dir, partial(refresh_by_date, summarize=daily_category_figures)).read()
 
 
 INCREMENTAL_DAILY_REFRESH_SQL = f"""
@@ -156,6 +177,60 @@ SELECT event_date, category, count(DISTINCT user_id) AS users, count(*) AS event
 FROM {sql.loaded()} GROUP BY 1, 2"""
 
 
+def warehouse_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a star schema up to date across the loads, and return its facts with their users and products."""
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return joined_star(_refresh_after_each_load(spark, data_dir, lambda facts, root: update_star(facts, catalog, root)))
+
+
+# The star's rows without the two keys, whose values are arbitrary.
+STAR_VALUES_SQL = f"""
+SELECT event_id, event_type, e.price, event_timestamp, user_id, min(event_date) OVER own AS user_first_date,
+    max(event_date) OVER own AS user_last_date, e.product_id, c.product_id IS NOT NULL AS in_catalog,
+    c.category AS catalog_category, c.price AS list_price
+FROM {sql.loaded()} e LEFT JOIN product_catalog c ON e.product_id = c.product_id WINDOW own AS (PARTITION BY user_id)"""
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that asked for it from a copy of the warehouse, and sum up its four tables."""
+    folder, database = new_folder(spark, "warehouse"), new_database(spark)
+    copy = FileStore(spark, folder)
+    copy.make_own_folder()
+    events = read_table(spark, data_dir, "warehouse_events")
+    publish_warehouse(create_table(f"{folder}/{FACT_EVENTS}", events, DATE_PARTITIONS), folder, database)
+    for superseded in erasure.erase_users(read_table(spark, data_dir, "erasure_requests"), folder, database):
+        copy.remove_inside_own_folder(superseded)
+    tables = open_release(spark, folder)
+
+    def describe(name: str, key: Column, *figures: Column) -> DataFrame:
+        named = [each.alias(title) for each, title in zip(figures, ("event_count", "revenue", "users", "duration_sec"))]
+        groups = tables[name].read().groupBy(F.lit(name).alias("table_name"), key.cast("string").alias("group_key"))
+        return groups.agg(F.count("*").alias("row_count"), *named)
+
+    day, users, event_count = F.col("event_date"), F.count_distinct("user_id"), F.sum("event_count")
+    duration = F.sum("session_duration_sec")
+    described = [
+        describe(FACT_EVENTS, day, F.count("*"), revenue(), users),
+        describe(SESSION_SUMMARY, utc_date("session_start"), event_count, total("session_revenue"), users, duration),
+        describe(DAILY_ACTIVE_USERS, day, event_count, total("revenue"), F.sum("dau")),
+        describe(CATEGORY_PERFORMANCE, F.col("category"), F.sum("total_events"), total("revenue")),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), described)
+
+
+ERASE_USERS_SQL = f"""
+WITH facts AS (FROM warehouse_events ANTI JOIN erasure_requests USING (user_id)),
+days AS (SELECT event_date::VARCHAR AS group_key, count(*) AS event_count, {sql.REVENUE} AS revenue,
+    count(DISTINCT user_id) AS users FROM facts GROUP BY 1)
+SELECT 'fact_events' AS table_name, group_key, event_count AS row_count, event_count, revenue, users,
+    NULL::BIGINT AS duration_sec FROM days
+UNION ALL SELECT 'daily_active_users', group_key, 1, event_count, revenue, users, NULL FROM days
+UNION ALL SELECT 'category_performance', category, 1, count(*), {sql.REVENUE}, NULL, NULL FROM facts GROUP BY 2
+UNION ALL SELECT 'session_summary', {sql.utc_date("session_start")}::VARCHAR, count(*), sum(event_count)::BIGINT,
+    coalesce(sum(session_revenue), 0), count(DISTINCT user_id), sum(session_duration_sec)::BIGINT
+FROM {sql.session_summary("facts")} GROUP BY 2"""
+
+
 def backfill_date_range(
     spark: SparkSession, data_dir: str, first: date = date(2026, 1, 10), last: date = date(2026, 1, 13)
 ) -> DataFrame:

@@ -35,5 +35,8 @@ DATE_PARTITIONS = ("year", "month", "day")
 # The columns of a clean event, as the fact table stores it.
 FACT_COLUMNS = (*EVENT_FIELDS, "event_date", *DATE_PARTITIONS)
 
+# The file that an ingested event came from. Files take effect in the order of these columns.
+ORIGIN_COLUMNS = ("landed_at", "file_id")
+
 # A user who is silent for longer than this starts a new session.
 SESSION_GAP_MINUTES = 30

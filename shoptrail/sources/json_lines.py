@@ -1,17 +1,16 @@
 """Event files in JSON-lines format, and the landing buckets that hold them."""
 
-import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.object_keys import EVENT_FILE_SUFFIX
 from shoptrail.operators.landing import parse_event_lines
-from shoptrail.sources.files import FileStore
+from shoptrail.sources.files import FileStore, listed_paths, without_globs
 
 _EVENT_FILES = {"pathGlobFilter": f"*{EVENT_FILE_SUFFIX}", "recursiveFileLookup": "true"}
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -31,30 +30,51 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all event files below ``folder``, with each file's ``file_id`` and ``landed_at``."""
-    return _with_origin(spark.read.options(**_EVENT_FILES).text(folder))
+    """The lines of all event files below ``folder``, with each file's ``file_id`` and ``landed_at``.
+
+    A file of zero bytes has one blank line.
+    """
+    return _with_origin(spark.read.options(**_EVENT_FILES).text(folder)).unionByName(empty_file_lines(spark, folder))
 
 
 def stream_landed_lines(spark: SparkSession, folder: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """:func:`read_landed_lines` as a stream that delivers each new file whole and once, oldest first."""
+    """The lines of the event files as a stream that delivers each new file whole and once, oldest first.
+
+    A file of zero bytes starts a micro-batch but has no row in it; see :func:`empty_file_lines`.
+    """
     reader = spark.readStream.options(**_EVENT_FILES, maxFilesPerTrigger=max_files_per_batch)
     return _with_origin(reader.text(folder))
 
 
-def list_bucket(spark: SparkSession, bucket: str, url: str) -> DataFrame:
-    """A listing of the JSON files in the bucket that is reached at ``url``. No file is opened.
+def empty_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One blank line for each event file of zero bytes. Spark lists such files, but its readers skip them."""
+    files = spark.read.format("binaryFile").options(**_EVENT_FILES).load(folder)
+    skipped = listed_paths(files).toDF("file_id").join(files.select(*_origin()), "file_id", "left_anti")
+    store = FileStore(spark, folder)
+    found = [(uri, *store.size_and_time(uri)) for (uri,) in skipped.toLocalIterator()]
+    empty = spark.createDataFrame(found, "file_id string, size long, millis long").where(F.col("size") == 0)
+    lines = empty.select("file_id", F.timestamp_millis("millis").alias("landed_at"), F.lit("").alias("line"))
+    return lines if found else lines.limit(0)
 
-    Like every Spark file source, it passes over files of zero bytes.
-    """
-    files = spark.read.format("binaryFile").options(**_EVENT_FILES).load(url)
-    key = F.substr("path", F.lit(len(FileStore(spark, url).qualified_folder()) + 2))
-    return files.select(*_origin(), F.lit(bucket).alias("bucket"), key.alias("object_key"))
+
+def list_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` and ``landed_at`` of every event file below ``folder``. No file is opened."""
+    filled = spark.read.format("binaryFile").options(**_EVENT_FILES).load(folder).select(*_origin())
+    return filled.unionByName(empty_file_lines(spark, folder).drop("line"))
+
+
+def list_bucket(spark: SparkSession, bucket: str, url: str) -> DataFrame:
+    """:func:`list_event_files` for the bucket that is reached at ``url``, with each file's ``object_key``."""
+    path = F.url_decode(F.replace("file_id", F.lit("+"), F.lit("%2B")))
+    key = F.substr(path, F.lit(len(FileStore(spark, url).qualified_folder()) + 2))
+    return list_event_files(spark, url).withColumns({"bucket": F.lit(bucket), "object_key": key})
 
 
-def read_listed_lines(files: DataFrame, url: str) -> DataFrame:
-    """:func:`read_landed_lines` for some rows of :func:`list_bucket`. Only their keys are collected."""
-    keys = [_GLOB_CHARACTERS.sub(r"\\\g<0>", key) for (key,) in files.select("object_key").collect()]
-    return _with_origin(files.sparkSession.read.text([f"{url.rstrip('/')}/{key}" for key in keys]))
+def read_listed_lines(files: DataFrame) -> DataFrame:
+    """:func:`read_landed_lines` for the listed files of one run, whose paths are collected."""
+    paths = [without_globs(unquote(uri)) for (uri,) in files.select("file_id").collect()]
+    blanks = files.select("file_id", "landed_at", F.lit("").alias("line"))
+    return _with_origin(files.sparkSession.read.text(paths)).unionByName(blanks)
 
 
 def _origin() -> list[Column]:

@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "landing_files": "file_id bigint, bucket string, object_key string, size_bytes bigint, landed_at timestamp_ltz",
     "landing_notices": "notice_id bigint, received_at timestamp_ltz, body string",
     "product_catalog": "product_id string, category string, price double",
+    "erasure_requests": "request_id bigint, user_id string, requested_at timestamp_ltz",
 }
 
 

@@ -19,7 +19,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructType
+from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
 from shoptrail.functions.partitions import partition_name
 from shoptrail.operators.loading import SchemaMismatchError, upsert_by_key
@@ -57,7 +57,7 @@ class VersionedTable:
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
-        return FileStore(spark, root).exists(_version_file(0))
+        return FileStore(spark, root).exists(version_file(0))
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Self:
@@ -65,8 +65,8 @@ class VersionedTable:
         files = FileStore(spark, root)
         if not cls.exists(spark, root):
             raise FileNotFoundError(f"There is no table at {root}.")
-        version = _latest_version(files) if version is None else version
-        state = json.loads(files.read_text(_version_file(version)))
+        version = latest_version(files) if version is None else version
+        state = json.loads(files.read_text(version_file(version)))
         return cls(spark, root, StructType.fromJson(state.pop("schema")), version=version, **state)
 
     @classmethod
@@ -135,30 +135,44 @@ class VersionedTable:
         return self._replace(self._pieces(dropped), rows, progress, regroup)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], outgoing: DataFrame | None = None, progress: int | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        outgoing: DataFrame | None = None,
+        progress: int | None = None,
+        within: Iterable[str] | None = None,
     ) -> Self:
         """Remove the rows whose key occurs in ``outgoing`` (by default, in ``rows``) and add ``rows``.
 
         Only folders that lose rows are rewritten, so new keys cost no more than an append. Those folders
-        are found from the key columns alone, and without reading the table if the key includes the
-        partition columns. The inputs are read twice, so pass ones that are stored or cheap.
+        are found from the key columns alone: ``within`` the given partitions, if the caller knows that no
+        other holds these keys, or without reading the table if the key includes the partition columns.
+        The inputs are read twice, so pass ones that are stored or cheap.
         """
         outgoing = rows if outgoing is None else outgoing
-        losing = self._pieces_holding(outgoing.select(*keys)) if self.partitions else []
+        losing = self._pieces_holding(outgoing.select(*keys), self._pieces(within))
         if losing:
-            rows = upsert_by_key(self._scan(losing).select(*self.schema.names), rows, keys, outgoing)
+            rows = upsert_by_key(self._scan(losing).select(*self.schema.names), rows.to(self.schema), keys, outgoing)
         return self._replace(losing, rows, progress)
 
+    def with_columns(self, fields: Iterable[StructField]) -> Self:
+        """The table with those of ``fields`` that it lacks. No file changes: stored rows read null in them."""
+        if not (added := [field for field in fields if field.name not in self.schema.names]):
+            return self
+        return replace(self, schema=StructType([*self.schema, *added]).toNullable(), version=self.version + 1)._commit()
+
     def _pieces(self, partitions: Iterable[str] | None) -> list[_Piece]:
         chosen = self.partitions if partitions is None else partitions
         return [_Piece(write, name) for name in chosen for write in self.partitions.get(name, ())]
 
-    def _pieces_holding(self, keys: DataFrame) -> list[_Piece]:
+    def _pieces_holding(self, keys: DataFrame, candidates: Sequence[_Piece]) -> list[_Piece]:
+        if not candidates:
+            return []
         if self.partition_by and set(self.partition_by) <= set(keys.columns):
             return self._pieces(name for (name,) in keys.select(self.partition_of_row()).distinct().collect())
         # Hashes travel lighter than keys, and a false match merely has a folder rewritten as it is.
         probe = F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in keys.columns]).alias("_probe")
-        stored = self._scan(self._pieces(None)).select("*", probe)
+        stored = self._scan(candidates).select("*", probe)
         matches = lookup(stored, keys.select(probe).distinct(), ["_probe"], "left_semi")
         return [_Piece(*row) for row in matches.select("write_id", self.partition_of_row()).distinct().collect()]
 
@@ -193,21 +207,21 @@ class VersionedTable:
             "progress": self.progress,
         }
         try:
-            FileStore(self.spark, self.root).create_atomically(_version_file(self.version), json.dumps(state))
+            FileStore(self.spark, self.root).create_atomically(version_file(self.version), json.dumps(state))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"Version {self.version} of {self.root} already exists.") from taken
         return self
 
 
-def _version_file(version: int) -> str:
+def version_file(version: int) -> str:
     return f"versions/{version:08d}.json"
 
 
-def _latest_version(files: FileStore) -> int:
+def latest_version(files: FileStore) -> int:
     """Versions have no gaps, so a few probes find the last one, however many commits a stream has made."""
 
     def is_missing(version: int) -> bool:
-        return not files.exists(_version_file(version))
+        return not files.exists(version_file(version))
 
     beyond = 1
     while not is_missing(beyond):

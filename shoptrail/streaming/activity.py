@@ -10,40 +10,48 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, purchase_count, revenue, total
 from shoptrail.functions.partitions import partition_day
-from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between, utc_date_parts
+from shoptrail.functions.times import SECONDS_PER_DAY, period_number, seconds_between, utc_date, utc_date_parts
 from shoptrail.operators.carts import CART_TIMEOUT_MINUTES, cart_outcomes, cart_steps
 from shoptrail.operators.sessions import activity_spans, merge_spans
 from shoptrail.operators.skew import lookup
-from shoptrail.plans.refresh import refresh_nearby_dates
+from shoptrail.plans.refresh import days_spanned, open_summary, partitions_on
 from shoptrail.schema import DATE_PARTITIONS, FUNNEL_STAGES, SESSION_GAP_MINUTES
 from shoptrail.sources.versioned import VersionedTable
-from shoptrail.streaming.arrivals import first_seen_now, with_batch_time
+from shoptrail.streaming.arrivals import first_seen_now, with_tallies
 from shoptrail.streaming.runner import StreamJob, appending, upserting
 from shoptrail.workspace import Scratch
 
 
-def _within_reach(sessions: VersionedTable, spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """The stored sessions that their users' new ``spans`` may touch. Dates that end too early are not read."""
-    earliest = spans.agg(F.unix_seconds(F.min("session_start"))).first()[0]
-    first_day = math.inf if earliest is None else (earliest - gap_seconds) // SECONDS_PER_DAY
-    recent = [name for name in sessions.partitions if partition_day(name) >= first_day]
-
+def _within_reach(sessions: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions that their users' new ``spans`` may touch."""
     reach = spans.groupBy("user_id").agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
     distance = F.greatest(seconds_between("session_end", "earliest"), seconds_between("latest", "session_start"))
-    nearby = lookup(sessions.read(recent), reach, ["user_id"], "inner").where(distance <= gap_seconds)
-    return nearby.select(*sessions.schema.names)
+    return lookup(sessions, reach, ["user_id"], "inner").where(distance <= gap_seconds).select(*sessions.columns)
+
+
+def _partitions_near(sessions: VersionedTable, spans: DataFrame, gap_seconds: int) -> list[str]:
+    """The partitions whose sessions come within the gap of a day on which one of ``spans`` lies."""
+    days, margin = days_spanned(spans), math.ceil(gap_seconds / SECONDS_PER_DAY)
+
+    def is_near(partition: str) -> bool:
+        last, length = partition_day(partition), int(partition.rpartition("=")[2])
+        return any(last - length - margin <= day <= last + margin for day in days)
+
+    return list(filter(is_near, sessions.partitions))
 
 
 def session_stream(events: DataFrame, root: str, gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
     """Keep a table of inactivity sessions, in which late events extend or join the stored ones.
 
     The stored sessions are the only state. A batch is merged with those of its own users that lie within
-    reach of it in time, and only the dates on which these end are rewritten.
+    reach of it in time. A partition's name tells when its sessions end and how many midnights they span, so
+    only partitions near the batch's dates are read, and only folders that hold merged sessions are rewritten.
     """
 
     def as_sessions(spans: DataFrame) -> DataFrame:
         sessions = merge_spans(spans, gap_minutes).drop("session_no").fillna({"session_revenue": 0.0})
-        return sessions.withColumns(utc_date_parts("session_end"))
+        midnights = F.datediff(utc_date("session_end"), utc_date("session_start"))
+        return sessions.withColumns({**utc_date_parts("session_end"), "midnights": midnights})
 
     def apply(table: VersionedTable, batch: DataFrame, progress: int) -> VersionedTable:
         spans = activity_spans(batch, gap_minutes)
@@ -51,32 +59,33 @@ def session_stream(events: DataFrame, root: str, gap_minutes: int = SESSION_GAP_
             return table.append(as_sessions(spans), progress)
         with Scratch(table.spark, "micro-batch") as scratch:
             spans = scratch.keep(spans)
-            reopened = scratch.keep(_within_reach(table, spans, gap_minutes * 60))
-            merged = scratch.keep(as_sessions(spans.unionByName(reopened.select(*spans.columns))))
-            return table.upsert(merged, [*DATE_PARTITIONS, "user_id", "session_start"], reopened, progress)
+            near = _partitions_near(table, spans, gap_minutes * 60)
+            reopened = scratch.keep(_within_reach(table.read(near), spans, gap_minutes * 60))
+            merged = as_sessions(spans.unionByName(reopened.select(*spans.columns)))
+            return table.upsert(merged, ["user_id", "session_start"], reopened, progress, near)
 
     schema = as_sessions(activity_spans(events, gap_minutes)).schema
-    return StreamJob(events, VersionedTable.open_or_create(events.sparkSession, root, schema, DATE_PARTITIONS), apply)
+    table = VersionedTable.open_or_create(events.sparkSession, root, schema, [*DATE_PARTITIONS, "midnights"])
+    return StreamJob(events, table, apply)
 
 
 def funnel_stream(events: DataFrame, root: str) -> StreamJob:
     """Keep the one row of funnel totals. A session adds to a stage in the batch that first reaches it."""
     stages = {"sessions": F.lit(True)} | {name: is_type(event_type) for name, event_type in FUNNEL_STAGES.items()}
-    news = (
-        with_batch_time(events)
-        .groupBy("session_id")
-        .agg(*[first_seen_now(reached).cast("long").alias(name) for name, reached in stages.items()])
-        .drop("session_id")
-    )
+    tallied = with_tallies(events.select("session_id", "event_type"), "session_id", stages)
 
-    def apply(table: VersionedTable, batch: DataFrame, progress: int) -> VersionedTable:
-        totals = table.read().unionByName(batch).agg(*[total(name).alias(name) for name in stages])
+    def news(batch: DataFrame) -> DataFrame:
+        reached = [first_seen_now(name).cast("long").alias(name) for name in stages]
+        return batch.groupBy("session_id").agg(*reached).drop("session_id")
+
+    def add(table: VersionedTable, counts: DataFrame, progress: int) -> VersionedTable:
+        totals = table.read().unionByName(counts).agg(*[total(name).alias(name) for name in stages])
         return table.overwrite(totals, progress)
 
-    table = VersionedTable.open_or_create(events.sparkSession, root, news.schema)
+    table = VersionedTable.open_or_create(events.sparkSession, root, news(tallied).schema)
     if not table.partitions:
-        table = apply(table, table.read(), 0)
-    return StreamJob(news, table, apply)
+        table = add(table, table.read(), 0)
+    return StreamJob(tallied, table, lambda latest, batch, progress: add(latest, news(batch), progress))
 
 
 def category_window_stream(
@@ -96,8 +105,10 @@ def category_window_stream(
 def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CART_TIMEOUT_MINUTES) -> StreamJob:
     """Keep the outcome of every cart addition. One that counts as timed out is revised by a late purchase.
 
-    Additions and purchases are logged by date, and a batch rematches only the dates that it can affect.
+    Additions and purchases are logged by date, and a batch rematches only its own pairs of user and product,
+    on the dates that it can affect. Only outcomes that are new or different are written.
     """
+    pair = ["user_id", "product_id"]
 
     def steps(rows: DataFrame) -> DataFrame:
         return cart_steps(rows).withColumns(utc_date_parts("event_timestamp"))
@@ -105,11 +116,23 @@ def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CAR
     def outcomes(rows: DataFrame) -> DataFrame:
         return cart_outcomes(rows, timeout_minutes).withColumns(utc_date_parts("added_at"))
 
-    days_ahead = math.ceil(timeout_minutes * 60 / SECONDS_PER_DAY)
-    return appending(
-        events,
-        f"{root}/log",
-        steps,
-        DATE_PARTITIONS,
-        derive=lambda log: refresh_nearby_dates(log, root, outcomes, days_ahead),
-    )
+    def rematch(log: VersionedTable) -> VersionedTable:
+        table, reflected = open_summary(log, root, outcomes, DATE_PARTITIONS)
+        changed_days = set(map(partition_day, log.changed_since(reflected)))
+        if not changed_days:
+            return table
+        if not reflected.partitions:
+            return table.overwrite(outcomes(log.read()), log.version)
+
+        reach = range(math.ceil(timeout_minutes * 60 / SECONDS_PER_DAY) + 1)
+        stale_days = {day - days for day in changed_days for days in reach}
+        needed_days = {day + days for day in stale_days for days in reach}
+        stale = partitions_on(table, stale_days)
+        with Scratch(log.spark, "micro-batch") as scratch:
+            pairs = scratch.keep(log.rewritten_since(reflected)[0].select(*pair).distinct())
+            current = outcomes(log.read(partitions_on(log, needed_days)).join(pairs, pair, "left_semi"))
+            current = current.where(period_number("added_at", SECONDS_PER_DAY).isin(stale_days))
+            revised = scratch.keep(current.subtract(table.read(stale).join(pairs, pair, "left_semi")))
+            return table.upsert(revised, [*pair, "added_at"], progress=log.version, within=stale)
+
+    return appending(events, f"{root}/log", steps, DATE_PARTITIONS, derive=rematch)

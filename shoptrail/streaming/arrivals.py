@@ -1,37 +1,41 @@
 """Telling, in a stream, what arrives for the first time.
 
 ``dropDuplicates`` keeps an arbitrary one of a batch's copies and sends all copies of a key to one task.
-Aggregates, which reduce them before the shuffle, are used instead. Their state is the key and two times.
+Here the state holds a running count per key, which copies reduce to before the shuffle. Something is new if
+the current micro-batch accounts for all of its count, so no clock is involved.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import first_per_key
+_TALLY = "_tally"
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Stamp rows with their micro-batch's time, which Spark logs and reuses if it repeats the batch."""
-    return stream.withColumn("_batch_time", F.current_timestamp())
+def with_tallies(stream: DataFrame, key: str, conditions: Mapping[str, Column] | None = None) -> DataFrame:
+    """The stream's rows, plus one row for each key of a micro-batch with its counts so far.
 
-
-def first_seen_now(condition: Column) -> Column:
-    """An aggregate: whether the group's first row that meets ``condition`` came in the current batch."""
-    return F.min(F.when(condition, F.col("_batch_time"))) == F.max("_batch_time")
-
-
-def mark_known_keys(stream: DataFrame, key: str) -> DataFrame:
-    """The stream's rows, plus a marker row for each key of a micro-batch that an earlier one had too."""
-    keys = with_batch_time(stream).groupBy(key).agg((~first_seen_now(F.lit(True))).alias("_known"))
-    return stream.unionByName(keys.where("_known"), allowMissingColumns=True)
-
-
-def first_arrivals(marked_batch: DataFrame, key: str, lead: Sequence[Column]) -> DataFrame:
-    """From a micro-batch of :func:`mark_known_keys`, each new key's first row by ``lead`` and the other columns.
-
-    A marker outranks the rows with its key, and is then dropped itself.
+    There is a count for each of the named ``conditions``, or else one of all rows. A row that meets a
+    condition has -1 in that column, so a key's sum over a micro-batch is its count before that batch.
     """
-    firsts = first_per_key(marked_batch, [key], [F.asc_nulls_last("_known"), *lead])
-    return firsts.where(F.isnull("_known")).drop("_known")
+    conditions = conditions or {_TALLY: F.lit(True)}
+    counts = stream.groupBy(key).agg(*[F.count_if(applies).alias(name) for name, applies in conditions.items()])
+    rows = stream.withColumns({name: F.when(applies, -1) for name, applies in conditions.items()})
+    return rows.unionByName(counts, allowMissingColumns=True)
+
+
+def first_seen_now(tally: str = _TALLY) -> Column:
+    """An aggregate over a key's rows in a micro-batch: whether this batch is the first to meet a condition."""
+    return (F.max(tally) > 0) & (F.sum(tally) == 0)
+
+
+def first_arrivals(tallied_batch: DataFrame, key: str, lead: Sequence[Column]) -> DataFrame:
+    """From a micro-batch of :func:`with_tallies`, each new key's lowest row by ``lead`` and the other columns."""
+    columns = [name for name in tallied_batch.columns if name != _TALLY]
+    nulls_last = [each for name in columns if name != key for each in (F.isnull(name), F.col(name))]
+    rank = F.when(F.col(_TALLY) < 0, F.struct(*lead, *nulls_last))
+    firsts = tallied_batch.groupBy(key).agg(
+        F.min_by(F.struct(*columns), rank).alias("_first"), first_seen_now().alias("_new")
+    )
+    return firsts.where("_new").select("_first.*")

@@ -7,56 +7,74 @@ from shoptrail.functions.measures import is_type, is_usable, revenue, row_faults
 from shoptrail.functions.times import SECONDS_PER_HOUR, date_parts, period_number, utc_date
 from shoptrail.operators.cleaning import parse_timestamps, valid_events
 from shoptrail.operators.landing import announcements
-from shoptrail.plans.refresh import refresh_by_date
+from shoptrail.plans.refresh import open_summary
 from shoptrail.schema import DATE_PARTITIONS, EVENT_FIELDS, PURCHASE
-from shoptrail.streaming.arrivals import first_arrivals, mark_known_keys
+from shoptrail.sources.versioned import VersionedTable
+from shoptrail.streaming.arrivals import first_arrivals, with_tallies
 from shoptrail.streaming.runner import StreamJob, appending, upserting
+from shoptrail.workspace import Scratch
 
 
-def _marked_valid_events(raw: DataFrame) -> DataFrame:
-    return mark_known_keys(valid_events(raw.select(*EVENT_FIELDS, "landed_at")), "event_id")
+def _tallied_valid_events(raw: DataFrame) -> DataFrame:
+    return with_tallies(valid_events(raw.select(*EVENT_FIELDS, "landed_at")), "event_id")
 
 
-def _first_copies(marked_batch: DataFrame) -> DataFrame:
-    return first_arrivals(marked_batch, "event_id", [F.asc("landed_at"), F.desc("event_timestamp")])
+def _first_copies(tallied_batch: DataFrame) -> DataFrame:
+    return first_arrivals(tallied_batch, "event_id", [F.col("landed_at"), -F.unix_micros("event_timestamp")])
 
 
 def valid_event_stream(raw: DataFrame, root: str) -> StreamJob:
     """Append each usable event once: the first copy to land, however much later the others follow."""
-    return appending(_marked_valid_events(raw), root, _first_copies)
+    return appending(_tallied_valid_events(raw), root, _first_copies)
 
 
 def daily_active_user_stream(raw: DataFrame, root: str) -> StreamJob:
     """Keep exact active users, events and revenue per date; a late event updates its own date.
 
-    Each batch adds its totals per date and user to a log, from which just those dates are summed again.
+    Each batch logs what it adds per date and user; a user adds to ``dau`` only if the date's log lacks them.
+    The daily table then adds just those new rows to its figures.
     """
+    visit = ["event_date", "user_id"]
     figures = {
+        "dau": F.lit(1).cast("long"),
         "event_count": F.count("*"),
         "revenue": revenue(),
         "unpriced_purchases": F.count_if(is_type(PURCHASE) & F.col("price").isNull()),
     }
 
-    def per_user_and_date(marked_batch: DataFrame) -> DataFrame:
+    def visits_of(tallied_batch: DataFrame) -> DataFrame:
         return (
-            _first_copies(marked_batch)
+            _first_copies(tallied_batch)
             .groupBy(utc_date("event_timestamp").alias("event_date"), "user_id")
             .agg(*[value.alias(name) for name, value in figures.items()])
             .withColumns(date_parts("event_date"))
         )
 
-    def per_date(log: DataFrame) -> DataFrame:
-        return log.groupBy("event_date").agg(
-            F.count_distinct("user_id").alias("dau"), *[F.sum(name).alias(name) for name in figures]
-        )
-
-    return appending(
-        _marked_valid_events(raw),
-        f"{root}/log",
-        per_user_and_date,
-        DATE_PARTITIONS,
-        derive=lambda log: refresh_by_date(log, root, per_date),
-    )
+    def log_visits(log: VersionedTable, batch: DataFrame, progress: int) -> VersionedTable:
+        with Scratch(log.spark, "micro-batch") as scratch:
+            visits = scratch.keep(visits_of(batch))
+            if log.partitions:
+                dates = [name for (name,) in visits.select(log.partition_of_row()).distinct().collect()]
+                counted = log.read(dates).where(F.col("dau") == 1).join(visits, visit, "left_semi")
+                visits = visits.join(counted.select(*visit, F.lit(0).alias("_again")), visit, "left")
+                visits = visits.withColumn("dau", F.coalesce("_again", "dau"))
+            return log.append(visits, progress)
+
+    def per_date(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("event_date").agg(*[F.sum(name).alias(name) for name in figures])
+
+    def add_new_visits(log: VersionedTable) -> VersionedTable:
+        days, reflected = open_summary(log, root, per_date)
+        if not log.changed_since(reflected):
+            return days
+        added, removed = (rows.select(*days.schema.names) for rows in log.rewritten_since(reflected))
+        # Rows leave the log only when it is compacted, and then come back among the added ones.
+        taken_back = removed.withColumns({name: -F.col(name) for name in figures})
+        return days.overwrite(per_date(days.read().union(added).union(taken_back)), log.version)
+
+    events = _tallied_valid_events(raw)
+    log = VersionedTable.open_or_create(raw.sparkSession, f"{root}/log", visits_of(events).schema, DATE_PARTITIONS)
+    return StreamJob(events, log, log_visits, add_new_visits)
 
 
 def quality_monitor_stream(raw: DataFrame, root: str, alert_share: float = 0.25) -> StreamJob:
@@ -77,9 +95,9 @@ def run_queue_stream(notices: DataFrame, root: str) -> StreamJob:
     """Queue one run per announced event file, for its first announcement only."""
     announced = announcements(notices)
     runs = announced.select("input_path", "output_path", "file_name", "notice_id", "received_at", "record_no")
-    in_order = [F.asc("received_at"), F.asc("notice_id"), F.asc("record_no")]
+    in_order = [F.col("received_at"), F.col("notice_id"), F.col("record_no")]
 
-    def new_runs(marked_batch: DataFrame) -> DataFrame:
-        return first_arrivals(marked_batch, "input_path", in_order).drop("record_no")
+    def new_runs(tallied_batch: DataFrame) -> DataFrame:
+        return first_arrivals(tallied_batch, "input_path", in_order).drop("record_no")
 
-    return appending(mark_known_keys(runs, "input_path"), root, new_runs)
+    return appending(with_tallies(runs, "input_path"), root, new_runs)

@@ -1,16 +1,27 @@
 """Ingesting event files as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.plans.file_runs import ingest_files
+from shoptrail.plans.file_runs import ingest_files, without_verdict
+from shoptrail.sources.json_lines import empty_file_lines, stream_landed_lines
 from shoptrail.streaming.runner import start_stream
 
 
 def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Clean, gate and upsert each new file of a stream of ``file_id``, ``landed_at`` and ``line``.
 
-    A file's lines must arrive in one micro-batch, as they do from ``stream_landed_lines``. The checkpoint
-    remembers the files taken; a batch that is repeated after a stop replaces its own rows.
+    A file's lines must arrive in one micro-batch. The checkpoint remembers the files taken; a batch that is
+    repeated after a stop replaces its own rows.
     """
     return start_stream(lines, f"{folder}/checkpoint", lambda batch, _: ingest_files(batch, folder), every)
+
+
+def follow_landing_folder(spark: SparkSession, landing: str, folder: str, every: str | None = None) -> StreamingQuery:
+    """:func:`start_ingest` for the event files that appear below ``landing``, those of zero bytes included."""
+
+    def ingest(batch: DataFrame, _: int) -> None:
+        empty_files = without_verdict(empty_file_lines(batch.sparkSession, landing), folder)
+        ingest_files(batch.unionByName(empty_files), folder)
+
+    return start_stream(stream_landed_lines(spark, landing), f"{folder}/checkpoint", ingest, every)

@@ -92,6 +92,7 @@ def make_tables(seed: int) -> dict[str, list]:
         "landing_lines": lines,
         "landing_notices": [(number, landing_time(), body) for number, body in enumerate(bodies)],
         "product_catalog": [(name, draw.choice(CATEGORIES), draw.choice(PRICES)) for name in LOOKALIKES[1:]],
+        "erasure_requests": [(n, user, MIDNIGHTS[-1]) for n, user in enumerate([None, "a", "a", "", "guest", "gone"])],
     }
 
 

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +29,14 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def day(offset: int) -> date:
+    return at(days=offset).date()
+
+
+def partition(time: datetime) -> str:
+    return f"year={time.year}/month={time.month}/day={time.day}"
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]

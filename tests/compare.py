@@ -1,19 +1,21 @@
 """Holding Spark results against DuckDB's or against plain Python values."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoptrail.queries.registry import Query
 from shoptrail.sources.tables import TABLE_SCHEMAS, table_path
 from shoptrail.workspace import concurrently
 
-# Steps that no plan may have: joins of everything with everything, and rows that leave the JVM.
+# Steps that no plan may have: joins of everything with everything, and rows that become Python objects.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -29,6 +31,25 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stored_steps() -> Iterator[list[DataFrame]]:
+    """Every DataFrame that is written as Parquet during the block. A result's own plan shows none of this work."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        steps.append(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield steps
+
+
+def assert_can_scale(result: DataFrame) -> None:
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+
+
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with instants as UTC times without a zone and with lists as tuples."""
 
@@ -66,15 +87,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     def layout(table: pa.Table) -> list[tuple]:
         return [(field.name, field.type.id) for field in table.schema]
 
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+    assert_can_scale(result)
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert layout(actual) == layout(expected), f"got {actual.schema}, expected {expected.schema}"
     assert_same_rows(actual, expected)
 
 
 def assert_query_matches_sql(spark: SparkSession, query: Query, statement: str, *data_dirs: str) -> None:
-    """Hold a query to its SQL on several sets of tables at once."""
+    """Hold a query to its SQL on several sets of tables at once, and check the plan of each kind of step it stores."""
 
     def check(data_dir: str) -> None:
         try:
@@ -83,4 +103,7 @@ def assert_query_matches_sql(spark: SparkSession, query: Query, statement: str,
             failure.add_note(f"on the tables in {data_dir}")
             raise
 
-    concurrently(spark, *[partial(check, data_dir) for data_dir in data_dirs])
+    with stored_steps() as steps:
+        concurrently(spark, *[partial(check, data_dir) for data_dir in data_dirs])
+    for step in {tuple(step.columns): step for step in steps}.values():
+        assert_can_scale(step)

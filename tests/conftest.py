@@ -2,6 +2,7 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from shoptrail.session import get_spark
 from shoptrail.sources.files import FileStore
@@ -73,14 +74,20 @@ def crash_on_commit():
     return crashing
 
 
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -96,3 +103,27 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def awkward_events(spark, awkward_dir):
     return read_table(spark, awkward_dir, "warehouse_events")
+
+
+@pytest.fixture
+def folders_read(monkeypatch):
+    """A function that gives the partitions of a table that were read since it was last called."""
+    opened, read = [], DataFrameReader.parquet
+
+    def note_and_read(reader, *paths, **options):
+        opened.extend(paths)
+        return read(reader, *paths, **options)
+
+    def since_last_call(root) -> set[str]:
+        own = [path.removeprefix(f"{root}/data/") for path in opened if path.startswith(f"{root}/data/")]
+        opened.clear()
+        return {path.partition("/")[2] for path in own}
+
+    monkeypatch.setattr(DataFrameReader, "parquet", note_and_read)
+    return since_last_call
+
+
+@pytest.fixture
+def on_tables(spark, tmp_path):
+    """Run a query on input tables with the given rows."""
+    return lambda query, **tables: query(spark, awkward_data.write_tables(tmp_path, tables))

@@ -1,11 +1,13 @@
 """The commands, chained as an operator would. The corrupt lines and notices are made up for the tests."""
 
+import json
+
 import pytest
 
 from shoptrail.cli import main
 from shoptrail.sources.catalog import new_database
 from shoptrail.sources.versioned import VersionedTable
-from tests.builders import fact, facts, ids_and_prices, notice_body, raw_event, write_event_file
+from tests.builders import fact, facts, ids_and_prices, notice_body, raw_event, raw_events, write_event_file
 from tests.compare import as_tuples
 
 
@@ -24,7 +26,7 @@ def test_from_event_files_to_warehouse_tables(spark, shell, tmp_path):
     lake, warehouse = new_database(spark), new_database(spark)
     write_event_file(tmp_path / "raw/events.json", raw_event("a"), raw_event("b", price=None))
     assert "kitchen" in shell("run --input ~/raw --output ~/processed")
-    shell(f"crawl --folder ~/processed --database {lake}")
+    assert "end with this process" in shell(f"crawl --folder ~/processed --database {lake}")
     assert len(spark.catalog.listTables(lake)) == 4
 
     table = "--table ~/warehouse/fact_events"
@@ -41,6 +43,10 @@ def test_from_event_files_to_warehouse_tables(spark, shell, tmp_path):
     published = spark.table(f"{warehouse}.fact_events")
     assert ids_and_prices(published) == [("a", 20.0), ("b", 20.0), ("c", 3.0), ("d", 20.0)]
 
+    assert "dim_user" in shell(f"star {table} --catalog ~/batch --output ~/star")
+    assert "fact_events/data" in shell(f"erase --accounts ~/batch --warehouse ~/warehouse --database {warehouse}")
+    assert spark.table(f"{warehouse}.fact_events").isEmpty()
+
 
 def test_a_rehearsal_with_spoiled_events_fails_the_gate_and_fills_the_quarantine(shell, small_dir, tmp_path):
     shell(f"spoil --source {small_dir}/warehouse_events.parquet --output ~/raw --dirty-rate 0.6")
@@ -63,6 +69,19 @@ def test_the_trigger_skips_a_file_that_the_stream_has_taken(spark, shell, tmp_pa
     assert VersionedTable.open(spark, f"{tmp_path}/warehouse/file_verdicts").read().count() == 2
 
 
+def test_a_file_with_a_renamed_field_is_reported_and_then_recovered(spark, shell, tmp_path):
+    write_event_file(tmp_path / "raw/a.json", json.dumps(raw_event()).replace("user_id", "userId"))
+    assert "| false|          true|" in shell("report-files --input ~/raw --output ~/reports")
+    shell("ingest --input ~/raw --warehouse ~/warehouse")
+    shell("replay --input ~/raw --warehouse ~/warehouse --alias userId user_id")
+    assert VersionedTable.open(spark, f"{tmp_path}/warehouse/fact_events").read().count() == 1
+
+
+def test_a_feed_that_has_fallen_silent_shows_as_an_outage(spark, shell, tmp_path):
+    raw_events(spark, *[raw_event()] * 10).write.parquet(str(tmp_path / "feed"))
+    assert "10.0|" in shell("outages --source ~/feed --as-of 2026-03-04")
+
+
 def test_streams_and_queries_run_by_name(spark, shell, small_dir, tmp_path):
     facts(spark, fact()).write.parquet(str(tmp_path / "inbox"))
     shell("stream funnel --source ~/inbox --table ~/funnel")

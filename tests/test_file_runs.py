@@ -1,18 +1,39 @@
 """Files that land one after the other. The corrupt lines and notices are made up for the tests."""
 
+import json
 import os
 from urllib.parse import quote_plus
 
 import pytest
 
+from shoptrail.operators import cleaning
 from shoptrail.plans import file_runs
-from shoptrail.plans.batch_etl import DAILY_ACTIVE_USERS, FACT_EVENTS, SESSION_SUMMARY
+from shoptrail.plans.batch_etl import (
+    CATEGORY_PERFORMANCE,
+    DAILY_ACTIVE_USERS,
+    FACT_EVENTS,
+    FUNNEL_REPORT,
+    SESSION_SUMMARY,
+)
 from shoptrail.plans.file_runs import FILE_VERDICTS, KEYLESS_EVENTS
+from shoptrail.plans.warehouse import create_table, load_table
+from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources import json_lines
 from shoptrail.sources.catalog import new_database
 from shoptrail.sources.versioned import VersionedTable
-from shoptrail.streaming.ingest import start_ingest
-from tests.builders import START, at, frame, ids_and_prices, notice_body, raw_event, write_event_file
+from shoptrail.streaming.ingest import follow_landing_folder
+from tests.builders import (
+    START,
+    at,
+    fact,
+    facts,
+    frame,
+    ids_and_prices,
+    notice_body,
+    partition,
+    raw_event,
+    write_event_file,
+)
 from tests.compare import assert_same_rows
 
 FIRST = [raw_event("a", price=1.0), raw_event("b", price=None), raw_event(None, price=3.0)]
@@ -59,39 +80,95 @@ def test_files_are_published_side_by_side_and_a_rerun_withdraws_one_that_now_fai
 
 def test_ingest_resumes_after_a_crash_between_two_commits(spark, tmp_path, land, crash_on_commit):
     def ingest():
-        start_ingest(json_lines.stream_landed_lines(spark, bucket), str(tmp_path)).awaitTermination()
+        follow_landing_folder(spark, bucket, str(tmp_path)).awaitTermination()
         return VersionedTable.open(spark, f"{tmp_path}/{FACT_EVENTS}")
 
     bucket = land("raw/first.json", 1, FIRST)
     ingest()
     land("raw/correction.json", 2, CORRECTION)
     land("raw/bad.json", 3, BAD)
+    land("raw/no bytes.json", 4, [])
     with crash_on_commit(tmp_path / FILE_VERDICTS):
         ingest()
 
-    facts = ingest()
-    assert_same_rows(facts.read().select("event_id", "price", "day"), [("a", 5.0, 3), ("b", 1.0, 2)])
+    table = ingest()
+    assert_same_rows(table.read().select("event_id", "price", "day"), [("a", 5.0, 3), ("b", 1.0, 2)])
     assert ids_and_prices(stored(spark, tmp_path, KEYLESS_EVENTS)) == [(None, 3.0), (None, 6.0)]
-    assert verdicts_in(spark, tmp_path) == [True, True, False]
-    assert ingest().version == facts.version
+    assert verdicts_in(spark, tmp_path) == [True, True, False, True]
+    assert ingest().version == table.version
 
 
-def test_a_file_that_is_run_out_of_turn_undoes_no_correction(spark, tmp_path, land):
+@pytest.mark.parametrize("preloaded", [[], [fact("a", price=9.0)]], ids=["new table", "table without origins"])
+def test_a_file_that_is_run_out_of_turn_undoes_no_correction(spark, tmp_path, land, preloaded):
+    if preloaded:
+        create_table(f"{tmp_path}/{FACT_EVENTS}", facts(spark, *preloaded), DATE_PARTITIONS)
     for day, minute, lines in (("tuesday", 2, CORRECTION), ("monday", 1, FIRST)):
         bucket = land(f"raw/{day}/events.json", minute, lines)
-        facts = file_runs.ingest_files(json_lines.read_landed_lines(spark, f"{bucket}/raw/{day}"), str(tmp_path))
-    assert ids_and_prices(facts.read()) == [("a", 5.0), ("b", 1.0)]
-
-
-def test_only_announced_files_reach_the_warehouse_and_each_only_once(spark, tmp_path, land, crash_on_commit):
+        table = file_runs.ingest_files(json_lines.read_landed_lines(spark, f"{bucket}/raw/{day}"), str(tmp_path))
+    assert ids_and_prices(table.read()) == [("a", 5.0), ("b", 1.0)]
+
+
+def test_a_tie_in_landing_time_reads_only_the_dates_that_hold_its_ids(spark, tmp_path, land, folders_read):
+    def ingest(name, *lines):
+        bucket = land(f"raw/{name}/events.json", 1, lines)
+        return file_runs.ingest_files(json_lines.read_landed_lines(spark, f"{bucket}/raw/{name}"), str(tmp_path))
+
+    table = ingest("a", *[raw_event(f"e{day}", event_timestamp=at(days=day).isoformat()) for day in range(3)])
+    facts(spark, fact("loaded", at(days=7))).write.parquet(str(tmp_path / "batch"))
+    load_table(spark, str(tmp_path / "batch"), table.root)
+    folders_read(table.root)
+    table = ingest("b", raw_event("e1", price=1.0), raw_event("loaded", price=2.0))
+    assert folders_read(table.root) == {partition(at(days=1)), partition(at(days=7))}
+    assert ids_and_prices(table.read()) == [("e0", 20.0), ("e1", 1.0), ("e2", 20.0), ("loaded", 2.0)]
+
+
+def test_a_price_that_cleaning_fails_to_fill_fails_its_file(spark, tmp_path, land, monkeypatch):
+    monkeypatch.setattr(cleaning, "fill_missing_price", lambda events, *_: events)
+    lines = json_lines.read_landed_lines(spark, land("raw/first.json", 1, FIRST))
+    verdicts, events = file_runs.run_each_file(lines, str(tmp_path))
+    assert_same_rows(verdicts.read().select("null_rate_clean_price", "passed"), [(0.3333, False)])
+    assert events.read().isEmpty()
+
+
+def test_every_file_keeps_a_report_with_its_drift_and_run_time(spark, tmp_path, land):
+    renamed = {"department" if name == "category" else name: value for name, value in raw_event().items()}
+    for minute, (day, lines) in enumerate({"monday": [renamed], "tuesday": []}.items()):
+        bucket = land(f"raw/{day}/évents + more.json", minute, lines)
+        reports = file_runs.report_files(json_lines.read_landed_lines(spark, f"{bucket}/raw/{day}"), str(tmp_path))
+
+    first, second = reports.read().orderBy("landed_at").collect()
+    assert first.run_timestamp < second.run_timestamp
+    assert second.file_id == first.file_id.replace("monday", "tuesday")
+    assert_same_rows(
+        reports.read().select("raw_row_count", "missing_columns", "unexpected_columns", "drift_detected", "passed"),
+        [(1, ("category",), ("department",), True, True), (0, (), (), False, True)],
+    )
+
+
+def test_a_replayed_file_takes_its_place_in_landing_order(spark, tmp_path, land):
+    renamed = [json.dumps(raw_event(name, price=2.0)).replace("user_id", "userId") for name in ("a", "b", "c", None)]
+    for minute, lines in enumerate([FIRST, renamed, CORRECTION, BAD]):
+        bucket = land(f"raw/{minute}.json", minute, lines)
+    file_runs.ingest_files(json_lines.read_landed_lines(spark, bucket), str(tmp_path))
+
+    listing, aliases = json_lines.list_event_files(spark, bucket), {"userId": "user_id"}
+    for _ in range(2):
+        table = file_runs.replay_failed_files(listing, json_lines.read_listed_lines, str(tmp_path), aliases)
+        assert ids_and_prices(table.read()) == [("a", 5.0), ("b", 2.0), ("c", 2.0)]
+    assert verdicts_in(spark, tmp_path) == [True, True, True, False]
+    assert ids_and_prices(stored(spark, tmp_path, KEYLESS_EVENTS)) == [(None, 2.0), (None, 3.0), (None, 6.0)]
+
+
+def test_only_announced_files_reach_the_warehouse_and_each_only_once(
+    spark, tmp_path, land, crash_on_commit, monkeypatch
+):
+    monkeypatch.setattr(file_runs, "FILES_PER_RUN", 2)
     database = new_database(spark)
 
     def run(*keys):
         notices = frame(spark, "body string", [(notice_body("shop", quote_plus(key)),) for key in keys])
         listing = json_lines.list_bucket(spark, "shop", bucket)
-        return file_runs.landing_to_warehouse(
-            notices, listing, lambda files: json_lines.read_listed_lines(files, bucket), str(tmp_path), database
-        )
+        return file_runs.landing_to_warehouse(notices, listing, json_lines.read_listed_lines, str(tmp_path), database)
 
     keys = ["raw/first [1] 50%+{x}.json", "raw/correction.json", "raw/blank.json", "raw/no bytes.json"]
     bucket = land(keys[0], 1, FIRST)
@@ -104,7 +181,10 @@ def test_only_announced_files_reach_the_warehouse_and_each_only_once(spark, tmp_
         run(*keys)
 
     tables = {name: spark.table(view) for name, view in run(*keys).items()}
-    assert verdicts_in(spark, tmp_path) == [True, True, True]
+    assert verdicts_in(spark, tmp_path) == [True] * 4
     assert ids_and_prices(tables[FACT_EVENTS]) == [("a", 5.0), ("b", 1.0)]
     assert_same_rows(tables[SESSION_SUMMARY], [("s1", "ann", START, at(days=1), 2, 0, 0.0, 86_400, False)])
     assert_same_rows(tables[DAILY_ACTIVE_USERS], [(at(days=n).date(), 1, 1, 0.0) for n in (0, 1)])
+    assert_same_rows(tables[CATEGORY_PERFORMANCE], [("kitchen", 2, 0, 0.0, 0.0)])
+    funnel = json.loads((tmp_path / FUNNEL_REPORT).read_text())
+    assert funnel == {"view_sessions": 1, "cart_sessions": 0, "purchase_sessions": 0}

@@ -10,7 +10,7 @@ from shoptrail.plans.warehouse import create_table
 from shoptrail.queries import behaviour, products, quality, reports, warehouse
 from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.tables import read_table
-from tests.compare import plan_of
+from tests.compare import plan_of, stored_steps
 
 
 def final_plan(result) -> str:
@@ -18,6 +18,13 @@ def final_plan(result) -> str:
     return plan_of(result).partition("+- == Initial Plan ==")[0]
 
 
+def all_plans(build) -> str:
+    """The plans of the steps that building a result stores, and the result's own."""
+    with stored_steps() as steps:
+        result = build()
+    return "".join([*map(plan_of, steps), final_plan(result)])
+
+
 def raw_scans(plan: str) -> int:
     return len(re.findall(r"FileScan .*raw_events", plan))
 
@@ -38,7 +45,13 @@ def whole_paths_in_plans(configure):
     ],
 )
 def test_the_raw_feed_is_read_once(spark, small_dir, query):
-    assert raw_scans(final_plan(query(spark, small_dir))) == 1
+    assert raw_scans(all_plans(lambda: query(spark, small_dir))) == 1
+
+
+def test_cleaning_sorts_the_shuffled_events_once_and_reads_two_columns_for_the_medians(spark, small_dir):
+    plans = all_plans(lambda: cleaning.clean_events(read_table(spark, small_dir, "raw_events")))
+    assert len(re.findall(r"WindowGroupLimit .* Final", plans)) == 1
+    assert "ReadSchema: struct<product_id:string,price:double>" in plans
 
 
 def test_copies_are_reduced_before_the_shuffle(spark, small_dir):

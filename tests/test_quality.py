@@ -10,7 +10,6 @@ from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.faults import FAULT_SHARES, UNREADABLE_TIME, inject_quality_issues
 from shoptrail.operators.rules import KnownValueRule, RowRule, UniqueRule, check_rules
 from shoptrail.schema import EVENT_FIELDS
-from shoptrail.sources.tables import read_table
 from tests.builders import at, fact, facts, frame, raw_event, raw_events
 from tests.compare import as_tuples, assert_same_rows
 
@@ -46,18 +45,18 @@ def test_the_gate_allows_a_quarter_to_be_dropped_and_no_price_to_stay_missing(sp
     }
 
 
-def test_assessing_batches_foretells_their_reports(spark, awkward_dir):
-    raw = read_table(spark, awkward_dir, "raw_events").withColumn("batch", F.substring("event_id", 1, 3))
-    report = quality.quality_report(raw, clean_events(raw, ["batch"]), ["batch"]).toArrow()
-    assert 1.0 in report["null_rate_clean_price"].to_pylist()
-    assert_same_rows(quality.assess_batches(raw, ["batch"]), report)
+@pytest.mark.parametrize("column", quality.REQUIRED_CLEAN_COLUMNS)
+def test_the_gate_sees_a_null_that_faulty_cleaning_leaves(spark, column):
+    raw = raw_events(spark, *map(raw_event, "abcd"))
+    report = quality.quality_report(raw, facts(spark, *map(fact, "abc"), fact("d") | {column: None})).first()
+    assert (report[f"null_rate_clean_{column}"], report["passed"]) == (0.25, False)
 
 
 @pytest.mark.parametrize(("earlier_price", "later_price"), [(5.0, None), (None, 5.0)])
 def test_the_verdict_can_hang_on_which_copy_is_kept(spark, earlier_price, later_price):
     later = raw_event(price=later_price, event_timestamp=at(seconds=1).isoformat())
     raw = raw_events(spark, raw_event(price=earlier_price), later, *[raw_event(name, price=None) for name in "abc"])
-    assert quality.assess_batches(raw).first()["passed"] is (later_price is not None)
+    assert quality.quality_report(raw, clean_events(raw)).first()["passed"] is (later_price is not None)
 
 
 def test_users_can_declare_their_own_rules(spark):
@@ -106,7 +105,13 @@ def test_faults_follow_the_seed_and_not_the_row_order(awkward_events):
     assert Counter(as_tuples(inject_quality_issues(awkward_events, 0.5, seed=1))) != spoiled
 
 
+def test_a_further_copy_of_a_row_changes_no_earlier_fault(spark):
+    rows = [fact(f"e{n}") for n in range(60)]
+    one, two, three = (Counter(as_tuples(inject_quality_issues(facts(spark, *rows * n), 0.9))) for n in (1, 2, 3))
+    assert one < two < three
+
+
 @pytest.mark.parametrize(("dirty_rate", "passed"), [(0.05, True), (0.5, False)])
 def test_the_gate_stops_a_heavily_spoiled_batch(spark, good_rows, dirty_rate, passed):
     spoiled = inject_quality_issues(facts(spark, *good_rows).distinct(), dirty_rate)
-    assert quality.assess_batches(spoiled).first()["passed"] is passed
+    assert quality.quality_report(spoiled, clean_events(spoiled)).first()["passed"] is passed

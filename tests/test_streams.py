@@ -1,16 +1,16 @@
 """Streams give the batch answer however they are cut, and whenever they are stopped."""
 
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.queries import streams
-from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.tables import TABLE_SCHEMAS, read_table
 from shoptrail.streaming import activity, feeds
 from shoptrail.streaming.replay import replay
-from tests.builders import START, at, fact, facts
+from tests.builders import START, at, fact, facts, partition
 from tests.compare import as_tuples, assert_matches_sql
 
 JOBS = {
@@ -50,16 +50,17 @@ def test_a_stream_survives_stops_before_and_after_its_commit(spark, awkward_dir,
         return job(stream, root).catch_up()
 
     table = replay(read_table(spark, awkward_dir, feed), run, F.col(arrival) if arrival else None, deliveries=3)
-    assert_matches_sql(table.read().drop(*DATE_PARTITIONS), awkward_dir, statement)
+    assert_matches_sql(table.read().drop(*table.partition_by), awkward_dir, statement)
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    def deliver_to(job, *rows):
+    def deliver_to(job, *rows, read=True):
         inbox = str(tmp_path / "inbox")
         facts(spark, *rows).write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(TABLE_SCHEMAS["warehouse_events"]).parquet(inbox)
-        return sorted(as_tuples(job(stream, str(tmp_path / "result")).catch_up().read().drop(*DATE_PARTITIONS)))
+        table = job(stream, str(tmp_path / "result")).catch_up()
+        return sorted(as_tuples(table.read().drop(*table.partition_by))) if read else table
 
     return deliver_to
 
@@ -83,6 +84,29 @@ def test_a_late_purchase_revises_the_timeout_of_the_day_before(deliver):
     ]
 
 
+def test_a_clock_at_1970_makes_the_session_stream_read_no_other_date(deliver, tmp_path, folders_read):
+    deliver(activity.session_stream, *[fact(time=at(days=days)) for days in (0, 5, 10)])
+    folders_read(tmp_path / "result")
+    deliver(activity.session_stream, fact(time=datetime(1970, 1, 1)), fact(time=at(days=5, minutes=1)), read=False)
+    assert folders_read(tmp_path / "result") == {f"{partition(at(days=5))}/midnights=0"}
+
+
+def test_a_batch_of_other_carts_rewrites_no_stored_outcome(deliver):
+    before = deliver(activity.cart_timeout_stream, fact(event_type="add_to_cart"), read=False)
+    after = deliver(activity.cart_timeout_stream, fact(event_type="add_to_cart", user_id="bob"), read=False)
+    added, removed = after.rewritten_since(before)
+    assert (as_tuples(added.select("user_id")), removed.count()) == ([("bob",)], 0)
+
+
+def test_funnel_totals_do_not_depend_on_the_clock(deliver, monkeypatch):
+    def deliver_at(clock: datetime, *kinds: str):
+        monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(clock))
+        return deliver(activity.funnel_stream, *[fact(event_type=kind) for kind in kinds])
+
+    assert deliver_at(START, "view", "view") == [(1, 1, 0, 0)]
+    assert deliver_at(at(hours=-1), "view", "purchase") == [(1, 1, 0, 1)]
+
+
 def test_a_table_restored_without_its_checkpoint_is_refused_rather_than_skipping_rows(spark, deliver, tmp_path):
     deliver(activity.funnel_stream, fact())
     shutil.copytree(tmp_path / "result", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))

@@ -1,21 +1,24 @@
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import utc_date_parts
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.loading import SchemaMismatchError
 from shoptrail.operators.metrics import daily_category_figures
-from shoptrail.operators.sessions import rebuilt_session_summary
+from shoptrail.operators.sessions import rebuilt_session_summary, session_summary
 from shoptrail.plans.maintenance import backfill, compact, partition_files
-from shoptrail.plans.refresh import refresh_by_date, refresh_rebuilt_sessions
+from shoptrail.plans.refresh import refresh_by_date, refresh_rebuilt_sessions, refresh_session_summary
 from shoptrail.plans.warehouse import create_table, load_table, set_aside_rows
 from shoptrail.schema import DATE_PARTITIONS
 from shoptrail.sources.catalog import new_database, register_version
 from shoptrail.sources.versioned import ConcurrentWriteError, VersionedTable
 from shoptrail.workspace import new_folder, shared_folder
-from tests.builders import at, data_files, fact, facts, ids_and_prices, raw_event, raw_events
-from tests.compare import as_tuples, assert_same_rows
+from tests.builders import at, data_files, fact, facts, ids_and_prices, partition, raw_event, raw_events
+from tests.compare import as_tuples, assert_same_rows, plan_of
 
 STORED = [fact("a"), fact("a"), fact(None), fact("b", at(days=1)), fact("c", at(days=2))]
 
@@ -45,6 +48,31 @@ def test_a_load_replaces_by_key_and_may_be_repeated(spark, table):
     assert not list(Path(shared_folder(spark)).glob("staging-*"))
 
 
+def test_two_batches_under_one_name_both_keep_their_keyless_rows_and_a_replay_adds_none(spark, table, tmp_path):
+    for price in (1.0, 2.0, 1.0):
+        pq.write_table(facts(spark, fact(None, price=price), fact("d")).toArrow(), tmp_path / "batch.parquet")
+        loaded = load_table(spark, str(tmp_path / "batch.parquet"), table.root)
+    assert ids_and_prices(set_aside_rows(loaded)) == [(None, 1.0), (None, 2.0)]
+
+
+def test_a_load_of_one_session_keeps_the_files_of_other_dates(spark, tmp_path):
+    def sessions(*rows):
+        return session_summary(facts(spark, *rows)).withColumns(utc_date_parts("session_start"))
+
+    stored = sessions(*[fact(time=at(days=day), session_id=f"s{day}") for day in range(3)])
+    table = create_table(str(tmp_path / "sessions"), stored, DATE_PARTITIONS)
+    sessions(fact(time=at(days=1, hours=1), session_id="s1")).write.parquet(str(tmp_path / "batch"))
+    loaded = load_table(spark, str(tmp_path / "batch"), table.root, "session_id")
+    assert loaded.changed_since(table) == [partition(at(days=1))]
+
+
+def test_a_view_is_one_scan_however_many_writes_the_table_has(spark, table):
+    grown = table.append(facts(spark, fact("d"))).upsert(facts(spark, fact("b", price=1.0)), ["event_id"])
+    view = spark.table(register_version(grown, new_database(spark), "events"))
+    assert plan_of(view).count("FileScan") == 1
+    assert_same_rows(view, grown.read())
+
+
 def test_a_load_rewrites_only_the_folders_that_lose_rows(spark, table):
     loaded = load_table(spark, as_batch(facts(spark, fact("b", at(days=2)))), table.root)
     assert loaded.unused_folders() == table.folders(["year=2026/month=3/day=3"])
@@ -161,3 +189,13 @@ def test_late_and_corrected_events_join_split_and_renumber_sessions(spark, tmp_p
         assert rows.count() == session_count
         assert_same_rows(rows, rebuilt_session_summary(table.read()).select(*rows.columns))
     assert refresh_rebuilt_sessions(table, root).version == sessions.version
+
+
+@pytest.mark.parametrize("refresh", [refresh_rebuilt_sessions, refresh_session_summary])
+def test_a_new_users_event_of_1970_touches_one_partition(spark, table, tmp_path, folders_read, refresh):
+    root, epoch = str(tmp_path / "sessions"), datetime(1970, 1, 1)
+    before = refresh(table, root)
+    grown = table.append(facts(spark, fact("z", epoch, user_id="zoe", session_id="s9")))
+    folders_read(table.root)
+    assert refresh(grown, root).changed_since(before) == [partition(epoch)]
+    assert folders_read(table.root) == {partition(epoch)}
