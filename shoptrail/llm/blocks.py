@@ -4,6 +4,7 @@ Joining every word of a corpus to a table would shuffle several times the corpus
 for its distinct keys, and the answers are sent to where the block lies.
 """
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import shuffle_width
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import passing_folder
 
 
 def store_blocks(blocks: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
     spark = blocks.sparkSession
     name = f"shoptrail_blocks_{uuid.uuid4().hex}"
     writer = blocks.withColumn("block", F.monotonically_increasing_id()).write.bucketBy(shuffle_width(blocks), "block")
-    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "blocks"), compression="zstd")
+    writer.saveAsTable(name, format="parquet", path=passing_folder(spark, "blocks"), compression="zstd")
     try:
         return spark.table(name)
     finally:
@@ -33,6 +34,11 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def shard_count(blocks: DataFrame, per_shard: int) -> int:
+    """How many shards it takes for each to get about ``per_shard`` of the blocks' total ``size``."""
+    return math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / per_shard)
+
+
 def with_answers(
     blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -37,7 +37,12 @@ class CharacterClass(NamedTuple):
 
 # Values assigned to a telling name, access key ids, and long hexadecimal keys.
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    Shape(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
+        group=2,
+    ),
     Shape("access", r"AKIA[A-Z0-9]{12,}"),
     Shape("hex", r"[0-9a-f]{32,}"),
 )

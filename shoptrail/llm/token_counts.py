@@ -11,11 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from shoptrail.llm.documents import id_and_text
 from shoptrail.llm.encoders import load_encoder
-from shoptrail.llm.workers import Batches, as_objects, bounds_of, from_text, map_batches, text_batches
+from shoptrail.llm.workers import Batches, as_objects, bounds_of, from_text, map_batches, string_hashes, text_batches
 
 PIECE_BYTES = 8 << 20
 SURVEY_TASKS = 4
@@ -66,7 +65,7 @@ def count_tokens(
     def count(piece: pa.Array) -> pa.Array:
         encoder = load_encoder(tokenizer_path)
         words, bounds = encoder.split(piece)
-        lengths = shared.value.get(_hashes(words.dictionary))
+        lengths = shared.value.get(string_hashes(words.dictionary))
         missed = np.flatnonzero(lengths == MISSING)
         lengths[missed] = _lengths(encoder.recall_words(as_objects(words.dictionary.take(missed))))
         return pa.array(np.diff(bounds_of(lengths[words.indices.to_numpy()])[bounds]))
@@ -95,7 +94,7 @@ def _frequent_words(batches: Batches, tokenizer_path: str, limit: int) -> Batche
         best = _most_used(pa.concat_tables([best, seen]), ["word"], limit)
     for part in best.to_batches():
         lengths = _lengths(encoder.encode_words(as_objects(part["word"]))).astype(np.int16)
-        yield pa.record_batch({"hash": _hashes(part["word"]), "length": lengths, "uses": part["uses"]})
+        yield pa.record_batch({"hash": string_hashes(part["word"]), "length": lengths, "uses": part["uses"]})
 
 
 def _most_used(words: pa.Table, keys: list[str], limit: int) -> pa.Table:
@@ -103,10 +102,5 @@ def _most_used(words: pa.Table, keys: list[str], limit: int) -> pa.Table:
     return totals.rename_columns({"uses_sum": "uses"}).sort_by([("uses", "descending")]).slice(0, limit)
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    encoded = as_objects(words.cast(pa.large_binary()))
-    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(words)).view(np.int64)
-
-
 def _lengths(packed: list[bytes]) -> np.ndarray:
     return np.fromiter(map(len, packed), np.int64, len(packed)) // 4

@@ -1,44 +1,22 @@
 """Running vectorised Python inside Spark tasks, on pieces of bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from shoptrail.llm.documents import whole_text
-from shoptrail.sources.files import FileStore
-from shoptrail.workspace import shared_folder
+from shoptrail.workspace import ship_library
 
 # What a row costs beside its text. It bounds the number of short texts in a piece.
 ROW_BYTES = 256
 
 Batches = Iterable[pa.RecordBatch]
 
-_supplied_contexts: WeakSet = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed, by way of the shared folder."""
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder, name = shared_folder(spark), f"{package.name}-{uuid.uuid4().hex}.zip"
-    FileStore(spark, folder).write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
@@ -116,6 +94,12 @@ def as_objects(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def string_hashes(values: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each string."""
+    encoded = as_objects(values.cast(pa.large_binary()))
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(values)).view(np.int64)
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """A well-spread unsigned hash of 64-bit integers: the final step of the SplitMix64 generator."""
     mixed = numbers.view(np.uint64)
