@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import id_and_text, row_key, unused_name
 from shoptrail.llm.workers import Batches, as_objects, bounds_of, from_text, map_batches, text_pieces
-from shoptrail.operators.skew import top_rows
 from shoptrail.workspace import Scratch
 
 UNDETERMINED = "und"
@@ -96,22 +95,25 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    About ``rows_per_language`` of each language are used, chosen by hash. About ``landmarks`` of those, none
-    over ``LONGEST_LANDMARK`` characters, are the landmarks, so the model's size does not grow with the corpus.
+    About ``rows_per_language`` of each language are used, chosen by hash; repeated rows count once. At most
+    ``landmarks`` of those, none over ``LONGEST_LANDMARK`` characters, are the landmarks, so the model's size does
+    not grow with the corpus.
     """
-    rows = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    rows = rows.select(F.col("lang").cast("string"), "text", F.xxhash64(row_key()).alias("draw"))
+    rows = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64(row_key()).alias("draw"))
+    rows = rows.where(F.col("lang") != UNDETERMINED)
     sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES or landmarks > 1 << (64 - GRAM_BITS):
         raise ValueError("There are too many languages or landmarks.")
     languages = list(sizes)
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
-    chosen = F.pmod("draw", F.lit(list(sizes.values())).cast("array<long>")[number]) < rows_per_language
+    # A row's lot is a random place among the rows of its language.
+    lot = F.pmod("draw", F.lit(list(sizes.values())).cast("array<long>")[number])
+    drawn = rows.select(number.alias("language"), "text", lot.alias("lot")).where(F.col("lot") < rows_per_language)
 
     with Scratch(labelled.sparkSession, "language") as scratch:
-        sample = scratch.keep(rows.where(chosen).select(number.alias("language"), "text", "draw"))
+        sample = scratch.keep(drawn.where(F.col("text").rlike(r"\p{L}")).distinct())
         short = sample.where(F.length("text") <= LONGEST_LANDMARK)
-        picked = top_rows(short, max(1, landmarks // max(len(languages), 1)), [F.col("draw")], ["language"])
+        picked = short.orderBy("lot", "text").limit(landmarks)
         marks = spectra(pa.array(sorted({row.text for row in picked.collect()}), pa.string()), longest_gram)
         grams, row_of = np.unique(marks.grams, return_inverse=True)
         presence = GramMatrix(grams, np.zeros((len(grams), len(marks.has_letter)), bool))
@@ -130,7 +132,7 @@ def _moments(sample: DataFrame, presence: GramMatrix, language_count: int, longe
     """The sum over all rows of ``k (k, y)``, with ``k`` their overlaps with the landmarks and ``y`` one-hot."""
     shared = sample.sparkSession.sparkContext.broadcast(presence)
     add_up = partial(_task_moments, presence=shared, language_count=language_count, longest_gram=longest_gram)
-    parts = map_batches(sample.coalesce(FITTING_TASKS), add_up, "moments array<double>").collect()
+    parts = map_batches(sample.repartition(FITTING_TASKS), add_up, "moments array<double>").collect()
     shared.unpersist()
     landmarks = presence.values.shape[1]
     shape = (landmarks, landmarks + language_count)

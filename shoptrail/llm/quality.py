@@ -49,28 +49,36 @@ def measure_documents(documents: DataFrame) -> DataFrame:
 def fit_quality_model(measured: DataFrame, trusted_ids: DataFrame, sample_size: int = 20_000) -> QualityModel:
     """Fit on measured rows: all of them are the unlabelled set, and those in ``trusted_ids`` the positives.
 
-    The weights are fitted on about ``sample_size`` rows of each set at most, chosen by hash. The prior is
-    estimated from every row. Repeated and null trusted ids change nothing. Without any positive row there
+    The weights are fitted on about ``sample_size`` distinct rows of each set at most, chosen by hash. The prior
+    is estimated from every row. Repeated and null trusted ids change nothing. Without any positive row there
     is nothing to learn, and the model gives every text with words 0.5.
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     with Scratch(measured.sparkSession, "quality") as scratch:
-        rows = scratch.keep(measured.select("doc_id", "features").join(trusted, "doc_id", "left"))
-        total, positive_total = rows.agg(F.count("*"), F.count("trusted")).first()
+        drawn = measured.select("doc_id", "features", F.xxhash64("doc_id", "features").alias("draw"))
+        rows = scratch.keep(drawn.join(trusted, "doc_id", "left"))
+        draws = F.col("draw"), F.when(F.col("trusted"), F.col("draw"))
+        total, positive_total = rows.agg(*map(F.approx_count_distinct, draws)).first()
         if not positive_total:
             return QualityModel()
         positive = _sample(rows.where("trusted"), positive_total, sample_size)
         unlabelled = _sample(rows, total, sample_size)
-        centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0).clip(0.01)
-        sets = [np.insert((each - centre) / spread, 0, 1, axis=1) for each in (positive, unlabelled)]
+        centre, spread = np.vstack(unlabelled).mean(axis=0), np.vstack(unlabelled).std(axis=0).clip(0.01)
+
+        def inputs(*sets: np.ndarray) -> list[np.ndarray]:
+            return [np.insert((each - centre) / spread, 0, 1, axis=1) for each in sets]
 
         def model(fitted: np.ndarray, prior: float | None = None) -> QualityModel:
             weights = fitted[1:] / spread
             return QualityModel(tuple(weights.tolist()), float(fitted[0] - weights @ centre), prior)
 
-        ranking = _descend(partial(_contrast_gradient, *sets), np.zeros(len(FEATURES) + 1))
-        prior = estimate_prior(_score_histogram(rows, model(ranking)))
-    return model(_descend(partial(risk_gradient, *sets, prior), ranking), prior)
+        # Each half of the rows is ranked by a model of the other half, which cannot have learned them by heart.
+        start = np.zeros(len(FEATURES) + 1)
+        rankings = [_descend(partial(_contrast_gradient, *inputs(*half)), start) for half in zip(positive, unlabelled)]
+        by_first, by_second = (model(ranking).score(F.col("features")) for ranking in rankings)
+        prior = estimate_prior(_histogram(rows, F.when(F.col("draw") < 0, by_second).otherwise(by_first)))
+    risk = partial(risk_gradient, *inputs(np.vstack(positive), np.vstack(unlabelled)), prior)
+    return model(_descend(risk, np.mean(rankings, axis=0)), prior)
 
 
 def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
@@ -81,14 +89,16 @@ def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     return measured.select("doc_id", model.score(F.col("features")).alias("score"))
 
 
-def _sample(rows: DataFrame, total: int, size: int) -> np.ndarray:
-    drawn = rows.select(F.xxhash64("doc_id", "features").alias("draw"), "features")
-    chosen = drawn.where(F.pmod("draw", F.lit(total)) < size).toArrow().sort_by("draw")
-    return pc.list_flatten(chosen["features"]).to_numpy().astype(float).reshape(-1, len(FEATURES))
+def _sample(rows: DataFrame, total: int, size: int) -> list[np.ndarray]:
+    """The features of about ``size`` rows, in two halves: those with a negative ``draw``, and the others."""
+    chosen = rows.where(F.pmod("draw", F.lit(total)) < size).select("draw", "features").distinct()
+    table = chosen.toArrow().sort_by("draw")
+    features = pc.list_flatten(table["features"]).to_numpy().astype(float).reshape(-1, len(FEATURES))
+    return np.split(features, np.searchsorted(table["draw"].to_numpy(), [0]))
 
 
-def _score_histogram(rows: DataFrame, ranking: QualityModel) -> list[tuple[int, int]]:
-    bins = rows.groupBy(F.floor(ranking.score(F.col("features")) * SCORE_BINS).alias("bin"))
+def _histogram(rows: DataFrame, score: Column) -> list[tuple[int, int]]:
+    bins = rows.groupBy(F.floor(score * SCORE_BINS).alias("bin"))
     return [row[1:] for row in sorted(bins.agg(F.count("*"), F.count("trusted")).collect(), reverse=True)]
 
 
@@ -113,8 +123,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _contrast_gradient(positive: np.ndarray, unlabelled: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Of the logistic loss of telling the positives from the corpus, which ranks good texts above bad ones."""
-    pull = _sigmoid(-positive @ weights) @ positive / len(positive)
-    return _sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - pull
+    pull = _sigmoid(-positive @ weights) @ positive / max(len(positive), 1)
+    return _sigmoid(unlabelled @ weights) @ unlabelled / max(len(unlabelled), 1) - pull
 
 
 def risk_gradient(positive: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray) -> np.ndarray:
