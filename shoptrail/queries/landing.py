@@ -270,4 +270,4 @@ def landing_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LANDING_TO_REPORTS_SQL = f"""{_LOADED_FACTS_SQL}
-SELECT *, unnest((SELECT funnel FROM {sql.funnel("facts")} funnel)) FROM {sql.categories("facts")}"""
+SELECT * FROM {sql.categories("facts")}, {sql.funnel("facts")}"""
