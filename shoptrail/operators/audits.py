@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import fingerprint, is_type, total
 from shoptrail.functions.times import seconds_between, utc_date
 from shoptrail.operators.cleaning import fill_missing_price, kept_events, parse_timestamps
-from shoptrail.operators.skew import lookup, maybe_repeated
+from shoptrail.operators.skew import collapse_copies, lookup, maybe_repeated
 from shoptrail.operators.timelines import accumulate
 from shoptrail.schema import EVENT_FIELDS, PURCHASE
 from shoptrail.workspace import materialize
@@ -155,13 +155,15 @@ def load_change_audit(target: DataFrame, staged: DataFrame, key: str = "event_id
     A load removes exactly the rows of each key's previous delivery, and the target counts as the delivery
     before all loads (a null ``load_id``). So all loads are audited at once, with one row per key and load.
     """
-    replaced = lookup(target.select(key, "event_date"), staged.select(key).distinct(), [key], "left_semi")
-    rows = replaced.unionByName(staged.select(key, "event_date", "load_id"), allowMissingColumns=True)
+    stored = collapse_copies(target.where(F.isnotnull(key)), [key, "event_date"])
+    replaced = lookup(stored, staged.select(key).distinct(), [key], "left_semi")
+    delivered = staged.select(key, "event_date", "load_id", F.lit(1).alias("copies"))
+    rows = replaced.unionByName(delivered, allowMissingColumns=True)
     keyed = F.col(key).isNotNull()
     history = Window.partitionBy(key).orderBy(F.asc_nulls_first("load_id"))
     deliveries = (
         rows.groupBy(key, "load_id")
-        .agg(F.count("*").alias("rows"), F.collect_set("event_date").alias("dates"))
+        .agg(F.sum("copies").alias("rows"), F.collect_set("event_date").alias("dates"))
         .withColumns(
             {
                 "removed": F.when(keyed, F.lag("rows").over(history)),

@@ -83,7 +83,12 @@ def reconstruct_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
 
 def rebuilt_session_summary(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """One summary per rebuilt session, without labelling the single events first."""
-    sessions = merge_spans(activity_spans(events, gap_minutes), gap_minutes)
+    return span_session_summary(activity_spans(events, gap_minutes), gap_minutes)
+
+
+def span_session_summary(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """:func:`rebuilt_session_summary` from all :func:`activity_spans` of some users."""
+    sessions = merge_spans(spans, gap_minutes)
     return _with_outcome(sessions.select(_session_name(), "user_id", "session_start", "session_end", *_TOTALS))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period_number
-from shoptrail.operators.skew import collapse_copies, hot_values
+from shoptrail.operators.skew import collapse_copies, hot_values, shuffle_width
+from shoptrail.workspace import materialize
 
 SLICE_SECONDS = 900
 
@@ -37,8 +38,14 @@ def with_neighbours(events: DataFrame, key: str, ties: Sequence[str], carry: Seq
 
 
 def with_neighbours_in_slices(events: DataFrame, key: str, ties: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """:func:`with_neighbours` for keys that are known to be large: only the ends of slices meet per key."""
-    linked = _link(collapse_copies(events, [key, "event_timestamp", *ties]), [key, time_slice()], ties, carry)
+    """:func:`with_neighbours` for keys that are known to be large: only the ends of slices meet per key.
+
+    These slices are ranges with about equal numbers of rows, so even a burst within one instant is spread.
+    """
+    points = collapse_copies(events, [key, "event_timestamp", *ties])
+    ranges = points.repartitionByRange(shuffle_width(points), key, "event_timestamp", *map(F.asc_nulls_last, ties))
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    linked = _link(sliced, [key, "_slice"], ties, carry).drop("_slice")
     at_edge = F.isnull("previous") | F.isnull("next")
     edges = linked.where(at_edge).withColumnsRenamed({"previous": "_previous", "next": "_next"})
     nearest = {side: F.coalesce(f"_{side}", side) for side in ("previous", "next")}

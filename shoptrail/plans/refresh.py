@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.partitions import in_date_partitions, partition_day
 from shoptrail.functions.times import SECONDS_PER_DAY, period_number, utc_date_parts
-from shoptrail.operators.sessions import merge_session_parts, rebuilt_session_summary, session_parts
+from shoptrail.operators.sessions import activity_spans, merge_session_parts, session_parts, span_session_summary
 from shoptrail.operators.skew import lookup, row_balance
 from shoptrail.schema import DATE_PARTITIONS, SESSION_GAP_MINUTES
 from shoptrail.sources.versioned import VersionedTable
@@ -117,8 +117,12 @@ def refresh_rebuilt_sessions(
     which a session came out differently are rewritten.
     """
 
-    def summarize(events: DataFrame) -> DataFrame:
-        sessions = rebuilt_session_summary(events, gap_minutes).drop("session_duration_sec", "converted")
+    def summarize(events: DataFrame, users: DataFrame | None = None) -> DataFrame:
+        spans = activity_spans(events, gap_minutes)
+        if users is not None:
+            # A hot user has few spans. Where the users can be broadcast, Spark moves this join to the scan.
+            spans = lookup(spans, users, ["user_id"], "left_semi")
+        sessions = span_session_summary(spans, gap_minutes).drop("session_duration_sec", "converted")
         return sessions.fillna({"session_revenue": 0.0}).withColumns(utc_date_parts("session_end"))
 
     sessions, reflected = open_summary(facts, root, summarize, DATE_PARTITIONS)
@@ -132,7 +136,7 @@ def refresh_rebuilt_sessions(
         users = scratch.keep(_changed_keys(facts, reflected, "user_id"))
         stored = scratch.keep(lookup(sessions.read(), users, ["user_id"], "left_semi"))
         active = partitions_on(facts, days_spanned(stored).union(map(partition_day, changed)))
-        rebuilt = scratch.keep(summarize(lookup(facts.read(active), users, ["user_id"], "left_semi")))
+        rebuilt = scratch.keep(summarize(facts.read(active), users))
         differing = row_balance(rebuilt, minus=stored).select(sessions.partition_of_row()).distinct()
         stale = [name for (name,) in differing.collect()]
         others = lookup(sessions.read(stale), users, ["user_id"], "left_anti")

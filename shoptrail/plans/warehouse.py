@@ -3,8 +3,9 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -14,7 +15,7 @@ from shoptrail.schema import ORIGIN_COLUMNS
 from shoptrail.sources.files import FileStore
 from shoptrail.sources.sinks import write_dataset
 from shoptrail.sources.versioned import VersionedTable
-from shoptrail.workspace import Scratch
+from shoptrail.workspace import Scratch, concurrently
 
 SET_ASIDE = "set_aside"
 
@@ -35,14 +36,17 @@ class StagedLoad:
     def commit(self) -> VersionedTable:
         """Set aside the rows without a key, and let the others replace the target's rows with their keys."""
         keyless = F.array_contains(F.array(*[F.col(key).isNull() for key in self.keys]), True)
-        # Numbered after its content, a load that runs again replaces what it set aside before, and no other does.
+        upsert = partial(self.target.upsert, self.rows.where(~keyless), self.keys)
+        return concurrently(self.target.spark, upsert, partial(self._set_aside, keyless))[0]
+
+    def _set_aside(self, keyless: Column) -> None:
+        """Numbered after its content, a load that runs again replaces what it set aside before, and no other does."""
         content = [F.sum(F.shiftrightunsigned(half, 40)) for half in fingerprint(*self.rows.columns)]
         number = F.shiftrightunsigned(F.xxhash64(F.count("*"), *content), 1)
         load_no, keyless_rows = self.rows.agg(number, F.count_if(keyless)).first()
         if keyless_rows:
-            set_aside = self.rows.where(keyless).withColumn("load_no", F.lit(load_no))
-            _set_aside_table(self.target).replace_partitions([f"load_no={load_no}"], set_aside, regroup=False)
-        return self.target.upsert(self.rows.where(~keyless), self.keys)
+            rows = self.rows.where(keyless).withColumn("load_no", F.lit(load_no))
+            _set_aside_table(self.target).replace_partitions([f"load_no={load_no}"], rows)
 
 
 @contextmanager
