@@ -8,6 +8,7 @@ the best-bin method of Garg et al. (2021), "Mixture Proportion Estimation and PU
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
@@ -21,6 +22,7 @@ from shoptrail.workspace import Scratch, materialize
 
 PIECE_BYTES = 4 << 20
 SCORE_BINS = 1000
+CORPUS_PASSES = 2
 STEPS = 600
 LEARNING_RATE = 0.05
 WEIGHT_DECAY = 0.01
@@ -34,10 +36,27 @@ class QualityModel:
     bias: float = 0.0
     prior: float | None = None
 
-    def score(self, features: Column) -> Column:
+    def acceptance(self, features: Column) -> Column:
         margin = sum((features[index] * weight for index, weight in enumerate(self.weights)), F.lit(self.bias))
+        return (1 + F.tanh(margin / 2)) / 2
+
+    def score(self, features: Column) -> Column:
         has_words = features[FEATURES.index("log_words")] > 0
-        return F.when(has_words, (1 + F.tanh(margin / 2)) / 2).otherwise(0.0)
+        return F.when(has_words, self.acceptance(features)).otherwise(0.0)
+
+
+class _Scale(NamedTuple):
+    """Fitting works on standardised features behind a constant 1."""
+
+    centre: np.ndarray
+    spread: np.ndarray
+
+    def inputs(self, features: np.ndarray) -> np.ndarray:
+        return np.insert((features - self.centre) / self.spread, 0, 1, axis=1)
+
+    def model(self, fitted: np.ndarray, prior: float | None = None) -> QualityModel:
+        weights = fitted[1:] / self.spread
+        return QualityModel(tuple(weights.tolist()), float(fitted[0] - weights @ self.centre), prior)
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
@@ -49,9 +68,11 @@ def measure_documents(documents: DataFrame) -> DataFrame:
 def fit_quality_model(measured: DataFrame, trusted_ids: DataFrame, sample_size: int = 20_000) -> QualityModel:
     """Fit on measured rows: all of them are the unlabelled set, and those in ``trusted_ids`` the positives.
 
-    The weights are fitted on about ``sample_size`` distinct rows of each set at most, chosen by hash. The prior
-    is estimated from every row. Repeated and null trusted ids change nothing. Without any positive row there
-    is nothing to learn, and the model gives every text with words 0.5.
+    Steps are taken on about ``sample_size`` distinct rows of each set at most, chosen by hash. The prior is
+    estimated from every row, and so is the unlabelled term of the risk, by which those steps are corrected.
+
+    Repeated and null trusted ids change nothing. Without any positive row there is nothing to learn, and the
+    model gives every text with words 0.5.
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     with Scratch(measured.sparkSession, "quality") as scratch:
@@ -61,24 +82,24 @@ def fit_quality_model(measured: DataFrame, trusted_ids: DataFrame, sample_size:
         total, positive_total = rows.agg(*map(F.approx_count_distinct, draws)).first()
         if not positive_total:
             return QualityModel()
-        positive = _sample(rows.where("trusted"), positive_total, sample_size)
-        unlabelled = _sample(rows, total, sample_size)
-        centre, spread = np.vstack(unlabelled).mean(axis=0), np.vstack(unlabelled).std(axis=0).clip(0.01)
-
-        def inputs(*sets: np.ndarray) -> list[np.ndarray]:
-            return [np.insert((each - centre) / spread, 0, 1, axis=1) for each in sets]
-
-        def model(fitted: np.ndarray, prior: float | None = None) -> QualityModel:
-            weights = fitted[1:] / spread
-            return QualityModel(tuple(weights.tolist()), float(fitted[0] - weights @ centre), prior)
+        halves = _sample(rows.where("trusted"), positive_total, sample_size), _sample(rows, total, sample_size)
+        corpus = np.vstack(halves[1])
+        scale = _Scale(corpus.mean(axis=0), corpus.std(axis=0).clip(0.01))
 
         # Each half of the rows is ranked by a model of the other half, which cannot have learned them by heart.
         start = np.zeros(len(FEATURES) + 1)
-        rankings = [_descend(partial(_contrast_gradient, *inputs(*half)), start) for half in zip(positive, unlabelled)]
-        by_first, by_second = (model(ranking).score(F.col("features")) for ranking in rankings)
+        rankings = [_descend(partial(_contrast_gradient, *map(scale.inputs, half)), start) for half in zip(*halves)]
+        by_first, by_second = (scale.model(ranking).score(F.col("features")) for ranking in rankings)
         prior = estimate_prior(_histogram(rows, F.when(F.col("draw") < 0, by_second).otherwise(by_first)))
-    risk = partial(risk_gradient, *inputs(np.vstack(positive), np.vstack(unlabelled)), prior)
-    return model(_descend(risk, np.mean(rankings, axis=0)), prior)
+
+        positive, unlabelled = (scale.inputs(np.vstack(each)) for each in halves)
+        gradient = partial(risk_gradient, positive, unlabelled, prior)
+        weights = _descend(gradient, np.mean(rankings, axis=0))
+        for _ in range(CORPUS_PASSES):
+            # Rounding keeps the order in which Spark adds up from showing in the model.
+            correction = (_corpus_acceptance(rows, scale, weights) - _acceptance(unlabelled, weights)).round(6)
+            weights = _descend(partial(gradient, correction=correction), weights)
+    return scale.model(weights, prior)
 
 
 def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
@@ -127,20 +148,33 @@ def _contrast_gradient(positive: np.ndarray, unlabelled: np.ndarray, weights: np
     return _sigmoid(unlabelled @ weights) @ unlabelled / max(len(unlabelled), 1) - pull
 
 
-def risk_gradient(positive: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray) -> np.ndarray:
+def _acceptance(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean sigmoid of the rows' margins, followed by its gradient."""
+    accepted = _sigmoid(inputs @ weights)
+    return np.append(accepted.mean(), (accepted * (1 - accepted)) @ inputs / len(inputs))
+
+
+def _corpus_acceptance(rows: DataFrame, scale: _Scale, weights: np.ndarray) -> np.ndarray:
+    """:func:`_acceptance` over all rows, by Spark."""
+    features, accepted = F.col("features"), F.col("accepted")
+    bounds = enumerate(zip(scale.centre.tolist(), scale.spread.tolist()))
+    inputs = [F.lit(1), *[(features[index] - centre) / spread for index, (centre, spread) in bounds]]
+    slopes = [F.avg(accepted * (1 - accepted) * each) for each in inputs]
+    judged = rows.withColumn("accepted", scale.model(weights).acceptance(features))
+    return np.array(judged.agg(F.avg(accepted), *slopes).first())
+
+
+def risk_gradient(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray, correction: np.ndarray | float = 0
+) -> np.ndarray:
     """Of ``prior * R_p+ + max(0, R_u- - prior * R_p-)`` under the sigmoid loss.
 
     The second term estimates the loss on bad texts. Where it would be negative the model has overfitted, and
-    the step goes back up that term instead.
+    the step goes back up that term instead. ``correction`` is added to ``R_u-`` and its gradient.
     """
-
-    def acceptance(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        accepted = _sigmoid(rows @ weights)
-        return accepted.mean(), (accepted * (1 - accepted)) @ rows / len(rows)
-
-    (of_positive, positive_slope), (of_unlabelled, unlabelled_slope) = acceptance(positive), acceptance(unlabelled)
-    bad_slope = unlabelled_slope - prior * positive_slope
-    return -bad_slope if of_unlabelled < prior * of_positive else bad_slope - prior * positive_slope
+    of_good = prior * _acceptance(positive, weights)
+    of_bad = _acceptance(unlabelled, weights) + correction - of_good
+    return -of_bad[1:] if of_bad[0] < 0 else of_bad[1:] - of_good[1:]
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:

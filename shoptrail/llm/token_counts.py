@@ -17,7 +17,7 @@ from shoptrail.llm.encoders import load_encoder
 from shoptrail.llm.workers import Batches, as_objects, bounds_of, from_text, map_batches, string_hashes, text_batches
 
 PIECE_BYTES = 8 << 20
-SURVEY_TASKS = 4
+SAMPLE_TASKS = 4
 LONGEST_TABLE_WORD = 64
 MISSING = -1
 
@@ -49,17 +49,17 @@ class LengthTable:
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_path: str, table_words: int = 1 << 18, survey_documents: int = 20_000
+    documents: DataFrame, tokenizer_path: str, table_words: int = 1 << 18, sample_documents: int = 20_000
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as the tokenizer counts the whole text.
 
-    The broadcast table holds at most ``table_words`` words, the most frequent in about ``survey_documents``
+    The broadcast table holds at most ``table_words`` words, the most frequent in about ``sample_documents``
     random rows. These two settings change only how often the tokenizer is called, never a count.
 
     Null and empty texts count 0. Repeated rows and rows without an id are counted like any other.
     """
     texts = id_and_text(documents)
-    table = frequent_lengths(texts, tokenizer_path, table_words, survey_documents)
+    table = frequent_lengths(texts, tokenizer_path, table_words, sample_documents)
     shared = documents.sparkSession.sparkContext.broadcast(table)
 
     def count(piece: pa.Array) -> pa.Array:
@@ -74,12 +74,12 @@ def count_tokens(
     return texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
 
 
-def frequent_lengths(texts: DataFrame, tokenizer_path: str, table_words: int, survey_documents: int) -> LengthTable:
+def frequent_lengths(texts: DataFrame, tokenizer_path: str, table_words: int, sample_documents: int) -> LengthTable:
     """Build the first tier. A fixed number of tasks each report at most ``table_words`` words."""
-    share = min(1.0, survey_documents / max(texts.count(), 1))
-    surveyed = texts.select("text").sample(share, seed=0).repartition(SURVEY_TASKS)
-    survey = partial(_frequent_words, tokenizer_path=tokenizer_path, limit=table_words)
-    found = map_batches(surveyed, survey, "hash long, length short, uses long").toArrow()
+    share = min(1.0, sample_documents / max(texts.count(), 1))
+    sampled = texts.select("text").sample(share, seed=0).repartition(SAMPLE_TASKS)
+    tally = partial(_frequent_words, tokenizer_path=tokenizer_path, limit=table_words)
+    found = map_batches(sampled, tally, "hash long, length short, uses long").toArrow()
     best = _most_used(found, ["hash", "length"], table_words)
     return LengthTable(best["hash"].to_numpy(), best["length"].to_numpy())
 

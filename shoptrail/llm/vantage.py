@@ -35,7 +35,7 @@ COMPARISONS_PER_STEP = 1 << 20
 def close_links(fingerprints: DataFrame, radius: int, shard_size: int, keep: Keep) -> DataFrame:
     """Links ``(child, parent)`` that connect just what the pairs of fingerprints within ``radius`` connect.
 
-    No task holds more than about ``shard_size`` fingerprints, and none is sent to the driver.
+    No task holds more than about ``shard_size`` fingerprints, and none is ever collected.
     """
     if not 0 <= radius < 64 or shard_size < 16:
         raise ValueError("The radius must be from 0 to 63, and a shard must hold at least 16 fingerprints.")
