@@ -4,9 +4,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer, decoders
 
 from shoptrail.llm.blocks import one_list, pack_numbers, store_blocks, unpack_numbers, with_answers
@@ -23,13 +23,14 @@ from shoptrail.llm.workers import (
     raw_bytes,
 )
 from shoptrail.operators.skew import shuffle_once
+from shoptrail.workspace import ship_library
 
 # A word is a run of visible characters with the white space before it; closing marks after letters are split
 # off. No pre-token spans such a cut, whichever version of Unicode the tokenizer knows.
 WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[!,.])|\S*+)|\S++)|\s++"
 BLOCK_BYTES = 48 << 20
 WORDS_PER_PIECE = 200_000
-DECODE_BYTES = 4 << 20
+IDS_PER_PIECE = 1_000_000
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -88,56 +89,44 @@ def _spell_block(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(spelled)})
 
 
-def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
+def piece_table(tokenizer_path: str) -> pa.RecordBatch:
     """The bytes, as ``piece``, that each ``id`` of the vocabulary stands for."""
     # Vocabulary files spell the visible bytes as themselves, and the others, in order, from U+0100 on.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [byte for byte in range(256) if byte not in visible]
     byte_of = {chr(byte): byte for byte in visible} | {chr(0x100 + rank): byte for rank, byte in enumerate(hidden)}
+
+    def spelled(token: str) -> bytes:
+        return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+
     vocabulary = _byte_level_tokenizer(tokenizer_path).get_vocab()
-    spelled = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in vocabulary]
-    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": spelled}))
+    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(map(spelled, vocabulary))})
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """All rows and columns, plus as ``into`` the text that the array ``ids`` spells, special tokens included.
 
-    The ids are joined to :func:`piece_table`, which is broadcast, as the vocabulary bounds it. That keeps
-    each row's pieces together and in order, so they are glued without a shuffle.
+    This is a broadcast hash join of the ids with :func:`piece_table`, whose size the vocabulary bounds. It runs
+    on Arrow columns, where each row's pieces stay together and in order, so gluing them needs no shuffle.
 
-    A null or empty array gives an empty text. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
+    A null or empty array gives an empty text. Null and unknown ids are skipped; broken UTF-8 becomes U+FFFD.
     """
-    rows = encoded.select(F.struct("*").alias("row"), F.col(ids).alias("ids"))
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id")).fillna({"position": 0})
-    spelled = (
-        tokens.select("position", "id", F.when(F.col("position") == 0, F.array("row")).alias("row"))
-        .join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
-        .select("position", "piece", "row")
-    )
-    glued = map_batches(spelled, _glue_rows, StructType([rows.schema["row"], StructField("text", StringType())]))
-    kept = [F.col("row")[name].alias(name) for name in encoded.columns if name.lower() != into.lower()]
-    return glued.select(*kept, F.col("text").alias(into))
-
-
-def _glue_rows(batches: Batches) -> Batches:
-    unfinished = []
-    for batch in merged_batches(batches, DECODE_BYTES):
-        if len(starts := np.flatnonzero(batch["position"].to_numpy() == 0)):
-            yield _glue(pa.concat_batches([*unfinished, batch[: starts[-1]]]))
-            unfinished, batch = [], batch[starts[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield _glue(pa.concat_batches(unfinished))
-
-
-def _glue(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    position = tokens["position"].to_numpy()
-    if ((np.diff(position, prepend=-1) != 1) & (position != 0)).any():
-        raise RuntimeError("The pieces of a row did not arrive in order.")
-    starts = np.flatnonzero(position == 0)
-    content, bounds = raw_bytes(tokens["piece"])
-    texts = [part.tobytes().decode(errors="replace") for part in np.split(content, bounds[starts])[1:]]
-    return pa.record_batch({"row": tokens["row"].flatten(), "text": pa.array(texts, pa.string())})
+    ship_library(encoded.sparkSession)
+    table = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
+
+    @F.arrow_udf("string")
+    def decoded(arrays: pa.Array) -> pa.Array:
+        lengths = arrays.value_lengths().fill_null(0).to_numpy()
+        parts = pieces(lengths, IDS_PER_PIECE)
+        return pa.concat_arrays([_join_pieces(arrays[part].flatten(), lengths[part], table.value) for part in parts])
+
+    return encoded.withColumn(into, decoded(ids))
+
+
+def _join_pieces(ids: pa.Array, lengths: np.ndarray, table: pa.RecordBatch) -> pa.Array:
+    content, starts = raw_bytes(table["piece"].take(pc.index_in(ids, table["id"])))
+    texts = np.split(content, starts[bounds_of(lengths)[1:-1]])
+    return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
 
 def _byte_level_tokenizer(path: str) -> Tokenizer:
