@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from shoptrail.llm.blocks import one_list, pack_numbers, store_blocks, unpack_numbers, with_answers
+from shoptrail.llm.blocks import one_list, pack_numbers, shard_count, store_blocks, unpack_numbers, with_answers
 from shoptrail.llm.documents import id_and_text
 from shoptrail.llm.encoders import load_encoder, unpack_ids
 from shoptrail.llm.workers import (
@@ -21,42 +21,46 @@ from shoptrail.llm.workers import (
     merged_batches,
     pieces,
     raw_bytes,
+    string_hashes,
 )
-from shoptrail.operators.skew import shuffle_once
 from shoptrail.workspace import ship_library
 
 # A word is a run of visible characters with the white space before it; closing marks after letters are split
 # off. No pre-token spans such a cut, whichever version of Unicode the tokenizer knows.
 WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[!,.])|\S*+)|\S++)|\s++"
-BLOCK_BYTES = 48 << 20
+# No UTF-8 text holds this byte.
+SEPARATOR = b"\xff"
+BLOCK_BYTES = 64 << 20
+WORDS_PER_SHARD = 500_000
 WORDS_PER_PIECE = 200_000
 IDS_PER_PIECE = 1_000_000
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES, words_per_shard: int = WORDS_PER_SHARD
+) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as the tokenizers library encodes its whole text.
 
-    Spark splits the texts into words, and each distinct word of the corpus is encoded once. Documents wait
-    in blocks of about ``block_bytes``, as positions in the block's own list of words, so even the most
-    frequent word is joined once per block.
+    Spark splits the texts into words. Documents then wait in blocks of about ``block_bytes``, as positions in
+    the block's own list of distinct words. Those lists meet in the shards of the corpus's word table, where each
+    distinct word is encoded once, and the ids return to be joined back by position. Even the most frequent word
+    thus travels once per block.
 
     Null and empty texts have no ids. Repeated rows and rows without an id are all returned.
     """
     _byte_level_tokenizer(tokenizer_path)
-    load_encoder(tokenizer_path)
-
-    @F.arrow_udf("binary")
-    def encoded(words: pa.Array) -> pa.Array:
-        return pa.array(load_encoder(tokenizer_path).encode_words(as_objects(words)), pa.binary())
-
     split = id_and_text(documents).select("doc_id", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-    columns = "doc_ids array<long>, lengths array<int>, slots binary, words array<string>"
+    columns = "doc_ids array<long>, lengths array<int>, slots binary, words array<string>, size long"
     blocks = store_blocks(map_batches(split, partial(_pack_blocks, block_bytes=block_bytes), columns))
+    shards = shard_count(blocks, words_per_shard)
 
-    uses = shuffle_once(blocks.select("block", F.posexplode("words").alias("slot", "word")).repartition("word"))
-    word_table = uses.select("word").distinct().withColumn("ids", encoded("word"))
-    answers = uses.join(word_table, "word").select(F.col("block").alias("block"), "slot", "ids")
-    return with_answers(blocks.drop("words"), answers, _spell_block, "doc_id long, ids array<int>")
+    ask = partial(_send_words, shards=shards)
+    asked = map_batches(blocks.select("block", "words"), ask, "block long, shard long, words binary")
+    answers = asked.groupBy("shard").applyInArrow(
+        lambda lists: _encode_shard(lists, tokenizer_path), "block long, shard long, ids array<int>"
+    )
+    columns = "doc_id long, ids array<int>"
+    return with_answers(blocks, answers, lambda block, own: _spell_block(block, own, shards), columns)
 
 
 def _pack_blocks(batches: Batches, block_bytes: int) -> Batches:
@@ -65,7 +69,7 @@ def _pack_blocks(batches: Batches, block_bytes: int) -> Batches:
     for batch in merged_batches(small, block_bytes):
         words = batch["words"].flatten().dictionary_encode()
         # Frequent words get the low slots, which compress best.
-        order = np.argsort(-np.bincount(words.indices.to_numpy()))
+        order = np.argsort(-np.bincount(words.indices.to_numpy()), kind="stable")
         slot_of = np.argsort(order).astype(np.int32)
         yield pa.record_batch(
             {
@@ -73,19 +77,45 @@ def _pack_blocks(batches: Batches, block_bytes: int) -> Batches:
                 "lengths": one_list(batch["words"].value_lengths()),
                 "slots": [pack_numbers(slot_of[words.indices.to_numpy()])],
                 "words": one_list(words.dictionary.take(order)),
+                "size": [len(order)],
             }
         )
 
 
-def _spell_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-    ids_by_slot = answers.sort_by("slot")["ids"].combine_chunks()
+def _send_words(batches: Batches, shards: int) -> Batches:
+    """One row per block and shard, with the block's words of that shard in the order of their slots."""
+    for batch in batches:
+        for block, words in zip(batch["block"], batch["words"]):
+            shard_of = string_hashes(words.values) % shards
+            used, sizes = np.unique(shard_of, return_counts=True)
+            dealt = words.values.cast(pa.binary()).take(np.argsort(shard_of, kind="stable"))
+            joined = pc.binary_join(as_lists(dealt, bounds_of(sizes)), SEPARATOR)
+            yield pa.record_batch({"block": pa.repeat(block, len(used)), "shard": used, "words": joined})
+
+
+def _encode_shard(lists: pa.Table, tokenizer_path: str) -> pa.Table:
+    """Build one shard of the word table, and answer each list with its ids. A word's last id is inverted."""
+    asked = pc.split_pattern(lists["words"].combine_chunks(), SEPARATOR)
+    words = asked.flatten().dictionary_encode()
+    table = pa.array(load_encoder(tokenizer_path).encode_words(as_objects(words.dictionary.cast(pa.string()))))
+    ids, word_bounds = unpack_ids(table.take(words.indices), np.arange(len(words) + 1))
+    ids = ids.copy()
+    ids[word_bounds[1:] - 1] ^= -1
+    return lists.select(["block", "shard"]).append_column("ids", as_lists(ids, word_bounds[asked.offsets.to_numpy()]))
+
+
+def _spell_block(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
+    answered = pc.list_flatten(answers.sort_by("shard")["ids"]).to_numpy()
+    by_shard = as_lists(np.maximum(answered, ~answered), np.append(0, np.flatnonzero(answered < 0) + 1))
+    place_of_slot = np.argsort(np.argsort(string_hashes(block["words"][0].values) % shards, kind="stable"))
+
     lengths = block["lengths"][0].values.to_numpy()
     bounds = bounds_of(lengths)
     slots = unpack_numbers(block["slots"][0], bounds[-1])
     spelled = []
     for piece in pieces(lengths, WORDS_PER_PIECE):
-        words = ids_by_slot.take(slots[bounds[piece.start] : bounds[piece.stop]])
-        spelled.append(as_lists(*unpack_ids(words, bounds_of(lengths[piece]))))
+        words = by_shard.take(place_of_slot[slots[bounds[piece.start] : bounds[piece.stop]]])
+        spelled.append(as_lists(words.values, words.offsets.to_numpy()[bounds_of(lengths[piece])]))
     return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(spelled)})
 
 
