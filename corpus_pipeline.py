@@ -7,7 +7,7 @@ is the folder of the input tables. All stages but the last return the columns of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.bpe import decode_ids, encode_documents
+from shoptrail.llm.bpe import encode_documents
 from shoptrail.llm.decontamination import drop_contaminated
 from shoptrail.llm.encoders import tokenizer_file
 from shoptrail.llm.language import fit_language_model, keep_identified
@@ -39,8 +39,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with the digest of their decoded text, by which the round trip can be audited."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    return decode_ids(encode_documents(docs, path), path).select(
+    return encode_documents(docs, tokenizer_file("byte_bpe_50k.json"), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

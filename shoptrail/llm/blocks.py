@@ -43,7 +43,12 @@ def with_answers(
     blocks: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call ``finish`` with each block's one row and the rows of ``answers`` that name it."""
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+    def tidy_and_finish(block: pa.Table, own_answers: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        return finish(block, own_answers)
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(tidy_and_finish, schema)
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:

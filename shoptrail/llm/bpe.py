@@ -37,7 +37,11 @@ IDS_PER_PIECE = 1_000_000
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES, words_per_shard: int = WORDS_PER_SHARD
+    documents: DataFrame,
+    tokenizer_path: str,
+    decode: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    words_per_shard: int = WORDS_PER_SHARD,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as the tokenizers library encodes its whole text.
 
@@ -46,6 +50,9 @@ def encode_documents(
     distinct word is encoded once, and the ids return to be joined back by position. Even the most frequent word
     thus travels once per block.
 
+    With ``decode``, the same task also does what :func:`decode_ids` does, which spares each core a second
+    Python worker and its memory.
+
     Null and empty texts have no ids. Repeated rows and rows without an id are all returned.
     """
     _byte_level_tokenizer(tokenizer_path)
@@ -59,8 +66,16 @@ def encode_documents(
     answers = asked.groupBy("shard").applyInArrow(
         lambda lists: _encode_shard(lists, tokenizer_path), "block long, shard long, ids array<int>"
     )
-    columns = "doc_id long, ids array<int>"
-    return with_answers(blocks, answers, lambda block, own: _spell_block(block, own, shards), columns)
+    table = documents.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path)) if decode else None
+
+    def finish(block: pa.Table, own_answers: pa.Table) -> pa.Table:
+        encoded = _spell_block(block, own_answers, shards)
+        if not decode:
+            return encoded
+        texts = [_join_pieces(part, table.value) for part in encoded["ids"].chunks]
+        return encoded.append_column("decoded", pa.chunked_array(texts))
+
+    return with_answers(blocks, answers, finish, "doc_id long, ids array<int>" + (", decoded string" if decode else ""))
 
 
 def _pack_blocks(batches: Batches, block_bytes: int) -> Batches:
@@ -70,12 +85,12 @@ def _pack_blocks(batches: Batches, block_bytes: int) -> Batches:
         words = batch["words"].flatten().dictionary_encode()
         # Frequent words get the low slots, which compress best.
         order = np.argsort(-np.bincount(words.indices.to_numpy()), kind="stable")
-        slot_of = np.argsort(order).astype(np.int32)
+        slots = pa.array(np.argsort(order), pa.int32()).take(words.indices)
         yield pa.record_batch(
             {
                 "doc_ids": one_list(batch["doc_id"]),
                 "lengths": one_list(batch["words"].value_lengths()),
-                "slots": [pack_numbers(slot_of[words.indices.to_numpy()])],
+                "slots": [pack_numbers(slots.to_numpy())],
                 "words": one_list(words.dictionary.take(order)),
                 "size": [len(order)],
             }
@@ -146,16 +161,15 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", into:
 
     @F.arrow_udf("string")
     def decoded(arrays: pa.Array) -> pa.Array:
-        lengths = arrays.value_lengths().fill_null(0).to_numpy()
-        parts = pieces(lengths, IDS_PER_PIECE)
-        return pa.concat_arrays([_join_pieces(arrays[part].flatten(), lengths[part], table.value) for part in parts])
+        parts = pieces(arrays.value_lengths().fill_null(0).to_numpy(), IDS_PER_PIECE)
+        return pa.concat_arrays([_join_pieces(arrays[part], table.value) for part in parts])
 
     return encoded.withColumn(into, decoded(ids))
 
 
-def _join_pieces(ids: pa.Array, lengths: np.ndarray, table: pa.RecordBatch) -> pa.Array:
-    content, starts = raw_bytes(table["piece"].take(pc.index_in(ids, table["id"])))
-    texts = np.split(content, starts[bounds_of(lengths)[1:-1]])
+def _join_pieces(arrays: pa.ListArray, table: pa.RecordBatch) -> pa.Array:
+    content, starts = raw_bytes(table["piece"].take(pc.index_in(arrays.flatten(), table["id"])))
+    texts = np.split(content, starts[bounds_of(arrays.value_lengths().fill_null(0).to_numpy())[1:-1]])
     return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
 

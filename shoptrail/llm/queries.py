@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.bpe import decode_ids, encode_documents
+from shoptrail.llm.bpe import encode_documents
 from shoptrail.llm.cross_entropy import cross_entropy_difference
 from shoptrail.llm.decontamination import flag_contamination
 from shoptrail.llm.embeddings import embedding_components
@@ -105,8 +105,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text that they decode to."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    return decode_ids(encode_documents(_read(spark, data_dir, "documents"), path), path).select(
+    documents = _read(spark, data_dir, "documents")
+    return encode_documents(documents, tokenizer_file("byte_bpe_50k.json"), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

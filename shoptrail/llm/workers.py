@@ -19,9 +19,14 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
+    """``mapInArrow`` for a function of this library. Workers are reused, so each task hands its memory back."""
+
+    def convert_and_tidy(batches: Batches) -> Batches:
+        yield from convert(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(convert, schema)
+    return rows.mapInArrow(convert_and_tidy, schema)
 
 
 def from_text(

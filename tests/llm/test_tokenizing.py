@@ -109,7 +109,7 @@ def test_a_large_end_id_widens_the_files_and_a_cut_file_is_noticed(spark, tmp_pa
 
 def test_bpe_equals_the_library_across_many_blocks_and_decodes_to_the_text(spark, rows):
     path, tables = tokenizer_file(BYTES), spark.catalog.listTables()
-    decoded = decode_ids(encode_documents(documents(spark, rows), path, block_bytes=4000), path)
+    decoded = decode_ids(encode_documents(documents(spark, rows), path, block_bytes=4000, words_per_shard=999), path)
     expected = zip(rows, library_ids(BYTES, [text for _, text in rows]))
     assert_same_rows(decoded, [(doc_id, tuple(ids), text or "") for (doc_id, text), ids in expected])
     assert spark.catalog.listTables() == tables
