@@ -8,6 +8,7 @@ language from the rest.
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import NamedTuple
@@ -183,20 +184,28 @@ def spectra(texts: pa.Array, longest_gram: int) -> Spectra:
     in_word = kinds != _OTHER
     kept = in_word | np.roll(in_word, 1)
     kept[starts] = True
-    symbols = np.where(in_word, characters, ord(" "))[kept].astype(np.uint64)
-    owners = np.repeat(np.arange(len(padded), dtype=np.uint64) << GRAM_BITS, lengths)[kept]
+    symbols = np.where(in_word, characters, ord(" "))[kept]
+    owners = np.repeat(np.arange(len(padded), dtype=np.uint16), lengths)[kept]
+
+    # A very long text is taken in overlapping stretches, so that only its distinct n-grams pile up.
+    pairs = np.zeros(0, np.uint64)
+    for start in range(0, len(symbols), PIECE_BYTES):
+        stretch = slice(start, start + PIECE_BYTES + longest_gram - 1)
+        pairs = np.sort(np.concatenate([pairs, *_owned_grams(symbols[stretch], owners[stretch], longest_gram)]))
+        pairs = np.concatenate([pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]])
+    has_letter = np.maximum.reduceat(kinds, starts) == _LETTER
+    return Spectra((pairs >> GRAM_BITS).view(np.int64), (pairs & ((1 << GRAM_BITS) - 1)).view(np.int64), has_letter)
+
 
-    hashes, found = np.zeros(len(symbols), np.uint64), []
+def _owned_grams(symbols: np.ndarray, owners: np.ndarray, longest_gram: int) -> Iterator[np.ndarray]:
+    """For each length, the hashes of the n-grams, each below the number of its text."""
+    hashes, tags = np.zeros(len(symbols), np.uint64), owners.astype(np.uint64) << GRAM_BITS
     for extra in range(longest_gram):
         count = len(symbols[extra:])
         hashes = (hashes[:count] + symbols[extra:]) * _GOLDEN_RATIO
         # A lone space is no evidence, and no n-gram may span two texts.
-        valid = owners[:count] == owners[extra:] if extra else in_word[kept]
-        found.append((owners[:count] | hashes >> (64 - GRAM_BITS))[valid])
-    pairs = np.sort(np.concatenate(found))
-    pairs = np.concatenate([pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]])
-    has_letter = np.maximum.reduceat(kinds, starts) == _LETTER
-    return Spectra((pairs >> GRAM_BITS).view(np.int64), (pairs & ((1 << GRAM_BITS) - 1)).view(np.int64), has_letter)
+        valid = owners[:count] == owners[extra:] if extra else symbols != ord(" ")
+        yield (tags[:count] | hashes >> (64 - GRAM_BITS))[valid]
 
 
 @cache
