@@ -1,11 +1,12 @@
 """Near duplicates among embeddings, by cosine.
 
 Exact copies become one node. Nodes that pass a common spherical-cap filter are compared exactly, and the links
-found join them into components. Links are then counted inside each component, so a pair is counted once
-however many filters it shares. No step emits the pairs of a group.
+found join them into components. A pair must count once however many filters it shares: a node with few partners
+names them, and the other nodes of a component are compared once more. No step emits the pairs of a large group.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -13,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.measures import fingerprint
 from shoptrail.llm.cap_filters import CapFilters
 from shoptrail.llm.forests import join_trees
-from shoptrail.llm.workers import Batches, map_batches, scramble
+from shoptrail.llm.workers import Batches, bounds_of, map_batches, scramble
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.skew import lookup
 from shoptrail.workspace import Keep, Scratch, materialize
 
 DEFAULT_FILTERS = CapFilters()
 VECTORS_PER_STEP = 512
+# A node with more partners than this in one tile has them counted instead of named.
+NAMED_PARTNERS = 16
 
 
 def embedding_components(
@@ -51,19 +55,18 @@ def embedding_components(
     with Scratch(embeddings.sparkSession, "embeddings") as scratch:
         nodes = scratch.keep(distinct.withColumn("node", F.monotonically_increasing_id()))
         compare = partial(_compare_in_groups, nodes=nodes, threshold=threshold, tile_size=tile_size, keep=scratch.keep)
-        post = partial(_post_to_filters, filters=filters)
-        buckets = scratch.keep(map_batches(nodes.select("node", "space", "vector"), post, "group long, node long"))
-        found = compare(buckets).where(F.col("node") != F.col("root"))
-        stars = connected_components(
-            found.select(F.greatest("node", "root").alias("child"), F.least("node", "root").alias("parent"))
-        )
-
-        members = stars.select(F.col("parent").alias("group"), F.explode(F.array("child", "parent")).alias("node"))
-        members = scratch.keep(members.distinct())
-        degrees = compare(members).groupBy("node", "group").agg(F.sum("links").alias("links"))
-        names = members.join(nodes, "node").groupBy("group").agg(F.min("first_id").alias("smallest"))
+        found = scratch.keep(compare(_shared_filters(nodes, filters, scratch.keep)))
+        edges = found.select(F.greatest("node", "root").alias("child"), F.least("node", "root").alias("parent"))
+        stars = connected_components(edges.where(F.col("parent") < F.col("child")))
+
+        linked = found.groupBy("node").agg(F.bool_or(F.isnull("partners")).alias("is_busy"))
+        linked = linked.join(stars.withColumnRenamed("child", "node"), "node", "left")
+        linked = linked.join(nodes.select("node", "copies", "first_id"), "node")
+        linked = scratch.keep(linked.withColumn("group", F.coalesce("parent", "node")))
+        names = linked.groupBy("group").agg(F.min("first_id").alias("smallest"))
+        named = lookup(linked.select("node", "group"), names, ["group"])
         results = materialize(
-            nodes.join(lookup(degrees, names, ["group"]), "node", "left")
+            nodes.join(named.join(_count_links(found, linked, compare), "node", "left"), "node", "left")
             .select(
                 "key",
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
@@ -93,6 +96,16 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
+def _shared_filters(nodes: DataFrame, filters: CapFilters, keep: Keep) -> DataFrame:
+    """``(group, node)`` for the filters that several nodes pass. Filters with the same nodes are one group."""
+    post = partial(_post_to_filters, filters=filters)
+    posted = keep(map_batches(nodes.select("node", "space", "vector"), post, "group long, node long"))
+    several = keep(posted.groupBy("group").count().where(F.col("count") > 1).select("group"))
+    shared = keep(posted.join(several, "group", "left_semi"))
+    members = shared.groupBy("group").agg(F.array(*map(F.bit_xor, fingerprint("node"))).alias("members"))
+    return keep(shared.join(members.groupBy("members").agg(F.min("group").alias("group")), "group", "left_semi"))
+
+
 def _post_to_filters(batches: Batches, filters: CapFilters) -> Batches:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
@@ -104,6 +117,16 @@ def _post_to_filters(batches: Batches, filters: CapFilters) -> Batches:
                 yield pa.record_batch({"group": group, "node": part["node"].take(rows)})
 
 
+def _count_links(found: DataFrame, linked: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each node's ``links``. A pair is named by one of its ends, or else joins two busy nodes of a component."""
+    ends = linked.select("node", "copies", "is_busy")
+    named = found.join(ends.where("NOT is_busy"), "node").select("node", "copies", F.explode("partners").alias("other"))
+    pairs = lookup(named.distinct(), ends.toDF("other", "other_copies", "other_is_busy"), ["other"])
+    both_ends = F.stack(F.lit(2), "node", "other_copies", "other", F.when(F.col("other_is_busy"), F.col("copies")))
+    among_busy = compare(linked.where("is_busy").select("group", "node")).select("node", "links")
+    return among_busy.union(pairs.select(both_ends)).groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def _cosine(left: str, right: str) -> Column:
     def dot(a: str, b: str) -> Column:
         products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
@@ -114,10 +137,10 @@ def _cosine(left: str, right: str) -> Column:
 
 
 def _compare_in_groups(members: DataFrame, nodes: DataFrame, threshold: float, tile_size: int, keep: Keep) -> DataFrame:
-    """Rows ``(group, node, links, root)`` for the ``members(group, node)`` of each group.
+    """Rows ``(group, node, links, root, partners)`` for the ``members(group, node)`` of each group.
 
     A node's ``links`` add up to the rows that it is linked with in the group, and the edges to ``root`` connect
-    just what those links connect.
+    just what those links connect. Its ``partners`` are null where they are too many to name.
 
     A large group has a core: the nodes within half the linking angle of one of them. These are all linked
     with each other, by the triangle inequality, so a crowd of near copies costs no comparisons. The other
@@ -142,36 +165,58 @@ def _compare_in_groups(members: DataFrame, nodes: DataFrame, threshold: float, t
     links_in_core = (F.col("core_copies") - F.col("copies")).alias("links")
     cores = laid_out.where("in_core").select("group", "node", links_in_core, F.col("centre").alias("root"))
 
-    small = shared.where(F.col("size") <= tile_size).withColumns({"part": F.lit(0), "partner": F.lit(0)})
+    small = shared.where(F.col("size") <= tile_size).withColumns({"part": F.lit(0), "other_part": F.lit(0)})
     placed = _meet_other_parts(laid_out).unionByName(small, allowMissingColumns=True)
-    tiles = placed.groupBy("group", F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high"))
+    low, high = F.least("part", "other_part").alias("low"), F.greatest("part", "other_part").alias("high")
+    tiles = placed.groupBy("group", low, high)
     gathered = tiles.agg(F.collect_list(F.struct("node", "copies", "vector", "part")).alias("members"))
     compare = partial(_compare_tiles, threshold=threshold)
-    return map_batches(gathered, compare, "group long, node long, links long, root long").unionByName(cores)
+    compared = map_batches(gathered, compare, "group long, node long, links long, root long, partners array<long>")
+    return compared.unionByName(cores, allowMissingColumns=True)
 
 
 def _meet_other_parts(members: DataFrame) -> DataFrame:
-    """Deal the rim and then the core into numbered parts, and copy each node for each ``partner`` of its ``part``."""
+    """Deal the rim and then the core into numbered parts, and copy each node for each ``other_part`` it must meet."""
     rim_parts, core_parts, in_core = F.col("rim_parts"), F.col("core_parts"), F.col("in_core")
     draw = F.xxhash64("node")
     part = F.when(in_core, rim_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, rim_parts))
-    partners = F.sequence(F.lit(0), F.when(in_core, rim_parts).otherwise(rim_parts + core_parts) - 1)
-    return members.where(rim_parts > 0).withColumn("part", part).withColumn("partner", F.explode(partners))
+    others = F.sequence(F.lit(0), F.when(in_core, rim_parts).otherwise(rim_parts + core_parts) - 1)
+    return members.where(rim_parts > 0).withColumn("part", part).withColumn("other_part", F.explode(others))
 
 
 def _compare_tiles(batches: Batches, threshold: float) -> Batches:
     for batch in batches:
         members, bounds = batch["members"].values, batch["members"].offsets.to_numpy()
         node, copies, part = (members.field(name).to_numpy() for name in ("node", "copies", "part"))
-        vectors, links, root = members.field("vector"), np.zeros(len(node), np.int64), node.copy()
-        for tile, low, high in zip(map(slice, bounds, bounds[1:]), batch["low"].to_numpy(), batch["high"].to_numpy()):
-            units = _unit_rows(vectors[tile])
-            left, right = np.flatnonzero(part[tile] == low), np.flatnonzero(part[tile] == high)
-            close = units[left] @ units[right].T >= threshold
-            at_left, at_right = np.nonzero(np.triu(close, 1) if low == high else close)
-            left, right = left[at_left], right[at_right]
-            np.add.at(links[tile], left, copies[tile][right])
-            np.add.at(links[tile], right, copies[tile][left])
-            root[tile] = node[tile][join_trees(np.arange(len(units)), left, right)]
+        vectors = members.field("vector")
+        tiles = zip(map(slice, bounds, bounds[1:]), batch["low"].to_numpy(), batch["high"].to_numpy())
+        described = [
+            _describe_links(node[tile], copies[tile], *_close_pairs(vectors[tile], part[tile], low, high, threshold))
+            for tile, low, high in tiles
+        ]
+        links, root, degree, partners = map(np.concatenate, zip(*described))
+        is_busy = degree > NAMED_PARTNERS
+        offsets = bounds_of(degree * ~is_busy).astype(np.int32)
+        named = pa.ListArray.from_arrays(offsets, partners, mask=pa.array(is_busy))
         group = np.repeat(batch["group"].to_numpy(), np.diff(bounds))
-        yield pa.record_batch({"group": group, "node": node, "links": links, "root": root}).filter(links > 0)
+        found = {"group": group, "node": node, "links": links, "root": root, "partners": named}
+        yield pa.record_batch(found).filter(degree > 0)
+
+
+def _close_pairs(vectors: pa.Array, part: np.ndarray, low: int, high: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """Each linked pair of the two parts, or within the one, once."""
+    units = _unit_rows(vectors)
+    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    close = units[left] @ units[right].T >= threshold
+    at_left, at_right = np.nonzero(np.triu(close, 1) if low == high else close)
+    return left[at_left], right[at_right]
+
+
+def _describe_links(node: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
+    """Per node of a tile its linked rows, its root and its number of partners; and then all named partners."""
+    own, other = np.concatenate([left, right]), np.concatenate([right, left])
+    links = np.bincount(own, copies[other], len(node)).astype(np.int64)
+    degree = np.bincount(own, minlength=len(node))
+    named = degree[own] <= NAMED_PARTNERS
+    root = node[join_trees(np.arange(len(node)), left, right)]
+    return links, root, degree, node[other[named][np.argsort(own[named])]]
