@@ -28,7 +28,7 @@ class KeyIndex:
         """The table's index, after adding whatever other writers, or a run that stopped, have left out of it."""
         entries = VersionedTable.open_or_create(table.spark, f"{table.root}/index_{key}", StructType.fromDDL(_ENTRY))
         index, covered = cls(entries, key), VersionedTable.open(table.spark, table.root, entries.progress)
-        return index.add(table.rewritten_since(covered)[0], table) if table.changed_since(covered) else index
+        return index.add(table.written_since(covered), table) if table.changed_since(covered) else index
 
     def add(self, rows: DataFrame, table: VersionedTable) -> Self:
         """Note ``rows``, which are all that this version of the table has gained since the index covered it."""

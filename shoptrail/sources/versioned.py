@@ -114,10 +114,13 @@ class VersionedTable:
         names = self.partitions.keys() | earlier.partitions.keys()
         return sorted(name for name in names if self.partitions.get(name) != earlier.partitions.get(name))
 
+    def written_since(self, earlier: Self) -> DataFrame:
+        """The rows of the folders that this version has and the ``earlier`` one lacks."""
+        return self._scan(sorted(set(self._pieces(None)).difference(earlier._pieces(None))))
+
     def rewritten_since(self, earlier: Self) -> tuple[DataFrame, DataFrame]:
         """The rows of the folders that only this version has, and of those that only the ``earlier`` one has."""
-        now, before = set(self._pieces(None)), set(earlier._pieces(None))
-        return self._scan(sorted(now - before)), self._scan(sorted(before - now))
+        return self.written_since(earlier), earlier.written_since(self)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> Self:
         return self.replace_partitions((), rows, progress)

@@ -129,7 +129,7 @@ def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CAR
         needed_days = {day + days for day in stale_days for days in reach}
         stale = partitions_on(table, stale_days)
         with Scratch(log.spark, "micro-batch") as scratch:
-            pairs = scratch.keep(log.rewritten_since(reflected)[0].select(*pair).distinct())
+            pairs = scratch.keep(log.written_since(reflected).select(*pair).distinct())
             current = outcomes(log.read(partitions_on(log, needed_days)).join(pairs, pair, "left_semi"))
             current = current.where(period_number("added_at", SECONDS_PER_DAY).isin(stale_days))
             revised = scratch.keep(current.subtract(table.read(stale).join(pairs, pair, "left_semi")))

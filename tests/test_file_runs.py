@@ -114,12 +114,12 @@ def test_a_tie_in_landing_time_reads_only_the_dates_that_hold_its_ids(spark, tmp
         return file_runs.ingest_files(json_lines.read_landed_lines(spark, f"{bucket}/raw/{name}"), str(tmp_path))
 
     table = ingest("a", *[raw_event(f"e{day}", event_timestamp=at(days=day).isoformat()) for day in range(3)])
-    facts(spark, fact("loaded", at(days=7))).write.parquet(str(tmp_path / "batch"))
+    facts(spark, fact("e2", at(days=7))).write.parquet(str(tmp_path / "batch"))
     load_table(spark, str(tmp_path / "batch"), table.root)
     folders_read(table.root)
-    table = ingest("b", raw_event("e1", price=1.0), raw_event("loaded", price=2.0))
+    table = ingest("b", raw_event("e1", price=1.0), raw_event("e2", price=2.0))
     assert folders_read(table.root) == {partition(at(days=1)), partition(at(days=7))}
-    assert ids_and_prices(table.read()) == [("e0", 20.0), ("e1", 1.0), ("e2", 20.0), ("loaded", 2.0)]
+    assert ids_and_prices(table.read()) == [("e0", 20.0), ("e1", 1.0), ("e2", 2.0)]
 
 
 def test_a_price_that_cleaning_fails_to_fill_fails_its_file(spark, tmp_path, land, monkeypatch):
