@@ -5,7 +5,6 @@ all documents. The counts are complete and never leave the cluster: each block o
 its distinct n-grams to their shards, which add them up and send the totals back.
 """
 
-import math
 from functools import partial
 from typing import NamedTuple
 
@@ -13,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.blocks import one_list, pack_numbers, store_blocks, unpack_numbers, with_answers
+from shoptrail.llm.blocks import one_list, pack_numbers, shard_count, store_blocks, unpack_numbers, with_answers
 from shoptrail.llm.documents import id_and_text
 from shoptrail.llm.workers import Batches, as_lists, bounds_of, map_batches, scramble, text_batches
+from shoptrail.workspace import Scratch
 
 # The token that ends a document and stands before its first word, the token of all rare words, and the
 # token of the most frequent word. No token is 0, so n-grams of different lengths have different keys.
@@ -66,8 +66,9 @@ def cross_entropy_difference(
     shape = ModelShape(order, len(vocabulary), smoothing)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     pack = partial(_pack_blocks, vocabulary=shared, block_bytes=block_bytes)
-    blocks = store_blocks(map_batches(texts, pack, "doc_ids array<long>, lengths array<long>, size long, tokens binary"))
-    shards = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / tokens_per_shard)
+    stored = "doc_ids array<long>, lengths array<long>, size long, tokens binary"
+    blocks = store_blocks(map_batches(texts, pack, stored))
+    shards = shard_count(blocks, tokens_per_shard)
 
     members = blocks.select("block", F.posexplode("doc_ids").alias("index", "doc_id"))
     targets = members.join(target_ids.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -85,8 +86,13 @@ def shared_vocabulary(texts: DataFrame, size: int) -> pa.Array:
     """The ``size`` most frequent words of all texts, none over ``LONGEST_WORD_BYTES``; ties by spelling."""
     counts = map_batches(texts.select("text"), _count_words, "word string, uses long")
     usable = counts.where(F.octet_length("word") <= LONGEST_WORD_BYTES)
-    ranked = usable.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word")
-    return pa.array([row.word for row in ranked.take(size)], pa.string())
+    with Scratch(texts.sparkSession, "vocabulary") as scratch:
+        totals = scratch.keep(usable.groupBy("word").agg(F.sum("uses").alias("uses")))
+        # Without a cut-off, every task would send its own best words. This window has a row per distinct count.
+        more_frequent = F.sum("count").over(Window.orderBy(F.desc("uses"))) - F.col("count")
+        levels = totals.groupBy("uses").count().withColumn("before", more_frequent).where(F.col("before") < size)
+        contenders = totals.where(F.col("uses") >= levels.agg(F.min("uses")).scalar())
+        return pa.array([row.word for row in contenders.orderBy(F.desc("uses"), "word").take(size)], pa.string())
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -96,7 +102,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in text_batches(batches, 4 * BLOCK_BYTES):
+    for batch in text_batches(batches, 2 * BLOCK_BYTES):
         yield pa.record_batch(_split_words(batch["text"])[0].value_counts().flatten(), ["word", "uses"])
 
 
