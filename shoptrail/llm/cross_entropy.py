@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.blocks import one_list, pack_numbers, shard_count, store_blocks, unpack_numbers, with_answers
 from shoptrail.llm.documents import id_and_text
-from shoptrail.llm.workers import Batches, as_lists, bounds_of, map_batches, scramble, text_batches
+from shoptrail.llm.workers import Batches, as_lists, bounds_of, map_batches, runs_of, scramble, text_batches
 from shoptrail.workspace import Scratch
 
 # The token that ends a document and stands before its first word, the token of all rare words, and the
@@ -26,6 +26,8 @@ BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 LONGEST_WORD_BYTES = 64
 BLOCK_BYTES = 6 << 20
 TOKENS_PER_SHARD = 2_000_000
+MERGE_BYTES = 32 << 20
+COUNTS = ("in_target", "in_corpus")
 
 
 class ModelShape(NamedTuple):
@@ -76,7 +78,7 @@ def cross_entropy_difference(
 
     counts = "block long, shard long, in_target array<long>, in_corpus array<long>"
     sent = map_batches(marked, partial(_send_counts, shape=shape, shards=shards), f"{counts}, keys array<long>")
-    totals = sent.groupBy("shard").applyInArrow(_add_up, counts)
+    totals = map_batches(_counts_then_requests(sent), _answer_requests, counts)
     columns = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
     losses = with_answers(marked, totals, lambda block, answers: _score_block(block, answers, shape, shards), columns)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
@@ -186,21 +188,44 @@ def _send_counts(batches: Batches, shape: ModelShape, shards: int) -> Batches:
         )
 
 
-def _add_up(sent: pa.Table) -> pa.Table:
-    """Answer each block's counts of one shard with the totals over all blocks, in the order it asked."""
-    _, group = np.unique(pc.list_flatten(sent["keys"]).to_numpy(), return_inverse=True)
-    bounds = bounds_of(pc.list_value_length(sent["keys"]).to_numpy())
-    answers = sent.select(["block", "shard"])
-    for name in ("in_target", "in_corpus"):
-        totals = np.bincount(group, weights=pc.list_flatten(sent[name]).to_numpy()).astype(np.int64)
-        answers = answers.append_column(name, as_lists(totals[group], bounds))
-    return answers
+def _counts_then_requests(sent: DataFrame) -> DataFrame:
+    """Each shard's rows twice over, from one shuffle: first with their counts, then asking for the totals."""
+    twice = sent.repartition("shard").withColumn("is_request", F.explode(F.lit([False, True])))
+    slim = twice.withColumns({name: F.when(~F.col("is_request"), F.col(name)) for name in COUNTS})
+    return slim.sortWithinPartitions("shard", "is_request")
+
+
+def _answer_requests(batches: Batches) -> Batches:
+    """Answer each block's keys with the totals over all blocks, in the order it asked.
+
+    A frequent n-gram arrives from every block, so the rows stream by and only a shard's distinct keys are held.
+    """
+    for is_request, parts in runs_of(batches, "is_request", MERGE_BYTES):
+        if not is_request:
+            keys, totals = _add_up(parts)
+            continue
+        for asked in parts:
+            places = np.searchsorted(keys, asked["keys"].flatten().to_numpy())
+            bounds = bounds_of(asked["keys"].value_lengths().to_numpy())
+            answers = {name: as_lists(totals[name][places], bounds) for name in COUNTS}
+            yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], **answers})
+
+
+def _add_up(parts: Batches) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The distinct keys of one shard in ascending order, and their totals."""
+    keys = np.zeros(0, np.int64)
+    totals = dict.fromkeys(COUNTS, keys)
+    for sent in parts:
+        keys, group = np.unique(np.append(keys, sent["keys"].flatten()), return_inverse=True)
+        for name in COUNTS:
+            totals[name] = np.bincount(group, np.append(totals[name], sent[name].flatten())).astype(np.int64)
+    return keys, totals
 
 
 def _score_block(row: pa.Table, answers: pa.Table, shape: ModelShape, shards: int) -> pa.Table:
     block = _Block(row, shape, shards)
     answers = answers.sort_by("shard")
-    in_target, in_corpus = (pc.list_flatten(answers[name]).to_numpy() for name in ("in_target", "in_corpus"))
+    in_target, in_corpus = (pc.list_flatten(answers[name]).to_numpy() for name in COUNTS)
     own, everything = block.own_counts(), block.grams[0][0]
     target_size = in_target[everything] - block.in_target * block.lengths
     shrink = target_size / np.maximum(in_corpus[everything] - block.lengths, 1)

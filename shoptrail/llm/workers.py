@@ -1,6 +1,7 @@
 """Running vectorised Python inside Spark tasks, on pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,21 @@ def merged_batches(batches: Batches, limit: int) -> Batches:
         yield pa.concat_batches(held) if held[1:] else held[0]
 
 
+def runs_of(batches: Batches, column: str, limit: int) -> Iterator[tuple[int, Batches]]:
+    """Each run of rows that agree in ``column``: its value, and its rows in batches of about ``limit`` bytes.
+
+    A run may be of any length, as it is never held whole. It must be read before the next one is taken.
+    """
+
+    def uniform_parts() -> Batches:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch[column].to_numpy(zero_copy_only=False))) + 1
+            yield from (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]))
+
+    for value, parts in groupby(uniform_parts(), lambda part: part[column][0].as_py()):
+        yield value, merged_batches(parts, limit)
+
+
 def bounds_of(sizes) -> np.ndarray:
     """Where consecutive runs of the given sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
