@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir``
 is the folder of the input tables. All stages but the last return the columns of ``documents``.
+
+In every stage, texts of any length are read whole, an empty table gives an empty result, and a null id is an id
+like any other. Further columns, whatever their names, sway no decision and pass through until the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.bpe import encode_documents
 from shoptrail.llm.decontamination import drop_contaminated
+from shoptrail.llm.documents import unused_name
 from shoptrail.llm.encoders import tokenizer_file
 from shoptrail.llm.language import fit_language_model, keep_identified
 from shoptrail.llm.secrets import redact_secrets
@@ -18,27 +22,50 @@ from shoptrail.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not clearly in any language that ``lang`` labels."""
+    """Drop the documents that have no letter or are not clearly in any language that ``lang`` labels.
+
+    Null and empty texts go. A row with a null ``lang`` teaches nothing but is judged by its text like the rest;
+    if no row has a ``lang``, all go. A tie between languages goes to the more frequent one. Repeated rows stay
+    or go together.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep one row with the smallest id."""
+    """Of each group of copies and near copies, keep one row with the smallest id.
+
+    Null, empty and blank texts are one group. Repeated rows become one. Null ids rank last, and a tie between
+    different texts under one id is settled by their hashes.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table."""
+    """Drop the documents that hold a passage of the ``benchmark`` table.
+
+    Null and empty texts stay, and such items match nothing. Rows that share an id are each judged by their own
+    text, so repeated rows stay or go together. Against an empty benchmark all stay.
+    """
     return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and bring ``n_chars`` up to date. No document is dropped."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a placeholder, and bring ``n_chars`` of those rows up to date.
+
+    No row is dropped, repeated ones included. Overlapping secrets share one placeholder. A row without a secret,
+    such as one with a null or empty text, is unchanged in every column.
+    """
+    original = unused_name(docs, "original")
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with the digest of their decoded text, by which the round trip can be audited."""
+    """Each document's token ids, with the digest of their decoded text, by which the round trip can be audited.
+
+    A null or empty text has no ids and the digest of the empty text. Repeated rows are all returned.
+    """
     return encode_documents(docs, tokenizer_file("byte_bpe_50k.json"), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )

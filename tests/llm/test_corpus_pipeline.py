@@ -2,13 +2,36 @@
 
 import hashlib
 
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoptrail.llm.encoders import tokenizer_file
 from shoptrail.workspace import materialize
+from tests.builders import frame
 from tests.compare import assert_same_rows
-from tests.llm.corpus import prose, write_tables
+from tests.llm.corpus import CLASHING_COLUMNS, SCHEMAS, prose, write_tables
+
+ITEM = prose(200, 20)
+LONG_TEXT = prose(201, 50_000)
+ODD_DOCUMENTS = {
+    "plain": (1, prose(1, 60), "aa", "web", 7),
+    "repeated": (1, prose(1, 60), "aa", "web", 7),
+    "same id": (1, prose(2, 60), "aa", "web", 7),
+    "only text": (None, prose(3, 60), None, None, None),
+    "all null": (None, None, None, None, None),
+    "null text": (4, None, "aa", "web", 7),
+    "empty text": (5, "", "aa", "web", 7),
+    "long": (6, f"{LONG_TEXT} {ITEM} token=hunter2hunter2", "aa", None, None),
+}
+EXTRAS = [*CLASHING_COLUMNS, "original"]
+
+
+@pytest.fixture
+def odd_documents(spark):
+    rows = frame(spark, SCHEMAS["documents"], ODD_DOCUMENTS.values())
+    return materialize(rows.withColumns({name: F.lit(name) for name in EXTRAS}))
 
 
 def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -42,6 +65,33 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents_alone(spa
     assert_same_rows(corpus_pipeline.tokenize(spark, docs, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("stage", "leaving"),
+    [
+        (corpus_pipeline.keep_known_languages, ["all null", "null text", "empty text"]),
+        (corpus_pipeline.keep_one_of_each_group, ["repeated", "all null", "empty text"]),
+        (corpus_pipeline.drop_benchmark_leaks, ["long"]),
+    ],
+)
+def test_a_filter_hands_on_the_odd_rows_that_it_keeps_unchanged(spark, tmp_path, odd_documents, stage, leaving):
+    data_dir = write_tables(tmp_path, benchmark=[(1, ITEM), (1, ITEM), (None, None), (2, "")])
+    staying = [(*row, *EXTRAS) for case, row in ODD_DOCUMENTS.items() if case not in leaving]
+    assert_same_rows(stage(spark, odd_documents, data_dir), staying)
+
+
+def test_only_rows_with_a_secret_change(spark, tmp_path, odd_documents):
+    text = f"{LONG_TEXT} {ITEM} [REDACTED]"
+    expected = ODD_DOCUMENTS | {"long": (6, text, "aa", None, len(text))}
+    hidden = corpus_pipeline.hide_secrets(spark, odd_documents, str(tmp_path))
+    assert_same_rows(hidden, [(*row, *EXTRAS) for row in expected.values()])
+
+
+def test_every_odd_row_is_tokenized_and_decodes_to_its_text(spark, tmp_path, odd_documents):
+    tokenized = corpus_pipeline.tokenize(spark, odd_documents, str(tmp_path))
+    expected = [(n, hashlib.sha256((text or "").encode()).hexdigest()) for n, text, *_ in ODD_DOCUMENTS.values()]
+    assert_same_rows(tokenized.select("doc_id", "decoded_sha256"), expected)
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
