@@ -13,8 +13,10 @@ task that is lost or repeated does no harm.
 """
 
 import uuid
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,29 @@ from shoptrail.sources.files import FileStore
 
 PIECE_BYTES = 8 << 20
 IDS_PER_BATCH = 2 << 20
+SHARD_BYTES = 256 << 20
+# Each task numbers its shards within a range of its own, so the numbers ascend with gaps.
+SHARDS_PER_TASK = 1_000_000
 SHARD_COLUMNS = "shard long, name string, id_bytes long, n_documents long, n_tokens long"
 OFFSET_TYPE = np.dtype("<u8")
+DOCS_SCHEMA = pa.schema({"doc_id": pa.int64()})
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
+class _Encoded(NamedTuple):
+    """Some documents: the ``ids`` of all of them, back to back, and where each one ``ends`` among those."""
+
+    doc_ids: pa.Array
+    ids: np.ndarray
+    ends: np.ndarray
+
+
+def write_token_files(
+    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Encode every whole text, append ``end_id``, write the shards to ``folder`` and return their manifest.
 
+    A shard is closed once its files reach ``shard_bytes``, however much a task has to write. No document is split.
+
     ``folder`` must be reachable from all executors and must not hold a manifest yet. A null or empty text
     is the end id alone. Every row is written: rows without an id come last, and rows with the same id are
     ordered by a hash of their text. An empty table gives an empty manifest.
@@ -57,7 +75,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
         .sortWithinPartitions(*order)
         .select("doc_id", "text")
     )
-    write = partial(_write_shard, folder=folder, tokenizer_path=tokenizer_path, end_id=end_id, id_bytes=id_bytes)
+
+    def write(batches: Batches) -> Batches:
+        texts = text_batches(batches, min(PIECE_BYTES, shard_bytes // 16))
+        pending = (_encode(batch, tokenizer_path, end_id, id_bytes) for batch in texts)
+        for shard, first in enumerate(pending, TaskContext.get().partitionId() * SHARDS_PER_TASK):
+            yield _write_shard(chain([first], pending), folder, shard, shard_bytes)
+
     # This window sees one row per shard.
     base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     map_batches(ordered, write, SHARD_COLUMNS).withColumn("base", base).write.parquet(f"{folder}/manifest")
@@ -87,12 +111,15 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def _write_shard(batches: Batches, folder: str, tokenizer_path: str, end_id: int, id_bytes: int) -> Batches:
-    batches = iter(text_batches(batches, PIECE_BYTES))
-    if (first := next(batches, None)) is None:
-        return
-    shard = TaskContext.get().partitionId()
-    name = f"shard-{shard:06}-{uuid.uuid4().hex}"
+def _encode(batch: pa.RecordBatch, tokenizer_path: str, end_id: int, id_bytes: int) -> _Encoded:
+    ids, bounds = load_encoder(tokenizer_path).encode_texts(batch["text"])
+    ended = np.insert(ids.astype(f"<u{id_bytes}"), bounds[1:], end_id)
+    return _Encoded(batch["doc_id"], ended, np.cumsum(np.diff(bounds) + 1))
+
+
+def _write_shard(pending: Iterator[_Encoded], folder: str, shard: int, shard_bytes: int) -> pa.RecordBatch:
+    """Fill one shard from ``pending``, leaving the rest there, and return its row of the manifest."""
+    name = f"shard-{shard:012}-{uuid.uuid4().hex}"
     files, root = _open_folder(folder)
     files.create_dir(root)
     n_documents = n_tokens = 0
@@ -100,18 +127,18 @@ def _write_shard(batches: Batches, folder: str, tokenizer_path: str, end_id: int
         files.open_output_stream(f"{root}/{name}.ids") as id_file,
         files.open_output_stream(f"{root}/{name}.offsets") as offset_file,
         files.open_output_stream(f"{root}/{name}.docs") as doc_file,
-        pa.ipc.new_stream(doc_file, first.select(["doc_id"]).schema) as doc_ids,
+        pa.ipc.new_stream(doc_file, DOCS_SCHEMA) as doc_stream,
     ):
         offset_file.write(np.zeros(1, OFFSET_TYPE))
-        for batch in chain([first], batches):
-            ids, bounds = load_encoder(tokenizer_path).encode_texts(batch["text"])
-            ends = n_tokens + np.cumsum(np.diff(bounds) + 1)
-            id_file.write(np.insert(ids.astype(f"<u{id_bytes}"), bounds[1:], end_id))
-            offset_file.write(ends.astype(OFFSET_TYPE))
-            doc_ids.write_batch(batch.select(["doc_id"]))
-            n_documents, n_tokens = n_documents + len(batch), int(ends[-1])
-    entry = {"shard": shard, "name": name, "id_bytes": id_bytes, "n_documents": n_documents, "n_tokens": n_tokens}
-    yield pa.RecordBatch.from_pylist([entry])
+        for doc_ids, ids, ends in pending:
+            id_file.write(ids)
+            offset_file.write((n_tokens + ends).astype(OFFSET_TYPE))
+            doc_stream.write_batch(pa.record_batch([doc_ids], DOCS_SCHEMA))
+            n_documents, n_tokens = n_documents + len(doc_ids), n_tokens + len(ids)
+            if id_file.tell() + offset_file.tell() + doc_file.tell() >= shard_bytes:
+                break
+    entry = {"shard": shard, "name": name, "id_bytes": ids.itemsize, "n_documents": n_documents, "n_tokens": n_tokens}
+    return pa.RecordBatch.from_pylist([entry])
 
 
 def _read_shards(batches: Batches, folder: str, packed: bool) -> Batches:

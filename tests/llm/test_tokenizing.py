@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from shoptrail.llm import encoders, queries
+from shoptrail.llm import bpe, encoders, queries
 from shoptrail.llm.bpe import decode_ids, encode_documents
 from shoptrail.llm.encoders import load_encoder, tokenizer_file
 from shoptrail.llm.token_counts import MISSING, LengthTable, count_tokens
@@ -79,10 +79,11 @@ def test_counts_are_exact_whichever_tier_answers_and_need_no_shuffle(spark, rows
     assert "hashpartitioning" not in plan_of(counted)
 
 
-def test_token_files_hold_all_ids_in_order_across_shards(spark, configure, rows, tmp_path):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize(("tasks", "shard_bytes"), [(8, 1 << 30), (2, 2000)])
+def test_token_files_hold_all_ids_in_order_across_shards(spark, configure, rows, tmp_path, tasks, shard_bytes):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
     folder = tmp_path / "token files"
-    manifest = write_token_files(documents(spark, rows), str(folder), tokenizer_file(WORDS), end_id=2)
+    manifest = write_token_files(documents(spark, rows), str(folder), tokenizer_file(WORDS), 2, shard_bytes)
     (folder / "shard-000001-of-a-lost-task.ids").write_bytes(b"\x07\x00")
 
     stored = as_tuples(read_token_files(spark, str(folder)).orderBy("start"))
@@ -99,6 +100,14 @@ def test_token_files_hold_all_ids_in_order_across_shards(spark, configure, rows,
     assert tuple(np.concatenate(offsets)) == starts
 
 
+def test_one_task_cuts_even_empty_texts_into_shards_of_bounded_size(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    empty = documents(spark, [(n, None) for n in range(3000)])
+    shards = write_token_files(empty, str(tmp_path), tokenizer_file(WORDS), end_id=2, shard_bytes=10_000).collect()
+    assert sum(shard.n_documents for shard in shards) == 3000
+    assert max(sum(file.stat().st_size for file in tmp_path.glob(f"{shard.name}.*")) for shard in shards) < 12_000
+
+
 def test_a_large_end_id_widens_the_files_and_a_cut_file_is_noticed(spark, tmp_path):
     write_token_files(documents(spark, [(1, None)]), str(tmp_path), tokenizer_file(PIECES), end_id=70_000)
     assert as_tuples(read_token_files(spark, str(tmp_path))) == [(1, 0, 1, (70_000,))]
@@ -116,6 +125,20 @@ def test_bpe_equals_the_library_across_many_blocks_and_decodes_to_the_text(spark
     assert "Bucketed: true" in plan_of(decoded)
 
 
+def test_a_word_is_encoded_once_although_its_shard_arrives_in_pieces(monkeypatch):
+    encoder, encoded = load_encoder(tokenizer_file(BYTES)), []
+    encode = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: encoded.extend(words) or encode(words))
+    lists = [[" the", " kalomi"], [" vorbel", " the"], [" kalomi", " the", " vorbel"]]
+    batches = [
+        pa.record_batch({"block": [block], "shard": [0], "words": [bpe.SEPARATOR.join(map(str.encode, words))]})
+        for block, words in enumerate(lists)
+    ]
+    answers = [part["ids"][0].as_py() for part in bpe._encode_shards(batches, tokenizer_file(BYTES), merge_bytes=1)]
+    assert encoded == [" the", " kalomi", " vorbel"]
+    assert [[max(each, ~each) for each in ids] for ids in answers] == library_ids(BYTES, map("".join, lists))
+
+
 def test_any_ids_decode_as_the_library_decodes_them(spark):
     draw, tokenizer = np.random.default_rng(2), Tokenizer.from_file(tokenizer_file(BYTES))
     broken = [tuple(draw.integers(0, 256, 12).tolist()) for _ in range(200)]
