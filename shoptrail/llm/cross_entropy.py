@@ -5,6 +5,7 @@ all documents. The counts are complete and never leave the cluster: each block o
 its distinct n-grams to their shards, which add them up and send the totals back.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 LONGEST_WORD_BYTES = 64
 BLOCK_BYTES = 6 << 20
 TOKENS_PER_SHARD = 2_000_000
-MERGE_BYTES = 32 << 20
+MERGE_BYTES = 16 << 20
 COUNTS = ("in_target", "in_corpus")
 
 
@@ -76,9 +77,10 @@ def cross_entropy_difference(
     targets = members.join(target_ids.select("doc_id").distinct(), "doc_id", "left_semi")
     marked = blocks.join(targets.groupBy("block").agg(F.collect_list("index").alias("targets")), "block", "left")
 
-    counts = "block long, shard long, in_target array<long>, in_corpus array<long>"
-    sent = map_batches(marked, partial(_send_counts, shape=shape, shards=shards), f"{counts}, keys array<long>")
-    totals = map_batches(_counts_then_requests(sent), _answer_requests, counts)
+    counts = "block long, shard long, in_target array<int>, in_corpus array<int>, keys array<long>"
+    sent = map_batches(marked, partial(_send_counts, shape=shape, shards=shards), counts)
+    answered = "block long, shard long, in_target array<long>, in_corpus array<long>"
+    totals = _counts_then_requests(sent).groupBy("shard").applyInArrow(_answer_requests, answered)
     columns = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
     losses = with_answers(marked, totals, lambda block, answers: _score_block(block, answers, shape, shards), columns)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
@@ -160,7 +162,7 @@ class _Block:
 
     def counts(self, counted: np.ndarray | slice) -> np.ndarray:
         """How often each key ends at one of the ``counted`` tokens."""
-        return sum(np.bincount(indices[counted], minlength=len(self.keys)) for indices in self.grams)
+        return sum(np.bincount(indices[counted], minlength=len(self.keys)) for indices in self.grams).astype(np.int32)
 
     def own_counts(self) -> list[np.ndarray]:
         """For each length and token, how often that n-gram occurs in the token's own document."""
@@ -195,12 +197,14 @@ def _counts_then_requests(sent: DataFrame) -> DataFrame:
     return slim.sortWithinPartitions("shard", "is_request")
 
 
-def _answer_requests(batches: Batches) -> Batches:
-    """Answer each block's keys with the totals over all blocks, in the order it asked.
+def _answer_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each block's keys of one shard with the totals over all blocks, in the order it asked.
 
-    A frequent n-gram arrives from every block, so the rows stream by and only a shard's distinct keys are held.
+    A frequent n-gram arrives from every block, so the rows stream by and only the distinct keys are held.
     """
-    for is_request, parts in runs_of(batches, "is_request", MERGE_BYTES):
+    for position, (is_request, parts) in enumerate(runs_of(batches, "is_request", MERGE_BYTES)):
+        if position != int(is_request):
+            raise RuntimeError("All counts of a shard must arrive before its requests.")
         if not is_request:
             keys, totals = _add_up(parts)
             continue

@@ -49,7 +49,8 @@ def plain_scores(rows: list[tuple], targets: set, order: int, vocabulary_size: i
 
 
 @pytest.mark.parametrize(("order", "vocabulary_size"), [(1, 10_000), (2, 40), (3, 12)])
-def test_sharded_counts_give_the_losses_of_plain_models(spark, order, vocabulary_size):
+def test_sharded_counts_give_the_losses_of_plain_models(spark, configure, order, vocabulary_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     rows = [*ODD_ROWS, *[(n, prose(n % 25, 40)) for n in range(30)]]
     rows += [(30, prose(30, 30_000)), (31, "x" * 70 + " la" * 99)]
     targets = {*range(0, 30, 3), 1001, 1004, 555}
