@@ -1,5 +1,6 @@
 """Byte-level BPE by way of a table of distinct words, and decoding by way of a table of pieces."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,6 @@ from shoptrail.llm.workers import (
     merged_batches,
     pieces,
     raw_bytes,
-    runs_of,
     string_hashes,
 )
 from shoptrail.workspace import ship_library
@@ -65,9 +65,11 @@ def encode_documents(
 
     ask = partial(_send_words, shards=shards)
     asked = map_batches(blocks.select("block", "words"), ask, "block long, shard long, words binary")
-    by_shard = asked.repartition("shard").sortWithinPartitions("shard")
-    encode = partial(_encode_shards, tokenizer_path=tokenizer_path)
-    answers = map_batches(by_shard, encode, "block long, shard long, ids array<int>")
+
+    def encode(lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode_shard(merged_batches(lists, MERGE_BYTES), tokenizer_path)
+
+    answers = asked.groupBy("shard").applyInArrow(encode, "block long, shard long, ids array<int>")
     table = documents.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path)) if decode else None
 
     def finish(block: pa.Table, own_answers: pa.Table) -> pa.Table:
@@ -110,24 +112,23 @@ def _send_words(batches: Batches, shards: int) -> Batches:
             yield pa.record_batch({"block": pa.repeat(block, len(used)), "shard": used, "words": joined})
 
 
-def _encode_shards(batches: Batches, tokenizer_path: str, merge_bytes: int = MERGE_BYTES) -> Batches:
-    """Build the shards of the word table, and answer each list with its ids. A word's last id is inverted.
+def _encode_shard(batches: Batches, tokenizer_path: str) -> Batches:
+    """Build one shard of the word table, and answer each list with its ids. A word's last id is inverted.
 
-    A frequent word arrives from every block, so the lists stream by and only a shard's distinct words are held.
+    A frequent word arrives from every block, so the lists stream by and only the distinct words are held.
     """
-    for _, parts in runs_of(batches, "shard", merge_bytes):
-        known = table = pa.array([], pa.binary())
-        for lists in parts:
-            asked = pc.split_pattern(lists["words"], SEPARATOR)
-            # Words are numbered as they first appear, so the known ones keep their places in the table.
-            words = pa.concat_arrays([known, asked.flatten()]).dictionary_encode()[len(known) :]
-            new, known = as_objects(words.dictionary[len(known) :].cast(pa.string())), words.dictionary
-            table = pa.concat_arrays([table, pa.array(load_encoder(tokenizer_path).encode_words(new), pa.binary())])
-
-            ids, bounds = unpack_ids(table.take(words.indices), np.arange(len(words) + 1))
-            ids = ids.copy()
-            ids[bounds[1:] - 1] ^= -1
-            yield lists.select(["block", "shard"]).append_column("ids", as_lists(ids, bounds[asked.offsets.to_numpy()]))
+    known = table = pa.array([], pa.binary())
+    for lists in batches:
+        asked = pc.split_pattern(lists["words"], SEPARATOR)
+        # Words are numbered as they first appear, so the known ones keep their places in the table.
+        words = pa.concat_arrays([known, asked.flatten()]).dictionary_encode()[len(known) :]
+        new, known = as_objects(words.dictionary[len(known) :].cast(pa.string())), words.dictionary
+        table = pa.concat_arrays([table, pa.array(load_encoder(tokenizer_path).encode_words(new), pa.binary())])
+
+        ids, bounds = unpack_ids(table.take(words.indices), np.arange(len(words) + 1))
+        ids = ids.copy()
+        ids[bounds[1:] - 1] ^= -1
+        yield lists.select(["block", "shard"]).append_column("ids", as_lists(ids, bounds[asked.offsets.to_numpy()]))
 
 
 def _spell_block(block: pa.Table, answers: pa.Table, shards: int) -> pa.Table:

@@ -134,7 +134,7 @@ def test_a_word_is_encoded_once_although_its_shard_arrives_in_pieces(monkeypatch
         pa.record_batch({"block": [block], "shard": [0], "words": [bpe.SEPARATOR.join(map(str.encode, words))]})
         for block, words in enumerate(lists)
     ]
-    answers = [part["ids"][0].as_py() for part in bpe._encode_shards(batches, tokenizer_file(BYTES), merge_bytes=1)]
+    answers = [part["ids"][0].as_py() for part in bpe._encode_shard(batches, tokenizer_file(BYTES))]
     assert encoded == [" the", " kalomi", " vorbel"]
     assert [[max(each, ~each) for each in ids] for ids in answers] == library_ids(BYTES, map("".join, lists))
 
