@@ -88,7 +88,7 @@ def recover_anonymous_events(raw: DataFrame) -> DataFrame:
         .agg(F.min(sighting).alias("earlier"))
     )
     last_sightings = accumulate(instants, ["session_id"], {"earlier": F.max})
-    first_sightings = instants.groupBy("session_id").agg(F.min("earlier").alias("later"))
+    first_sightings = last_sightings.groupBy("session_id").agg(F.min("earlier").alias("later"))
 
     with_earlier = lookup(anonymous, last_sightings, ["session_id", "event_timestamp"])
     side = F.when(F.col("earlier").isNotNull(), "earlier").when(F.col("later").isNotNull(), "later")

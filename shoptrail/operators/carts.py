@@ -1,13 +1,14 @@
 """What happens to products between the first look and the purchase."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type
-from shoptrail.functions.times import MICROS_PER_SECOND, period_number, seconds_between
+from shoptrail.functions.times import MICROS_PER_SECOND, seconds_between
 from shoptrail.operators.skew import lookup
-from shoptrail.operators.timelines import accumulate, time_slice
+from shoptrail.operators.timelines import accumulate
 from shoptrail.schema import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART, VIEW
+from shoptrail.workspace import Keep, materialize
 
 CART_TIMEOUT_MINUTES = 30
 
@@ -19,7 +20,7 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     """The products still in each session's cart at its end, valued at the price of the last addition.
 
     A cart never goes below zero, so what is left is the net of all changes plus the deepest deficit that
-    a plain running sum reaches. Both are found per time slice and then combined across the slices.
+    a plain running sum reaches.
     """
     added = is_type(ADD_TO_CART)
     instants = (
@@ -31,21 +32,12 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
             F.bool_or(added).alias("added"),
             F.max(F.when(added, F.col("price"))).alias("price"),
         )
-        .withColumn("slice", time_slice())
     )
-    in_slice = Window.partitionBy(*_CART_LINE, "slice").orderBy("event_timestamp")
     addition = F.when(F.col("added"), F.struct("event_timestamp", "price"))
-    combined = [F.sum("net").alias("net"), F.min("low").alias("low"), F.max("addition").alias("addition")]
-    slices = (
-        instants.withColumns({"low": F.sum("net").over(in_slice), "addition": addition})
-        .groupBy(*_CART_LINE, "slice")
-        .agg(*combined)
-    )
-    level_before = F.sum("net").over(Window.partitionBy(*_CART_LINE).orderBy("slice")) - F.col("net")
     return (
-        slices.withColumn("low", level_before + F.col("low"))
+        accumulate(instants.withColumn("level", F.col("net")), _CART_LINE, {"level": F.sum})
         .groupBy(*_CART_LINE)
-        .agg(*combined)
+        .agg(F.sum("net").alias("net"), F.min("level").alias("low"), F.max(addition).alias("addition"))
         .select(
             *_CART_LINE,
             (F.col("net") - F.least("low", F.lit(0))).alias("units_left"),
@@ -90,21 +82,20 @@ def cart_steps(events: DataFrame) -> DataFrame:
     return steps.select(*_INTEREST, "event_type", "event_timestamp").distinct()
 
 
-def cart_outcomes(events: DataFrame, timeout_minutes: int = CART_TIMEOUT_MINUTES) -> DataFrame:
-    """Match each distinct cart addition with the user's next purchase of that product within the timeout.
-
-    Time is cut into slices as long as the timeout, and each purchase also serves the slice before its own.
-    """
+def cart_outcomes(
+    events: DataFrame, timeout_minutes: int = CART_TIMEOUT_MINUTES, keep: Keep = materialize
+) -> DataFrame:
+    """Match each distinct cart addition with the user's next purchase of that product within the timeout."""
     time = F.col("event_timestamp")
-    home = period_number(time, timeout_minutes * 60)
-    slices = F.sequence(home - is_type(PURCHASE).cast("int"), home)
-    from_now_on = Window.partitionBy(*_INTEREST, "slice").orderBy(time.desc())
-    waited = F.unix_micros("next_purchase") - F.unix_micros(time)
-    in_time = F.when(waited <= timeout_minutes * 60 * MICROS_PER_SECOND, F.col("next_purchase"))
+    instants = (
+        events.where(is_type(ADD_TO_CART, PURCHASE) & F.col("product_id").isNotNull())
+        .groupBy(*_INTEREST, time)
+        .agg(F.bool_or(is_type(ADD_TO_CART)).alias("added"), F.min(F.when(is_type(PURCHASE), time)).alias("bought"))
+    )
+    waited = F.unix_micros("bought") - F.unix_micros(time)
+    in_time = F.when(waited <= timeout_minutes * 60 * MICROS_PER_SECOND, F.col("bought"))
     return (
-        cart_steps(events)
-        .withColumn("slice", F.explode(slices))
-        .withColumn("next_purchase", F.min(F.when(is_type(PURCHASE), time)).over(from_now_on))
-        .where(is_type(ADD_TO_CART))
+        accumulate(instants, _INTEREST, {"bought": F.min}, backwards=True, keep=keep)
+        .where("added")
         .select(*_INTEREST, time.alias("added_at"), in_time.alias("purchased_at"), in_time.isNull().alias("timed_out"))
     )

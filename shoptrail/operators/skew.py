@@ -65,6 +65,14 @@ def hot_values(rows: DataFrame, column: str) -> list:
     return [value for value, _ in counts.orderBy(F.desc("count")).take(min(4 * shuffle_width(rows), MAX_HOT_KEYS))]
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of the keys that :func:`hot_values` finds, if any. Null is a key too."""
+    hashed = F.xxhash64(*keys)
+    if hot := hot_values(rows.select(hashed.alias("key")), "key"):
+        return rows.where(~hashed.isin(hot)), rows.where(hashed.isin(hot))
+    return rows, None
+
+
 def few_tasks(rows: DataFrame) -> DataFrame:
     """The same rows in about one task per core, not per file, for sketches that one task must then merge."""
     return rows.coalesce(max(shuffle_width(rows), rows.sparkSession.sparkContext.defaultParallelism))

@@ -1,8 +1,8 @@
 """Window functions over a key's whole history that never put that history into one task.
 
-A plain window by user or session sorts all rows of a hot key in one place. Here time is cut into short
-slices: the rows are sorted per key and slice, and only a row or two per slice meet again per key, which
-the calendar bounds. Identical rows are collapsed first, so that copies cannot swell a slice.
+A plain window by user or session sorts all rows of a hot key in one place. Here the rows of hot keys are cut
+into ordered slices of about equal size, however they bunch in time. Each slice is sorted alone, and only a row
+or two per slice meet again per key. Identical rows are collapsed first, so that copies cannot swell a slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,15 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import period_number
-from shoptrail.operators.skew import collapse_copies, hot_values, shuffle_width
-from shoptrail.workspace import materialize
-
-SLICE_SECONDS = 900
-
-
-def time_slice(instant: Column | str = "event_timestamp") -> Column:
-    return period_number(instant, SLICE_SECONDS)
+from shoptrail.operators.skew import collapse_copies, shuffle_width, split_hot
+from shoptrail.workspace import Keep, materialize
 
 
 def with_neighbours(events: DataFrame, key: str, ties: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -30,21 +23,15 @@ def with_neighbours(events: DataFrame, key: str, ties: Sequence[str], carry: Seq
 
     Only hot keys, which are found when this is called, pay for slicing. The others take one plain window.
     """
-    points = events.where(F.col(key).isNotNull()).select(key, "event_timestamp", *ties)
-    hot = hot_values(points, key)
-    is_hot = F.col(key).isin(hot)
-    ordinary = _link(points.where(~is_hot).withColumn("copies", F.lit(1)), [key], ties, carry)
-    return ordinary.unionByName(with_neighbours_in_slices(points.where(is_hot), key, ties, carry)) if hot else ordinary
+    ordinary, hot = split_hot(events.where(F.col(key).isNotNull()).select(key, "event_timestamp", *ties), [key])
+    linked = _link(ordinary.withColumn("copies", F.lit(1)), [key], ties, carry)
+    return linked if hot is None else linked.unionByName(with_neighbours_in_slices(hot, key, ties, carry))
 
 
 def with_neighbours_in_slices(events: DataFrame, key: str, ties: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """:func:`with_neighbours` for keys that are known to be large: only the ends of slices meet per key.
-
-    These slices are ranges with about equal numbers of rows, so even a burst within one instant is spread.
-    """
+    """:func:`with_neighbours` for keys that are known to be large: only the ends of slices meet per key."""
     points = collapse_copies(events, [key, "event_timestamp", *ties])
-    ranges = points.repartitionByRange(shuffle_width(points), key, "event_timestamp", *map(F.asc_nulls_last, ties))
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced = _in_slices(points, [key, "event_timestamp", *map(F.asc_nulls_last, ties)], materialize)
     linked = _link(sliced, [key, "_slice"], ties, carry).drop("_slice")
     at_edge = F.isnull("previous") | F.isnull("next")
     edges = linked.where(at_edge).withColumnsRenamed({"previous": "_previous", "next": "_next"})
@@ -53,6 +40,11 @@ def with_neighbours_in_slices(events: DataFrame, key: str, ties: Sequence[str],
     return linked.where(~at_edge).unionByName(stitched.select(*linked.columns))
 
 
+def _in_slices(points: DataFrame, order: Sequence[Column | str], keep: Keep) -> DataFrame:
+    """Number ranges of about equally many rows as ``_slice``. Their bounds come from a sample, so they are stored."""
+    return keep(points.repartitionByRange(shuffle_width(points), *order).withColumn("_slice", F.spark_partition_id()))
+
+
 def _link(points: DataFrame, within: Sequence[Column | str], ties: Sequence[str], carry: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*within).orderBy("event_timestamp", *map(F.asc_nulls_last, ties))
     own = F.struct(*carry)
@@ -60,28 +52,29 @@ def _link(points: DataFrame, within: Sequence[Column | str], ties: Sequence[str]
 
 
 def accumulate(
-    points: DataFrame, keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]
+    points: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Callable[[str], Column]],
+    backwards: bool = False,
+    keep: Keep = materialize,
 ) -> DataFrame:
-    """Replace each measure by its running value over the key's rows up to and including this one.
+    """Replace each measure by its running value over this row and the key's earlier ones, or ``backwards`` later ones.
 
     ``points`` has one row per key and ``event_timestamp``. ``measures`` maps a column to ``F.sum``,
-    ``F.min`` or ``F.max``. Every slice is opened by an extra row that carries in all earlier slices.
+    ``F.min`` or ``F.max``. Hot keys are found when this is called; each of their slices is opened by an extra
+    row that carries in all slices before it.
     """
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_first("event_timestamp"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    sliced = points.withColumn("_slice", time_slice())
-    openers = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[combine(name).alias(name) for name, combine in measures.items()])
-        .withColumns({name: combine(name).over(earlier_slices) for name, combine in measures.items()})
-    )
-    return (
-        sliced.unionByName(openers, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name, combine in measures.items()})
-        .where(F.col("event_timestamp").isNotNull())
-        .drop("_slice")
-    )
+    order = (F.desc_nulls_first if backwards else F.asc_nulls_first)("event_timestamp")
+
+    def running(rows: DataFrame, within: Sequence[str], by: Column | str, last: int = Window.currentRow) -> DataFrame:
+        so_far = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, last)
+        return rows.withColumns({name: combine(name).over(so_far) for name, combine in measures.items()})
+
+    ordinary, hot = split_hot(keep(points.where(F.isnotnull("event_timestamp"))), keys)
+    if hot is None:
+        return running(ordinary, keys, order)
+    sliced = _in_slices(hot, [*keys, order], keep)
+    totals = sliced.groupBy(*keys, "_slice").agg(*[combine(name).alias(name) for name, combine in measures.items()])
+    opened = sliced.unionByName(running(totals, keys, "_slice", last=-1), allowMissingColumns=True)
+    stitched = running(opened, [*keys, "_slice"], order).where(F.isnotnull("event_timestamp")).drop("_slice")
+    return running(ordinary, keys, order).unionByName(stitched)

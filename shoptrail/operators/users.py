@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import exact_revenue, is_type, purchase_count, revenue
-from shoptrail.functions.times import MICROS_PER_SECOND, period_number, week_start
+from shoptrail.functions.times import MICROS_PER_SECOND, week_start
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.operators.skew import attach
-from shoptrail.operators.timelines import SLICE_SECONDS
+from shoptrail.operators.skew import attach, split_hot
+from shoptrail.operators.timelines import accumulate
 from shoptrail.schema import PURCHASE
 
 # The trailing windows of the activity report, in calendar days.
@@ -107,25 +107,17 @@ def user_value_scores(events: DataFrame, levels: int = 5) -> DataFrame:
 def burst_users(events: DataFrame, window_seconds: int = 60, min_events: int = 30) -> DataFrame:
     """The users with at least ``min_events`` events within ``window_seconds``, and their densest stretch.
 
-    Each user's history is counted in independent time slices; an instant early in a slice is also lent to
-    the slice before. A count is the difference of two running sums, which stays linear in dense bursts.
+    A count is the difference of two running sums, which stays linear in dense bursts. Hot users, who are found
+    when this is called, are counted in slices.
     """
-    slice_seconds = max(SLICE_SECONDS, window_seconds)
-    time = F.col("event_timestamp")
-    home = period_number(time, slice_seconds)
-    reached_from = F.floor((F.unix_seconds(time) - window_seconds) / slice_seconds)
-    instants = (
-        events.groupBy("user_id", time)
-        .agg(F.count("*").alias("events"), purchase_count().alias("purchases"))
-        .select("*", F.unix_micros(time).alias("micros"), F.explode(F.sequence(reached_from, home)).alias("slice"))
-    )
-    in_slice = Window.partitionBy("user_id", "slice").orderBy("micros")
-    through_window = in_slice.rangeBetween(Window.unboundedPreceding, window_seconds * MICROS_PER_SECOND - 1)
-    in_window = F.sum("events").over(through_window) - F.sum("events").over(in_slice) + F.col("events")
-    peak = F.min(F.struct((-F.col("in_window")).alias("rank"), time))
+    reach = window_seconds * MICROS_PER_SECOND - 1
+    ordinary, hot = split_hot(events, ["user_id"])
+    counted = _with_later_events(_instants(ordinary), reach)
+    if hot is not None:
+        counted = counted.unionByName(_with_later_events_in_slices(_instants(hot), reach))
+    peak = F.min(F.struct((-F.col("in_window")).alias("rank"), "event_timestamp"))
     return (
-        instants.withColumn("in_window", in_window)
-        .where(F.col("slice") == home)
+        counted.withColumn("in_window", F.col("events") + F.col("later"))
         .groupBy("user_id")
         .agg(
             F.max("in_window").alias("peak_events"),
@@ -135,3 +127,28 @@ def burst_users(events: DataFrame, window_seconds: int = 60, min_events: int = 3
         )
         .where(F.col("peak_events") >= min_events)
     )
+
+
+def _instants(events: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("events"), purchase_count().alias("purchases")
+    return events.where(F.isnotnull("event_timestamp")).groupBy("user_id", "event_timestamp").agg(*counts)
+
+
+def _with_later_events(instants: DataFrame, reach: int) -> DataFrame:
+    """Add as ``later`` how many events of the user follow each instant within ``reach`` microseconds."""
+    in_order = Window.partitionBy("user_id").orderBy(F.unix_micros("event_timestamp"))
+    through_reach = in_order.rangeBetween(Window.unboundedPreceding, reach)
+    return instants.withColumn("later", F.sum("events").over(through_reach) - F.sum("events").over(in_order))
+
+
+def _with_later_events_in_slices(instants: DataFrame, reach: int) -> DataFrame:
+    """The same as one running sum, which each event enters ``reach`` before its time and leaves at its time."""
+    earlier = F.timestamp_micros(F.unix_micros("event_timestamp") - reach)
+    entering = instants.select("user_id", earlier.alias("event_timestamp"), F.col("events").alias("later"))
+    changes = (
+        instants.withColumn("later", -F.col("events"))
+        .unionByName(entering, allowMissingColumns=True)
+        .groupBy("user_id", "event_timestamp")
+        .agg(*[F.sum(name).alias(name) for name in ("events", "purchases", "later")])
+    )
+    return accumulate(changes, ["user_id"], {"later": F.sum}).where(F.isnotnull("events"))

@@ -19,7 +19,7 @@ from shoptrail.schema import DATE_PARTITIONS, FUNNEL_STAGES, SESSION_GAP_MINUTES
 from shoptrail.sources.versioned import VersionedTable
 from shoptrail.streaming.arrivals import first_seen_now, with_tallies
 from shoptrail.streaming.runner import StreamJob, appending, upserting
-from shoptrail.workspace import Scratch
+from shoptrail.workspace import Keep, Scratch, materialize
 
 
 def _within_reach(sessions: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -113,8 +113,8 @@ def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CAR
     def steps(rows: DataFrame) -> DataFrame:
         return cart_steps(rows).withColumns(utc_date_parts("event_timestamp"))
 
-    def outcomes(rows: DataFrame) -> DataFrame:
-        return cart_outcomes(rows, timeout_minutes).withColumns(utc_date_parts("added_at"))
+    def outcomes(rows: DataFrame, keep: Keep = materialize) -> DataFrame:
+        return cart_outcomes(rows, timeout_minutes, keep).withColumns(utc_date_parts("added_at"))
 
     def rematch(log: VersionedTable) -> VersionedTable:
         table, reflected = open_summary(log, root, outcomes, DATE_PARTITIONS)
@@ -122,7 +122,8 @@ def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CAR
         if not changed_days:
             return table
         if not reflected.partitions:
-            return table.overwrite(outcomes(log.read()), log.version)
+            with Scratch(log.spark, "micro-batch") as scratch:
+                return table.overwrite(outcomes(log.read(), scratch.keep), log.version)
 
         reach = range(math.ceil(timeout_minutes * 60 / SECONDS_PER_DAY) + 1)
         stale_days = {day - days for day in changed_days for days in reach}
@@ -130,7 +131,7 @@ def cart_timeout_stream(events: DataFrame, root: str, timeout_minutes: int = CAR
         stale = partitions_on(table, stale_days)
         with Scratch(log.spark, "micro-batch") as scratch:
             pairs = scratch.keep(log.written_since(reflected).select(*pair).distinct())
-            current = outcomes(log.read(partitions_on(log, needed_days)).join(pairs, pair, "left_semi"))
+            current = outcomes(log.read(partitions_on(log, needed_days)).join(pairs, pair, "left_semi"), scratch.keep)
             current = current.where(period_number("added_at", SECONDS_PER_DAY).isin(stale_days))
             revised = scratch.keep(current.subtract(table.read(stale).join(pairs, pair, "left_semi")))
             return table.upsert(revised, [*pair, "added_at"], progress=log.version, within=stale)

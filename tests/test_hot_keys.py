@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import baskets, paths
+from shoptrail.operators.carts import cart_outcomes
 from shoptrail.operators.graphs import linked_user_groups
 from shoptrail.operators.skew import COPIES_PER_CHUNK, MIN_HOT_ROWS, hot_values, repeat_rows
-from shoptrail.queries import behaviour, products
+from shoptrail.operators.timelines import accumulate
+from shoptrail.queries import behaviour, customers, products
 from shoptrail.queries.registry import sql_of
 from shoptrail.sources.tables import read_table
+from shoptrail.workspace import materialize
 from tests import awkward_data
 from tests.builders import at, fact, facts, frame
 from tests.compare import as_tuples, assert_matches_sql, assert_same_rows
@@ -56,6 +59,43 @@ def test_a_hot_history_is_stitched_together_from_its_slices(spark, lopsided_dir,
     assert_matches_sql(query(spark, lopsided_dir), lopsided_dir, sql_of(query))
 
 
+@pytest.mark.parametrize("query", [behaviour.abandoned_carts, behaviour.view_to_purchase_lag, customers.burst_users])
+def test_a_burst_on_one_product_is_stitched_together_from_its_slices(spark, tmp_path, query):
+    draw, types = random.Random(13), [*awkward_data.TYPES, "add_to_cart"]
+    robot = {"user_id": "robot", "session_id": "crawl", "product_id": "P1"}
+    burst = [
+        fact(f"burst {n}", at(seconds=draw.randrange(4800) / 32), event_type=draw.choice(types), **robot)
+        for n in range(4 * MIN_HOT_ROWS)
+    ]
+    events = awkward_data.make_tables(seed=13)["warehouse_events"] + burst
+    data_dir = awkward_data.write_tables(tmp_path, {"warehouse_events": events})
+    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_a_burst_within_one_second_is_accumulated_in_slices_of_even_size(spark, backwards):
+    size, stored = 8 * MIN_HOT_ROWS, []
+    points = spark.range(size).withColumns(
+        {"key": F.lit(None).cast("string"), "event_timestamp": F.timestamp_micros("id"), "seen": F.lit(1)}
+    )
+
+    def keep(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    totals = accumulate(points, ["key"], {"seen": F.sum}, backwards, keep)
+    assert_same_rows(totals.select("id", "seen"), [(n, size - n if backwards else n + 1) for n in range(size)])
+    assert max(count for _, count in stored[-1].groupBy("_slice").count().collect()) < size / 4
+
+
+def test_additions_of_a_hot_pair_find_their_purchase_in_a_later_slice(spark):
+    size = 2 * MIN_HOT_ROWS
+    added = [fact(f"add {n}", at(seconds=n), event_type="add_to_cart") for n in range(size)]
+    outcomes = cart_outcomes(facts(spark, *added, fact("buy", at(seconds=3000), event_type="purchase")))
+    expected = [(at(seconds=n), at(seconds=3000) if 1200 <= n <= 3000 else None) for n in range(size)]
+    assert_same_rows(outcomes.select("added_at", "purchased_at"), expected)
+
+
 @pytest.mark.parametrize(("max_width", "limit", "block_size"), [(1, 10, 1024), (5, 2, 3)])
 def test_wide_sessions_count_in_full_towards_co_views(awkward_dir, awkward_events, max_width, limit, block_size):
     statement = f"FROM ({products.CO_VIEWED_PRODUCTS_SQL}) WHERE position <= {limit}"
