@@ -3,28 +3,37 @@
 Two word n-gram models share one vocabulary, order and smoothing. One counts the target documents and the other
 all documents. The counts are complete and never leave the cluster: each block of documents sends the counts of
 its distinct n-grams to their shards, which add them up and send the totals back.
+
+The vocabulary is every word of the corpus. Words and n-grams are known by 64-bit hashes, so nothing has to list
+them in one place. Of n distinct n-grams, about n ** 2 / 2 ** 65 pairs share a hash and are counted together.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.blocks import one_list, pack_numbers, shard_count, store_blocks, unpack_numbers, with_answers
 from shoptrail.llm.documents import id_and_text
-from shoptrail.llm.workers import Batches, as_lists, bounds_of, map_batches, runs_of, scramble, text_batches
-from shoptrail.workspace import Scratch
-
-# The token that ends a document and stands before its first word, the token of all rare words, and the
-# token of the most frequent word. No token is 0, so n-grams of different lengths have different keys.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
-LONGEST_WORD_BYTES = 64
+from shoptrail.llm.workers import (
+    Batches,
+    as_lists,
+    bounds_of,
+    map_batches,
+    runs_of,
+    scramble,
+    string_hashes,
+    text_batches,
+)
+
+# The token that ends a document and stands before its first word: the hash of the empty string, which is no word.
+BOUNDARY = string_hashes(pa.array([""]))[0]
 BLOCK_BYTES = 6 << 20
 TOKENS_PER_SHARD = 2_000_000
 MERGE_BYTES = 16 << 20
@@ -39,15 +48,16 @@ class ModelShape(NamedTuple):
     smoothing: float
 
     @property
-    def key_base(self) -> int:
-        return self.word_count + FIRST_WORD
+    def uniform_probability(self) -> float:
+        """An equal share for each word and for the end of a document."""
+        return 1 / (self.word_count + 1)
 
 
 def cross_entropy_difference(
     documents: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 65_000,
+    *,
     smoothing: float = 100.0,
     block_bytes: int = BLOCK_BYTES,
     tokens_per_shard: int = TOKENS_PER_SHARD,
@@ -56,70 +66,50 @@ def cross_entropy_difference(
 
     Returns ``doc_id``, ``in_target``, ``n_tokens``, the ``target_loss`` and ``background_loss`` in bits per
     token, and their difference as ``score``. Tokens are lower-cased words between white space, plus an end.
-    Words beyond the ``vocabulary_size`` most frequent are one unknown token. Background counts are scaled to
+    Every distinct word is a token of its own, however rare or long it is. Background counts are scaled to
     the target's size, and each document is scored without its own counts, so neither model has an advantage.
 
     A null or empty text is its end token alone. Repeated rows count and are returned as often as they occur,
     and a row without an id is never a target. Without targets, both models are uniform and all scores 0.
     """
-    if order < 1 or (vocabulary_size + FIRST_WORD) ** order >= 1 << 63:
-        raise ValueError("The n-grams of this order and vocabulary must fit into 63 bits.")
-    texts = id_and_text(documents)
-    vocabulary = shared_vocabulary(texts, vocabulary_size)
-    shape = ModelShape(order, len(vocabulary), smoothing)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    pack = partial(_pack_blocks, vocabulary=shared, block_bytes=block_bytes)
-    stored = "doc_ids array<long>, lengths array<long>, size long, tokens binary"
-    blocks = store_blocks(map_batches(texts, pack, stored))
+    if order < 1:
+        raise ValueError("The order must be at least 1.")
+    stored = "doc_ids array<long>, lengths array<long>, size long, words array<long>, tokens binary"
+    blocks = store_blocks(map_batches(id_and_text(documents), partial(_pack_blocks, block_bytes=block_bytes), stored))
+    shape = ModelShape(order, blocks.select(F.explode("words")).distinct().count(), smoothing)
     shards = shard_count(blocks, tokens_per_shard)
 
     members = blocks.select("block", F.posexplode("doc_ids").alias("index", "doc_id"))
     targets = members.join(target_ids.select("doc_id").distinct(), "doc_id", "left_semi")
     marked = blocks.join(targets.groupBy("block").agg(F.collect_list("index").alias("targets")), "block", "left")
 
-    counts = "block long, shard long, in_target array<int>, in_corpus array<int>, keys array<long>"
+    counts = "block long, shard long, in_target binary, in_corpus binary, keys array<long>"
     sent = map_batches(marked, partial(_send_counts, shape=shape, shards=shards), counts)
-    answered = "block long, shard long, in_target array<long>, in_corpus array<long>"
+    answered = "block long, shard long, in_target binary, in_corpus binary"
     totals = _counts_then_requests(sent).groupBy("shard").applyInArrow(_answer_requests, answered)
     columns = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
     losses = with_answers(marked, totals, lambda block, answers: _score_block(block, answers, shape, shards), columns)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def shared_vocabulary(texts: DataFrame, size: int) -> pa.Array:
-    """The ``size`` most frequent words of all texts, none over ``LONGEST_WORD_BYTES``; ties by spelling."""
-    counts = map_batches(texts.select("text"), _count_words, "word string, uses long")
-    usable = counts.where(F.octet_length("word") <= LONGEST_WORD_BYTES)
-    with Scratch(texts.sparkSession, "vocabulary") as scratch:
-        totals = scratch.keep(usable.groupBy("word").agg(F.sum("uses").alias("uses")))
-        # Without a cut-off, every task would send its own best words. This window has a row per distinct count.
-        more_frequent = F.sum("count").over(Window.orderBy(F.desc("uses"))) - F.col("count")
-        levels = totals.groupBy("uses").count().withColumn("before", more_frequent).where(F.col("before") < size)
-        contenders = totals.where(F.col("uses") >= levels.agg(F.min("uses")).scalar())
-        return pa.array([row.word for row in contenders.orderBy(F.desc("uses"), "word").take(size)], pa.string())
-
-
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     parts = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     filled = pc.not_equal(parts.values, "")
     return parts.values.filter(filled), bounds_of(filled.to_numpy(zero_copy_only=False))[parts.offsets.to_numpy()]
 
 
-def _count_words(batches: Batches) -> Batches:
-    for batch in text_batches(batches, 2 * BLOCK_BYTES):
-        yield pa.record_batch(_split_words(batch["text"])[0].value_counts().flatten(), ["word", "uses"])
-
-
-def _pack_blocks(batches: Batches, vocabulary: Broadcast, block_bytes: int) -> Batches:
+def _pack_blocks(batches: Batches, block_bytes: int) -> Batches:
+    """Each block has the hashes of its distinct ``words``. Its ``tokens`` number those from 1, and 0 is an end."""
     for batch in text_batches(batches, block_bytes):
         words, bounds = _split_words(batch["text"])
-        known = pc.add(pc.index_in(words, vocabulary.value), FIRST_WORD)
-        tokens = np.insert(known.fill_null(UNKNOWN).to_numpy(), bounds[1:], BOUNDARY)
+        numbered = words.dictionary_encode()
+        tokens = np.insert(numbered.indices.to_numpy() + 1, bounds[1:], 0)
         yield pa.record_batch(
             {
                 "doc_ids": one_list(batch["doc_id"]),
                 "lengths": one_list(np.diff(bounds) + 1),
                 "size": [len(tokens)],
+                "words": one_list(string_hashes(numbered.dictionary)),
                 "tokens": [pack_numbers(tokens)],
             }
         )
@@ -137,11 +127,12 @@ class _Block:
         self.starts = bounds_of(self.lengths)[:-1]
         self.in_target = np.isin(np.arange(len(self.lengths)), row["targets"][0].as_py() or [])
 
-        tokens = unpack_numbers(row["tokens"][0], row["size"][0].as_py()).astype(np.int64)
+        hashes = np.append(BOUNDARY, row["words"][0].values.to_numpy())
+        tokens = hashes[unpack_numbers(row["tokens"][0], row["size"][0].as_py())]
         ending_here = np.zeros_like(tokens)
         distinct, grams = [ending_here[:1].copy()], [np.zeros(len(tokens), np.int32)]
-        for back in range(shape.order):
-            ending_here += tokens * shape.key_base**back
+        for _ in range(shape.order):
+            ending_here = scramble(ending_here).view(np.int64) + tokens
             keys, indices = np.unique(ending_here, return_inverse=True)
             grams.append(indices.astype(np.int32) + sum(map(len, distinct)))
             distinct.append(keys)
@@ -174,6 +165,23 @@ class _Block:
         return found
 
 
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Compress the 64-bit counts between each two bounds. Most are small, so their bytes are grouped by place."""
+    places = counts.astype("<i8").view(np.uint8).reshape(-1, 8)
+    runs = (places[start:stop].T.tobytes() for start, stop in pairwise(bounds))
+    return pa.array([pa.compress(run, "zstd", asbytes=True) for run in runs], pa.binary())
+
+
+def _unpack_counts(packed: pa.Array | pa.ChunkedArray, sizes: np.ndarray) -> pa.ListArray:
+    """The lists, of the given sizes, that :func:`_pack_counts` packed."""
+    bounds = bounds_of(sizes)
+    places = np.empty((bounds[-1], 8), np.uint8)
+    for run, (start, stop) in zip(packed, pairwise(bounds), strict=True):
+        content = pa.decompress(run.as_buffer(), 8 * (stop - start), "zstd")
+        places[start:stop] = np.frombuffer(content, np.uint8).reshape(8, -1).T
+    return as_lists(places.view("<i8").ravel(), bounds)
+
+
 def _send_counts(batches: Batches, shape: ModelShape, shards: int) -> Batches:
     for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
         block = _Block(row, shape, shards)
@@ -183,8 +191,8 @@ def _send_counts(batches: Batches, shape: ModelShape, shards: int) -> Batches:
             {
                 "block": pa.repeat(row["block"][0], len(used)),
                 "shard": used.astype(np.int64),
-                "in_target": as_lists(block.counts(np.repeat(block.in_target, block.lengths)), bounds),
-                "in_corpus": as_lists(block.counts(slice(None)), bounds),
+                "in_target": _pack_counts(block.counts(np.repeat(block.in_target, block.lengths)), bounds),
+                "in_corpus": _pack_counts(block.counts(slice(None)), bounds),
                 "keys": as_lists(block.keys, bounds),
             }
         )
@@ -206,15 +214,20 @@ def _answer_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if position != int(is_request):
             raise RuntimeError("All counts of a shard must arrive before its requests.")
         if not is_request:
-            keys, totals = _add_up(parts)
+            keys, totals = _add_up(map(_unpack_sent, parts))
             continue
         for asked in parts:
             places = np.searchsorted(keys, asked["keys"].flatten().to_numpy())
             bounds = bounds_of(asked["keys"].value_lengths().to_numpy())
-            answers = {name: as_lists(totals[name][places], bounds) for name in COUNTS}
+            answers = {name: _pack_counts(totals[name][places], bounds) for name in COUNTS}
             yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], **answers})
 
 
+def _unpack_sent(sent: pa.RecordBatch) -> pa.RecordBatch:
+    sizes = sent["keys"].value_lengths().to_numpy()
+    return pa.record_batch({"keys": sent["keys"], **{name: _unpack_counts(sent[name], sizes) for name in COUNTS}})
+
+
 def _add_up(parts: Batches) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The distinct keys of one shard in ascending order, and their totals."""
     keys = np.zeros(0, np.int64)
@@ -229,7 +242,8 @@ def _add_up(parts: Batches) -> tuple[np.ndarray, dict[str, np.ndarray]]:
 def _score_block(row: pa.Table, answers: pa.Table, shape: ModelShape, shards: int) -> pa.Table:
     block = _Block(row, shape, shards)
     answers = answers.sort_by("shard")
-    in_target, in_corpus = (pc.list_flatten(answers[name]).to_numpy() for name in COUNTS)
+    _, sizes = np.unique(block.shard_of, return_counts=True)
+    in_target, in_corpus = (_unpack_counts(answers[name], sizes).values.to_numpy() for name in COUNTS)
     own, everything = block.own_counts(), block.grams[0][0]
     target_size = in_target[everything] - block.in_target * block.lengths
     shrink = target_size / np.maximum(in_corpus[everything] - block.lengths, 1)
@@ -238,7 +252,7 @@ def _score_block(row: pa.Table, answers: pa.Table, shape: ModelShape, shards: in
         """Each order's estimate is ``(count + smoothing * lower estimate) / (context count + smoothing)``."""
         is_counted, scale = np.repeat(is_counted, block.lengths), np.repeat(scale, block.lengths)
         counts = (scale * (totals[indices] - is_counted * mine) for indices, mine in zip(block.grams, own))
-        context, probability, documents = next(counts), 1 / (shape.key_base - 1), None
+        context, probability, documents = next(counts), shape.uniform_probability, None
         for count in counts:
             probability = (count + shape.smoothing * probability) / (context + shape.smoothing)
             # As many documents start as end, and each one's last token is its end.

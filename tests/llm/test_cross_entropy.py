@@ -11,17 +11,16 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, write_tables
 
-EDGE, RARE = "edge", "rare"
+EDGE = "edge"
 
 
-def plain_scores(rows: list[tuple], targets: set, order: int, vocabulary_size: int, smoothing: float) -> list[tuple]:
+def plain_scores(rows: list[tuple], targets: set, order: int, smoothing: float) -> list[tuple]:
     """Count both models afresh for each document, from all the other documents."""
     texts = [text.encode().split() for text in pc.utf8_lower(pa.array([text or "" for _, text in rows])).to_pylist()]
-    uses = Counter(word for words in texts for word in words if len(word) <= 64)
-    known = set(sorted(uses, key=lambda word: (-uses[word], word))[:vocabulary_size])
+    known = {word for words in texts for word in words}
 
     def grams_of(words: list[bytes]) -> Counter:
-        tokens = [*[EDGE] * (order - 1), *[word if word in known else RARE for word in words], EDGE]
+        tokens = [*[EDGE] * (order - 1), *words, EDGE]
         return Counter(zip(*[tokens[at:] for at in range(order)]))
 
     def loss(own: Counter, model: Counter, scale: float) -> float:
@@ -31,7 +30,7 @@ def plain_scores(rows: list[tuple], targets: set, order: int, vocabulary_size: i
                 counts[gram[start:]] += count * scale
                 contexts[gram[start:-1]] += count * scale
         for gram, count in own.items():
-            probability = 1 / (len(known) + 2)
+            probability = 1 / (len(known) + 1)
             for start in reversed(range(order)):
                 probability = (counts[gram[start:]] + smoothing * probability) / (contexts[gram[start:-1]] + smoothing)
             bits -= count * math.log2(probability)
@@ -48,17 +47,28 @@ def plain_scores(rows: list[tuple], targets: set, order: int, vocabulary_size: i
     return scores
 
 
-@pytest.mark.parametrize(("order", "vocabulary_size"), [(1, 10_000), (2, 40), (3, 12)])
-def test_sharded_counts_give_the_losses_of_plain_models(spark, configure, order, vocabulary_size):
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
+def test_sharded_counts_give_the_losses_of_plain_models(spark, configure, order):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     rows = [*ODD_ROWS, *[(n, prose(n % 25, 40)) for n in range(30)]]
     rows += [(30, prose(30, 30_000)), (31, "x" * 70 + " la" * 99)]
     targets = {*range(0, 30, 3), 1001, 1004, 555}
     listed = frame(spark, "doc_id long", zip([*targets, 3, None]))
     found = cross_entropy_difference(
-        documents(spark, rows), listed, order, vocabulary_size, smoothing=5.0, block_bytes=3000, tokens_per_shard=5000
+        documents(spark, rows), listed, order, smoothing=5.0, block_bytes=3000, tokens_per_shard=5000
     )
-    assert_same_rows(found, plain_scores(rows, targets, order, vocabulary_size, smoothing=5.0))
+    assert_same_rows(found, plain_scores(rows, targets, order, smoothing=5.0))
+
+
+@pytest.mark.parametrize("stem", ["z", "z" * 70], ids=["rare", "long"])
+def test_rare_and_long_words_are_told_apart_in_a_large_vocabulary(spark, tmp_path, stem):
+    common = " ".join(f"a{n}" for n in range(70_000))
+    liked, other = (" ".join(f"{stem}{kind}{n}" for n in range(20)) for kind in "xy")
+    rows = list(enumerate([liked, liked, other, other, common, common]))
+    found = queries.cross_entropy_scores(spark, write_tables(tmp_path, documents=rows, labels=[(0, 1, 0)]))
+    scores = dict(found.select("doc_id", "score").collect())
+    assert scores[1] < scores[2] - 1
+    assert_same_rows(found, plain_scores(rows, {0}, order=2, smoothing=100.0))
 
 
 def test_unlabelled_texts_in_the_style_of_the_target_score_lowest(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Shards of the corpus-wide tables are fed piece by piece, as a frequent key arrives from every block."""
 
+import numpy as np
 import pyarrow as pa
 
 from shoptrail.llm import cross_entropy
@@ -19,6 +20,11 @@ def test_a_run_is_handed_on_before_its_end_is_read():
     assert len(list(batches)) == 997
 
 
+def test_packed_counts_keep_all_64_bits():
+    packed = cross_entropy._pack_counts(np.array([0, 1, 1 << 62, 300]), np.array([0, 3, 4]))
+    assert cross_entropy._unpack_counts(packed, np.array([3, 1])).to_pylist() == [[0, 1, 1 << 62], [300]]
+
+
 def test_counts_add_up_over_the_pieces_of_a_shard():
     pieces = [
         pa.record_batch({"keys": [[9, 4], [9]], "in_target": [[1, 0], [2]], "in_corpus": [[5, 1], [2]]}),
