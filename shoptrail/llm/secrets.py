@@ -50,6 +50,9 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, min_bits=3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.8),
+    # A key is covered to its ends only if its first and last windows count. Even in base32, 999 in 1000 do.
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, window=20, min_bits=3.2),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, window=20, min_bits=3.2),
 )
 _NAME_PART = r"(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z])?+[0-9]*+"
 # Harmless strings of high entropy: words, numbers, names and paths; UUIDs; integrity hashes; spelled-out

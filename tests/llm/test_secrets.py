@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -88,6 +89,16 @@ def test_redaction_covers_the_spans_and_nothing_else(spark, rows):
     assert_same_rows(redact_secrets(documents(spark, rows), allow_list=()), expected)
 
 
+def test_random_keys_of_one_letter_case_are_redacted_whole(spark):
+    draw = random.Random(5)
+    alphabets = [letters + numbers for letters in (ascii_lowercase, ascii_uppercase) for numbers in (digits, "234567")]
+    kinds = [(alphabet, length) for alphabet in alphabets for length in (20, 32)]
+    # The keys are made up for the test.
+    keys = [(n, "".join(draw.choices(signs, k=length))) for n, (signs, length) in enumerate(kinds) for _ in range(500)]
+    whole = Counter(row.doc_id for row in redact_secrets(documents(spark, keys)).collect() if row.text == "[REDACTED]")
+    assert min(whole[n] for n in range(len(kinds))) >= 0.95 * 500
+
+
 def test_the_query_counts_and_digests_the_known_shapes(spark, tmp_path):
     data_dir = write_tables(tmp_path, documents=[(1, f'\U0001f6d2 token = "{HEX}"'), (2, None)])
     known, nothing = "assign:2:43,hex:11:43", hashlib.sha256().hexdigest()
