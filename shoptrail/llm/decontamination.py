@@ -2,9 +2,10 @@
 
 Both sides are hashed under spaced seeds: fixed masks whose ``1`` positions are hashed and whose ``0``
 positions are ignored (Ma, Tromp and Li 2002, "PatternHunter"). Equal hashes are joined, and the words around
-each hit are then compared one by one.
+each hit are then compared one by one. An item shorter than every mask is hashed whole.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 from shoptrail.llm.documents import id_and_text, row_key, unused_name, whole_text
 from shoptrail.workspace import materialize
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Scripts written without spaces, and the signs of Japanese that Unicode assigns to no script.
+_UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsYi}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+    r"\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}\p{IsBalinese}\p{IsJavanese}〆ーｰﾞﾟ"
+)
+# None of them lies below U+0E00, and testing that first saves looking up the script.
+WORD = r"[\p{L}\p{M}\p{N}&&[\x00-෿[^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]\p{M}*"
 # The filter that is broadcast has at most 2 ** SIEVE_BITS rows of two numbers, however large the benchmark.
 SIEVE_BITS = 22
 
@@ -24,8 +31,9 @@ SIEVE_BITS = 22
 class OverlapRule:
     """Two texts overlap where ``window`` aligned positions differ in at most ``substitutions`` words.
 
-    Words are runs of letters and digits, in lower case. An item too short for that overlaps if all its words
-    occur in a row, provided it has ``shortest_item`` words; fewer are no evidence of a leak.
+    Words are runs of letters and digits, in lower case; in scripts without spaces, each character with its marks
+    is a word. An item too short for that overlaps if all its words occur in a row, provided it has
+    ``shortest_item`` words. Fewer can occur by chance, so :func:`flag_contamination` counts those items apart.
 
     The ``masks`` must be lossless: wherever the substitutions fall, one mask fits between them.
     """
@@ -38,8 +46,8 @@ class OverlapRule:
     def __post_init__(self):
         if self.reach + self.window > 63 or any(mask.strip("0") != mask for mask in self.masks):
             raise ValueError("The window is too wide, or a mask does not begin and end with 1.")
-        if self.shortest_mask > self.shortest_item or max(map(len, self.masks)) > self.window:
-            raise ValueError("One mask must fit into the shortest item, and all of them into the window.")
+        if max(map(len, self.masks)) > self.window:
+            raise ValueError("All masks must fit into the window.")
         placements = [
             {shift + offset for offset in _hashed_offsets(mask)}
             for mask in self.masks
@@ -73,16 +81,29 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     ``matched_words``, and the positions of its ``first_word`` and ``last_word`` that match, counted from 0.
     Null and empty texts overlap nothing, and repeated rows of either table give one pair.
     """
-    items = benchmark.select("item_id", _padded_words(rule, filler=1).alias("words"))
+    return _matches(documents, _items(benchmark, rule).where(~F.col("is_short")), rule).drop("is_short")
+
+
+def _items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The items that have ``words``, how many of those are ``needed`` for a match, and whether each ``is_short``."""
+    items = benchmark.select("item_id", _padded_words(rule, filler=1).alias("words")).where(_word_count(rule) > 0)
     needed = F.least(_word_count(rule), F.lit(rule.window - rule.substitutions))
-    items = items.where(_word_count(rule) >= rule.shortest_item).withColumn("needed", needed)
-    item_seeds = materialize(_seeds(items, rule).drop("position").withColumnRenamed("around", "in_item").distinct())
+    return items.withColumns({"needed": needed, "is_short": _word_count(rule) < rule.shortest_item})
+
+
+def _matches(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    lengths = items.select(_word_count(rule).alias("length")).where(F.col("length") < rule.shortest_mask).distinct()
+    whole_masks = sorted("1" * row.length for row in lengths.collect())
+    parts = [_seeds(items.where(_word_count(rule) >= rule.shortest_mask), rule, rule.masks)]
+    parts += [_seeds(items.where(_word_count(rule) == len(mask)), rule, [mask]) for mask in whole_masks]
+    item_seeds = reduce(lambda left, right: left.unionByName(right), parts)
+    item_seeds = materialize(item_seeds.drop("position").withColumnRenamed("around", "in_item").distinct())
 
     texts = id_and_text(documents).select(row_key().alias("row_key"), "doc_id", _padded_words(rule, 0).alias("words"))
-    hits = _sift(_seeds(texts, rule), item_seeds).join(item_seeds, "seed")
+    hits = _sift(_seeds(texts, rule, [*rule.masks, *whole_masks]), item_seeds).join(item_seeds, "seed")
     compared = range(rule.reach + rule.window)
     same = sum(F.when(F.col("around")[at] == F.col("in_item")[at], 1 << at).otherwise(0) for at in compared)
-    pair = ["row_key", "doc_id", "item_id"]
+    pair = ["row_key", "doc_id", "item_id", "is_short"]
     word = F.col("position") - rule.reach + F.col("offset")
     return (
         hits.select(*pair, "position", "needed", same.alias("same"))
@@ -103,17 +124,27 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
     ``closest_item`` is the item with the most ``matched_words``, and the smallest of those that tie. Rows that
     share an id, or have none, are each judged by their own text. Against an empty benchmark all are clean.
+
+    ``n_short_items`` counts the items of fewer than ``rule.shortest_item`` words that the text holds whole. They
+    count in no other column.
     """
-    closest = F.min(F.struct((-F.col("matched_words")).alias("fewest"), "item_id")).item_id
-    leaks = benchmark_overlaps(documents, benchmark, rule).groupBy("row_key")
-    leaks = leaks.agg(F.count("*").alias("items"), closest.alias("closest_item"), F.max("matched_words").alias("most"))
+    leak = ~F.col("is_short")
+    closest = F.min(F.when(leak, F.struct((-F.col("matched_words")).alias("fewest"), "item_id"))).item_id
+    leaks = _matches(documents, _items(benchmark, rule), rule).groupBy("row_key")
+    leaks = leaks.agg(
+        F.count_if(leak).alias("items"),
+        closest.alias("closest_item"),
+        F.max(F.when(leak, F.col("matched_words"))).alias("most"),
+        F.count_if("is_short").alias("short_items"),
+    )
     rows = id_and_text(documents).select(row_key().alias("row_key"), "doc_id")
     return rows.join(materialize(leaks), "row_key", "left").select(
         "doc_id",
-        F.isnotnull("items").alias("contaminated"),
+        F.coalesce(F.col("items") > 0, F.lit(False)).alias("contaminated"),
         F.coalesce("items", F.lit(0)).alias("n_items"),
         F.coalesce("most", F.lit(0)).alias("matched_words"),
         "closest_item",
+        F.coalesce("short_items", F.lit(0)).alias("n_short_items"),
     )
 
 
@@ -135,14 +166,14 @@ def _word_count(rule: OverlapRule) -> Column:
     return F.size("words") - (rule.reach + rule.window)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, rule: OverlapRule, masks: Sequence[str]) -> DataFrame:
     """One row per position and mask, with the ``seed`` hash there and the words ``around`` it."""
     position = F.col("position")
     seeds = [
-        F.xxhash64(F.lit(number), *[F.col("words")[position + (rule.reach + at)] for at in _hashed_offsets(mask)])
-        for number, mask in enumerate(rule.masks)
+        F.xxhash64(F.lit(int(mask, 2)), *[F.col("words")[position + (rule.reach + at)] for at in _hashed_offsets(mask)])
+        for mask in masks
     ]
-    last = F.greatest(_word_count(rule) - rule.shortest_mask, F.lit(0))
+    last = F.greatest(_word_count(rule) - min(map(len, masks)), F.lit(0))
     return (
         texts.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("seed", F.explode(F.array(*seeds)))

@@ -65,15 +65,33 @@ def test_each_odd_row_is_judged_by_its_own_text(spark):
     rows = documents(spark, [*[leak[:2] for leak in leaks], *clean])
     items = benchmark(spark, [(9, passage), (8, passage), (8, passage), (7, None), (6, ""), (None, "one")])
 
-    expected = [(doc_id, True, 2, words, 8) for doc_id, _, words in leaks]
-    assert_same_rows(flag_contamination(rows, items), expected + [(doc_id, False, 0, 0, None) for doc_id, _ in clean])
+    expected = [(doc_id, True, 2, words, 8, 0) for doc_id, _, words in leaks]
+    expected += [(doc_id, False, 0, 0, None, int(text == "one")) for doc_id, text in clean]
+    assert_same_rows(flag_contamination(rows, items), expected)
     assert_same_rows(drop_contaminated(rows, items), with_extras(clean))
 
 
+def test_short_items_are_counted_where_they_occur_whole(spark):
+    items = benchmark(spark, [(n, " ".join(ITEM[:n])) for n in range(1, 9)])
+    texts = [(n, " ".join(["before", *ITEM[:n]])) for n in range(9)] + [(9, replaced(ITEM[:7], 2))]
+    expected = [(n, False, 0, 0, None, n) for n in range(8)] + [(8, True, 1, 8, 8, 7), (9, False, 0, 0, None, 2)]
+    assert_same_rows(flag_contamination(documents(spark, texts), items), expected)
+    kept = drop_contaminated(documents(spark, texts), items, OverlapRule(shortest_item=3))
+    assert_same_rows(kept.select("doc_id"), zip([0, 1, 2, 9]))
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions are made up for the test.
+    items = ["小明有五个苹果又买了三个请问现在一共有几个", "コーヒーとケーキをかうといくらになりますか", "แมวสามตัวมีขารวมกันทั้งหมดกี่ขา"]
+    texts = [f"前面{item}后面" for item in items] + [items[0].replace("三", "七"), items[0][:9]]
+    flags = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert_same_rows(flags.select("doc_id", "closest_item"), [(0, 0), (1, 1), (2, 2), (3, 0), (4, None)])
+
+
 def test_empty_tables_hold_no_leak(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, [(1, " ".join(ITEM))])).collect() == []
     flags = flag_contamination(documents(spark, [(1, " ".join(ITEM))]), benchmark(spark, []))
-    assert_same_rows(flags, [(1, False, 0, 0, None)])
+    assert_same_rows(flags, [(1, False, 0, 0, None, 0)])
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
