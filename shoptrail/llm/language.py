@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import id_and_text, row_key, unused_name
-from shoptrail.llm.workers import Batches, as_objects, bounds_of, from_text, map_batches, text_pieces
+from shoptrail.llm.workers import Batches, as_lists, as_objects, bounds_of, from_text, map_batches, text_pieces
 from shoptrail.workspace import Scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
-LONGEST_LANDMARK = 20_000
+LANDMARK_GRAMS = 1 << 20
 FITTING_TASKS = 8
 # Outputs that add up to less than this are weak evidence, and lower the score in proportion.
 FULL_EVIDENCE = 0.1
@@ -96,9 +96,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    About ``rows_per_language`` of each language are used, chosen by hash; repeated rows count once. At most
-    ``landmarks`` of those, none over ``LONGEST_LANDMARK`` characters, are the landmarks, so the model's size does
-    not grow with the corpus.
+    About ``rows_per_language`` of each language are used, chosen by hash; repeated rows count once. One whole
+    text of each language is a landmark, whatever its length. Further ones join while there are at most
+    ``landmarks`` and their numbers of distinct n-grams add up to at most ``LANDMARK_GRAMS``, so the model's size
+    does not grow with the corpus.
     """
     rows = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64(row_key()).alias("draw"))
     rows = rows.where(F.col("lang") != UNDETERMINED)
@@ -113,9 +114,7 @@ def fit_language_model(
 
     with Scratch(labelled.sparkSession, "language") as scratch:
         sample = scratch.keep(drawn.where(F.col("text").rlike(r"\p{L}")).distinct())
-        short = sample.where(F.length("text") <= LONGEST_LANDMARK)
-        picked = short.orderBy("lot", "text").limit(landmarks)
-        marks = spectra(pa.array(sorted({row.text for row in picked.collect()}), pa.string()), longest_gram)
+        marks = _landmarks(sample, landmarks, longest_gram, scratch)
         grams, row_of = np.unique(marks.grams, return_inverse=True)
         presence = GramMatrix(grams, np.zeros((len(grams), len(marks.has_letter)), bool))
         presence.values[row_of, marks.owners] = True
@@ -129,6 +128,30 @@ def fit_language_model(
     return LanguageModel(languages, GramMatrix(grams, presence.values @ (to_features @ fitted)), longest_gram)
 
 
+def _landmarks(sample: DataFrame, count: int, longest_gram: int, scratch: Scratch) -> Spectra:
+    """The n-grams of each language's first text by lot, and of as many of the next texts as there is room for."""
+    key = F.xxhash64("text").alias("key")
+    places = sample.select("language", F.struct("lot", key).alias("place"))
+    firsts = {place.key for _, place in places.groupBy("language").agg(F.min("place")).collect()}
+    others = [place.key for _, place in places.orderBy("place").take(count)]
+    candidates = list(dict.fromkeys([*sorted(firsts), *others]))[: max(count, len(firsts))]
+
+    def gram_lists(texts: pa.Array) -> pa.ListArray:
+        found = spectra(texts, longest_gram)
+        return as_lists(found.grams, bounds_of(np.bincount(found.owners, minlength=len(texts))))
+
+    grams = from_text(sample.sparkSession, gram_lists, "array<long>", PIECE_BYTES).alias("grams")
+    measured = scratch.keep(sample.where(key.isin(candidates)).select("text").distinct().select(key, grams))
+    sizes = dict(measured.select("key", F.size("grams")).collect())
+    chosen, room = [], LANDMARK_GRAMS
+    for candidate in candidates:
+        if candidate in firsts or sizes[candidate] <= room:
+            chosen.append(candidate)
+            room -= sizes[candidate]
+    lists = measured.where(F.col("key").isin(chosen)).toArrow().sort_by("key")["grams"].combine_chunks()
+    return Spectra(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), np.ones(len(lists), bool))
+
+
 def _moments(sample: DataFrame, presence: GramMatrix, language_count: int, longest_gram: int) -> np.ndarray:
     """The sum over all rows of ``k (k, y)``, with ``k`` their overlaps with the landmarks and ``y`` one-hot."""
     shared = sample.sparkSession.sparkContext.broadcast(presence)

@@ -59,6 +59,22 @@ def test_held_out_documents_teach_nothing(spark, tmp_path):
     assert_same_rows(found.drop("score"), [(n, held_out[n], lang) for n, _, lang in labelled_rows(90)])
 
 
+@pytest.mark.parametrize("long_ones", [["cc"], [*SYLLABLES]])
+def test_a_language_of_long_texts_only_is_learned(spark, long_ones):
+    rows = [(n, prose(n, 4000 if lang in long_ones else 25, SYLLABLES[lang]), lang) for n, _, lang in labelled_rows(12)]
+    labelled = frame(spark, LABELLED, rows)
+    found = identify_language(labelled, fit_language_model(labelled)).where("score >= 0.9")
+    assert_same_rows(found.drop("score"), [(n, lang) for n, _, lang in rows])
+
+
+def test_every_language_gets_a_landmark_however_little_room_there_is(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.language.LANDMARK_GRAMS", 1)
+    rows = labelled_rows(12)
+    model = fit_language_model(frame(spark, LABELLED, rows), landmarks=1)
+    predicted = model.predict(pa.array([text for _, text, _ in rows])).field("lang_pred")
+    assert predicted.to_pylist() == [lang for *_, lang in rows]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*ODD_ROWS, (1, "1 " * 400_000 + prose(5, 30, SYLLABLES["bb"])), *[(n, "ka") for n in range(2000, 7000)]]
     found = identify_language(documents(spark, rows, partitions=1), model).collect()
